@@ -52,7 +52,8 @@ def magnitude_cell(name: str, resolution: int) -> Column:
     """Number of the cell that holds a finite value on a logarithmic grid.
 
     Cells rise with their values and are about ``1 / resolution`` of them wide. The grid covers all
-    doubles with fewer than ``3000 * resolution`` cells, so it needs no look at the data.
+    doubles with fewer than ``3000 * resolution`` cells, so it needs no look at the data. Cell 0
+    holds zero and null.
     """
     step = f"floor((ln(abs({name})) + {_LOG_RANGE}) * {resolution})"
-    return F.expr(f"IF({name} = 0, 0, int(signum({name}) * {step}))")
+    return F.expr(f"coalesce(int(signum({name}) * {step}), 0)")

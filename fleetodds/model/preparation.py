@@ -10,12 +10,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
 
 from fleetodds.errors import FitError
 from fleetodds.operators.categories import category_counts
 from fleetodds.operators.quantiles import exact_quantiles
-from fleetodds.operators.reshape import numeric_values, per_condition
+from fleetodds.operators.reshape import name_features, numeric_values, per_condition
 from fleetodds.operators.staging import collect_if_few, concurrently
 from fleetodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -113,46 +112,31 @@ def learn_cohorts(
     ``labelled`` is read several times, so it should be stored or materialized.
     """
     members = per_condition(labelled, conditions, "cohort")
-    medians, moments, vocabularies = concurrently(
+    summaries, vocabularies = concurrently(
         labelled.sparkSession,
-        lambda: _medians(members, numeric),
-        lambda: _moments(members, ["target", *numeric]),
+        lambda: _summaries(members, ["target", *numeric]),
         lambda: _vocabularies(members, categorical),
     )
     cohorts = []
     for number, condition in enumerate(conditions):
-        labels = moments.get((number, "target"))
+        labels = summaries.get((number, "target"))
         if labels is None:
             cohorts.append(Cohort(condition, 0, 0, Preparation(())))
             continue
-        own = [moments[number, name] for name in numeric]
-        filled = [_filled_input(m, medians[number, m.feature]) for m in own if m.present]
-        flags = [_flag_input(m) for m in own if m.present < m.rows]
+        own = [summaries[number, name] for name in numeric]
+        filled = [_filled_input(each) for each in own if each.value_count]
+        flags = [_flag_input(each) for each in own if each.value_count < each.row_count]
         known = [vocabularies[number, n] for n in categorical if (number, n) in vocabularies]
         preparation = Preparation((*filled, *flags), tuple(known))
-        cohorts.append(Cohort(condition, labels.rows, int(labels.total or 0), preparation))
+        claims = round(labels.mean * labels.row_count)
+        cohorts.append(Cohort(condition, labels.row_count, claims, preparation))
     return cohorts
 
 
-def _medians(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], float | None]:
-    halves = exact_quantiles(numeric_values(members, features, ["cohort"]), ["cohort", "feature"], 2)
-    medians = halves.selectExpr("cohort", "feature", "get(quantiles, 1).value")
-    return {(cohort, feature): median for cohort, feature, median in medians.collect()}
-
-
-def _moments(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Row]:
-    moments = (
-        numeric_values(members, features, ["cohort"])
-        .groupBy("cohort", "feature")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count(value) AS present"),
-            F.expr("sum(value) AS total"),
-            F.expr("var_pop(value) AS variance"),
-            F.expr("min(value) = max(value) AS constant"),
-        )
-    )
-    return {(row.cohort, row.feature): row for row in moments.collect()}
+def _summaries(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Row]:
+    values = numeric_values(members, features, ["cohort"])
+    halves = exact_quantiles(values, ["cohort", "feature_no"], 2)
+    return {(row.cohort, row.feature): row for row in name_features(halves, features).collect()}
 
 
 def _vocabularies(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Vocabulary]:
@@ -171,18 +155,19 @@ def _vocabularies(members: DataFrame, features: Sequence[str]) -> dict[tuple[int
     }
 
 
-def _filled_input(moments: Row, median: float) -> ScaledInput:
+def _filled_input(summary: Row) -> ScaledInput:
     """The filled column mixes the present values with a constant, so it needs no further pass."""
-    if moments.constant:
-        return ScaledInput(moments.feature, median, mean=median, scale=1.0)
-    share = moments.present / moments.rows
-    gap = moments.total / moments.present - median
-    variance = share * moments.variance + share * (1 - share) * gap * gap
+    least, median, greatest = (quantile.value for quantile in summary.quantiles)
+    if least == greatest:
+        return ScaledInput(summary.feature, median, mean=median, scale=1.0)
+    share = summary.value_count / summary.row_count
+    gap = summary.mean - median
+    variance = share * summary.variance + share * (1 - share) * gap * gap
     if not math.isfinite(variance):
-        raise FitError(f"{moments.feature} holds values too large to be standardized")
-    return ScaledInput(moments.feature, median, median + share * gap, math.sqrt(variance) or 1.0)
+        raise FitError(f"{summary.feature} holds values too large to be standardized")
+    return ScaledInput(summary.feature, median, median + share * gap, math.sqrt(variance) or 1.0)
 
 
-def _flag_input(moments: Row) -> ScaledInput:
-    share = (moments.rows - moments.present) / moments.rows
-    return ScaledInput(moments.feature, None, share, math.sqrt(share * (1 - share)) or 1.0)
+def _flag_input(summary: Row) -> ScaledInput:
+    share = (summary.row_count - summary.value_count) / summary.row_count
+    return ScaledInput(summary.feature, None, share, math.sqrt(share * (1 - share)) or 1.0)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetodds.operators.joins import lookup_join, total_bytes
 from fleetodds.operators.ranking import row_numbers
-from fleetodds.operators.reshape import category_values
+from fleetodds.operators.reshape import category_values, name_features
 from fleetodds.operators.staging import materialize
 
 
 def category_counts(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``policies`` per group, ``feature`` and ``category``; null is a category."""
     values = category_values(frame, features, by)
-    return values.groupBy(*by, "feature", "category").agg(F.count("*").alias("policies"))
+    counts = values.groupBy(*by, "feature_no", "category").agg(F.expr("count(*) AS policies"))
+    return name_features(counts, features)
 
 
 def category_codes(frame: DataFrame, features: Sequence[str]) -> DataFrame:

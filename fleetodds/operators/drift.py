@@ -14,7 +14,7 @@ from fleetodds.functions.stability import bin_number, bin_shares, stability_inde
 from fleetodds.operators.categories import category_counts
 from fleetodds.operators.joins import join_groups, lookup_join, with_every
 from fleetodds.operators.quantiles import exact_quantiles
-from fleetodds.operators.reshape import numeric_values
+from fleetodds.operators.reshape import name_features, numeric_values
 from fleetodds.operators.sketches import approx_quantiles
 from fleetodds.operators.staging import local_frame, materialize
 from fleetodds.schema import MISSING
@@ -32,14 +32,15 @@ def numeric_baseline(
     The counts are ``training_rows``, the non-null ``training_values``, and ``training_bins``.
     A feature with fewer than three edges has a single bin.
     """
-    keys = [*within, "feature"]
     values = numeric_values(training, features, within)
+    quantiles = exact_quantiles(values, [*within, "feature_no"], settings.drift_bins)
     below_cuts = "slice(distinct_quantiles.below, 2, greatest(size(distinct_quantiles) - 2, 0))"
     baseline = (
-        exact_quantiles(values, keys, settings.drift_bins)
+        name_features(quantiles, features)
         .withColumn("distinct_quantiles", F.array_distinct("quantiles"))
         .selectExpr(
-            *keys,
+            *within,
+            "feature",
             "distinct_quantiles.value AS edges",
             "row_count AS training_rows",
             "value_count AS training_values",
@@ -59,9 +60,9 @@ def approx_numeric_baseline(
 ) -> DataFrame:
     """As ``numeric_baseline``, from estimated ``quantiles`` between the exact extremes."""
     shares = [step / settings.drift_bins for step in range(1, settings.drift_bins)]
-    estimated = approx_quantiles(numeric_values(training, features), ["feature"], shares)
+    estimated = approx_quantiles(numeric_values(training, features), ["feature_no"], shares)
     per_feature = {
-        row.feature: [row.min_value, *row.estimates, row.max_value]
+        features[row.feature_no]: [row.min_value, *row.estimates, row.max_value]
         for row in estimated.filter("value_count > 0").collect()
     }
     edges = local_frame(
@@ -73,19 +74,23 @@ def approx_numeric_baseline(
     return edges.join(F.broadcast(counts), "feature", "left")
 
 
-def with_bin(
-    values: DataFrame,
+def binned_values(
+    frame: DataFrame,
     baseline: DataFrame,
+    features: Sequence[str],
+    keep: Sequence[str] = (),
     within: Sequence[str] = (),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Add to rows of ``feature`` and ``value`` their ``bin`` between the baseline's edges."""
-    edges = baseline.select(*within, "feature", "edges")
+    """The frame's ``numeric_values``, each with its ``bin`` between the baseline's edges."""
+    values = numeric_values(frame, features, [*keep, *within])
+    number = f"find_in_set(feature, '{','.join(features)}') - 1 AS feature_no"
+    edges = baseline.selectExpr(*within, number, "edges")
     if within:
-        values = lookup_join(values, edges, [*within, "feature"])
+        values = lookup_join(values, edges, [*within, "feature_no"])
     else:
         # The baseline has one row per feature.
-        values = values.join(F.broadcast(edges), "feature", "left")
+        values = values.join(F.broadcast(edges), "feature_no", "left")
     return values.withColumn("bin", bin_number("value", "edges", settings.drift_bins)).drop("edges")
 
 
@@ -99,17 +104,17 @@ def count_bins(
     side: str = "scoring",
 ) -> DataFrame:
     """Per group and feature, the side's ``rows``, ``values`` and ``bins``; works on streams too."""
-    values = numeric_values(frame, features, [*by, *within])
     per_bin = ", ".join(f"count_if(bin = {number})" for number in range(settings.drift_bins))
-    return (
-        with_bin(values, baseline, within, settings)
-        .groupBy(*by, *within, "feature")
+    counts = (
+        binned_values(frame, baseline, features, by, within, settings)
+        .groupBy(*by, *within, "feature_no")
         .agg(
             F.expr(f"count(*) AS {side}_rows"),
             F.expr(f"count(value) AS {side}_values"),
             F.expr(f"array({per_bin}) AS {side}_bins"),
         )
     )
+    return name_features(counts, features)
 
 
 def with_stability(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

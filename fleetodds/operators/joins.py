@@ -23,7 +23,11 @@ MAX_INLINE_ENTRIES = 256
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join that keeps the key columns of the left side."""
     renamed = {name: f"_right_{name}" for name in on}
-    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    # A null-safe comparison doubles the join key, so it is used only where nulls can occur.
+    equal = " AND ".join(
+        f"{name} {'<=>' if left.schema[name].nullable else '='} {other}"
+        for name, other in renamed.items()
+    )
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 

@@ -9,7 +9,7 @@ from fleetodds.functions.dates import strict_date
 from fleetodds.functions.numbers import finite
 from fleetodds.functions.text import quoted
 from fleetodds.operators.joins import with_every
-from fleetodds.operators.reshape import numeric_values
+from fleetodds.operators.reshape import name_features, numeric_values
 from fleetodds.operators.staging import local_frame
 
 
@@ -67,7 +67,7 @@ def distribution_shapes(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     constant = "min(value) = max(value)"
     shapes = (
         numeric_values(frame, features)
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(
             F.expr("count(value) AS value_count"),
             F.expr("min(value) AS min_value"),
@@ -77,7 +77,8 @@ def distribution_shapes(frame: DataFrame, features: Sequence[str]) -> DataFrame:
             F.expr(f"IF({constant}, NULL, skewness(value)) AS skewness"),
         )
     )
-    return with_every(shapes, "feature", features).fillna(0, ["value_count"])
+    complete = with_every(name_features(shapes, features), "feature", features)
+    return complete.fillna(0, ["value_count"])
 
 
 def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

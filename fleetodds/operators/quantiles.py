@@ -1,14 +1,14 @@
 """Exact quantiles per group, without sorting the data.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here a first pass counts
-the values in narrow spans, which shows the few spans that hold a wanted rank. Later passes look only
-inside those: a crowded span is split again, any other is resolved into its distinct values. Only
-counts are shuffled. Two passes serve some hundred million rows per group, four serve trillions.
+the values in narrow spans, which shows the few spans that hold a wanted rank. Later passes look
+only inside those: a crowded span is split again, and any other is resolved into its distinct
+values. Two passes usually serve a hundred million rows per group, and four serve trillions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetodds.functions.numbers import magnitude_cell
@@ -18,16 +18,18 @@ from fleetodds.operators.staging import materialize
 # The most values of one span that a single task is asked to put in order.
 MAX_SORTED_VALUES = 1_000_000
 
-_CELL_RESOLUTION = 128
+_CELL_RESOLUTION = 64
 _SPLITS_PER_SPAN = 4096
 
+_EXTENT = ("count(value) AS size", "min(value) AS low", "max(value) AS high")
+
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
     """Cut each group's finite or null ``value`` column into equally filled parts.
 
-    Returns one row per group with ``row_count``, ``value_count`` (not null) and ``quantiles``, an
-    array from minimum to maximum that is empty without values. Each element has the linearly
-    interpolated ``value`` and the number of values ``below`` it.
+    ``quantiles`` runs from minimum to maximum, and is empty without values. Each element has the
+    linearly interpolated ``value`` and the number of values ``below`` it. The first pass also
+    yields ``row_count``, the non-null ``value_count``, ``mean`` and the population ``variance``.
     """
     values = values.select(*by, "value", magnitude_cell("value", _CELL_RESOLUTION).alias("cell"))
     spans = _holding_wanted_ranks(_first_spans(values, by), parts)
@@ -45,50 +47,50 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFra
     return _interpolate(spans, by, parts)
 
 
-def _measure_spans(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.expr("count(*) AS rows"),
-        F.expr("count(value) AS size"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-    )
-
-
 def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One span per grid cell. The grid bounds how many rows a group brings into the window."""
-    cells = _measure_spans(values, [*by, "cell"])
-    in_order = Window.partitionBy(*by).orderBy("cell")
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return cells.withColumns(
-        {
-            "row_count": F.sum("rows").over(group),
-            "value_count": F.sum("size").over(group),
-            "below": F.sum("size").over(in_order) - F.col("size"),
-        }
-    ).drop("rows")
+    """One span per grid cell, with the count of values ``below`` it and its group's ``totals``."""
+    moments = ("count(*) AS rows", "sum(value) AS total", "var_pop(value) AS spread")
+    cells = values.groupBy(*by, "cell").agg(*map(F.expr, _EXTENT + moments))
+    # The grid bounds how many rows a group brings into these windows.
+    so_far = f"PARTITION BY {', '.join(by)} ORDER BY cell"
+    group = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    squares = f"sum(size * (spread + pow(total / size - mean, 2))) OVER ({group})"
+    return cells.selectExpr(
+        "*",
+        f"sum(size) OVER ({so_far}) - size AS below",
+        f"sum(rows) OVER ({group}) AS row_count",
+        f"sum(size) OVER ({group}) AS value_count",
+        f"sum(total) OVER ({group}) / sum(size) OVER ({group}) AS mean",
+    ).selectExpr(
+        *by,
+        "cell",
+        "size",
+        "low",
+        "high",
+        "below",
+        f"struct(row_count, value_count, mean, {squares} / value_count AS variance) AS totals",
+    )
 
 
 def _split_spans(inside: DataFrame, by: Sequence[str]) -> DataFrame:
     """Divide each span, which its group and its count of values below identify."""
     part = f"""IF(size <= {MAX_SORTED_VALUES}, value,
-                  floor((value - low) / (high - low) * {_SPLITS_PER_SPAN}))"""
-    keys = [*by, "cell", "row_count", "value_count", "below", "part"]
-    parts = _measure_spans(inside.withColumn("part", F.expr(part)), keys)
-    in_order = Window.partitionBy(*by, "below").orderBy("part")
-    below = F.expr("below - size") + F.sum("size").over(in_order)
-    return parts.withColumn("below", below).drop("part", "rows")
+                  floor((value - low) / (high - low) * {_SPLITS_PER_SPAN})) AS part"""
+    parts = inside.groupBy(*by, "cell", "totals", "below", F.expr(part)).agg(*map(F.expr, _EXTENT))
+    through = f"sum(size) OVER (PARTITION BY {', '.join(by)}, below ORDER BY part)"
+    return parts.withColumn("below", F.expr(f"below + {through} - size")).drop("part")
 
 
 def _neighbour_ranks(parts: int) -> tuple[str, str]:
     """The ranks, from 0, on either side of quantile ``k``, in exact integer arithmetic."""
-    position = "(value_count - 1) * k"
+    position = "(totals.value_count - 1) * k"
     return f"({position}) DIV {parts}", f"({position} + {parts - 1}) DIV {parts}"
 
 
 def _holding_wanted_ranks(spans: DataFrame, parts: int) -> DataFrame:
     lower, upper = _neighbour_ranks(parts)
     wanted = f"exists(sequence(0, {parts}), k -> {lower} < below + size AND {upper} >= below)"
-    return spans.filter(f"value_count = 0 OR {wanted}")
+    return spans.filter(f"totals.value_count = 0 OR (size > 0 AND {wanted})")
 
 
 def _interpolate(spans: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
@@ -97,13 +99,12 @@ def _interpolate(spans: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
     neighbours = f"""transform(sequence(0, {parts}), k -> named_struct(
         'lo', array_max(filter(spans, s -> s.below <= {lower})),
         'hi', array_max(filter(spans, s -> s.below <= {upper})),
-        'steps', (value_count - 1) * k % {parts}))"""
+        'steps', (totals.value_count - 1) * k % {parts}))"""
     value = f"q.lo.low + (q.hi.low - q.lo.low) * q.steps / {parts}"
     quantiles = f"""transform({neighbours}, q -> named_struct(
         'value', {value}, 'below', IF({value} > q.lo.low, q.hi.below, q.lo.below)))"""
     return (
-        spans.groupBy(*by, "row_count", "value_count")
-        .agg(F.expr("collect_list(struct(below, low)) AS spans"))
-        .withColumn("quantiles", F.expr(f"IF(value_count = 0, array(), {quantiles})"))
-        .drop("spans")
+        spans.groupBy(*by)
+        .agg(F.expr("first(totals) AS totals"), F.expr("collect_list(struct(below, low)) AS spans"))
+        .selectExpr(*by, "totals.*", f"IF(totals.value_count = 0, array(), {quantiles}) quantiles")
     )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetodds.operators.joins import join_groups
 from fleetodds.operators.staging import materialize
 
 
@@ -25,24 +26,20 @@ def row_numbers(
     The order should end in a unique column: rows that tie share a piece and are numbered freely.
     """
     ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    pieces = _label_pieces(ranged.withColumn("_place", F.monotonically_increasing_id()), by)
-    group = Window.partitionBy("_group")
-    shifts = (
-        pieces.groupBy("_piece", "_group")
-        .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-        .select(
-            "_piece",
-            "_group",
-            (F.sum("rows").over(group.orderBy("_piece")) - F.col("last_place")).alias("_shift"),
-            F.sum("rows").over(group).alias("_size"),
-        )
+    places = ("spark_partition_id() AS _piece", "monotonically_increasing_id() AS _place")
+    pieces = materialize(ranged.selectExpr("*", *places))
+    shifts = _per_piece(pieces, by, "count(*) AS rows", "max(_place) AS last_place").selectExpr(
+        "_piece",
+        *by,
+        f"sum(rows) OVER ({_same_group(by)} ORDER BY _piece) - last_place AS _shift",
+        f"sum(rows) OVER ({_same_group(by)}) AS _size",
     )
     # Without groups there is one shift per partition; with them the number is open.
-    shifted = pieces.join(shifts if by else F.broadcast(shifts), ["_piece", "_group"])
+    shifted = join_groups(pieces, shifts if by else F.broadcast(shifts), ["_piece", *by], "inner")
     numbered = shifted.withColumn(into, F.expr("_place + _shift"))
     if size_into:
         numbered = numbered.withColumn(size_into, F.col("_size"))
-    return numbered.drop("_piece", "_group", "_place", "_shift", "_size")
+    return numbered.drop("_piece", "_place", "_shift", "_size")
 
 
 def running_totals(
@@ -55,34 +52,38 @@ def running_totals(
 
     The order must be unique within a group.
     """
-    pieces = _label_pieces(frame.repartitionByRange(*by, *order), by)
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = frame.repartitionByRange(*by, *order)
+    pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
+    group = _same_group(by)
     # Only the first and last group of a piece reach into others: two rows per partition at most.
     carried = (
-        pieces.groupBy("_piece", "_group")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
+        _per_piece(pieces, by, *(f"sum({name}) AS {name}" for name in amounts))
+        .selectExpr(
             "_piece",
-            "_group",
-            F.count("*").over(group).alias("_pieces"),
-            *(F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts),
-            *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+            *by,
+            f"count(*) OVER ({group}) AS _pieces",
+            *(f"sum({n}) OVER ({group} ORDER BY _piece) - {n} AS running_{n}" for n in amounts),
+            *(f"sum({n}) OVER ({group}) AS total_{n}" for n in amounts),
         )
         .filter("_pieces > 1")
     )
-    piece = Window.partitionBy("_piece", "_group").orderBy(*order)
+    piece = Window.partitionBy(*by, "_piece").orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for name in amounts:
         totals[f"running_{name}"] = F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far)
         totals[f"total_{name}"] = F.coalesce(f"total_{name}", F.sum(name).over(whole))
-    joined = pieces.join(F.broadcast(carried), ["_piece", "_group"], "left")
-    return joined.withColumns(totals).drop("_piece", "_group", "_pieces")
+    # Hashing the piece numbers would give some tasks several pieces and others none.
+    one_per_task = pieces.repartitionById(max(pieces.rdd.getNumPartitions(), 1), "_piece")
+    joined = join_groups(one_per_task, F.broadcast(carried), ["_piece", *by], "left")
+    return joined.withColumns(totals).drop("_piece", "_pieces")
+
+
+def _per_piece(pieces: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
+    return pieces.groupBy("_piece", *by).agg(*map(F.expr, aggregates))
 
 
-def _label_pieces(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-    # As fields of a struct, null keys join like any other.
-    group = F.struct(*by) if by else F.lit(0)
-    return materialize(ranged.withColumns({"_piece": F.spark_partition_id(), "_group": group}))
+def _same_group(by: Sequence[str]) -> str:
+    """A window over a group's pieces, which are no more than the partitions."""
+    return f"PARTITION BY {', '.join(by) or '_piece >= 0'}"

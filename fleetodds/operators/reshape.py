@@ -10,16 +10,27 @@ from pyspark.sql import functions as F
 def numeric_values(
     frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per input row and feature: the kept columns, ``feature`` and a double ``value``."""
-    doubles = frame.selectExpr(*keep, *(f"double({name}) AS {name}" for name in features))
-    return doubles.unpivot(list(keep), None, "feature", "value")
+    """One row per input row and feature: the kept columns, ``feature_no`` and a double ``value``.
+
+    Numbers group much faster than names, which ``name_features`` restores afterwards.
+    """
+    values = ", ".join(f"double({name})" for name in features)
+    return frame.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, value)")
 
 
 def category_values(
     frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per input row and feature: the kept columns, ``feature`` and ``category``."""
-    return frame.unpivot(list(keep), list(features), "feature", "category")
+    """One row per input row and feature: the kept columns, ``feature_no`` and ``category``."""
+    values = ", ".join(features)
+    return frame.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, category)")
+
+
+def name_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace ``feature_no`` by the ``feature`` that it stands for."""
+    names = ", ".join(f"'{name}'" for name in features)
+    named = f"array({names})[feature_no] AS feature"
+    return frame.selectExpr(*(named if name == "feature_no" else name for name in frame.columns))
 
 
 def per_condition(frame: DataFrame, conditions: Sequence[Column], into: str) -> DataFrame:

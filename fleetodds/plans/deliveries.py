@@ -22,21 +22,26 @@ type Deliveries = DataFrame | str
 _LINE_KEY = ("file_name", "line_id")
 
 
+def delivered_lines(spark: SparkSession, source: Deliveries) -> DataFrame:
+    """The lines of the deliveries, for callers that read a folder once for several steps."""
+    return deliveries.read_delivery_folder(spark, source) if isinstance(source, str) else source
+
+
 def load_deliveries(spark: SparkSession, source: Deliveries, output_dir: str) -> DataFrame:
     """Add the readable lines, typed, to ``delivered_policies``; lines it already has are skipped."""
-    rows = deliveries.loadable_rows(_parse(_lines(spark, source)))
+    rows = deliveries.loadable_rows(_parse(delivered_lines(spark, source)))
     return append_new_rows(rows, child(output_dir, "delivered_policies"), _LINE_KEY, ["dataset"])
 
 
 def quarantine_lines(spark: SparkSession, source: Deliveries, output_dir: str) -> DataFrame:
     """Add the unreadable lines to ``rejected_lines``; lines it already has are skipped."""
-    rejected = deliveries.rejected_lines(_parse(_lines(spark, source)))
+    rejected = deliveries.rejected_lines(_parse(delivered_lines(spark, source)))
     return append_new_rows(rejected, child(output_dir, "rejected_lines"), _LINE_KEY)
 
 
-def judge_deliveries(spark: SparkSession, source: Deliveries) -> DataFrame:
+def check_deliveries(spark: SparkSession, source: Deliveries) -> DataFrame:
     """Accept or refuse each file as a whole, by the checks that would stop the scorer."""
-    lines = _lines(spark, source)
+    lines = delivered_lines(spark, source)
     layouts = deliveries.file_layouts(lines)
     return deliveries.file_verdicts(deliveries.parse_lines(lines, layouts), layouts)
 
@@ -46,7 +51,7 @@ def score_deliveries(
 ) -> DataFrame:
     """Score every line of the accepted scoring files with a saved model, into ``predictions``."""
     model = load_model(spark, model_path)
-    lines = _lines(spark, source).filter(f"{deliveries.DATASET_OF_FILE} = '{SCORE}'")
+    lines = delivered_lines(spark, source).filter(f"{deliveries.DATASET_OF_FILE} = '{SCORE}'")
     layouts = deliveries.file_layouts(lines)
     parsed = materialize(deliveries.parse_lines(lines, layouts).drop("line_text"))
     passed = materialize(deliveries.file_verdicts(parsed, layouts).filter("verdict = 'passed'"))
@@ -81,7 +86,7 @@ def csv_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each stored delivery."""
-    return judge_deliveries(spark, read_table(spark, data_dir, DELIVERY_TABLE))
+    return check_deliveries(spark, read_table(spark, data_dir, DELIVERY_TABLE))
 
 
 def saved_model_scoring(
@@ -94,9 +99,5 @@ def saved_model_scoring(
     return score_deliveries(spark, model_path, read_table(spark, data_dir, DELIVERY_TABLE), folder)
 
 
-def _lines(spark: SparkSession, source: Deliveries) -> DataFrame:
-    return deliveries.read_delivery_folder(spark, source) if isinstance(source, str) else source
-
-
 def _parse(lines: DataFrame) -> DataFrame:
     return deliveries.parse_lines(lines, deliveries.file_layouts(lines))

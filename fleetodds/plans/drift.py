@@ -10,7 +10,7 @@ from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.training import train_model
 from fleetodds.operators import drift
 from fleetodds.operators.policies import scoring_policies, training_policies
-from fleetodds.operators.reshape import category_values
+from fleetodds.operators.reshape import category_values, name_features
 from fleetodds.operators.staging import concurrently, local_frame, materialize
 from fleetodds.plans.inputs import raw_scoring, raw_training, staged_policies, staged_training
 from fleetodds.schema import CATEGORICAL_FEATURES, CATEGORY_COLUMNS, MISSING, NUMERIC_FEATURES
@@ -157,10 +157,11 @@ def update_monthly_drift(scoring: DataFrame, output_dir: str) -> DataFrame:
     )
     gaps = (
         category_values(months, CATEGORY_COLUMNS, by)
-        .groupBy(*by, "feature")
+        .groupBy(*by, "feature_no")
         .agg(F.expr("count(*) AS policies"), F.expr("avg(int(category IS NULL)) AS missing_rate"))
     )
-    report = numeric.unionByName(shift.join(gaps, [*by, "feature"])).repartition(*by)
+    categorical = shift.join(name_features(gaps, CATEGORY_COLUMNS), [*by, "feature"])
+    report = numeric.unionByName(categorical).repartition(*by)
     return replace_partitions(report, child(output_dir, "monthly_drift"), by)
 
 

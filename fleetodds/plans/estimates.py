@@ -7,7 +7,7 @@ from fleetodds.functions.numbers import finite
 from fleetodds.operators import sketches
 from fleetodds.operators.drift import approx_numeric_baseline, numeric_stability
 from fleetodds.operators.policies import scoring_policies, training_policies
-from fleetodds.operators.reshape import labelled_union, numeric_values
+from fleetodds.operators.reshape import labelled_union, name_features, numeric_values
 from fleetodds.plans.inputs import raw_scoring, raw_tables, raw_training, staged_training
 from fleetodds.schema import NUMERIC_COLUMNS, NUMERIC_FEATURES
 
@@ -22,8 +22,9 @@ def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     values = numeric_values(finite_only, NUMERIC_COLUMNS, ["dataset"])
     shares = [percent / 100 for percent in PROFILE_PERCENTS]
     by_percent = F.map_from_arrays(F.lit(list(PROFILE_PERCENTS)), "estimates")
+    estimates = sketches.approx_quantiles(values, ["dataset", "feature_no"], shares)
     return (
-        sketches.approx_quantiles(values, ["dataset", "feature"], shares)
+        name_features(estimates, NUMERIC_COLUMNS)
         .select("*", F.explode(by_percent).alias("percent", "estimate"))
         .select("dataset", "feature", "percent", "value_count", "estimate")
     )
@@ -47,7 +48,8 @@ def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone ranks claims, period by period."""
     policies = training_policies(raw_training(spark, data_dir))
     values = numeric_values(policies, NUMERIC_FEATURES, ["period", "target"])
-    return sketches.approx_auc(values, ["period", "feature"], MAX_AUC_ERROR)
+    estimates = sketches.approx_auc(values, ["period", "feature_no"], MAX_AUC_ERROR)
+    return name_features(estimates, NUMERIC_FEATURES)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

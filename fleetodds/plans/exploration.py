@@ -10,14 +10,14 @@ from fleetodds.functions.dates import year_label
 from fleetodds.functions.numbers import band, finite
 from fleetodds.operators import profiling
 from fleetodds.operators.cleaning import with_target
-from fleetodds.operators.drift import numeric_baseline, with_bin
-from fleetodds.operators.joins import join_groups, with_every
+from fleetodds.operators.drift import binned_values, numeric_baseline
+from fleetodds.operators.joins import join_groups
 from fleetodds.operators.metrics import classification_metrics
 from fleetodds.operators.policies import training_policies
 from fleetodds.operators.quantiles import exact_quantiles
 from fleetodds.operators.ranking import running_totals
-from fleetodds.operators.reshape import numeric_values
-from fleetodds.operators.staging import materialize
+from fleetodds.operators.reshape import name_features, numeric_values
+from fleetodds.operators.staging import local_frame, materialize
 from fleetodds.plans.inputs import raw_scoring, raw_training, staged_training
 from fleetodds.schema import (
     LEAKING_COLUMNS,
@@ -46,14 +46,15 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_rate_by_feature_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim rate in each decile of each numeric feature; bin -1 holds the missing values."""
     training = staged_training(spark, data_dir)
-    values = numeric_values(training, NUMERIC_FEATURES, ["target"])
-    binned = with_bin(values, numeric_baseline(training, NUMERIC_FEATURES)).fillna(-1, ["bin"])
-    return binned.groupBy("feature", "bin").agg(
+    baseline = numeric_baseline(training, NUMERIC_FEATURES)
+    binned = binned_values(training, baseline, NUMERIC_FEATURES, ["target"]).fillna(-1, ["bin"])
+    rates = binned.groupBy("feature_no", "bin").agg(
         F.count("*").alias("policies"),
         F.avg("target").alias("claim_rate"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+    return name_features(rates, NUMERIC_FEATURES)
 
 
 def claim_rate_by_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,23 +105,21 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = with_target(raw_training(spark, data_dir)).dropna(subset="target")
     values = _finite_values(labelled, ["target"])
-    auc = classification_metrics(values, ["feature"], ["roc_auc"], "value")
+    auc = classification_metrics(values, ["feature_no"], ["roc_auc"], "value")
     present = "int(value IS NOT NULL)"
-    in_training = values.groupBy("feature").agg(
+    in_training = values.groupBy("feature_no").agg(
         F.expr(f"avg({present}) FILTER (WHERE target = 1) AS present_rate_positive"),
         F.expr(f"avg({present}) FILTER (WHERE target = 0) AS present_rate_negative"),
     )
     in_scoring = (
         _finite_values(raw_scoring(spark, data_dir))
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(F.expr(f"avg({present}) AS present_rate_scoring"))
     )
-    return (
-        with_every(auc.selectExpr("feature", "roc_auc AS value_auc"), "feature", _SCREENED_COLUMNS)
-        .join(in_training, "feature", "left")
-        .join(in_scoring, "feature", "left")
-        .withColumnRenamed("feature", "column_name")
-    )
+    report = local_frame(spark, enumerate(_SCREENED_COLUMNS), "feature_no int, column_name string")
+    for per_column in (auc.selectExpr("feature_no", "roc_auc AS value_auc"), in_training, in_scoring):
+        report = report.join(F.broadcast(per_column), "feature_no", "left")
+    return report.drop("feature_no")
 
 
 def _finite_values(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetodds.schema import FEED_SCHEMA, OUTCOME_SCHEMA
 from fleetodds.sources.csv_files import read_policy_csv
 from fleetodds.sources.folders import child, find
 
@@ -22,10 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """The same table as a stream, which takes up every file that is added to it."""
-    # As a pattern, the path may name a single file as well as a folder.
-    return spark.readStream.schema(schema).parquet(child(data_dir, f"{{{name}.parquet}}"))
+def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy feed as a stream, which takes up every file that is added to its table."""
+    return _stream_table(spark, data_dir, FEED_TABLE, FEED_SCHEMA)
+
+
+def stream_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim outcomes as a stream."""
+    return _stream_table(spark, data_dir, OUTCOME_TABLE, OUTCOME_SCHEMA)
 
 
 def read_input(spark: SparkSession, source: Input, numbered: bool = False) -> DataFrame:
@@ -41,3 +46,8 @@ def read_input(spark: SparkSession, source: Input, numbered: bool = False) -> Da
     if source.endswith((".csv", ".csv.gz")) or find(spark, child(source, "*.csv*")):
         return read_policy_csv(spark, source, numbered)
     return spark.read.parquet(source)
+
+
+def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    # As a pattern, the path may name a single file as well as a folder.
+    return spark.readStream.schema(schema).parquet(child(data_dir, f"{{{name}.parquet}}"))

@@ -10,23 +10,18 @@ from fleetodds.model.store import load_model, save_model
 from fleetodds.operators import drift
 from fleetodds.operators.cleaning import clean_records, has_unknown_business
 from fleetodds.operators.policies import training_policies
-from fleetodds.operators.reshape import category_values
+from fleetodds.operators.reshape import category_values, name_features
 from fleetodds.operators.validation import row_checks
 from fleetodds.plans.inputs import current_model, raw_training, staged_training
-from fleetodds.schema import CATEGORY_COLUMNS, FEED_SCHEMA, MISSING, NUMERIC_FEATURES, SCORE
+from fleetodds.schema import CATEGORY_COLUMNS, MISSING, NUMERIC_FEATURES, SCORE
 from fleetodds.sources.folders import child, is_complete, output_folder
 from fleetodds.sources.sinks import write_once
-from fleetodds.sources.tables import FEED_TABLE, stream_table
+from fleetodds.sources.tables import stream_feed
 from fleetodds.streaming.job import StreamJob, append_job, first_deliveries, update_job
 
 LATE_AFTER_HOURS = 24
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored policy feed as a stream."""
-    return stream_table(spark, data_dir, FEED_TABLE, FEED_SCHEMA)
-
-
 def scoring_job(feed: DataFrame, model_path: str, folder: str) -> StreamJob:
     """Score each message with a saved model; one that fails a check gets that as its ``status``."""
     model = load_model(feed.sparkSession, model_path)
@@ -92,9 +87,11 @@ def new_category_job(feed: DataFrame, known: DataFrame, folder: str) -> StreamJo
         first_deliveries(messages, "event_id"), CATEGORY_COLUMNS, ["event_id", "sent_at"]
     )
     # Counting before the join leaves it one row per category, however common that is.
+    counts = values.groupBy("feature_no", "category").agg(
+        F.expr("count(*) AS messages"), F.expr("min(struct(sent_at, event_id)) AS earliest")
+    )
     unseen = (
-        values.groupBy(*key)
-        .agg(F.expr("count(*) AS messages"), F.expr("min(struct(sent_at, event_id)) AS earliest"))
+        name_features(counts, CATEGORY_COLUMNS)
         .join(known, key, "anti")
         .selectExpr(
             *key,
@@ -114,7 +111,7 @@ def stream_policy_scoring(
     model_path = child(folder, "model")
     if not is_complete(spark, model_path):
         save_model(spark, current_model(spark, data_dir), model_path)
-    job = scoring_job(read_feed(spark, data_dir), model_path, child(folder, "feed_scores"))
+    job = scoring_job(stream_feed(spark, data_dir), model_path, child(folder, "feed_scores"))
     return job.catch_up()
 
 
@@ -123,7 +120,7 @@ def stream_feed_audit(
 ) -> DataFrame:
     """Bring the daily data-quality counts of the feed up to date."""
     folder = child(output_folder(spark, output_dir), "feed_audit")
-    return audit_job(read_feed(spark, data_dir), folder).catch_up()
+    return audit_job(stream_feed(spark, data_dir), folder).catch_up()
 
 
 def stream_drift_monitor(
@@ -136,7 +133,7 @@ def stream_drift_monitor(
         child(folder, "baseline"),
         lambda: drift.numeric_baseline(staged_training(spark, data_dir), NUMERIC_FEATURES),
     )
-    return drift_job(read_feed(spark, data_dir), baseline, folder).catch_up()
+    return drift_job(stream_feed(spark, data_dir), baseline, folder).catch_up()
 
 
 def stream_new_categories(
@@ -150,4 +147,4 @@ def stream_new_categories(
         return drift.category_baseline(training, CATEGORY_COLUMNS)
 
     known = write_once(spark, child(folder, "baseline"), training_categories)
-    return new_category_job(read_feed(spark, data_dir), known, folder).catch_up()
+    return new_category_job(stream_feed(spark, data_dir), known, folder).catch_up()

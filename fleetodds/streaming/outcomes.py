@@ -18,11 +18,9 @@ from fleetodds.operators.updates import (
     usable_messages,
     usable_statements,
 )
-from fleetodds.schema import OUTCOME_SCHEMA
 from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.keyed_table import KeyedTable
-from fleetodds.sources.tables import OUTCOME_TABLE, stream_table
-from fleetodds.streaming.feed import read_feed
+from fleetodds.sources.tables import stream_feed, stream_outcomes
 from fleetodds.streaming.job import StreamJob
 
 _OUTCOME = ("claim_count", "total_loss_amount", "claim_status_current_period", "target")
@@ -33,11 +31,6 @@ _RATES_SCHEMA = """snapshot_year string, coverage_type string, policies bigint,
     labelled_policies bigint, claiming_policies bigint, claim_rate double, batch_id bigint"""
 
 
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored claim outcomes as a stream."""
-    return stream_table(spark, data_dir, OUTCOME_TABLE, OUTCOME_SCHEMA)
-
-
 def latest_outcome_job(outcomes: DataFrame, folder: str) -> StreamJob:
     """Keep each policy's newest outcome and label; a withdrawn claim turns a 1 back into a 0."""
     statements = usable_statements(outcomes).select("policy_id", *STATEMENT_ORDER, *_OUTCOME)
@@ -98,7 +91,7 @@ def stream_latest_outcomes(
 ) -> DataFrame:
     """Bring each policy's current claim outcome and label up to date."""
     folder = child(output_folder(spark, output_dir), "latest_outcomes")
-    return latest_outcome_job(read_outcomes(spark, data_dir), folder).catch_up()
+    return latest_outcome_job(stream_outcomes(spark, data_dir), folder).catch_up()
 
 
 def stream_outcome_claim_rates(
@@ -106,7 +99,7 @@ def stream_outcome_claim_rates(
 ) -> DataFrame:
     """Bring the claim rates of the feed's policies up to date with the outcomes so far."""
     folder = child(output_folder(spark, output_dir), "outcome_claim_rates")
-    feed, outcomes = read_feed(spark, data_dir), read_outcomes(spark, data_dir)
+    feed, outcomes = stream_feed(spark, data_dir), stream_outcomes(spark, data_dir)
     return claim_rate_job(feed, outcomes, folder).catch_up()
 
 

@@ -147,6 +147,20 @@ def csv_lines(rows: Iterable[dict], columns: Sequence[str], **dialect) -> list[s
     return text.getvalue().split("\n")[:-1]
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of all CSV files that a job has written to a folder."""
+    texts = (file.read_text(encoding="utf-8") for file in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text))]
+
+
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write each list of lines as a text file."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     """Rows for all five tables, with every kind of fault that the jobs must cope with."""
     rng = random.Random(11)
