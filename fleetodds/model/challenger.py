@@ -19,7 +19,7 @@ class Challenger:
     """A forest stacked on a logistic model.
 
     It sees each feature through that model's contribution, which keeps the order of a number and
-    ranks any amount of categories by risk, and also the sum of all contributions.
+    ranks any amount of categories by risk, and also that model's score.
     """
 
     base: RiskModel
@@ -40,6 +40,5 @@ class Challenger:
 
 
 def _with_features(policies: DataFrame, base: RiskModel) -> DataFrame:
-    terms = [f"contribution_{name}" for name in base.preparation.features]
-    values = F.expr(f"array({', '.join(terms)}, {' + '.join(terms)})")
+    values = F.expr("contributions || array(risk_score)")
     return with_contributions(policies, base).withColumn("features", array_to_vector(values))

@@ -1,31 +1,27 @@
 """Applying a preparation to cleaned policies, for tools that want the inputs themselves."""
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetodds.model.preparation import Preparation, ScaledInput
+from fleetodds.functions.constants import constant
+from fleetodds.model.preparation import Preparation
 from fleetodds.operators.joins import map_categories
 
 
 def with_input_vector(policies: DataFrame, preparation: Preparation, into: str) -> DataFrame:
-    """Add all inputs, in slot order, as one MLlib vector."""
-    parts = {f"_input_{n}": F.expr(_scaled_value(s)) for n, s in enumerate(preparation.scaled)}
-    encoded = _with_category_numbers(policies, preparation).withColumns(parts)
-    numbers = [f"_number_{vocabulary.feature}" for vocabulary in preparation.vocabularies]
-    blocks = [f"_block_{vocabulary.feature}" for vocabulary in preparation.vocabularies]
-    for number, vocabulary in zip(numbers, preparation.vocabularies, strict=True):
-        # An unseen category takes one more number, whose place the encoder drops. Stating how
-        # many there are spares the encoder a pass over the data.
-        unseen = len(vocabulary.categories)
-        size = {"ml_attr": {"type": "nominal", "num_vals": unseen + 1}}
-        known = F.coalesce(number, F.lit(unseen)).alias(number, metadata=size)
-        encoded = encoded.withColumn(number, known)
-    if numbers:
-        encoder = OneHotEncoder(inputCols=numbers, outputCols=blocks, dropLast=True)
-        encoded = encoder.fit(encoded).transform(encoded)
-    assembler = VectorAssembler(inputCols=[*parts, *blocks], outputCol=into)
-    return assembler.transform(encoded).select(*policies.columns, into)
+    """Add all inputs, in slot order, as one MLlib vector, which is sparse if that is smaller."""
+    blocks = ["_scaled"]
+    encoded = policies.withColumn("_scaled", array_to_vector(_scaled_values(preparation)))
+    if preparation.vocabularies:
+        # Counting a policy's category names against all known ones gives every one-hot block.
+        known = preparation.input_names[len(preparation.scaled) :]
+        counter = CountVectorizerModel.from_vocabulary(known, "_names", "_one_hot")
+        encoded = counter.transform(encoded.withColumn("_names", _category_names(preparation)))
+        blocks.append("_one_hot")
+    assembler = VectorAssembler(inputCols=blocks, outputCol=into)
+    return assembler.transform(encoded).drop("_names", *blocks)
 
 
 def input_entries(policies: DataFrame, preparation: Preparation, key: str) -> DataFrame:
@@ -33,32 +29,42 @@ def input_entries(policies: DataFrame, preparation: Preparation, key: str) -> Da
 
     Only category inputs that are 0 are left out.
     """
-    entries = [
-        F.expr(f"struct({slot} AS slot, '{s.name}' AS name, {_scaled_value(s)} AS value)")
-        for slot, s in enumerate(preparation.scaled)
-    ]
-    first = len(entries)
-    for vocabulary in preparation.vocabularies:
-        feature = vocabulary.feature
-        name = F.concat(F.lit(f"{feature}="), F.coalesce(feature, F.lit(vocabulary.fill)))
-        slot = F.expr(f"{first} + _number_{feature} AS slot")
-        entries.append(F.struct(slot, name.alias("name"), F.expr("1D AS value")))
-        first += len(vocabulary.categories)
-    listed = F.array(*entries).cast("array<struct<slot int, input_name string, input_value double>>")
-    numbered = _with_category_numbers(policies, preparation)
-    return numbered.select(key, F.inline(listed)).filter("slot IS NOT NULL")
+    slots = {name: slot for slot, name in enumerate(preparation.input_names)}
+    vocabularies = preparation.vocabularies
+    categorical = [each.feature for each in vocabularies]
+    category_slots = [each.mapped_to(slots[name] for name in each.names) for each in vocabularies]
+    scaled_names = [scaled.name for scaled in preparation.scaled]
+    numeric = (
+        policies.select(key, F.posexplode(_scaled_values(preparation)).alias("slot", "input_value"))
+        .withColumn("input_name", constant(scaled_names, "array<string>")[F.col("slot")])
+        .select(key, "slot", "input_name", "input_value")
+    )
+    one_hot = (
+        map_categories(policies, categorical, [category_slots], "_slot_", "int")
+        .select(
+            key,
+            F.array(*(f"_slot_{name}" for name in categorical)).alias("slot"),
+            _category_names(preparation).alias("input_name"),
+        )
+        .selectExpr(key, "inline(arrays_zip(slot, input_name))", "1D AS input_value")
+        .filter("slot IS NOT NULL")
+    )
+    return numeric.unionByName(one_hot)
 
 
-def _scaled_value(scaled: ScaledInput) -> str:
-    present = f"({0 if scaled.is_flag else scaled.feature} - {scaled.mean!r}D) / {scaled.scale!r}D"
-    return f"IF({scaled.feature} IS NULL, {scaled.when_missing!r}D, {present})"
+def _scaled_values(preparation: Preparation) -> Column:
+    values = []
+    for each in preparation.scaled:
+        present = f"({0 if each.is_flag else each.feature} - {each.mean!r}D) / {each.scale!r}D"
+        values.append(f"IF({each.feature} IS NULL, {each.when_missing!r}D, {present})")
+    return F.expr(f"array({', '.join(values)})")
 
 
-def _with_category_numbers(policies: DataFrame, preparation: Preparation) -> DataFrame:
-    """Add ``_number_<feature>``: the category's place in its vocabulary, null if it is unseen."""
-    for vocabulary in preparation.vocabularies:
-        numbers = {category: number for number, category in enumerate(vocabulary.categories)}
-        numbers[None] = numbers[vocabulary.fill]
-        into = f"_number_{vocabulary.feature}"
-        policies = map_categories(policies, vocabulary.feature, [numbers], into, "int")
-    return policies
+def _category_names(preparation: Preparation) -> Column:
+    """The input name of each of a policy's categories, after filling."""
+    return F.array(
+        *(
+            F.concat(F.lit(f"{each.feature}="), F.coalesce(each.feature, F.lit(each.fill)))
+            for each in preparation.vocabularies
+        )
+    )

@@ -6,7 +6,7 @@ Categorical ones are filled with their commonest value and one-hot encoded.
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -57,6 +57,11 @@ class Vocabulary:
     def names(self) -> list[str]:
         return [f"{self.feature}={category}" for category in self.categories]
 
+    def mapped_to(self, values: Iterable[float]) -> dict[str | None, float]:
+        """Pair each category with a value; ``None`` takes the value of the fill."""
+        mapping = dict(zip(self.categories, values, strict=True))
+        return {**mapping, None: mapping[self.fill]}
+
 
 @dataclass(frozen=True)
 class Preparation:

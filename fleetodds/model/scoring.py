@@ -1,22 +1,27 @@
 """Scoring cleaned policies.
 
 A model is linear in its inputs, so preparation and coefficients fold into one term per feature.
-Scoring is therefore a plain projection: no vectors, no Python, and the same for batches and streams.
+Scoring is therefore a plain projection, without vectors or Python, for batches and streams alike.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetodds.functions.constants import constant
 from fleetodds.model.risk_model import RiskModel
 from fleetodds.operators.joins import map_categories
 from fleetodds.operators.reshape import per_condition
 
+# A number x adds (x - centre) * slope + level to the log odds, and a null adds missing.
+_LINE = ("centre", "slope", "level", "missing")
+
 
 def with_risk_score(policies: DataFrame, model: RiskModel, into: str = "risk_score") -> DataFrame:
     """Add the predicted probability of at least one claim."""
-    return _with_score(policies, [model], "0", into)
+    rows, terms = _terms(policies, [model], "0")
+    return rows.selectExpr(*policies.columns, f"{_probability(terms)} AS {into}")
 
 
 def score_with_each(policies: DataFrame, uses: Sequence[tuple[RiskModel, Column]]) -> DataFrame:
@@ -25,12 +30,18 @@ def score_with_each(policies: DataFrame, uses: Sequence[tuple[RiskModel, Column]
     A row comes once per condition that it meets, with ``use_no``, from 0, and ``risk_score``.
     """
     models, conditions = zip(*uses, strict=True)
-    return _with_score(per_condition(policies, conditions, "use_no"), models, "use_no", "risk_score")
+    rows, terms = _terms(per_condition(policies, conditions, "use_no"), models, "use_no")
+    return rows.selectExpr(*policies.columns, "use_no", f"{_probability(terms)} AS risk_score")
 
 
 def with_contributions(policies: DataFrame, model: RiskModel) -> DataFrame:
-    """Add ``contribution_<feature>``: what each feature's inputs add to the log odds."""
-    return _with_terms(policies, [model], "0")
+    """Add ``risk_score`` and ``contributions``: what each of the model's features adds to it.
+
+    They are log odds, in the order of the preparation's features.
+    """
+    rows, terms = _terms(policies, [model], "0")
+    listed = f"array({', '.join(terms.values())}) AS contributions"
+    return rows.selectExpr(*policies.columns, listed, f"{_probability(terms)} AS risk_score")
 
 
 def top_reasons(
@@ -40,83 +51,68 @@ def top_reasons(
 
     Each row has ``reason_rank``, the reason as ``feature``, ``odds_factor`` and ``risk_score``.
     """
-    used = model.preparation.features
-    entries = ", ".join(
-        f"struct(-({_sum_of_terms(f for f in features if f in used)}) AS rank, '{name}' AS name)"
-        for name, features in reasons.items()
-    )
-    scored = with_contributions(policies, model).selectExpr(
+    terms = {name: f"get(contributions, {n})" for n, name in enumerate(model.preparation.features)}
+    totals = (" + ".join(terms.get(name, "0D") for name in each) for each in reasons.values())
+    scored = with_contributions(policies, model).select(
         "policy_id",
-        f"slice(sort_array(array({entries})), 1, {count}) AS strongest",
-        f"{_probability([model], '0')} AS risk_score",
+        "risk_score",
+        F.expr(f"array({', '.join(f'-({total})' for total in totals)}) AS negated"),
+        constant(list(reasons), "array<string>").alias("feature"),
     )
-    return scored.selectExpr("*", "posexplode(strongest) AS (place, reason)").selectExpr(
+    strongest = f"slice(sort_array(arrays_zip(negated, feature)), 1, {count})"
+    return scored.selectExpr("*", f"posexplode({strongest}) AS (place, reason)").selectExpr(
         "policy_id",
         "place + 1 AS reason_rank",
-        "reason.name AS feature",
-        "exp(-reason.rank) AS odds_factor",
+        "reason.feature",
+        "exp(-reason.negated) AS odds_factor",
         "risk_score",
     )
 
 
-def _with_score(rows: DataFrame, models: Sequence[RiskModel], which: str, into: str) -> DataFrame:
-    scored = _with_terms(rows, models, which).withColumn(into, F.expr(_probability(models, which)))
-    return scored.drop(*(f"contribution_{name}" for name in _features(models)))
-
-
-def _features(models: Sequence[RiskModel]) -> list[str]:
-    return list(dict.fromkeys(name for model in models for name in model.preparation.features))
-
-
-def _sum_of_terms(features: Iterable[str]) -> str:
-    return " + ".join(f"contribution_{name}" for name in features) or "0D"
+def _probability(terms: Mapping[str, str]) -> str:
+    # Fused with the rest of its stage, this sum would make a method too long for the JVM to
+    # compile. Any lambda in a projection makes Spark generate it separately, as short methods.
+    intercept = "transform(array(_model.intercept), value -> value)[0]"
+    return f"1 / (1 + exp(-({' + '.join([intercept, *terms.values()])})))"
 
 
-def _probability(models: Sequence[RiskModel], which: str) -> str:
-    intercept = _choose((model.intercept for model in models), which)
-    return f"1 / (1 + exp(-({intercept} + {_sum_of_terms(_features(models))})))"
+def _terms(
+    rows: DataFrame, models: Sequence[RiskModel], which: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """Each feature's term as an expression, and the rows with the columns that those need.
 
-
-def _choose(values: Iterable[float], which: str) -> str:
-    """The value that belongs to a row's model."""
-    return f"array({', '.join(f'{value!r}D' for value in values)})[{which}]"
-
-
-def _with_terms(rows: DataFrame, models: Sequence[RiskModel], which: str) -> DataFrame:
-    """Add each feature's contribution under the model that the expression ``which`` numbers."""
-    categorical = {part.feature for model in models for part in model.preparation.vocabularies}
-    numeric_terms = {}
-    for feature in _features(models):
-        into = f"contribution_{feature}"
-        if feature in categorical:
-            weights = [_category_weights(model, feature) for model in models]
-            rows = map_categories(rows, feature, weights, into, "double", which, default="0")
-        else:
-            lines = zip(*(_numeric_line(model, feature) for model in models), strict=True)
-            centre, slope, level, missing = (_choose(values, which) for values in lines)
-            line = f"({feature} - {centre}) * {slope} + {level}"
-            numeric_terms[into] = F.expr(f"coalesce({line}, {missing})")
-    return rows.withColumns(numeric_terms)
-
-
-def _numeric_line(model: RiskModel, feature: str) -> tuple[float, float, float, float]:
-    """A value ``x`` adds ``(x - centre) * slope + level``; the last number is what null adds."""
-    centre = slope = level = missing = 0.0
+    The expression ``which`` numbers a row's model.
+    """
+    preparations = [model.preparation for model in models]
+    numeric = list({part.feature: None for each in preparations for part in each.scaled})
+    categorical = list({part.feature: None for each in preparations for part in each.vocabularies})
+    weights = [[_category_weights(model, name) for name in categorical] for model in models]
+    rows = map_categories(rows, categorical, weights, "_weight_", "double", which, default="0")
+    parameters = [_numeric_parameters(model, numeric) for model in models]
+    fields = ", ".join(f"{name} double" for name in parameters[0])
+    own = constant(parameters, f"array<struct<{fields}>>")[F.expr(which)]
+    terms = {}
+    for name in numeric:
+        centre, slope, level, missing = (f"_model.{part}_{name}" for part in _LINE)
+        terms[name] = f"coalesce(({name} - {centre}) * {slope} + {level}, {missing})"
+    return rows.withColumn("_model", own), terms | {name: f"_weight_{name}" for name in categorical}
+
+
+def _numeric_parameters(model: RiskModel, features: Sequence[str]) -> dict[str, float]:
+    parameters = {f"{part}_{name}": 0.0 for name in features for part in _LINE}
     for scaled in model.preparation.scaled:
-        if scaled.feature == feature:
-            weight = model.weights[scaled.name]
-            missing += weight * scaled.when_missing
-            if scaled.is_flag:
-                level = -weight * scaled.mean / scaled.scale
-            else:
-                centre, slope = scaled.mean, weight / scaled.scale
-    return centre, slope, level, missing
+        name, weight = scaled.feature, model.weights[scaled.name]
+        parameters[f"missing_{name}"] += weight * scaled.when_missing
+        if scaled.is_flag:
+            parameters[f"level_{name}"] = -weight * scaled.mean / scaled.scale
+        else:
+            parameters[f"centre_{name}"] = scaled.mean
+            parameters[f"slope_{name}"] = weight / scaled.scale
+    return {"intercept": model.intercept, **parameters}
 
 
 def _category_weights(model: RiskModel, feature: str) -> dict[str | None, float]:
     for vocabulary in model.preparation.vocabularies:
         if vocabulary.feature == feature:
-            own = (model.weights[name] for name in vocabulary.names)
-            weights = dict(zip(vocabulary.categories, own, strict=True))
-            return {**weights, None: weights[vocabulary.fill]}
+            return vocabulary.mapped_to(model.weights[name] for name in vocabulary.names)
     return {}

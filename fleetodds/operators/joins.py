@@ -3,12 +3,12 @@
 Null keys match each other throughout, as they do in a grouping.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetodds.functions.constants import constant
 from fleetodds.operators.staging import local_frame
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -80,28 +80,41 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 
 def map_categories(
     rows: DataFrame,
-    column: str,
-    mappings: Sequence[Mapping[str | None, float]],
-    into: str,
+    columns: Sequence[str],
+    choices: Sequence[Sequence[Mapping[str | None, float]]],
+    prefix: str,
     kind: str,
     which: str = "0",
     default: str = "NULL",
 ) -> DataFrame:
-    """Translate a text column by a dictionary that is held in memory; ``None`` is a key too.
+    """Translate text columns by dictionaries that are held in memory, and so are known to fit.
 
-    The expression ``which`` numbers the dictionary that applies to a row. ``kind`` is the SQL type
-    of the values, and ``default`` the result for text that the dictionary lacks.
+    Each choice has a dictionary per column, in which ``None`` is a key too. The expression
+    ``which`` numbers the choice for a row, and ``default`` stands for text that it lacks. The
+    results have the SQL type ``kind`` and are named ``<prefix><column>``.
     """
-    if max(map(len, mappings)) <= MAX_INLINE_ENTRIES:
-        parts = [
-            {"known": {k: v for k, v in m.items() if k is not None}, "if_null": m.get(None)}
-            for m in mappings
-        ]
-        shape = f"array<struct<known map<string, {kind}>, if_null {kind}>>"
-        own = F.from_json(F.lit(json.dumps(parts)), shape)[F.expr(which)]
-        value = F.when(F.isnull(column), own["if_null"]).otherwise(own["known"][F.col(column)])
-        return rows.withColumn(into, F.coalesce(value, F.expr(default)))
-    entries = [(n, key, value) for n, m in enumerate(mappings) for key, value in m.items()]
-    table = local_frame(rows.sparkSession, entries, f"_which int, _text string, _value {kind}")
-    joined = rows.join(F.broadcast(table), F.expr(f"{which} = _which AND {column} <=> _text"), "left")
-    return joined.withColumn(into, F.coalesce("_value", F.expr(default))).drop(*table.columns)
+    if all(len(mapping) <= MAX_INLINE_ENTRIES for choice in choices for mapping in choice):
+        tables = [[_inline_table(mapping) for mapping in choice] for choice in choices]
+        shape = f"array<array<struct<known map<string, {kind}>, if_null {kind}>>>"
+        values = {}
+        for place, column in enumerate(columns):
+            own = f"get(_tables, {place})"
+            value = f"IF({column} IS NULL, {own}.if_null, {own}.known[{column}])"
+            values[prefix + column] = F.expr(f"coalesce({value}, {default})")
+        rows = rows.withColumn("_tables", constant(tables, shape)[F.expr(which)])
+        return rows.withColumns(values).drop("_tables")
+    for place, column in enumerate(columns):
+        entries = [(n, *entry) for n, each in enumerate(choices) for entry in each[place].items()]
+        table = local_frame(rows.sparkSession, entries, f"_which int, _text string, _value {kind}")
+        matches = F.expr(f"{which} = _which AND {column} <=> _text")
+        rows = (
+            rows.join(F.broadcast(table), matches, "left")
+            .withColumn(prefix + column, F.expr(f"coalesce(_value, {default})"))
+            .drop(*table.columns)
+        )
+    return rows
+
+
+def _inline_table(mapping: Mapping[str | None, float]) -> dict:
+    known = {text: value for text, value in mapping.items() if text is not None}
+    return {"known": known, "if_null": mapping.get(None)}

@@ -35,9 +35,7 @@ def name_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def per_condition(frame: DataFrame, conditions: Sequence[Column], into: str) -> DataFrame:
     """Repeat each row for every condition that it meets, numbering the conditions from 0."""
-    tested = frame.filter(reduce(lambda left, right: left | right, conditions)).select(
-        "*", F.posexplode(F.array(*conditions)).alias(into, "_met")
-    )
+    tested = frame.select("*", F.posexplode(F.array(*conditions)).alias(into, "_met"))
     return tested.filter("_met").drop("_met")
 
 

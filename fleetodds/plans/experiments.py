@@ -14,6 +14,7 @@ from fleetodds.model.preparation import learn_cohorts
 from fleetodds.model.risk_model import Fit
 from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.training import fit_models, require_both_classes, train_each, train_model
+from fleetodds.operators.joins import map_categories
 from fleetodds.operators.metrics import classification_metrics
 from fleetodds.operators.policies import training_policies
 from fleetodds.operators.reshape import labelled_union
@@ -65,24 +66,31 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def models_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model per coverage and business type beats the pooled one on held-out policies."""
-    training = staged_training(spark, data_dir)
-    coverage, business, held_out = or_missing("coverage_type"), or_missing("business_type"), in_period(TEST)
-    segments = sorted(
-        training.groupBy(coverage.alias("coverage"), business.alias("business"))
-        .agg(F.count_if(~held_out).alias("training_rows"), F.count_if(held_out).alias("test_rows"))
-        .filter("test_rows > 0")
-        .collect()
+    held_out = in_period(TEST)
+    # No cleaned business type holds a colon, so the name of a segment is unique.
+    name = F.concat_ws(":", or_missing("business_type"), or_missing("coverage_type"))
+    training = staged_training(spark, data_dir).withColumn("segment", name)
+    sizes = training.groupBy("segment").agg(
+        F.count_if(~held_out).alias("training_rows"), F.count_if(held_out).alias("test_rows")
+    )
+    segments = sorted(sizes.filter("test_rows > 0").collect())
+    numbers = {each.segment: number for number, each in enumerate(segments)}
+    training = map_categories(training, ["segment"], [[numbers]], "number_of_", "int").withColumns(
+        {
+            "fitted_in": F.when(~held_out, F.col("number_of_segment")),
+            "tested_in": F.when(held_out, F.col("number_of_segment")),
+        }
     )
-    members = [(coverage == each.coverage) & (business == each.business) for each in segments]
-    pooled, *own = train_each(training, [~held_out, *(member & ~held_out for member in members)])
+    cohorts = [F.expr(f"fitted_in = {number}") for number in numbers.values()]
+    pooled, *own = train_each(training, [~held_out, *cohorts])
     uses = [
-        (model, member & held_out)
-        for own_model, member in zip(own, members, strict=True)
+        (model, F.expr(f"tested_in = {number}"))
+        for number, own_model in enumerate(own)
         for model in (own_model, pooled)
     ]
     results = measure_each(training, uses)
     rows = [
-        (*segment, alone.roc_auc, alone.brier_score, together.roc_auc, together.brier_score)
+        (*segment[0].split(":", 1)[::-1], *segment[1:], alone.roc_auc, alone.brier_score, together.roc_auc, together.brier_score)
         for segment, alone, together in zip(segments, results[::2], results[1::2], strict=True)
     ]
     schema = """coverage_type string, business_type string, training_rows bigint, test_rows bigint,

@@ -41,6 +41,7 @@ def test_categories_map_alike_inline_and_joined(spark, monkeypatch, inline_limit
     mappings = [{"a'\\\"": 0.1, "": 2.0, None: 3.0}, {"": 4.0}]
     texts = ["a'\\\"", "", None, "unseen"]
     frame = local_frame(spark, [(n, text) for n in (0, 1) for text in texts], "n int, text string")
-    mapped = joins.map_categories(frame, "text", mappings, "value", "double", "n", "-1").collect()
+    choices = [[mapping] for mapping in mappings]
+    mapped = joins.map_categories(frame, ["text"], choices, "as_", "double", "n", "-1").collect()
     assert len(mapped) == 8
-    assert all(row.value == mappings[row.n].get(row.text, -1) for row in mapped)
+    assert all(row.as_text == mappings[row.n].get(row.text, -1) for row in mapped)
