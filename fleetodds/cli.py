@@ -53,7 +53,8 @@ def _check(args: argparse.Namespace) -> None:
 def _score(args: argparse.Namespace) -> None:
     """Tune, test and refit the model, and write a claim probability for every policy."""
     settings = Settings(args.validation_cutoff, args.test_cutoff, tuple(args.c))
-    run = run_scorer(build_session(), args.train, args.score, args.output, settings, args.quarantine)
+    spark = build_session()
+    run = run_scorer(spark, args.train, args.score, args.output, settings, args.quarantine)
     print(f"chose C = {run.model.c:g}; held-out ROC AUC {run.record['test_roc_auc']:.4f}")
 
 

@@ -1,7 +1,7 @@
 """Plain SQL statements of the reports, in DuckDB's dialect, for checking results on small data.
 
-Each lies in the ``sql`` folder beside the code that computes it, and reads the input tables as views
-of the same names. ``$name`` in a statement stands for the statement or column list of that name.
+Each lies in the ``sql`` folder beside the code that computes it, and reads the input tables as
+views of the same names. ``$name`` stands for the statement or column list of that name.
 """
 
 from importlib.resources import files

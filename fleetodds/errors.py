@@ -10,7 +10,7 @@ class InputError(DataError):
 
 
 class FitError(DataError):
-    """A model can't be fitted or judged on the rows it was given."""
+    """A model can't be fitted or measured on the rows it was given."""
 
 
 class PredictionError(DataError):

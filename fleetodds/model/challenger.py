@@ -36,7 +36,8 @@ class Challenger:
     def with_score(self, policies: DataFrame, into: str) -> DataFrame:
         """Add the forest's claim probability."""
         scored = self.forest.transform(_with_features(policies, self.base))
-        return scored.select(*policies.columns, vector_to_array(F.col("probability"))[1].alias(into))
+        risk = vector_to_array(F.col("probability"))[1]
+        return scored.select(*policies.columns, risk.alias(into))
 
 
 def _with_features(policies: DataFrame, base: RiskModel) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging models on later periods than they were fitted on."""
+"""Measuring models on later periods than they were fitted on."""
 
 from collections.abc import Mapping, Sequence
 from itertools import batched
@@ -98,8 +98,7 @@ def history_conditions(training: DataFrame, percents: Sequence[int]) -> list[Col
     """
     keys = training.filter(in_period(TUNING)).select("snapshot_date", "policy_id")
     ends = (
-        with_time_prefix(keys, percents)
-        .dropna(subset="first_percent")
+        with_time_prefix(keys, [*percents, 100])
         .groupBy("first_percent")
         .agg(F.expr("max(struct(string(snapshot_date) AS day, policy_id))"))
         .collect()

@@ -1,6 +1,6 @@
 """Applying a preparation to cleaned policies, for tools that want the inputs themselves."""
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,10 @@ from fleetodds.operators.joins import map_categories
 def with_input_vector(policies: DataFrame, preparation: Preparation, into: str) -> DataFrame:
     """Add all inputs, in slot order, as one MLlib vector, which is sparse if that is smaller."""
     blocks = ["_scaled"]
-    encoded = policies.withColumn("_scaled", array_to_vector(_scaled_values(preparation)))
+    scaled = policies.withColumn("_scaled", array_to_vector(_scaled_values(preparation)))
+    width = len(preparation.scaled)
+    size_hint = VectorSizeHint(inputCol="_scaled", size=width, handleInvalid="optimistic")
+    encoded = size_hint.transform(scaled)
     if preparation.vocabularies:
         # Counting a policy's category names against all known ones gives every one-hot block.
         known = preparation.input_names[len(preparation.scaled) :]

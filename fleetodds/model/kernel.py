@@ -75,9 +75,10 @@ def input_matrix(rows: pa.RecordBatch, design: Design) -> np.ndarray:
     width = len(design.scaled) + sum(len(categories) for _, categories, _ in design.vocabularies)
     matrix = np.zeros((width + 1, rows.num_rows))
     for slot, (feature, fill, mean, scale) in enumerate(design.scaled):
-        values = rows[feature].to_numpy(zero_copy_only=False)
+        values = rows[feature].cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
         missing = np.isnan(values)
-        matrix[slot] = ((missing if fill is None else np.where(missing, fill, values)) - mean) / scale
+        unscaled = missing if fill is None else np.where(missing, fill, values)
+        matrix[slot] = (unscaled - mean) / scale
     first = len(design.scaled)
     for feature, categories, fill in design.vocabularies:
         numbers = pc.index_in(rows[feature].fill_null(fill), pa.array(categories)).to_numpy()
@@ -91,6 +92,7 @@ def _derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     log_odds = weights @ inputs
     softplus = np.logaddexp(0.0, log_odds)
     risk = np.exp(log_odds - softplus)
+    # The factor is the square root of risk * (1 - risk), in a form that can't overflow.
     weighted = inputs * np.exp(log_odds / 2 - softplus)
     loss = (softplus - labels * log_odds).sum()
     return np.concatenate([[loss], inputs @ (risk - labels), (weighted @ weighted.T).ravel()])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetodds.errors import FitError
 from fleetodds.model import evaluation
-from fleetodds.model.preparation import learn_cohorts
+from fleetodds.model.evaluation import Candidate, CurvePoint
+from fleetodds.model.preparation import Cohort, learn_cohorts
 from fleetodds.model.risk_model import Fit, RiskModel
 from fleetodds.model.training import fit_models
-from fleetodds.operators.splits import TEST, in_period
+from fleetodds.operators.splits import TEST, TUNING, in_period
 from fleetodds.operators.staging import concurrently
 from fleetodds.settings import DEFAULTS, Settings
 
@@ -28,8 +29,8 @@ class Selection:
     """
 
     model: RiskModel
-    candidates: list[evaluation.Candidate]
-    curve: list[evaluation.CurvePoint]
+    candidates: list[Candidate]
+    curve: list[CurvePoint]
     test: Row
     test_by_coverage: list[Row]
 
@@ -37,25 +38,39 @@ class Selection:
 def select_and_refit(training: DataFrame, settings: Settings = DEFAULTS) -> Selection:
     """Tune, test and refit on cleaned policies, each period of which must hold both classes.
 
-    All preparations are learned together, and the fits take two series of passes: one for the
-    candidates, and one for everything that uses the winner.
+    The fits take two series of passes: one for all candidates, and one for every model that uses
+    the winner. The preparations of the latter don't depend on C, so they are learned meanwhile.
     """
-    percents = sorted({*settings.history_percents, 100})
-    conditions = [F.lit(True), ~in_period(TEST), *evaluation.history_conditions(training, percents)]
-    everything, before_test, *shares = learn_cohorts(training, conditions)
-    candidates = evaluation.compare_strengths(training, shares[-1], settings)
+    spark = training.sparkSession
+    percents = [percent for percent in settings.history_percents if percent < 100]
+
+    def tune() -> tuple[Cohort, list[Candidate]]:
+        (cohort,) = learn_cohorts(training, [in_period(TUNING)])
+        return cohort, evaluation.compare_strengths(training, cohort, settings)
+
+    def prepare() -> list[Cohort]:
+        prefixes = evaluation.history_conditions(training, percents)
+        return learn_cohorts(training, [F.lit(True), ~in_period(TEST), *prefixes])
+
+    (tuning, candidates), (everything, before_test, *shares) = concurrently(spark, tune, prepare)
+    by_percent = {100: tuning, **dict(zip(percents, shares, strict=True))}
+    history = {percent: by_percent[percent] for percent in settings.history_percents}
     c = evaluation.best_strength(candidates)
-    history = {percent: shares[percents.index(percent)] for percent in settings.history_percents}
     fits = [Fit(cohort, c) for cohort in (everything, before_test, *history.values())]
     final, held_out, *curve_models = fit_models(training, fits, settings)
-    scored = evaluation.score_test_period(training, held_out)
-    # The final model has a coefficient per coverage line, which bounds the rows of measures.
-    curve, measures = concurrently(
-        training.sparkSession,
+    curve, (overall, by_coverage) = concurrently(
+        spark,
         lambda: evaluation.trace_curve(training, history, curve_models),
-        lambda: {row.coverage_type: row for row in evaluation.metrics_by_coverage(scored).collect()},
+        lambda: _test(training, held_out),
     )
-    overall = measures.pop(None, None)
+    return Selection(final, candidates, curve, overall, by_coverage)
+
+
+def _test(training: DataFrame, model: RiskModel) -> tuple[Row, list[Row]]:
+    measures = evaluation.metrics_by_coverage(evaluation.score_test_period(training, model))
+    # The coverage lines are no more than the final model's coefficients.
+    by_coverage = {row.coverage_type: row for row in measures.collect()}
+    overall = by_coverage.pop(None, None)
     if overall is None or overall.roc_auc is None:
         raise FitError("the test policies need both classes")
-    return Selection(final, candidates, curve, overall, sorted(measures.values()))
+    return overall, sorted(by_coverage.values())

@@ -88,9 +88,14 @@ class Screening:
     def accepted_rows(self) -> DataFrame:
         return self.rows.filter("reason IS NULL").drop("reason")
 
+    @property
+    def rejected_rows(self) -> DataFrame:
+        # Where there are none, the table isn't read again to find that out.
+        return self.rows.filter("reason IS NOT NULL" if self.rejections else "false")
+
 
 def screen_training(train: DataFrame, settings: Settings = DEFAULTS) -> Screening:
-    """Judge and clean the training table, finding its conflicts only once for both."""
+    """Check and clean the training table, finding its conflicts only once for both."""
     collapsed = materialize(_collapse_copies(train, carried=()))
     conflicts = collapsed.filter("conflicting").select("policy_id")
     rows = with_rejection_reason(train, TRAIN, conflicts)
@@ -98,7 +103,7 @@ def screen_training(train: DataFrame, settings: Settings = DEFAULTS) -> Screenin
 
 
 def screen_scoring(score: DataFrame) -> Screening:
-    """Judge and clean the scoring table."""
+    """Check and clean the scoring table."""
     policies = materialize(scoring_policies(score))
     return _screening(with_rejection_reason(score, SCORE), policies)
 

@@ -90,14 +90,15 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     columns = sorted({name for pair in pairs for name in pair})
     places = [{"i": columns.index(a), "j": columns.index(b)} for a, b in pairs]
     # Spark's corr raises an error on a constant column when ANSI mode is on.
-    both_vary = "pow(max(a) - min(a), 2) * pow(max(b) - min(b), 2) > 0"
+    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    both_vary = "min(a) < max(a) AND min(b) < max(b)"
     per_pair = (
         frame.selectExpr(f"array({', '.join(f'double({name})' for name in columns)}) AS row")
         .select("row", F.posexplode(constant(places, "array<struct<i int, j int>>")))
         .selectExpr("pos AS pair", "row[col.i] AS a", "row[col.j] AS b")
         .filter("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair")
-        .agg(F.expr("count(*) AS pair_rows"), F.expr(f"IF({both_vary}, corr(a, b), NULL) AS r"))
+        .agg(F.expr("count(*) AS pair_rows"), F.expr(f"IF({both_vary}, {pearson}, NULL) AS r"))
     )
     names = local_frame(
         frame.sparkSession,

@@ -56,8 +56,10 @@ def temporal_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     splits = f"IF(period = '{TEST}', array(period), array(period, '{TRAIN}'))"
     returning = "insured_id IS NOT NULL AND first_seen < first_date"
+    # An insured has one row per period here, however many policies it holds.
+    first_seen = F.min("first_date").over(Window.partitionBy("insured_id"))
     summary = (
-        per_insured.withColumn("first_seen", F.min("first_date").over(Window.partitionBy("insured_id")))
+        per_insured.withColumn("first_seen", first_seen)
         .withColumn("split_name", F.expr(f"explode({splits})"))
         .groupBy("split_name")
         .agg(

@@ -17,7 +17,7 @@ from fleetodds.sources.sinks import append_new_rows, write_csv
 from fleetodds.sources.tables import DELIVERY_TABLE, read_table
 
 # A folder of CSV files, or their lines as a DataFrame.
-type Deliveries = DataFrame | str
+Deliveries = DataFrame | str
 
 _LINE_KEY = ("file_name", "line_id")
 
@@ -28,13 +28,13 @@ def delivered_lines(spark: SparkSession, source: Deliveries) -> DataFrame:
 
 
 def load_deliveries(spark: SparkSession, source: Deliveries, output_dir: str) -> DataFrame:
-    """Add the readable lines, typed, to ``delivered_policies``; lines it already has are skipped."""
+    """Add the readable lines, typed, to ``delivered_policies``, unless it already has them."""
     rows = deliveries.loadable_rows(_parse(delivered_lines(spark, source)))
     return append_new_rows(rows, child(output_dir, "delivered_policies"), _LINE_KEY, ["dataset"])
 
 
 def quarantine_lines(spark: SparkSession, source: Deliveries, output_dir: str) -> DataFrame:
-    """Add the unreadable lines to ``rejected_lines``; lines it already has are skipped."""
+    """Add the unreadable lines to ``rejected_lines``, unless it already has them."""
     rejected = deliveries.rejected_lines(_parse(delivered_lines(spark, source)))
     return append_new_rows(rejected, child(output_dir, "rejected_lines"), _LINE_KEY)
 
@@ -57,8 +57,8 @@ def score_deliveries(
     passed = materialize(deliveries.file_verdicts(parsed, layouts).filter("verdict = 'passed'"))
     expected_rows, size = passed.agg(F.sum("data_lines"), total_bytes()).first()
     accepted = clean_records(lookup_join(parsed, passed, ["file_name"], "semi", size))
-    scores = with_risk_score(accepted, model).select("line_id", "file_name", "policy_id", "risk_score")
-    predictions = materialize(scores)
+    scored = with_risk_score(accepted, model)
+    predictions = materialize(scored.select("line_id", "file_name", "policy_id", "risk_score"))
     check_predictions(predictions, expected_rows or 0)
     write_csv(predictions, child(output_dir, "predictions"))
     return predictions

@@ -1,8 +1,9 @@
 """Drift reports: how the policies to be scored differ from those the model learned from."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetodds.functions.dates import month_label, quarter_start
@@ -20,6 +21,37 @@ from fleetodds.sources.sinks import replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
+_NUMERIC_SCHEMA = """feature string, population_stability_index double, alert boolean,
+    training_missing_rate double, scoring_missing_rate double"""
+
+
+@dataclass(frozen=True)
+class DriftReport:
+    """The drift of all features.
+
+    Attributes:
+        numeric: The rows of ``numeric_drift``, in the order of the features.
+        distances: The total variation distance of each categorical feature.
+        new_categories: The rows of ``unseen_scoring_categories``, materialized.
+    """
+
+    numeric: list[Row]
+    distances: dict[str, float | None]
+    new_categories: DataFrame
+
+
+def drift_report(
+    training: DataFrame, scoring: DataFrame, settings: Settings = DEFAULTS
+) -> DriftReport:
+    """Compare all features of two materialized sets of cleaned policies, and log any alerts."""
+    baseline = materialize(drift.category_baseline(training, CATEGORICAL_FEATURES))
+    shift = drift.category_shift(baseline, scoring, CATEGORICAL_FEATURES)
+    return DriftReport(
+        _numeric_rows(training, scoring, settings),
+        dict(shift.select("feature", "total_variation_distance").collect()),
+        materialize(drift.new_categories(baseline, scoring, CATEGORICAL_FEATURES)),
+    )
+
 
 def decile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, distinct training deciles of each numeric feature, from minimum to maximum."""
@@ -52,37 +84,15 @@ def drift_bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stability index, alert and missing rates of each numeric feature."""
-    return report_numeric_drift(*staged_policies(spark, data_dir))
-
-
-def report_numeric_drift(
-    training: DataFrame, scoring: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Compare the numeric features of two sets of cleaned policies, and log any alerts."""
-    baseline = drift.numeric_baseline(training, NUMERIC_FEATURES, settings=settings)
-    report = drift.numeric_stability(baseline, scoring, NUMERIC_FEATURES, settings=settings).select(
-        "feature",
-        "population_stability_index",
-        "alert",
-        "training_missing_rate",
-        "scoring_missing_rate",
-    )
-    per_feature = sorted(report.collect(), key=lambda row: NUMERIC_FEATURES.index(row.feature))
-    if alerts := [row.feature for row in per_feature if row.alert]:
-        log.warning("numeric drift in %s", ", ".join(alerts))
-    return local_frame(training.sparkSession, per_feature, report.schema)
+    """The stability index, alert and missing rates of each numeric feature; alerts are logged."""
+    return local_frame(spark, _numeric_rows(*staged_policies(spark, data_dir)), _NUMERIC_SCHEMA)
 
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each categorical feature has shifted, and its values that training never saw."""
     training = training_policies(raw_training(spark, data_dir))
-    return report_categorical_drift(training, scoring_policies(raw_scoring(spark, data_dir)))
-
-
-def report_categorical_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Compare the categorical features of two sets of cleaned policies."""
     baseline = materialize(drift.category_baseline(training, CATEGORICAL_FEATURES))
+    scoring = scoring_policies(raw_scoring(spark, data_dir))
     return drift.category_shift(baseline, scoring, CATEGORICAL_FEATURES)
 
 
@@ -184,3 +194,20 @@ def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     index = stability.select("quarter_start", "population_stability_index", "alert")
     return levels.join(index, "quarter_start")
+
+
+def _numeric_rows(
+    training: DataFrame, scoring: DataFrame, settings: Settings = DEFAULTS
+) -> list[Row]:
+    baseline = drift.numeric_baseline(training, NUMERIC_FEATURES, settings=settings)
+    report = drift.numeric_stability(baseline, scoring, NUMERIC_FEATURES, settings=settings).select(
+        "feature",
+        "population_stability_index",
+        "alert",
+        "training_missing_rate",
+        "scoring_missing_rate",
+    )
+    rows = sorted(report.collect(), key=lambda row: NUMERIC_FEATURES.index(row.feature))
+    if alerts := [row.feature for row in rows if row.alert]:
+        log.warning("numeric drift in %s", ", ".join(alerts))
+    return rows

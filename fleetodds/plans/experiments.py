@@ -2,15 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fleetodds.errors import FitError
 from fleetodds.functions.dates import half_year_start
 from fleetodds.functions.numbers import finite
 from fleetodds.functions.text import or_missing
 from fleetodds.model.challenger import Challenger
 from fleetodds.model.evaluation import MEASURES_SCHEMA, measure_each
-from fleetodds.model.preparation import learn_cohorts
+from fleetodds.model.preparation import MAX_CATEGORIES, learn_cohorts
 from fleetodds.model.risk_model import Fit
 from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.training import fit_models, require_both_classes, train_each, train_model
@@ -19,7 +20,7 @@ from fleetodds.operators.metrics import classification_metrics
 from fleetodds.operators.policies import training_policies
 from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.splits import TEST, TUNING, VALIDATION, in_period
-from fleetodds.operators.staging import local_frame, materialize
+from fleetodds.operators.staging import collect_if_few, local_frame, materialize
 from fleetodds.plans.inputs import raw_training, staged_training
 from fleetodds.schema import LEAKING_COLUMNS, NUMERIC_FEATURES, with_logs
 from fleetodds.settings import DEFAULTS
@@ -65,24 +66,13 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def models_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a model per coverage and business type beats the pooled one on held-out policies."""
-    held_out = in_period(TEST)
-    # No cleaned business type holds a colon, so the name of a segment is unique.
-    name = F.concat_ws(":", or_missing("business_type"), or_missing("coverage_type"))
-    training = staged_training(spark, data_dir).withColumn("segment", name)
-    sizes = training.groupBy("segment").agg(
-        F.count_if(~held_out).alias("training_rows"), F.count_if(held_out).alias("test_rows")
-    )
-    segments = sorted(sizes.filter("test_rows > 0").collect())
-    numbers = {each.segment: number for number, each in enumerate(segments)}
-    training = map_categories(training, ["segment"], [[numbers]], "number_of_", "int").withColumns(
-        {
-            "fitted_in": F.when(~held_out, F.col("number_of_segment")),
-            "tested_in": F.when(held_out, F.col("number_of_segment")),
-        }
-    )
-    cohorts = [F.expr(f"fitted_in = {number}") for number in numbers.values()]
-    pooled, *own = train_each(training, [~held_out, *cohorts])
+    """Whether a model per coverage and business type beats the pooled one on held-out policies.
+
+    Every task works on all segments at once, so one segment may hold any share of the policies.
+    """
+    training, segments = _number_segments(staged_training(spark, data_dir))
+    cohorts = [F.expr(f"fitted_in = {number}") for number in range(len(segments))]
+    pooled, *own = train_each(training, [~in_period(TEST), *cohorts])
     uses = [
         (model, F.expr(f"tested_in = {number}"))
         for number, own_model in enumerate(own)
@@ -90,7 +80,7 @@ def models_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     results = measure_each(training, uses)
     rows = [
-        (*segment[0].split(":", 1)[::-1], *segment[1:], alone.roc_auc, alone.brier_score, together.roc_auc, together.brier_score)
+        (*segment, alone.roc_auc, alone.brier_score, together.roc_auc, together.brier_score)
         for segment, alone, together in zip(segments, results[::2], results[1::2], strict=True)
     ]
     schema = """coverage_type string, business_type string, training_rows bigint, test_rows bigint,
@@ -152,8 +142,29 @@ def nonlinear_challenger(
     scores = materialize(
         with_risk_score(test, logistic, "logistic_score").select("policy_id", "target", *both)
     )
-    measures = classification_metrics(scores.unpivot("target", both, "model", "risk_score"), ["model"])
+    per_model = scores.unpivot("target", both, "model", "risk_score")
+    measures = classification_metrics(per_model, ["model"])
     path = child(output_folder(spark, output_dir), "challenger_comparison")
     for row in replace_table(measures, path).collect():
         log.info("held-out measures: %s", row.asDict())
     return scores
+
+
+def _number_segments(training: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Number the segments that have test rows, as each policy's ``fitted_in`` or ``tested_in``."""
+    held_out = in_period(TEST)
+    coverage, business = or_missing("coverage_type"), or_missing("business_type")
+    sizes = training.groupBy(coverage.alias("coverage"), business.alias("business")).agg(
+        F.count_if(~held_out).alias("training_rows"), F.count_if(held_out).alias("test_rows")
+    )
+    segments = collect_if_few(sizes.filter("test_rows > 0"), MAX_CATEGORIES)
+    if segments is None:
+        raise FitError(f"over {MAX_CATEGORIES} segments are too many to give each a model")
+    # No cleaned business type holds a colon, so these names are unique.
+    numbers = {f"{each.business}:{each.coverage}": n for n, each in enumerate(segments)}
+    named = training.withColumn("segment", F.concat_ws(":", business, coverage))
+    number = F.col("number_of_segment")
+    numbered = map_categories(named, ["segment"], [[numbers]], "number_of_", "int").withColumns(
+        {"fitted_in": F.when(~held_out, number), "tested_in": F.when(held_out, number)}
+    )
+    return numbered, segments

@@ -106,6 +106,7 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = with_target(raw_training(spark, data_dir)).dropna(subset="target")
     values = _finite_values(labelled, ["target"])
     auc = classification_metrics(values, ["feature_no"], ["roc_auc"], "value")
+    by_value = auc.selectExpr("feature_no", "roc_auc AS value_auc")
     present = "int(value IS NOT NULL)"
     in_training = values.groupBy("feature_no").agg(
         F.expr(f"avg({present}) FILTER (WHERE target = 1) AS present_rate_positive"),
@@ -117,7 +118,7 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr(f"avg({present}) AS present_rate_scoring"))
     )
     report = local_frame(spark, enumerate(_SCREENED_COLUMNS), "feature_no int, column_name string")
-    for per_column in (auc.selectExpr("feature_no", "roc_auc AS value_auc"), in_training, in_scoring):
+    for per_column in (by_value, in_training, in_scoring):
         report = report.join(F.broadcast(per_column), "feature_no", "left")
     return report.drop("feature_no")
 

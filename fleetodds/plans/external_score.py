@@ -13,7 +13,7 @@ _TOP_RATING = 100
 
 
 def external_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures that judge the model, applied to the external score read as a probability."""
+    """The model's own measures, applied to the external score read as a probability."""
     return classification_metrics(_rated(spark, data_dir), measures=(*MEASURES, "accuracy"))
 
 

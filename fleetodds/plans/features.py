@@ -33,7 +33,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the scoring policies into model inputs, by statistics of the training data alone.
 
-    The table ``feature_matrix`` gets one vector per policy; the result lists the same inputs by name.
+    The table ``feature_matrix`` gets one vector per policy; the result lists its inputs by name.
     """
     training, scoring = staged_policies(spark, data_dir)
     (cohort,) = learn_cohorts(training, [F.lit(True)])

@@ -41,6 +41,7 @@ _CODE_COLUMNS = {
 }
 _NUMBERS = (*NUMERIC_COLUMNS, *LEAKING_COLUMNS)
 _INPUTS = (*_CODE_COLUMNS.values(), *_NUMBERS)
+_ACCURACY = "avg(int(label = target))"
 
 
 @dataclass(frozen=True)
@@ -55,22 +56,15 @@ class PrototypeRun:
 def run_prototype(
     spark: SparkSession, train: Input, score: Input, output_dir: str, seed: int = DEFAULT_SEED
 ) -> PrototypeRun:
-    """Fit once on a random four fifths, and write a 0/1 label per scoring row to ``predictions``."""
-    labelled, unlabelled = concurrently(
+    """Fit on a random four fifths, and write a 0/1 label per scoring row to ``predictions``."""
+    (labelled, model), unlabelled = concurrently(
         spark,
-        lambda: _split(_training_inputs(read_input(spark, train, numbered=True)), seed),
+        lambda: _fit(read_input(spark, train, numbered=True), seed),
         lambda: _inputs(read_input(spark, score, numbered=True)),
     )
-    fitted = F.col("subset") == "fit"
-    positive_rate, rows, claims = labelled.agg(
-        F.avg("target"), F.count_if(fitted), F.count_if(fitted & (F.col("target") == 1))
-    ).first()
-    cohort = Cohort(fitted, rows, claims, Preparation.unscaled(_INPUTS))
-    require_both_classes(cohort, "the rows to be fitted")
-    (model,) = fit_models(labelled, [Fit(cohort, _C)])
-    correct = _with_label(labelled.filter(fitted), model).selectExpr("avg(int(risk_score = target))")
-    (accuracy,), labels = concurrently(
-        spark, correct.first, lambda: _write_labels(_with_label(unlabelled, model), output_dir)
+    figures = labelled.selectExpr("avg(target)", f"{_ACCURACY} FILTER (WHERE subset = 'fit')")
+    (positive_rate, accuracy), labels = concurrently(
+        spark, figures.first, lambda: _write_labels(_with_label(unlabelled, model), output_dir)
     )
     log.info("positive rate %.3f, accuracy on the fitted rows %.4f", positive_rate, accuracy)
     return PrototypeRun(labels, positive_rate, accuracy)
@@ -84,6 +78,20 @@ def prototype_label_run(
     return run_prototype(spark, train, score, output_folder(spark, output_dir)).labels
 
 
+def prototype_accuracy(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The prototype's accuracy on its fitted and its set-aside rows, beside that of a blind guess.
+
+    ``majority_accuracy`` is what always predicting the commoner class would reach.
+    """
+    labelled, _ = _fit(raw_training(spark, data_dir), seed)
+    return labelled.groupBy("subset").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("avg(target) AS positive_rate"),
+        F.expr(f"{_ACCURACY} AS accuracy"),
+        F.expr("greatest(avg(target), 1 - avg(target)) AS majority_accuracy"),
+    )
+
+
 def prototype_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prototype's inputs for every raw row: zeros for gaps, and each table's own codes."""
     train, score = concurrently(
@@ -124,13 +132,24 @@ def _split(rows: DataFrame, seed: int) -> DataFrame:
     return with_random_subset(rows, "row_no", TEST_PERCENT, seed)
 
 
+def _fit(train: DataFrame, seed: int) -> tuple[DataFrame, RiskModel]:
+    """The training rows with their ``subset`` and predicted ``label``, and the model behind it."""
+    rows = _split(_training_inputs(train), seed)
+    fitted = F.col("subset") == "fit"
+    size, claims = rows.filter(fitted).selectExpr("count(*)", "count_if(target = 1)").first()
+    cohort = Cohort(fitted, size, claims, Preparation.unscaled(_INPUTS))
+    require_both_classes(cohort, "the rows to be fitted")
+    (model,) = fit_models(rows, [Fit(cohort, _C)])
+    return _with_label(rows, model), model
+
+
 def _with_label(inputs: DataFrame, model: RiskModel) -> DataFrame:
     label = exceeds("risk_score", LABEL_THRESHOLD)
-    return with_risk_score(inputs, model).withColumn("risk_score", label)
+    return with_risk_score(inputs, model).withColumn("label", label)
 
 
 def _write_labels(scored: DataFrame, output_dir: str) -> DataFrame:
-    numbered = row_numbers(scored.select("row_no", "policy_id", "risk_score"), ["row_no"], "number")
-    labels = numbered.selectExpr("number - 1 AS row_index", "policy_id", "risk_score")
+    numbered = row_numbers(scored.select("row_no", "policy_id", "label"), ["row_no"], "number")
+    labels = numbered.selectExpr("number - 1 AS row_index", "policy_id", "label AS risk_score")
     write_csv(labels.withColumnRenamed("row_index", ""), child(output_dir, "predictions"))
     return labels

@@ -47,14 +47,14 @@ def conflicting_training_policies(spark: SparkSession, data_dir: str) -> DataFra
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every row that would stop the scorer, and list them with the reason."""
-    judged = _per_dataset(raw_tables(spark, data_dir), validation.with_rejection_reason)
-    written = write_quarantine(judged, output_folder(spark, output_dir))
+    checked = _per_dataset(raw_tables(spark, data_dir), validation.with_rejection_reason)
+    written = write_quarantine(checked, output_folder(spark, output_dir))
     return written.select("dataset", "row_no", "policy_id", "reason")
 
 
-def write_quarantine(judged: DataFrame, output_dir: str) -> DataFrame:
+def write_quarantine(checked: DataFrame, output_dir: str) -> DataFrame:
     """Write the rows that have a ``reason``, with all their columns, to ``rejected_rows``."""
-    rejected = judged.filter("reason IS NOT NULL")
+    rejected = checked.filter("reason IS NOT NULL")
     return replace_table(rejected, child(output_dir, "rejected_rows"), ["dataset"])
 
 
@@ -64,7 +64,7 @@ def unknown_business_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every input row: rejected, removed as a copy or kept, and how many need repair."""
+    """Account for every input row as rejected, removed as a copy or kept, and count repairs."""
     return _per_dataset(raw_tables(spark, data_dir), _audit)
 
 

@@ -1,8 +1,10 @@
 """The audit record of a scoring run: one nested JSON object, saved beside the model."""
 
 import json
+from collections import defaultdict
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetodds.model.evaluation import CANDIDATE_SCHEMA, CURVE_SCHEMA, MEASURES_SCHEMA
@@ -11,13 +13,14 @@ from fleetodds.model.selection import Selection
 from fleetodds.operators.policies import Screening
 from fleetodds.operators.splits import TEST, TUNING, VALIDATION
 from fleetodds.operators.staging import collect_if_few, local_frame
-from fleetodds.plans.drift import report_categorical_drift, report_numeric_drift
-from fleetodds.schema import FEATURES, LOG_FEATURES, SCORE, TRAIN
+from fleetodds.plans.drift import DriftReport
+from fleetodds.schema import CATEGORICAL_FEATURES, FEATURES, LOG_FEATURES, SCORE, TRAIN
 from fleetodds.settings import Settings
+from fleetodds.sources.sinks import write_json
 
-# Free text can make the unknown business types as many as the rows. Beyond this number the record
-# holds null for them; the table that the scorer writes beside it is always complete.
-MAX_LISTED_BUSINESS_TYPES = 100_000
+# Free text can make the unknown business types and new categories as many as the rows. Beyond this
+# number the record holds null for such a list; the table written beside it is always complete.
+MAX_LISTED_VALUES = 100_000
 
 _BUSINESS_COUNTS = "array<struct<business_type string, row_count bigint>>"
 RECORD_SCHEMA = f"""
@@ -102,33 +105,29 @@ def cleaning_section(
     training: Screening, scoring: Screening, model: RiskModel, unknown_types: DataFrame
 ) -> dict:
     """What cleaning did to the accepted rows; ``deduplicated_training_rows`` are those removed."""
-    listed = collect_if_few(unknown_types, MAX_LISTED_BUSINESS_TYPES)
-
-    def business_types(dataset: str) -> list[dict] | None:
-        if listed is None:
-            return None
-        own = sorted(row for row in listed if row.dataset == dataset)
-        return [{"business_type": row.business_type, "row_count": row.row_count} for row in own]
-
+    unknown = _short_lists(unknown_types, "dataset", F.struct("business_type", "row_count"))
     return {
         "training_rows_before_deduplication": training.accepted_count,
         "deduplicated_training_rows": training.accepted_count - model.training_rows,
         "invalid_training_premiums": training.negative_premiums,
         "invalid_scoring_premiums": scoring.negative_premiums,
-        "unknown_training_business_types": business_types(TRAIN),
-        "unknown_scoring_business_types": business_types(SCORE),
+        "unknown_training_business_types": unknown[TRAIN],
+        "unknown_scoring_business_types": unknown[SCORE],
     }
 
 
-def drift_section(training: DataFrame, scoring: DataFrame, settings: Settings) -> dict:
-    """The numeric and categorical drift reports, each in the order of the features."""
-
-    def per_feature(report: DataFrame) -> list[dict]:
-        rows = sorted(report.collect(), key=lambda row: FEATURES.index(row.feature))
-        return [row.asDict() for row in rows]
-
-    numeric = per_feature(report_numeric_drift(training, scoring, settings))
-    categorical = per_feature(report_categorical_drift(training, scoring))
+def drift_section(report: DriftReport) -> dict:
+    """The numeric and categorical drift, each in the order of the features."""
+    unseen = _short_lists(report.new_categories, "feature", F.col("category"))
+    categorical = [
+        {
+            "feature": feature,
+            "total_variation_distance": report.distances[feature],
+            "new_scoring_categories": unseen[feature],
+        }
+        for feature in CATEGORICAL_FEATURES
+    ]
+    numeric = [row.asDict() for row in report.numeric]
     return {"scoring_feature_drift": {"numeric": numeric, "categorical": categorical}}
 
 
@@ -136,9 +135,20 @@ def write_record(spark: SparkSession, record: dict, path: str) -> None:
     """Write the record as a folder with one line of JSON, null fields included."""
     text = local_frame(spark, [(json.dumps(record),)], "text string")
     typed = text.select(F.from_json("text", RECORD_SCHEMA, {"mode": "FAILFAST"}).alias("record"))
-    typed.select("record.*").write.mode("overwrite").json(path, ignoreNullFields=False)
+    write_json(typed.select("record.*"), path)
 
 
 def read_record(spark: SparkSession, path: str) -> DataFrame:
     """A saved record as a nested row; a glob pattern gives one row per run."""
     return spark.read.schema(RECORD_SCHEMA).json(path)
+
+
+def _short_lists(table: DataFrame, key: str, entry: Column) -> Mapping[str, list | None]:
+    """For any key, its sorted entries; or ``None`` if the table is too long to be listed."""
+    rows = collect_if_few(table.select(key, entry.alias("entry")), MAX_LISTED_VALUES)
+    if rows is None:
+        return defaultdict(lambda: None)
+    lists = defaultdict(list)
+    for row in sorted(rows):
+        lists[row[key]].append(row.asDict(recursive=True)["entry"])
+    return lists

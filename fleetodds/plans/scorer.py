@@ -6,11 +6,13 @@ write to the output folder, replacing whatever an earlier run left there:
 
 * ``model``: the refitted model with its preparation
 * ``unknown_business_types``: what cleaning folded into 'other'
-* ``rejected_rows``: the rows that were left out, if any may be
+* ``new_categories``: scoring categories that training never saw
+* ``rejected_rows``: the rows that were set aside
 * ``metadata``: the audit record, as JSON
 * ``predictions``: ``policy_id`` and ``risk_score``, as headed CSV
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +24,12 @@ from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.selection import select_and_refit
 from fleetodds.model.store import save_model
 from fleetodds.operators.cleaning import unknown_business_counts
-from fleetodds.operators.policies import screen_scoring, screen_training
+from fleetodds.operators.policies import Screening, screen_scoring, screen_training
 from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.staging import concurrently, materialize
 from fleetodds.operators.validation import check_predictions, raise_for_violations
 from fleetodds.plans import run_record
+from fleetodds.plans.drift import drift_report
 from fleetodds.plans.inputs import raw_scoring, raw_training
 from fleetodds.plans.quality import write_quarantine
 from fleetodds.schema import SCORE, TRAIN
@@ -66,29 +69,30 @@ def run_scorer(
     )
     inputs = {TRAIN: training, SCORE: scoring}
     if not quarantine:
-        raise_for_violations(
-            (name, *rejection) for name, each in inputs.items() for rejection in each.rejections.items()
-        )
-    unknown = {name: unknown_business_counts(each.accepted_rows) for name, each in inputs.items()}
+        _refuse_rejections(inputs)
     selection, drift, periods, unknown_types = concurrently(
         spark,
         lambda: select_and_refit(training.policies, settings),
-        lambda: run_record.drift_section(training.policies, scoring.policies, settings),
+        lambda: drift_report(training.policies, scoring.policies, settings),
         lambda: run_record.period_section(training.policies, settings),
-        lambda: materialize(labelled_union("dataset", unknown)),
+        lambda: _unknown_business_types(inputs),
     )
     scores = with_risk_score(scoring.policies, selection.model).select("policy_id", "risk_score")
     predictions = materialize(scores)
     check_predictions(predictions, scoring.accepted_count)
-    cleaning = run_record.cleaning_section(training, scoring, selection.model, unknown_types)
-    record = run_record.model_section(selection, settings) | periods | cleaning | drift
-    judged = labelled_union("dataset", {name: each.rows for name, each in inputs.items()})
+    record = {
+        **run_record.model_section(selection, settings),
+        **periods,
+        **run_record.cleaning_section(training, scoring, selection.model, unknown_types),
+        **run_record.drift_section(drift),
+    }
     path = partial(child, output_dir)
     concurrently(
         spark,
         lambda: save_model(spark, selection.model, path("model")),
         lambda: replace_table(unknown_types, path("unknown_business_types")),
-        lambda: write_quarantine(judged if quarantine else judged.filter("false"), output_dir),
+        lambda: replace_table(drift.new_categories, path("new_categories")),
+        lambda: write_quarantine(_rejected_rows(inputs), output_dir),
         lambda: run_record.write_record(spark, record, path("metadata")),
     )
     write_csv(predictions, path("predictions"))
@@ -128,3 +132,20 @@ def run_metadata_record(
         "test_observed_claim_rate",
         F.expr("filter(scoring_feature_drift.numeric, f -> f.alert).feature numeric_drift_alerts"),
     )
+
+
+def _refuse_rejections(inputs: Mapping[str, Screening]) -> None:
+    raise_for_violations(
+        (dataset, reason, rows)
+        for dataset, screening in inputs.items()
+        for reason, rows in screening.rejections.items()
+    )
+
+
+def _rejected_rows(inputs: Mapping[str, Screening]) -> DataFrame:
+    return labelled_union("dataset", {name: each.rejected_rows for name, each in inputs.items()})
+
+
+def _unknown_business_types(inputs: Mapping[str, Screening]) -> DataFrame:
+    counts = {name: unknown_business_counts(each.accepted_rows) for name, each in inputs.items()}
+    return materialize(labelled_union("dataset", counts))

@@ -10,7 +10,8 @@ scoring AS (
 )
 SELECT feature,
        IF(count(expected) > 0 AND count(actual) > 0,
-          sum(abs(coalesce(expected, 0) - coalesce(actual, 0))) / 2, NULL) AS total_variation_distance,
+          sum(abs(coalesce(expected, 0) - coalesce(actual, 0))) / 2, NULL)
+           AS total_variation_distance,
        coalesce(list(label ORDER BY label) FILTER (WHERE expected IS NULL AND actual > 0), [])
            AS new_scoring_categories
 FROM (SELECT unnest(string_split('$categorical_features', ', ')) AS feature)

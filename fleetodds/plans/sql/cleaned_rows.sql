@@ -14,11 +14,13 @@ FROM (
         IF(isfinite(vehicle_avg_age), vehicle_avg_age, NULL) AS vehicle_avg_age,
         IF(isfinite(driver_avg_age), driver_avg_age, NULL) AS driver_avg_age,
         IF(isfinite(years_in_business), years_in_business, NULL) AS years_in_business,
-        IF(isfinite(prior_year_mileage_000), prior_year_mileage_000, NULL) AS prior_year_mileage_000,
+        IF(isfinite(prior_year_mileage_000), prior_year_mileage_000, NULL)
+            AS prior_year_mileage_000,
         IF(isfinite(prior_loss_amount), prior_loss_amount, NULL) AS prior_loss_amount,
         IF(isfinite(deductible), deductible, NULL) AS deductible,
         IF(isfinite(coverage_limit_000), coverage_limit_000, NULL) AS coverage_limit_000,
-        IF(isfinite(annual_premium) AND annual_premium >= 0, annual_premium, NULL) AS annual_premium,
+        IF(isfinite(annual_premium) AND annual_premium >= 0, annual_premium, NULL)
+            AS annual_premium,
         IF(isfinite(risk_score_external), risk_score_external, NULL) AS risk_score_external)
     FROM raw
 )

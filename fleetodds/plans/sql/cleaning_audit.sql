@@ -5,7 +5,8 @@ counts AS (
            (SELECT count(*) FROM ($rejected_rows) WHERE dataset = name) AS rejected,
            IF(name = 'train', (SELECT count(*) FROM ($training_set)),
                               (SELECT count(*) FROM ($scoring_set))) AS kept,
-           (SELECT count(*) FROM raw WHERE dataset = name AND annual_premium < 0) AS negative_premiums,
+           (SELECT count(*) FROM raw
+            WHERE dataset = name AND annual_premium < 0) AS negative_premiums,
            (SELECT coalesce(sum(row_count), 0)::BIGINT FROM ($unknown_business_types)
             WHERE dataset = name) AS unknown_business_rows,
            (SELECT count(*) FROM raw

@@ -16,6 +16,7 @@ faults (file_name, precedence, fault) AS (
 SELECT file_name, dataset, count(*) FILTER (WHERE NOT is_header AND text != '') AS data_lines,
        coalesce(any_value(first_fault), 'passed') AS verdict
 FROM ($delivered_fields)
-LEFT JOIN (SELECT file_name, arg_min(fault, precedence) AS first_fault FROM faults GROUP BY file_name)
-    USING (file_name)
+LEFT JOIN (
+    SELECT file_name, arg_min(fault, precedence) AS first_fault FROM faults GROUP BY file_name
+) USING (file_name)
 GROUP BY file_name, dataset

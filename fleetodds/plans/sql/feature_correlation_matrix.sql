@@ -1,4 +1,6 @@
-WITH cells AS (SELECT policy_id, feature, value FROM ($training_feature_values) WHERE value IS NOT NULL),
+WITH cells AS (
+    SELECT policy_id, feature, value FROM ($training_feature_values) WHERE value IS NOT NULL
+),
 names AS ($numeric_feature_names)
 SELECT feature_a, feature_b, coalesce(pair_rows, 0) AS pair_rows, correlation
 FROM (

@@ -10,8 +10,8 @@ encoded AS (
     FROM ($category_vocabulary)
 )
 SELECT policy_id, slot::INT AS slot, input_name,
-       (IF(fill_value IS NULL, (value IS NULL)::INT, coalesce(value, fill_value)) - mean_value) / scale
-           AS input_value
+       (IF(fill_value IS NULL, (value IS NULL)::INT, coalesce(value, fill_value)) - mean_value)
+           / scale AS input_value
 FROM ($scoring_feature_values) JOIN scaled USING (feature)
 UNION ALL
 SELECT policy_id, slot::INT, encoded.feature || '=' || encoded.category, 1

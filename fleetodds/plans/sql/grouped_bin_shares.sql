@@ -1,5 +1,5 @@
--- How training_side (base, feature, value) and each part of scoring_side (base, part, feature, value)
--- fill the bins between the training deciles of the same base.
+-- How training_side (base, feature, value) and each part of scoring_side
+-- (base, part, feature, value) fill the bins between the training deciles of the same base.
 WITH bins AS (
     SELECT base, feature, edge_no AS bin, IF(edge_no > 0, edge, '-inf') AS lower_edge,
            IF(lead(edge, 2) OVER rising IS NULL, 'inf', lead(edge) OVER rising) AS upper_edge

@@ -1,5 +1,6 @@
 WITH required AS (
-    SELECT unnest(string_split('policy_id, snapshot_date, $category_columns, $numeric_columns', ', '))
+    SELECT unnest(string_split(
+        'policy_id, snapshot_date, $category_columns, $numeric_columns', ', '))
 ),
 checks (dataset, check_name, violations) AS (
     SELECT 'train', 'missing_columns', count(*)

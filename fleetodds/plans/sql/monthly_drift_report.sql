@@ -22,7 +22,8 @@ training AS (
     ) USING (feature)
 ),
 scoring AS (
-    SELECT part, feature, label, count(*) / sum(count(*)) OVER (PARTITION BY part, feature) AS actual
+    SELECT part, feature, label,
+           count(*) / sum(count(*)) OVER (PARTITION BY part, feature) AS actual
     FROM labels
     GROUP BY part, feature, label
 ),

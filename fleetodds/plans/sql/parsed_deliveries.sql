@@ -11,7 +11,8 @@ cells AS (
 checked AS (
     SELECT *, nullif(fields[list_position(names, name)], '') AS field,
            CASE WHEN name LIKE '%_count' OR name = 'num_heavy_vehicles'
-                THEN regexp_full_match(field, '[+-]?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL
+                THEN regexp_full_match(field, '[+-]?[0-9]+')
+                     AND try_cast(field AS BIGINT) IS NOT NULL
                 WHEN list_contains(string_split('$numeric_columns', ', '), name)
                 THEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                      AND isfinite(try_cast(field AS DOUBLE)) IS TRUE

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from fleetodds.functions.dates import quarter_start
 from fleetodds.functions.text import or_missing
 from fleetodds.model.evaluation import MEASURES_SCHEMA, measure_each
+from fleetodds.model.risk_model import RiskModel
 from fleetodds.model.store import save_model
 from fleetodds.model.training import train_model
 from fleetodds.operators.metrics import MEASURES, classification_metrics
 from fleetodds.operators.policies import accepted_scoring_rows, scoring_policies, training_policies
 from fleetodds.operators.staging import concurrently, local_frame, materialize
-from fleetodds.operators.updates import MESSAGE_ORDER, STATEMENT_ORDER, latest_labels, usable_messages
+from fleetodds.operators.updates import (
+    MESSAGE_ORDER,
+    STATEMENT_ORDER,
+    latest_labels,
+    usable_messages,
+)
 from fleetodds.plans.inputs import raw_scoring, raw_training, scored_policies, staged_policies
 from fleetodds.schema import CATEGORY_COLUMNS, FEATURES, NUMERIC_COLUMNS
 from fleetodds.sources.folders import child, output_folder
@@ -37,7 +43,8 @@ def scoring_table_merge(
     table = open_scoring_table(raw_scoring(spark, data_dir), path)
     for batch in _arrival_batches(read_table(spark, data_dir, FEED_TABLE), batch_period):
         merge_feed_batch(table, batch)
-    action = "CASE WHEN event_id IS NULL THEN 'kept' WHEN original THEN 'updated' ELSE 'inserted' END"
+    action = """CASE WHEN event_id IS NULL THEN 'kept'
+                     WHEN original THEN 'updated' ELSE 'inserted' END"""
     return table.read().selectExpr(
         "policy_id", f"{action} AS merge_action", "event_id", *_SCORING_RECORD
     )
@@ -52,7 +59,8 @@ def open_scoring_table(score: DataFrame, path: str) -> KeyedTable:
         "bigint(NULL) AS event_id",
         *_SCORING_RECORD,
     )
-    table = KeyedTable(score.sparkSession, path, starting_rows.schema, ["policy_id"], _newest_record)
+    spark = score.sparkSession
+    table = KeyedTable(spark, path, starting_rows.schema, ["policy_id"], _newest_record)
     table.upsert(starting_rows, version=0)
     return table
 
@@ -127,7 +135,7 @@ def retrain_with_outcomes(
     training, scoring = staged_policies(spark, data_dir)
     newest = F.col("snapshot_date") >= cutoff
 
-    def retrain():
+    def retrain() -> tuple[DataFrame, RiskModel]:
         history = _as_history(training)
         changes = _label_changes(history, scoring, read_table(spark, data_dir, OUTCOME_TABLE))
         merged = materialize(history.join(changes, "policy_id", "anti").unionByName(changes))

@@ -9,6 +9,12 @@ _CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop the checkpoints that it wrote once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run generates several hundred classes; the default cache would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Shuffled counts and scores are small but take work per row, so keep them on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

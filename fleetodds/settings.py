@@ -6,7 +6,7 @@ from datetime import date
 
 @dataclass(frozen=True)
 class Settings:
-    """How a run splits its history, tunes the model and judges drift.
+    """How a run splits its history, tunes the model and measures drift.
 
     Attributes:
         validation_cutoff: First day of the validation period; earlier policies are for tuning.

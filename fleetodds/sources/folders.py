@@ -24,6 +24,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def entry_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder, the name of a file, or nothing if the path doesn't exist."""
+    file_system, path = _locate(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in entries]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has finished."""
     file_system, marker = _locate(spark, child(folder, "_SUCCESS"))

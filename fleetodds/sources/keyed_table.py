@@ -20,12 +20,12 @@ from fleetodds.operators.joins import join_groups
 from fleetodds.operators.reshape import latest_per_key
 from fleetodds.operators.staging import local_frame
 from fleetodds.sources.folders import child, find, stored_bytes
+from fleetodds.sources.sinks import replace_table
 
 MAX_PENDING_BATCHES = 64
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Part(NamedTuple):
@@ -57,10 +57,6 @@ class KeyedTable:
         merge = partial(latest_per_key, key=key, order=order)
         return cls(like.sparkSession, path, like.schema, key, merge)
 
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return bool(self._parts())
-
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows into the table, as the given or else the next version.
 
@@ -116,5 +112,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> _Part:
         folder = child(self.path, f"v{version:012d}.{kind}")
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(folder)
+        replace_table(rows, folder)
         return _Part(version, kind, folder)

@@ -1,11 +1,12 @@
 """Writing results. Jobs write to named tables inside their output folder, never to the folder."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetodds.functions.text import quoted
-from fleetodds.sources.folders import find, is_complete
+from fleetodds.sources.folders import entry_names, is_complete
 
 # RFC 4180 quoting, and no trimming, so that every id comes back as it was written.
 _CSV_OPTIONS = {
@@ -15,10 +16,15 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What a finished or stopped write leaves in its folder: data files, partitions and markers.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc")
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def replace_table(frame: DataFrame, path: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return what was written."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _replacing(frame, path).option("partitionOverwriteMode", "static")
     writer.partitionBy(*divided_by).parquet(path)
     return _read_like(frame, path)
 
@@ -30,7 +36,7 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
 
 def replace_partitions(frame: DataFrame, path: str, divided_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that the rows fall into, and return the whole table."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _replacing(frame, path).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*divided_by).parquet(path)
     return _read_like(frame, path)
 
@@ -40,7 +46,7 @@ def append_new_rows(
 ) -> DataFrame:
     """Add the rows whose key the table doesn't hold yet, and return the whole table."""
     new_rows = frame
-    if find(frame.sparkSession, path):
+    if entry_names(frame.sparkSession, path):
         new_rows = frame.join(_read_like(frame, path), list(key), "anti")
     new_rows.write.mode("append").partitionBy(*divided_by).parquet(path)
     return _read_like(frame, path)
@@ -48,7 +54,20 @@ def append_new_rows(
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files in place of any earlier one."""
-    frame.write.mode("overwrite").csv(path, **_CSV_OPTIONS)
+    _replacing(frame, path).csv(path, **_CSV_OPTIONS)
+
+
+def write_json(frame: DataFrame, path: str) -> None:
+    """Write a folder of JSON lines, null fields included, in place of any earlier one."""
+    _replacing(frame, path).json(path, ignoreNullFields=False)
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer in overwrite mode, unless the path holds something that Spark didn't write."""
+    names = entry_names(frame.sparkSession, path)
+    if foreign := [name for name in names if not _SPARK_OUTPUT.match(name)]:
+        raise FileExistsError(f"{path} is no earlier result to replace: it holds {foreign[0]}")
+    return frame.write.mode("overwrite").option(_MARK_SUCCESS, "true")
 
 
 def _read_like(frame: DataFrame, path: str) -> DataFrame:

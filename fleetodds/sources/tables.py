@@ -15,7 +15,7 @@ OUTCOME_TABLE = "claim_outcomes"
 _CATALOG_PREFIX = "table:"
 
 # An input of a job: a DataFrame, or a location that ``read_input`` understands.
-type Input = DataFrame | str
+Input = DataFrame | str
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -58,7 +58,8 @@ def update_job(aggregates: DataFrame, key: Sequence[str], folder: str) -> Stream
     def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    table = KeyedTable.latest_wins(stamped(aggregates, 0), child(folder, "table"), key, ["batch_id"])
+    path = child(folder, "table")
+    table = KeyedTable.latest_wins(stamped(aggregates, 0), path, key, ["batch_id"])
     writer = aggregates.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.upsert(stamped(changed, batch_id))
     )

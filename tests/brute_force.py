@@ -69,12 +69,13 @@ def measures(scored: pd.DataFrame, score: str = "risk_score") -> dict:
     target, risk = scored.target.to_numpy(float), scored[score].to_numpy(float)
     positives, negatives = risk[target == 1], risk[target == 0]
     both = len(positives) and len(negatives)
+    precisions = [target[risk >= threshold].mean() for threshold in positives]
     return {
         "policy_count": len(scored),
         "claim_rate": target.mean() if len(scored) else None,
         "mean_predicted_risk": risk.mean() if len(scored) else None,
         "roc_auc": (np.sign(positives[:, None] - negatives).mean() + 1) / 2 if both else None,
-        "average_precision": np.mean([target[risk >= s].mean() for s in positives]) if both else None,
+        "average_precision": np.mean(precisions) if both else None,
         "brier_score": ((risk - target) ** 2).mean() if len(scored) else None,
     }
 

@@ -56,7 +56,8 @@ ODD_BUSINESS_TYPES = (
     "\N{FULLWIDTH LATIN CAPITAL LETTER R}",
     "a long  note " * 300,
 )
-ODD_STATES = (None, "", "tx", "TX ", "<missing>", "a'b\\\"", "\N{DELIVERY TRUCK}", "\N{FULLWIDTH TILDE}")
+# The last two sort differently by code point than by UTF-16 unit.
+ODD_STATES = (None, "", "tx", "TX ", "<missing>", "a'b\\\"", "\N{BUS}", "\N{FULLWIDTH TILDE}")
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -5.0, 0.0, -0.0)
 
 
@@ -181,20 +182,19 @@ def awkward_deliveries() -> dict[str, list[str]]:
     sound = [random_policy(rng, f"D{n}", 2023, 1) for n in range(12)]
     noted = [{**row, "note": 'a "long", note ' * 2000, "claim_count": "n/a"} for row in sound[:3]]
     header, line = csv_lines([policy()], score)
-    numbers = ["+7", "1.", ".5", "1e3", "1e999", " 1", "1,000", "NaN", "1d", "0x1", "9" * 19, "-", "."]
+    numbers = ["+7", "1.", ".5", "1e3", "1e999", " 1", "1,000", "NaN", "1d", "0x1", "9" * 19, "."]
+    unusual = csv_lines([policy(state=" ZZ", annual_premium=-1)], score)
+    malformed = [f"{line},", line[2:], f'"{line}', f'"P"x{line[1:]}', " "]
     return {
         "score_plain.csv": csv_lines(sound, score),
         "score_reversed.csv": csv_lines(sound, score[::-1], quoting=csv.QUOTE_ALL),
-        "score windows+1.csv": [
-            f"{'\N{BYTE ORDER MARK}' * (n == 0)}{text}\r"
-            for n, text in enumerate([*csv_lines([policy(state=" ZZ", annual_premium=-1)], score), ""])
-        ],
+        "score windows+1.csv": [f"\N{BYTE ORDER MARK}{unusual[0]}\r", f"{unusual[1]}\r", "\r"],
         "other_notes.csv": csv_lines(noted, ("note", *train)),
         "score_twice_named.csv": [f"{header},state", f"{line},ignored", ""],
         "score_header_only.csv": [header],
         "score_upper.csv": [header.upper(), line],
         "score_stray_header.csv": [f'{header},no"te', f"{line},x"],
-        "score_malformed.csv": [header, line, f"{line},", line[2:], f'"{line}', f'"P"x{line[1:]}', " "],
+        "score_malformed.csv": [header, line, *malformed],
         "score_numbers.csv": csv_lines(
             [policy(deductible=text, vehicle_count=text) for text in numbers], score
         ),
@@ -242,7 +242,7 @@ def _awkward_training(rng: random.Random) -> list[dict]:
         sound[2] | {"snapshot_date": "unknown"},
         sound[3] | {"claim_count": None},
         sound[4] | {"annual_premium": None},
-        *(sound[5] | {"policy_id": "T-premium", "annual_premium": x} for x in (-1.0, None, math.nan)),
+        *(sound[5] | {"policy_id": "T-gap", "annual_premium": x} for x in (-1.0, None, math.nan)),
         *(sound[6] | {"policy_id": "T-zero", "prior_loss_amount": x} for x in (0.0, -0.0)),
         *(sound[7] | {"policy_id": "T-claims", "claim_count": count} for count in (2, 1)),
         sound[8] | {"policy_id": "T-unlabelled", "claim_count": None},
@@ -272,7 +272,8 @@ def _awkward_feed(rng: random.Random) -> list[dict]:
     for number, record in enumerate(records + _with_odd_values(rng, "F", 2023, 2)):
         sent = datetime(2023, 11, 30, 23, 30) + timedelta(hours=12 * rng.randrange(130))
         delay = timedelta(hours=rng.choice([0, 24, 24, 2000]), microseconds=rng.randrange(2))
-        messages.append({"event_id": number, "sent_at": sent, "received_at": sent + delay, **record})
+        envelope = {"event_id": number, "sent_at": sent, "received_at": sent + delay}
+        messages.append(envelope | record)
     return [*messages, *rng.sample(messages, 20), *[messages[7]] * 150]
 
 

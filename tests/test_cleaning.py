@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetodds.errors import InputError, PredictionError
 from fleetodds.functions.numbers import band
@@ -10,7 +11,7 @@ from fleetodds.operators.policies import training_policies
 from fleetodds.operators.staging import local_frame
 from fleetodds.plans import datasets, quality
 from fleetodds.plans.inputs import raw_tables
-from fleetodds.schema import RISK_BAND_LABELS, RISK_BAND_LIMITS, SOURCE_TYPES
+from fleetodds.schema import REQUIRED_COLUMNS, RISK_BAND_LABELS, RISK_BAND_LIMITS, SOURCE_TYPES
 from tests.builders import BAD_DATES, arrow_table, policy
 
 
@@ -34,7 +35,8 @@ def test_business_types_are_folded(spark):
 
 def test_a_negative_premium_is_missing_but_other_negatives_stay(spark):
     premiums = cleaned(spark, "annual_premium", [-5, 0, None, math.nan, math.inf])
-    assert premiums["annual_premium"] == premiums["log_annual_premium"] == [None, 0, None, None, None]
+    assert premiums["annual_premium"] == [None, 0, None, None, None]
+    assert premiums["log_annual_premium"] == [None, 0, None, None, None]
     losses = cleaned(spark, "prior_loss_amount", [-5, math.e - 1])
     assert losses["prior_loss_amount"][0] == -5
     assert losses["log_prior_loss_amount"] == pytest.approx([0, 1])
@@ -47,16 +49,18 @@ def test_only_exact_dates_have_a_month(spark):
 
 def test_risk_bands(spark):
     scores = local_frame(spark, zip([-1, 19.9, 20, 80, 120, None, math.nan]), "x double")
-    bands = [label for (label,) in scores.select(band("x", RISK_BAND_LIMITS, RISK_BAND_LABELS)).collect()]
+    banded = scores.select(band("x", RISK_BAND_LIMITS, RISK_BAND_LABELS))
+    bands = [label for (label,) in banded.collect()]
     assert bands == ["0-19", "0-19", "20-39", "80-100", "80-100", None, None]
 
 
 def test_copies_conflict_only_in_what_the_model_sees(spark):
+    first = policy(policy_id="same", insured_id="z", claim_count=1, snapshot_date="2021-01-01")
     rows = training_rows(
         spark,
         [
-            policy(policy_id="same", insured_id="z", claim_count=1, snapshot_date="2021-01-01"),
-            policy(policy_id="same", claim_count=2, business_type=" RETAIL", snapshot_date="2021-01-01"),
+            first,
+            first | {"insured_id": "a", "claim_count": 2, "business_type": " RETAIL"},
             policy(policy_id="differs", annual_premium=100),
             policy(policy_id="differs", annual_premium=None),
             policy(policy_id="differs", annual_premium=100),
@@ -67,10 +71,22 @@ def test_copies_conflict_only_in_what_the_model_sees(spark):
     assert kept.collect() == [("same", "z", "validation")]
 
 
+def test_a_table_may_hold_real_dates_and_other_number_types(spark):
+    typed = training_rows(spark, [policy()]).withColumns(
+        {
+            "snapshot_date": F.expr("date(snapshot_date)"),
+            "annual_premium": F.expr("decimal(-1)"),
+            "vehicle_count": F.expr("float('nan')"),
+        }
+    )
+    kept = training_policies(typed).select("snapshot_month", "annual_premium", "log_vehicle_count")
+    assert kept.collect() == [("06", None, None)]
+
+
 def test_the_gate_names_every_failure(spark):
     train = training_rows(spark, [policy(claim_count=None)])
     score = training_rows(spark, [policy(), policy()]).drop("state", "deductible")
-    assert validation.missing_columns(score, ["state", "policy_id", "deductible"]) == ["deductible", "state"]
+    assert validation.missing_columns(score, REQUIRED_COLUMNS["score"]) == ["deductible", "state"]
     with pytest.raises(InputError) as failure:
         quality.enforce_input_gate(spark, train, score)
     assert str(failure.value).split("; ") == [

@@ -52,14 +52,16 @@ def test_a_folder_loads_like_its_lines_and_only_once(spark, awkward_dir, small_s
 def test_only_passed_files_are_scored_with_the_saved_model(spark, awkward_dir, defined, tmp_path):
     sql = sql_definitions()
     accepted = f"""WITH raw AS (
-            FROM ({sql["csv_policy_load"]}) JOIN ({sql["csv_delivery_gate"]}) USING (file_name, dataset)
+            FROM ({sql["csv_policy_load"]})
+            JOIN ({sql["csv_delivery_gate"]}) USING (file_name, dataset)
             WHERE verdict = 'passed' AND dataset = 'score')
         FROM ({sql["cleaned_rows"]})"""
     model = brute_force.Model(defined("training_set", awkward_dir))
     expected = model.score(run_sql(accepted, awkward_dir).to_pandas())
     scores = deliveries.saved_model_scoring(spark, awkward_dir, str(tmp_path))
     assert_same_rows(scores.toArrow(), expected[scores.columns], 1e-6)
-    written = {int(row["line_id"]): float(row["risk_score"]) for row in csv_rows(tmp_path / "predictions")}
+    lines = csv_rows(tmp_path / "predictions")
+    written = {int(line["line_id"]): float(line["risk_score"]) for line in lines}
     assert written == {row.line_id: row.risk_score for row in scores.collect()}
 
 

@@ -48,7 +48,7 @@ def test_drift(spark, defined, data_dir):
         assert (row.training_values, row.scoring_values) == (len(training), len(scoring))
         assert len(row.deciles) == (11 if len(training) else 0)
         # The two engines' logarithms can differ in the last bit.
-        training, scoring, deciles = (np.round(each, 10) for each in (training, scoring, row.deciles))
+        training, scoring, deciles = (np.round(x, 10) for x in (training, scoring, row.deciles))
         for step, decile in enumerate(deciles):
             assert_near_rank(decile, step / 10, training)
         if len(training):
@@ -70,7 +70,7 @@ def test_feature_auc(spark, defined, data_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    tables = {name: pq.read_table(f"{data_dir}/policy_{name}.parquet") for name in ("train", "score")}
+    tables = {n: pq.read_table(f"{data_dir}/policy_{n}.parquet") for n in ("train", "score")}
     results = estimates.approx_distinct_profile(spark, data_dir).collect()
     assert len(results) == 31 + 28
     for row in results:

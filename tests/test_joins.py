@@ -17,7 +17,9 @@ def lookup(spark):
     return local_frame(spark, [("hot", 1), (None, 2), ("7", 3), ("unused", 4)], "key string, n int")
 
 
-@pytest.mark.parametrize("how, size", [("inner", 2001), ("left", 2400), ("semi", 2001), ("anti", 399)])
+@pytest.mark.parametrize(
+    "how, size", [("inner", 2001), ("left", 2400), ("semi", 2001), ("anti", 399)]
+)
 def test_salted_and_broadcast_joins_agree(rows, lookup, how, size):
     broadcast = joins.lookup_join(rows, lookup, ["key"], how).toArrow()
     assert broadcast.num_rows == size

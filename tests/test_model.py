@@ -46,7 +46,8 @@ def test_preparation_by_hand(spark):
     assert learned.preparation.input_names == ["x", "missing:x", "kind=a", "kind=b"]
     assert astuple(learned.preparation.scaled[0])[1:] == pytest.approx((2.5, 3.7, 3.218695))
     new = local_frame(spark, [(3.7, "b"), (3.7, "z"), (None, None)], "x double, kind string")
-    vectors = [row.v.toArray() for row in with_input_vector(new, learned.preparation, "v").collect()]
+    encoded = with_input_vector(new, learned.preparation, "inputs")
+    vectors = [row.inputs.toArray() for row in encoded.collect()]
     expected = [[0, -0.5, 0, 1], [0, -0.5, 0, 0], [-1.2 / 3.218695, 2, 1, 0]]
     np.testing.assert_allclose(vectors, expected, atol=1e-6)
 

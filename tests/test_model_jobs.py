@@ -101,7 +101,8 @@ def test_learning_curve(spark, data_dir, periods):
 
 
 def test_holdout_evaluation(spark, data_dir, held_out):
-    expected = [{"coverage_type": name, **measures(rows)} for name, rows in coverage_groups(held_out)]
+    groups = coverage_groups(held_out)
+    expected = [{"coverage_type": name, **measures(rows)} for name, rows in groups]
     check(modelling.holdout_evaluation(spark, data_dir), expected)
 
 
@@ -153,9 +154,8 @@ def test_models_by_segment(spark, data_dir, training, held_out):
     expected = []
     segments = held_out.groupby([spelled(held_out.coverage_type), spelled(held_out.business_type)])
     for (coverage, business), rows in segments:
-        own = earlier[
-            (spelled(earlier.coverage_type) == coverage) & (spelled(earlier.business_type) == business)
-        ]
+        same_coverage = earlier[spelled(earlier.coverage_type) == coverage]
+        own = same_coverage[spelled(same_coverage.business_type) == business]
         expected.append(
             {
                 "coverage_type": coverage,
@@ -205,10 +205,13 @@ def test_challenger_keeps_up_with_the_logistic_model(spark, larger_sample_dir, d
     check(result.drop("challenger_score"), expected.assign(logistic_score=expected.risk_score))
     scores = result.toPandas()
     assert scores.challenger_score.between(0, 1).all()
-    logistic, challenger = (measures(scores, f"{name}_score") for name in ("logistic", "challenger"))
+    logistic, challenger = measures(scores, "logistic_score"), measures(scores, "challenger_score")
     assert challenger["roc_auc"] > logistic["roc_auc"] - 0.03
     assert challenger["brier_score"] < logistic["brier_score"] + 0.005
-    comparison = [{"model": "logistic_score", **logistic}, {"model": "challenger_score", **challenger}]
+    comparison = [
+        {"model": "logistic_score", **logistic},
+        {"model": "challenger_score", **challenger},
+    ]
     check(spark.read.parquet(str(tmp_path / "challenger_comparison")), comparison)
 
 
@@ -236,6 +239,7 @@ def test_score_reasons(spark, data_dir, current, scored):
         return sources.get(feature, feature)
 
     terms = (current.inputs(scored) * current.coefficients).T.groupby(reason).sum().round(12)
+    strongest = {row: sorted(zip(-terms[row], terms.index))[:3] for row in scored.index}
     expected = [
         {
             "policy_id": policy.policy_id,
@@ -245,7 +249,7 @@ def test_score_reasons(spark, data_dir, current, scored):
             "risk_score": policy.risk_score,
         }
         for policy in scored.itertuples()
-        for rank, (negated, name) in enumerate(sorted(zip(-terms[policy.Index], terms.index))[:3], 1)
+        for rank, (negated, name) in enumerate(strongest[policy.Index], 1)
     ]
     check(underwriting.score_reasons(spark, data_dir), expected)
 

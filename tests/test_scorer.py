@@ -8,6 +8,7 @@ import pytest
 
 from fleetodds.errors import FitError, InputError
 from fleetodds.model.store import load_model
+from fleetodds.operators.splits import PERIODS
 from fleetodds.plans import prototype, scorer
 from fleetodds.plans.inputs import raw_tables
 from fleetodds.schema import FEATURES, NUMERIC_FEATURES
@@ -44,7 +45,7 @@ def training(defined, awkward_dir):
 
 
 def test_c_is_chosen_on_validation_and_tested_on_the_last_period(summary, record, training):
-    tuning, validation, test = (training[training.period == p] for p in ("tuning", "validation", "test"))
+    tuning, validation, test = (training[training.period == p] for p in PERIODS)
     aucs = {c: brute_force.trial(tuning, validation, c=c)["roc_auc"] for c in Settings().c_grid}
     recorded = {each["c"]: each["validation_roc_auc"] for each in record["model_selection_results"]}
     assert recorded == pytest.approx(aucs)
@@ -57,8 +58,11 @@ def test_c_is_chosen_on_validation_and_tested_on_the_last_period(summary, record
     assert sum(each["policy_count"] for each in record["test_coverage_metrics"]) == len(test)
 
 
-def test_predictions_come_from_the_refitted_model(spark, summary, output, training, defined, awkward_dir):
-    expected = brute_force.Model(training, summary.selected_c).score(defined("scoring_set", awkward_dir))
+def test_predictions_come_from_the_refitted_model(
+    spark, summary, output, training, defined, awkward_dir
+):
+    refitted = brute_force.Model(training, summary.selected_c)
+    expected = refitted.score(defined("scoring_set", awkward_dir))
     written = csv_rows(output / "predictions")
     assert len(written) == len(expected)
     scores = {row["policy_id"]: float(row["risk_score"]) for row in written}
@@ -69,7 +73,8 @@ def test_predictions_come_from_the_refitted_model(spark, summary, output, traini
 
 def test_cleaning_counts_cover_the_accepted_rows(summary, record, training, defined, awkward_dir):
     rejected = defined("rejected_rows", awkward_dir)[["dataset", "row_no", "reason"]]
-    accepted = defined("raw_policies", awkward_dir).merge(rejected, how="left").query("reason.isna()")
+    rows = defined("raw_policies", awkward_dir).merge(rejected, how="left")
+    accepted = rows[rows.reason.isna()]
     train, score = (accepted[accepted.dataset == name] for name in ("train", "score"))
     assert summary.training_rows_before_deduplication == len(train)
     assert summary.deduplicated_training_rows == len(train) - len(training) > 0
@@ -83,7 +88,8 @@ def test_the_record_describes_periods_and_drift(summary, record, defined, awkwar
     assert record["feature_columns"] == list(FEATURES)
     assert (summary.training_period, record["validation_period"]) == ("0001-2022", "2021")
     alerted = set(defined("numeric_drift", awkward_dir).query("alert").feature)
-    assert summary.numeric_drift_alerts == [name for name in NUMERIC_FEATURES if name in alerted] != []
+    assert len(alerted) > 1
+    assert summary.numeric_drift_alerts == [name for name in NUMERIC_FEATURES if name in alerted]
     numeric = {each["feature"]: each for each in record["scoring_feature_drift"]["numeric"]}
     assert numeric["years_in_business"]["population_stability_index"] is None
     assert record["scoring_feature_drift"]["categorical"][2]["new_scoring_categories"] == ["AK"]
@@ -114,15 +120,20 @@ def test_prototype_labels_are_those_of_the_optimum(spark, request, tables, defin
     train, score = (rows[rows.dataset == name] for name in ("train", "score"))
     split = prototype.random_holdout_split(spark, data_dir).toPandas()
     fitted = train[train.row_no.isin(split.row_no[split.subset == "fit"])]
-    weights = brute_force.optimum(fitted.iloc[:, 4:].to_numpy(float), fitted.target.to_numpy(float), 1.0)
+    inputs = fitted.columns.drop(["dataset", "row_no", "policy_id", "target"])
+    weights = brute_force.optimum(fitted[inputs].to_numpy(float), fitted.target.to_numpy(float), 1)
 
     def labels(frame):
-        return (frame.iloc[:, 4:].to_numpy(float) @ weights[:-1] + weights[-1] > 0).astype(int)
+        return (frame[inputs].to_numpy(float) @ weights[:-1] + weights[-1] > 0).astype(int)
 
     expected = list(zip(range(len(score)), score.policy_id, labels(score)))
     assert sorted(run.labels.collect()) == expected
     assert run.positive_rate == pytest.approx(train.target.mean())
     assert run.accuracy == pytest.approx(np.mean(labels(fitted) == fitted.target))
+    for subset, *figures in prototype.prototype_accuracy(spark, data_dir).collect():
+        part = fitted if subset == "fit" else train.drop(fitted.index)
+        rate, accuracy = part.target.mean(), np.mean(labels(part) == part.target)
+        assert figures == pytest.approx([len(part), rate, accuracy, 1 - rate])
     written = csv_rows(tmp_path / "predictions")
     assert list(written[0]) == ["", "policy_id", "risk_score"]
     assert [(int(row[""]), int(row["risk_score"])) for row in written] == [e[::2] for e in expected]

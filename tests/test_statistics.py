@@ -40,10 +40,8 @@ def test_stability_index(spark):
         "nothing to compare": (range(9), [None], None),
         "new": ([], [1], None),
     }
-    training, scoring = (
-        local_frame(spark, [(n, x) for n, case in cases.items() for x in case[side]], "name string, x double")
-        for side in (0, 1)
-    )
+    sides = ([(name, x) for name, case in cases.items() for x in case[side]] for side in (0, 1))
+    training, scoring = (local_frame(spark, rows, "name string, x double") for rows in sides)
     baseline = drift.numeric_baseline(training, ["x"], within=["name"])
     report = drift.numeric_stability(baseline, scoring, ["x"], within=["name"]).collect()
     indexes = {row.name: row.population_stability_index for row in report}
@@ -54,7 +52,8 @@ def test_stability_index(spark):
 def test_bins_and_alert_level_follow_the_settings(spark):
     settings = Settings(drift_bins=4, drift_alert_level=0.001)
     baseline = drift.numeric_baseline(spark.range(101), ["id"], settings=settings)
-    report = drift.numeric_stability(baseline, spark.range(5, 106), ["id"], settings=settings).first()
+    shifted = spark.range(5, 106)
+    report = drift.numeric_stability(baseline, shifted, ["id"], settings=settings).first()
     assert report.edges == [0, 25, 50, 75, 100]
     assert (report.training_bins, report.scoring_bins) == ([25, 25, 25, 26], [20, 25, 25, 31])
     assert report.alert
@@ -72,7 +71,8 @@ def test_rerunning_a_month_replaces_only_that_month(spark, awkward_dir, tmp_path
     may = staged_scoring(spark, awkward_dir).filter("trunc(snapshot_date, 'month') = '2023-05-01'")
     after = update_monthly_drift(may.union(may), str(tmp_path))
     assert_same_rows(after.filter(others).toArrow(), before)
-    assert [row.policies for row in after.filter(f"NOT {others}").collect()] == [2 * may.count()] * 23
+    rerun = after.filter(f"NOT {others}").collect()
+    assert [row.policies for row in rerun] == [2 * may.count()] * 23
 
 
 def test_correlation_skips_incomplete_pairs_and_constants(spark):
