@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +19,24 @@ class Challenger:
     """A forest stacked on a logistic model.
 
     It sees each feature through that model's contribution, which keeps the order of a number and
-    ranks any amount of categories by risk, and also that model's score.
+    ranks any amount of categories by risk, and also that model's score. The trees regress the 0/1
+    target, so each leaf holds a claim rate; MLlib's classification trees would merge all leaves
+    whose majority is free of claims.
     """
 
     base: RiskModel
-    forest: RandomForestClassificationModel
+    forest: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, labelled: DataFrame, base: RiskModel) -> "Challenger":
         """Grow the forest; ``base`` must not have seen rows that it will be tested on."""
-        learner = RandomForestClassifier(
-            labelCol="target", featureSubsetStrategy="onethird", **_FOREST_SETTINGS
-        )
+        learner = RandomForestRegressor(labelCol="target", **_FOREST_SETTINGS)
         return cls(base, learner.fit(_with_features(labelled, base).select("target", "features")))
 
     def with_score(self, policies: DataFrame, into: str) -> DataFrame:
         """Add the forest's claim probability."""
         scored = self.forest.transform(_with_features(policies, self.base))
-        risk = vector_to_array(F.col("probability"))[1]
-        return scored.select(*policies.columns, risk.alias(into))
+        return scored.selectExpr(*policies.columns, f"prediction AS {into}")
 
 
 def _with_features(policies: DataFrame, base: RiskModel) -> DataFrame:

@@ -22,9 +22,6 @@ from fleetodds.model.risk_model import Fit, RiskModel
 
 cloudpickle.register_pickle_by_value(kernel)
 
-# The Hessian grows with the square of the inputs; wider models are left to L-BFGS.
-MAX_INPUTS = 512
-
 # Task sums are merged on the executors until no more than this is left to collect.
 MAX_COLLECTED_BYTES = 64 * 2**20
 _MERGE_FAN_IN = 64

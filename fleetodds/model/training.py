@@ -29,7 +29,8 @@ def fit_models(
     is fitted alone by MLlib, on sparse vectors.
     """
     possible = [fit for fit in dict.fromkeys(fits) if fit.cohort.has_both_classes]
-    narrow = [f for f in possible if len(f.cohort.preparation.input_names) <= newton.MAX_INPUTS]
+    limit = settings.max_newton_inputs
+    narrow = [fit for fit in possible if len(fit.cohort.preparation.input_names) <= limit]
     models = {}
     for batch in batched(narrow, MODELS_PER_BATCH):
         fitted = newton.fit_by_newton(labelled, batch, settings.max_iterations)

@@ -84,10 +84,15 @@ def test_sums_merged_on_the_executors_give_the_same_model(policies, cohort, mode
     assert merged.coefficients == pytest.approx(model.coefficients, abs=1e-10)
 
 
+def test_mllib_finds_the_same_optimum(policies, cohort, model):
+    (by_mllib,) = fit_models(policies, [Fit(cohort, 0.01)], Settings(max_newton_inputs=0))
+    assert by_mllib.coefficients == pytest.approx(model.coefficients, abs=1e-5)
+
+
 def test_a_model_with_very_many_categories(policies):
     wide = policies.withColumn("state", F.expr("IF(row_no % 9 = 1, NULL, policy_id)"))
     fitted = train_model(wide)
-    assert len(fitted.coefficients) > newton.MAX_INPUTS
+    assert len(fitted.coefficients) > Settings().max_newton_inputs
     rows = wide.drop("snapshot_date").toPandas()
     expected = brute_force.Model(rows).score(rows)[["policy_id", "risk_score"]]
     assert_same_rows(with_risk_score(wide, fitted).select(*expected).toArrow(), expected, 1e-5)
