@@ -11,4 +11,4 @@ def constant(value: list | dict, kind: str) -> Column:
 
     Spark parses it once while planning, which is far quicker than a literal per element.
     """
-    return F.from_json(F.lit(json.dumps(value)), kind)
+    return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})

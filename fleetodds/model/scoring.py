@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetodds.functions.constants import constant
+from fleetodds.functions.text import quoted
 from fleetodds.model.risk_model import RiskModel
 from fleetodds.operators.joins import map_categories
 from fleetodds.operators.reshape import per_condition
@@ -21,7 +22,7 @@ _LINE = ("centre", "slope", "level", "missing")
 def with_risk_score(policies: DataFrame, model: RiskModel, into: str = "risk_score") -> DataFrame:
     """Add the predicted probability of at least one claim."""
     rows, terms = _terms(policies, [model], "0")
-    return rows.selectExpr(*policies.columns, f"{_probability(terms)} AS {into}")
+    return _extend(policies, rows, f"{_probability(terms)} AS {into}")
 
 
 def score_with_each(policies: DataFrame, uses: Sequence[tuple[RiskModel, Column]]) -> DataFrame:
@@ -31,7 +32,7 @@ def score_with_each(policies: DataFrame, uses: Sequence[tuple[RiskModel, Column]
     """
     models, conditions = zip(*uses, strict=True)
     rows, terms = _terms(per_condition(policies, conditions, "use_no"), models, "use_no")
-    return rows.selectExpr(*policies.columns, "use_no", f"{_probability(terms)} AS risk_score")
+    return _extend(policies, rows, "use_no", f"{_probability(terms)} AS risk_score")
 
 
 def with_contributions(policies: DataFrame, model: RiskModel) -> DataFrame:
@@ -41,7 +42,7 @@ def with_contributions(policies: DataFrame, model: RiskModel) -> DataFrame:
     """
     rows, terms = _terms(policies, [model], "0")
     listed = f"array({', '.join(terms.values())}) AS contributions"
-    return rows.selectExpr(*policies.columns, listed, f"{_probability(terms)} AS risk_score")
+    return _extend(policies, rows, listed, f"{_probability(terms)} AS risk_score")
 
 
 def top_reasons(
@@ -69,6 +70,11 @@ def top_reasons(
     )
 
 
+def _extend(policies: DataFrame, rows: DataFrame, *added: str) -> DataFrame:
+    """The policies' own columns and the added expressions, without the helper columns."""
+    return rows.selectExpr(*map(quoted, policies.columns), *added)
+
+
 def _probability(terms: Mapping[str, str]) -> str:
     # Fused with the rest of its stage, this sum would make a method too long for the JVM to
     # compile. Any lambda in a projection makes Spark generate it separately, as short methods.

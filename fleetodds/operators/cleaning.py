@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from fleetodds.functions.dates import strict_date
 from fleetodds.functions.numbers import clipped_log1p, exceeds, finite, non_negative
 from fleetodds.functions.text import canonical
-from fleetodds.schema import (
-    BUSINESS_TYPES,
-    LOG_FEATURES,
-    NUMERIC_COLUMNS,
-    OTHER_BUSINESS,
-)
+from fleetodds.schema import BUSINESS_TYPES, LOG_FEATURES, NUMERIC_COLUMNS, OTHER_BUSINESS
 
 
 def with_target(frame: DataFrame) -> DataFrame:
@@ -38,7 +33,7 @@ def repair_values(frame: DataFrame) -> DataFrame:
 
 def derive_features(repaired: DataFrame) -> DataFrame:
     """Add the log features and ``snapshot_month``, which is null for an invalid date."""
-    month = F.substring(strict_date("snapshot_date").cast("string"), 6, 2)
+    month = F.when(strict_date("snapshot_date").isNotNull(), F.substring("snapshot_date", 6, 2))
     logs = {feature: clipped_log1p(source) for source, feature in LOG_FEATURES.items()}
     return repaired.withColumns({"snapshot_month": month, **logs})
 

@@ -16,7 +16,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Keys above this share of the rows are salted, so there are never more than a thousand of them.
 HOT_KEY_SHARE = 0.001
 
-# Spark searches a map from its start, so longer ones are better joined.
+# A dictionary inside an expression is searched from its start, so longer ones are joined.
 MAX_INLINE_ENTRIES = 256
 
 
@@ -95,14 +95,15 @@ def map_categories(
     """
     if all(len(mapping) <= MAX_INLINE_ENTRIES for choice in choices for mapping in choice):
         tables = [[_inline_table(mapping) for mapping in choice] for choice in choices]
-        shape = f"array<array<struct<known map<string, {kind}>, if_null {kind}>>>"
+        entry = f"struct<texts array<string>, values array<{kind}>, if_null {kind}>"
         values = {}
         for place, column in enumerate(columns):
             own = f"get(_tables, {place})"
-            value = f"IF({column} IS NULL, {own}.if_null, {own}.known[{column}])"
+            known = f"get({own}.values, int(array_position({own}.texts, {column})) - 1)"
+            value = f"IF({column} IS NULL, {own}.if_null, {known})"
             values[prefix + column] = F.expr(f"coalesce({value}, {default})")
-        rows = rows.withColumn("_tables", constant(tables, shape)[F.expr(which)])
-        return rows.withColumns(values).drop("_tables")
+        chosen = constant(tables, f"array<array<{entry}>>")[F.expr(which)]
+        return rows.withColumn("_tables", chosen).withColumns(values).drop("_tables")
     for place, column in enumerate(columns):
         entries = [(n, *entry) for n, each in enumerate(choices) for entry in each[place].items()]
         table = local_frame(rows.sparkSession, entries, f"_which int, _text string, _value {kind}")
@@ -117,4 +118,4 @@ def map_categories(
 
 def _inline_table(mapping: Mapping[str | None, float]) -> dict:
     known = {text: value for text, value in mapping.items() if text is not None}
-    return {"known": known, "if_null": mapping.get(None)}
+    return {"texts": list(known), "values": list(known.values()), "if_null": mapping.get(None)}

@@ -46,7 +46,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of all frames, with a first column that holds each frame's key."""
-    return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
+    return union_all(
+        frame.drop(label).select(F.lit(key).alias(label), "*") for key, frame in frames.items()
+    )
 
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ A job keeps its checkpoint and its tables in one folder, and they belong togethe
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The settings pass through the session, so only one job may start at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -36,7 +40,7 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.start(checkpointLocation=child(self.folder, "checkpoint"))
 
     def catch_up(self) -> DataFrame:
