@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from fleetodds.functions.stability import bin_number, bin_shares, stability_index
 from fleetodds.operators.categories import category_counts
 from fleetodds.operators.joins import join_groups, lookup_join, with_every
-from fleetodds.operators.quantiles import exact_quantiles
+from fleetodds.operators.quantiles import exact_quantiles, near_quantiles
 from fleetodds.operators.reshape import name_features, numeric_values
-from fleetodds.operators.sketches import approx_quantiles
 from fleetodds.operators.staging import local_frame, materialize
 from fleetodds.schema import MISSING
 from fleetodds.settings import DEFAULTS, Settings
@@ -26,14 +25,19 @@ def numeric_baseline(
     features: Sequence[str],
     within: Sequence[str] = (),
     settings: Settings = DEFAULTS,
+    rank_error: float = 0.0,
 ) -> DataFrame:
-    """Per feature, its distinct exact quantiles as ``edges`` and how the training rows fill them.
+    """Per feature, its ``quantiles``, the distinct ones as ``edges``, and how the rows fill them.
 
-    The counts are ``training_rows``, the non-null ``training_values``, and ``training_bins``.
-    A feature with fewer than three edges has a single bin.
+    The counts are ``training_rows``, the non-null ``training_values``, and ``training_bins``; they
+    are exact even if a ``rank_error`` is allowed. With fewer than three edges there is one bin.
+    Use the baseline with the settings that it was made with.
     """
-    values = numeric_values(training, features, within)
-    quantiles = exact_quantiles(values, [*within, "feature_no"], settings.drift_bins)
+    values, keys = numeric_values(training, features, within), [*within, "feature_no"]
+    if rank_error:
+        quantiles = near_quantiles(values, keys, settings.drift_bins, rank_error)
+    else:
+        quantiles = exact_quantiles(values, keys, settings.drift_bins)
     below_cuts = "slice(distinct_quantiles.below, 2, greatest(size(distinct_quantiles) - 2, 0))"
     baseline = (
         name_features(quantiles, features)
@@ -41,6 +45,7 @@ def numeric_baseline(
         .selectExpr(
             *within,
             "feature",
+            "quantiles.value AS quantiles",
             "distinct_quantiles.value AS edges",
             "row_count AS training_rows",
             "value_count AS training_values",
@@ -51,29 +56,10 @@ def numeric_baseline(
     if within:
         return materialize(baseline)
     per_feature = {row.feature: row for row in baseline.collect()}
-    rows = [per_feature.get(name, (name, [], 0, 0, [0])) for name in features]
+    rows = [per_feature.get(name, (name, [], [], 0, 0, [0])) for name in features]
     return local_frame(training.sparkSession, rows, baseline.schema)
 
 
-def approx_numeric_baseline(
-    training: DataFrame, features: Sequence[str], settings: Settings = DEFAULTS
-) -> DataFrame:
-    """As ``numeric_baseline``, from estimated ``quantiles`` between the exact extremes."""
-    shares = [step / settings.drift_bins for step in range(1, settings.drift_bins)]
-    estimated = approx_quantiles(numeric_values(training, features), ["feature_no"], shares)
-    per_feature = {
-        features[row.feature_no]: [row.min_value, *row.estimates, row.max_value]
-        for row in estimated.filter("value_count > 0").collect()
-    }
-    edges = local_frame(
-        training.sparkSession,
-        [(name, per_feature.get(name, [])) for name in features],
-        "feature string, quantiles array<double>",
-    ).withColumn("edges", F.array_distinct("quantiles"))
-    counts = count_bins(training, edges, features, settings=settings, side="training")
-    return edges.join(F.broadcast(counts), "feature", "left")
-
-
 def binned_values(
     frame: DataFrame,
     baseline: DataFrame,
@@ -101,17 +87,16 @@ def count_bins(
     by: Sequence[str] = (),
     within: Sequence[str] = (),
     settings: Settings = DEFAULTS,
-    side: str = "scoring",
 ) -> DataFrame:
-    """Per group and feature, the side's ``rows``, ``values`` and ``bins``; works on streams too."""
+    """Per group and feature, the baseline's counts for the new rows; it works on streams too."""
     per_bin = ", ".join(f"count_if(bin = {number})" for number in range(settings.drift_bins))
     counts = (
         binned_values(frame, baseline, features, by, within, settings)
         .groupBy(*by, *within, "feature_no")
         .agg(
-            F.expr(f"count(*) AS {side}_rows"),
-            F.expr(f"count(value) AS {side}_values"),
-            F.expr(f"array({per_bin}) AS {side}_bins"),
+            F.expr("count(*) AS scoring_rows"),
+            F.expr("count(value) AS scoring_values"),
+            F.expr(f"array({per_bin}) AS scoring_bins"),
         )
     )
     return name_features(counts, features)

@@ -1,9 +1,12 @@
-"""Exact quantiles per group, without sorting the data.
+"""Quantiles per group, without sorting the data.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here a first pass counts
-the values in narrow spans, which shows the few spans that hold a wanted rank. Later passes look
+the values in narrow *spans*, which shows the few spans that hold a wanted rank. Later passes look
 only inside those: a crowded span is split again, and any other is resolved into its distinct
-values. Two passes usually serve a hundred million rows per group, and four serve trillions.
+values. Two passes usually serve some ten million rows per group, and four serve trillions.
+
+A span has its ``low`` and ``high`` value, its ``size``, the count of values ``below`` it, and its
+group's ``totals``. The values themselves, in a column ``value``, must be finite or null.
 """
 
 from collections.abc import Sequence
@@ -18,37 +21,82 @@ from fleetodds.operators.staging import materialize
 # The most values of one span that a single task is asked to put in order.
 MAX_SORTED_VALUES = 1_000_000
 
-_CELL_RESOLUTION = 64
+# The most values of one group that an aggregate may gather in memory.
+MAX_GATHERED_VALUES = 1000
+
+# Resolutions of the first pass: a cheap one, and one so fine that estimates rarely need another.
+_COARSE_GRID = 64
+_FINE_GRID = 8192
+
 _SPLITS_PER_SPAN = 4096
 
 _EXTENT = ("count(value) AS size", "min(value) AS low", "max(value) AS high")
 
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
-    """Cut each group's finite or null ``value`` column into equally filled parts.
+    """Cut each group's values into equally filled parts.
 
     ``quantiles`` runs from minimum to maximum, and is empty without values. Each element has the
     linearly interpolated ``value`` and the number of values ``below`` it. The first pass also
     yields ``row_count``, the non-null ``value_count``, ``mean`` and the population ``variance``.
     """
-    values = values.select(*by, "value", magnitude_cell("value", _CELL_RESOLUTION).alias("cell"))
+    spans = _narrow_down(values, by, parts, _COARSE_GRID, rank_error=0.0)
+    value = f"q.lower.low + (q.upper.low - q.lower.low) * q.remainder / {parts}"
+    below = f"IF({value} > q.lower.low, q.upper.below, q.lower.below)"
+    return _read_off(spans, by, parts, value, below)
+
+
+def near_quantiles(
+    values: DataFrame, by: Sequence[str], parts: int, rank_error: float
+) -> DataFrame:
+    """As ``exact_quantiles``, usually in one pass, by allowing ranks to be off by a given share.
+
+    Each quantile is one of the values. The extremes and all counts are still exact, except for the
+    count below the maximum.
+    """
+    spans = _narrow_down(values, by, parts, _FINE_GRID, rank_error)
+    value = f"IF(q.k = {parts}, q.lower.high, q.lower.low)"
+    return _read_off(spans, by, parts, value, below="q.lower.below")
+
+
+def exact_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``median`` of each of very many groups, of which a few may be large.
+
+    Narrowing down doesn't pay for a small group, so those are left to Spark's own aggregate.
+    """
+    sizes = values.groupBy(*by).agg(F.expr("count(*) AS size"))
+    large = materialize(sizes.filter(f"size > {MAX_GATHERED_VALUES}").select(*by))
+    marked = lookup_join(values, large.withColumn("is_large", F.lit(True)), by)
+    small_groups = marked.filter("is_large IS NULL").repartition(*by).groupBy(*by)
+    halves = exact_quantiles(marked.filter("is_large"), by, 2)
+    return small_groups.agg(F.median("value").alias("median")).unionByName(
+        halves.selectExpr(*by, "get(quantiles, 1).value AS median")
+    )
+
+
+def _narrow_down(
+    values: DataFrame, by: Sequence[str], parts: int, grid: int, rank_error: float
+) -> DataFrame:
+    """The spans that hold a wanted rank, each of one value or smaller than the allowed error."""
+    values = values.select(*by, "value", magnitude_cell("value", grid).alias("cell"))
+    too_wide = f"(low < high AND size > {rank_error!r}D * totals.value_count)"
     spans = _holding_wanted_ranks(_first_spans(values, by), parts)
     crowded = True
     while crowded:
         spans = materialize(spans)
-        unresolved = spans.filter("low < high")
+        unresolved = spans.filter(too_wide)
         largest, size = unresolved.select(F.max("size"), total_bytes()).first()
         if largest is None:
             break
         crowded = largest > MAX_SORTED_VALUES
         inside = lookup_join(values, unresolved, [*by, "cell"], "inner", size)
         narrower = _split_spans(inside.filter("value >= low AND value <= high"), by)
-        spans = spans.filter("low <=> high").unionByName(_holding_wanted_ranks(narrower, parts))
-    return _interpolate(spans, by, parts)
+        spans = spans.filter(f"NOT {too_wide}").unionByName(_holding_wanted_ranks(narrower, parts))
+    return spans
 
 
 def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One span per grid cell, with the count of values ``below`` it and its group's ``totals``."""
+    """One span per grid cell."""
     moments = ("count(*) AS rows", "sum(value) AS total", "var_pop(value) AS spread")
     cells = values.groupBy(*by, "cell").agg(*map(F.expr, _EXTENT + moments))
     # The grid bounds how many rows a group brings into these windows.
@@ -81,30 +129,33 @@ def _split_spans(inside: DataFrame, by: Sequence[str]) -> DataFrame:
     return parts.withColumn("below", F.expr(f"below + {through} - size")).drop("part")
 
 
-def _neighbour_ranks(parts: int) -> tuple[str, str]:
-    """The ranks, from 0, on either side of quantile ``k``, in exact integer arithmetic."""
-    position = "(totals.value_count - 1) * k"
-    return f"({position}) DIV {parts}", f"({position} + {parts - 1}) DIV {parts}"
+def _holding_wanted_ranks(spans: DataFrame, parts: int) -> DataFrame:
+    """Keep the spans that lie less than one rank from a quantile, and those of empty groups.
 
+    Quantile ``k`` lies at rank ``k * last / parts``. It is enough to test the last quantile before
+    the next span, and ranks are multiplied by ``parts`` to stay in exact integers.
+    """
+    last = "greatest(totals.value_count - 1, 1)"
+    k = f"((below + size) * {parts} - 1) DIV {last}"
+    wanted = f"size > 0 AND ({k}) * {last} > (below - 1) * {parts}"
+    return spans.filter(f"totals.value_count = 0 OR ({wanted})")
 
-def _holding_wanted_ranks(spans: DataFrame, parts: int) -> DataFrame:
-    lower, upper = _neighbour_ranks(parts)
-    wanted = f"exists(sequence(0, {parts}), k -> {lower} < below + size AND {upper} >= below)"
-    return spans.filter(f"totals.value_count = 0 OR (size > 0 AND {wanted})")
 
+def _read_off(spans: DataFrame, by: Sequence[str], parts: int, value: str, below: str) -> DataFrame:
+    """Build the quantiles from their spans, which are at most two each.
 
-def _interpolate(spans: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
-    """Read the quantiles off spans of one value each, at most two per quantile."""
-    lower, upper = _neighbour_ranks(parts)
+    The expressions see a quantile as ``q``: its number ``k``, the ``lower`` and ``upper`` span of
+    its rank, and the ``remainder`` by which it passes the lower, in parts of a rank.
+    """
+    rank = "(totals.value_count - 1) * k"
     neighbours = f"""transform(sequence(0, {parts}), k -> named_struct(
-        'lo', array_max(filter(spans, s -> s.below <= {lower})),
-        'hi', array_max(filter(spans, s -> s.below <= {upper})),
-        'steps', (totals.value_count - 1) * k % {parts}))"""
-    value = f"q.lo.low + (q.hi.low - q.lo.low) * q.steps / {parts}"
-    quantiles = f"""transform({neighbours}, q -> named_struct(
-        'value', {value}, 'below', IF({value} > q.lo.low, q.hi.below, q.lo.below)))"""
-    return (
-        spans.groupBy(*by)
-        .agg(F.expr("first(totals) AS totals"), F.expr("collect_list(struct(below, low)) AS spans"))
-        .selectExpr(*by, "totals.*", f"IF(totals.value_count = 0, array(), {quantiles}) quantiles")
+        'k', k,
+        'lower', array_max(filter(spans, s -> s.below <= ({rank}) DIV {parts})),
+        'upper', array_max(filter(spans, s -> s.below <= ({rank} + {parts - 1}) DIV {parts})),
+        'remainder', {rank} % {parts}))"""
+    quantiles = f"transform({neighbours}, q -> named_struct('value', {value}, 'below', {below}))"
+    gathered = spans.groupBy(*by).agg(
+        F.expr("first(totals) AS totals"), F.expr("collect_list(struct(below, low, high)) AS spans")
     )
+    listed = f"IF(totals.value_count = 0, array(), {quantiles}) AS quantiles"
+    return gathered.selectExpr(*by, "totals.*", listed)

@@ -1,5 +1,6 @@
 """Single-pass estimates with a known error, for when exact figures cost too much."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,26 +12,22 @@ from fleetodds.operators.joins import join_groups, lookup_join
 from fleetodds.operators.metrics import classification_metrics
 from fleetodds.operators.staging import materialize
 
-# Ranks are off by at most one part in this many.
-_RANK_ACCURACY = 4000
-
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 _HLL_BITS = 15
 
 _AUC_CELL_RESOLUTION = 2048
 
 
-def approx_quantiles(values: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per group, ``estimates`` of the quantiles of ``value``, each one of the values.
-
-    ``value_count``, ``min_value`` and ``max_value`` are exact.
-    """
+def approx_quantiles(
+    values: DataFrame, by: Sequence[str], shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Per group, the exact ``value_count`` and ``estimates`` of the quantiles of ``value``."""
     wanted = ", ".join(f"{share!r}D" for share in shares)
+    # Asking for half the error leaves room for the sketch's rounding of ranks.
+    accuracy = math.ceil(2 / rank_error)
     return values.groupBy(*by).agg(
         F.expr("count(value) AS value_count"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-        F.expr(f"approx_percentile(value, array({wanted}), {_RANK_ACCURACY}) AS estimates"),
+        F.expr(f"approx_percentile(value, array({wanted}), {accuracy}) AS estimates"),
     )
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetodds.functions.numbers import finite
 from fleetodds.operators import sketches
-from fleetodds.operators.drift import approx_numeric_baseline, numeric_stability
+from fleetodds.operators.drift import numeric_baseline, numeric_stability
 from fleetodds.operators.policies import scoring_policies, training_policies
 from fleetodds.operators.reshape import labelled_union, name_features, numeric_values
-from fleetodds.plans.inputs import raw_scoring, raw_tables, raw_training, staged_training
+from fleetodds.plans.inputs import raw_scoring, raw_tables, raw_training
 from fleetodds.schema import NUMERIC_COLUMNS, NUMERIC_FEATURES
 
 PROFILE_PERCENTS = (1, *range(10, 100, 10), 99)
+MAX_RANK_ERROR = 0.001
 MAX_AUC_ERROR = 0.002
 
 
@@ -22,7 +23,7 @@ def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     values = numeric_values(finite_only, NUMERIC_COLUMNS, ["dataset"])
     shares = [percent / 100 for percent in PROFILE_PERCENTS]
     by_percent = F.map_from_arrays(F.lit(list(PROFILE_PERCENTS)), "estimates")
-    estimates = sketches.approx_quantiles(values, ["dataset", "feature_no"], shares)
+    estimates = sketches.approx_quantiles(values, ["dataset", "feature_no"], shares, MAX_RANK_ERROR)
     return (
         name_features(estimates, NUMERIC_COLUMNS)
         .select("*", F.explode(by_percent).alias("percent", "estimate"))
@@ -32,7 +33,8 @@ def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric drift check with estimated deciles; given those, every count is exact."""
-    baseline = approx_numeric_baseline(staged_training(spark, data_dir), NUMERIC_FEATURES)
+    training = training_policies(raw_training(spark, data_dir))
+    baseline = numeric_baseline(training, NUMERIC_FEATURES, rank_error=MAX_RANK_ERROR)
     scoring = scoring_policies(raw_scoring(spark, data_dir))
     return numeric_stability(baseline, scoring, NUMERIC_FEATURES).selectExpr(
         "feature",

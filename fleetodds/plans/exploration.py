@@ -14,7 +14,7 @@ from fleetodds.operators.drift import binned_values, numeric_baseline
 from fleetodds.operators.joins import join_groups
 from fleetodds.operators.metrics import classification_metrics
 from fleetodds.operators.policies import training_policies
-from fleetodds.operators.quantiles import exact_quantiles
+from fleetodds.operators.quantiles import exact_medians
 from fleetodds.operators.ranking import running_totals
 from fleetodds.operators.reshape import name_features, numeric_values
 from fleetodds.operators.staging import local_frame, materialize
@@ -82,9 +82,7 @@ def claim_rate_by_insured(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(coverage_type = 'APD') AS apd_policies"),
         F.expr("avg(target) AS claim_rate"),
     )
-    medians = exact_quantiles(policies, ["insured_id"], 2).selectExpr(
-        "insured_id", "get(quantiles, 1).value AS median_premium"
-    )
+    medians = exact_medians(policies, ["insured_id"]).withColumnRenamed("median", "median_premium")
     sizes = accounts.groupBy("policies").agg(
         F.count("*").alias("accounts"), F.sum("policies").alias("lines")
     )
@@ -93,8 +91,8 @@ def claim_rate_by_insured(spark: SparkSession, data_dir: str) -> DataFrame:
         "policies / total_lines AS portfolio_share",
         "running_accounts - accounts + 1 AS size_rank",
     )
-    # Accounts of n policies in all can't have more than sqrt(2n) different sizes.
     with_median = join_groups(accounts, medians, ["insured_id"], "inner")
+    # Accounts of n policies in all can't have more than sqrt(2n) different sizes.
     return join_groups(with_median, F.broadcast(standing), ["policies"], "inner")
 
 

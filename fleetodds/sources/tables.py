@@ -1,10 +1,13 @@
 """Reading the policy tables."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetodds.errors import InputError
 from fleetodds.schema import FEED_SCHEMA, OUTCOME_SCHEMA
 from fleetodds.sources.csv_files import read_policy_csv
-from fleetodds.sources.folders import child, find
+from fleetodds.sources.folders import child, find, output_folder
+from fleetodds.sources.sinks import replace_table
 
 TRAIN_TABLE = "policy_train"
 SCORE_TABLE = "policy_score"
@@ -44,10 +47,20 @@ def read_input(spark: SparkSession, source: Input, numbered: bool = False) -> Da
     if source.startswith(_CATALOG_PREFIX):
         return spark.table(source.removeprefix(_CATALOG_PREFIX))
     if source.endswith((".csv", ".csv.gz")) or find(spark, child(source, "*.csv*")):
-        return read_policy_csv(spark, source, numbered)
+        return _parse_once(spark, source, numbered)
     return spark.read.parquet(source)
 
 
+def _parse_once(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
+    """Copy CSV to Parquet in the scratch space, since jobs read a few columns many times."""
+    try:
+        return replace_table(read_policy_csv(spark, path, numbered), output_folder(spark, None))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InputError(f"{path}: {error.getMessageParameters()['errorMessage']}") from error
+
+
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     # As a pattern, the path may name a single file as well as a folder.
     return spark.readStream.schema(schema).parquet(child(data_dir, f"{{{name}.parquet}}"))

@@ -1,9 +1,9 @@
 """CSV deliveries, as stored lines and as folders of files."""
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from fleetodds.definitions import sql_definitions
+from fleetodds.errors import InputError
 from fleetodds.plans import deliveries
 from fleetodds.schema import REQUIRED_COLUMNS
 from fleetodds.sources.tables import read_input
@@ -75,6 +75,7 @@ def test_an_input_csv_is_typed_by_name_and_numbered_in_file_order(spark, small_s
 
 
 def test_text_in_a_required_number_is_an_error(spark, tmp_path):
+    # The faulty value is made up for the test.
     lines = csv_lines([policy(deductible="500 USD")], REQUIRED_COLUMNS["score"])
-    with pytest.raises(SparkRuntimeException, match="deductible holds a value that is no double"):
-        read_input(spark, write_files(tmp_path, {"a.csv": lines})).collect()
+    with pytest.raises(InputError, match="deductible holds a value that is no double"):
+        read_input(spark, write_files(tmp_path, {"a.csv": lines}))
