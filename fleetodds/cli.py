@@ -86,8 +86,8 @@ def _score_deliveries(args: argparse.Namespace) -> None:
 
 def _jobs(args: argparse.Namespace) -> None:
     """List the jobs that the run command takes."""
-    for name, job in catalog.jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in catalog.jobs().items()}
+    print("\n".join(f"{name:32}{purpose}" for name, purpose in purposes.items()))
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 _SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
 
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SCRATCH_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SCRATCH_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetodds-"))
     return context.getCheckpointDir()

@@ -22,7 +22,7 @@ from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.splits import TEST, TUNING, VALIDATION, in_period
 from fleetodds.operators.staging import collect_if_few, local_frame, materialize
 from fleetodds.plans.inputs import raw_training, staged_training
-from fleetodds.schema import LEAKING_COLUMNS, NUMERIC_FEATURES, with_logs
+from fleetodds.schema import FEATURES, LEAKING_COLUMNS, NUMERIC_FEATURES, with_logs
 from fleetodds.settings import DEFAULTS
 from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.sinks import replace_table
@@ -167,4 +167,5 @@ def _number_segments(training: DataFrame) -> tuple[DataFrame, list[Row]]:
     numbered = map_categories(named, ["segment"], [[numbers]], "number_of_", "int").withColumns(
         {"fitted_in": F.when(~held_out, number), "tested_in": F.when(held_out, number)}
     )
-    return numbered, segments
+    needed = numbered.selectExpr("period", "fitted_in", "tested_in", "target", *FEATURES)
+    return materialize(needed), segments

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetodds.model.evaluation import CANDIDATE_SCHEMA, CURVE_SCHEMA, MEASURES_SCHEMA
+from fleetodds.model.evaluation import CURVE_SCHEMA, MEASURES_SCHEMA
 from fleetodds.model.risk_model import RiskModel
 from fleetodds.model.selection import Selection
 from fleetodds.operators.policies import Screening
@@ -29,7 +29,8 @@ RECORD_SCHEMA = f"""
     feature_columns array<string>,
     log1p_features map<string, string>,
     model_selection_metric string,
-    model_selection_results array<struct<{CANDIDATE_SCHEMA}>>,
+    model_selection_results array<struct<C double, validation_roc_auc double,
+        validation_average_precision double, validation_brier_score double>>,
     temporal_learning_curve array<struct<{CURVE_SCHEMA}>>,
     test_roc_auc double,
     test_average_precision double,
@@ -64,7 +65,10 @@ def model_section(selection: Selection, settings: Settings) -> dict:
         "feature_columns": list(FEATURES),
         "log1p_features": dict(LOG_FEATURES),
         "model_selection_metric": "roc_auc",
-        "model_selection_results": [candidate._asdict() for candidate in selection.candidates],
+        "model_selection_results": [
+            {"C" if name == "c" else name: value for name, value in candidate._asdict().items()}
+            for candidate in selection.candidates
+        ],
         "temporal_learning_curve": [point._asdict() for point in selection.curve],
         "test_roc_auc": selection.test.roc_auc,
         "test_average_precision": selection.test.average_precision,

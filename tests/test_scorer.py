@@ -47,7 +47,7 @@ def training(defined, awkward_dir):
 def test_c_is_chosen_on_validation_and_tested_on_the_last_period(summary, record, training):
     tuning, validation, test = (training[training.period == p] for p in PERIODS)
     aucs = {c: brute_force.trial(tuning, validation, c=c)["roc_auc"] for c in Settings().c_grid}
-    recorded = {each["c"]: each["validation_roc_auc"] for each in record["model_selection_results"]}
+    recorded = {each["C"]: each["validation_roc_auc"] for each in record["model_selection_results"]}
     assert recorded == pytest.approx(aucs)
     assert summary.selected_c == max(aucs, key=aucs.get)
     assert record["temporal_learning_curve"][-1]["validation_roc_auc"] == max(recorded.values())
