@@ -32,6 +32,7 @@ def save_model(spark: SparkSession, model: RiskModel, path: str) -> DataFrame:
 
 def load_model(spark: SparkSession, path: str) -> RiskModel:
     """Read a saved model; it scores exactly as the fitted one."""
+    # In any other table every slot reads as null, so a wrong path collects nothing.
     rows = sorted(spark.read.schema(_SCHEMA).parquet(path).filter("slot IS NOT NULL").collect())
     if not rows or rows[-1].input_name != "intercept" or rows[-1].slot != len(rows) - 1:
         raise DataError(f"{path} holds no complete model")

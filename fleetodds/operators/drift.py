@@ -163,6 +163,7 @@ def category_shift(
     """
     keys = [*by, "feature"]
     counts = materialize(_counts_with_missing(scoring, features, by))
+    # Both totals have one row per group and feature, so they can be broadcast.
     scoring_totals = counts.groupBy(*keys).agg(F.expr("sum(policies) AS scoring_rows"))
     training_totals = baseline.groupBy("feature").agg(
         F.expr("sum(training_policies) AS training_rows")

@@ -46,6 +46,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test on several futures: each half-year after tuning, by a model of all earlier policies."""
     training = staged_training(spark, data_dir)
     half_year = half_year_start("snapshot_date")
+    # The calendar bounds the number of half-years, however many policies there are.
     halves = (
         training.groupBy(half_year.alias("start"))
         .agg(F.count("*").alias("policies"), F.avg("target").alias("claim_rate"))

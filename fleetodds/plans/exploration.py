@@ -17,7 +17,7 @@ from fleetodds.operators.policies import training_policies
 from fleetodds.operators.quantiles import exact_medians
 from fleetodds.operators.ranking import running_totals
 from fleetodds.operators.reshape import name_features, numeric_values
-from fleetodds.operators.staging import local_frame, materialize
+from fleetodds.operators.staging import concurrently, local_frame, materialize
 from fleetodds.plans.inputs import raw_scoring, raw_training, staged_training
 from fleetodds.schema import (
     LEAKING_COLUMNS,
@@ -82,16 +82,11 @@ def claim_rate_by_insured(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(coverage_type = 'APD') AS apd_policies"),
         F.expr("avg(target) AS claim_rate"),
     )
-    medians = exact_medians(policies, ["insured_id"]).withColumnRenamed("median", "median_premium")
-    sizes = accounts.groupBy("policies").agg(
-        F.count("*").alias("accounts"), F.sum("policies").alias("lines")
-    )
-    standing = running_totals(sizes, [F.desc("policies")], ["accounts", "lines"]).selectExpr(
-        "policies",
-        "policies / total_lines AS portfolio_share",
-        "running_accounts - accounts + 1 AS size_rank",
+    medians, standing = concurrently(
+        spark, lambda: exact_medians(policies, ["insured_id"]), lambda: _standing_by_size(accounts)
     )
-    with_median = join_groups(accounts, medians, ["insured_id"], "inner")
+    premiums = medians.withColumnRenamed("median", "median_premium")
+    with_median = join_groups(accounts, premiums, ["insured_id"], "inner")
     # Accounts of n policies in all can't have more than sqrt(2n) different sizes.
     return join_groups(with_median, F.broadcast(standing), ["policies"], "inner")
 
@@ -121,6 +116,18 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("feature_no")
 
 
+def _standing_by_size(accounts: DataFrame) -> DataFrame:
+    """The ``portfolio_share`` and ``size_rank`` of an account with each number of ``policies``."""
+    sizes = accounts.groupBy("policies").agg(
+        F.count("*").alias("accounts"), F.sum("policies").alias("lines")
+    )
+    return running_totals(sizes, [F.desc("policies")], ["accounts", "lines"]).selectExpr(
+        "policies",
+        "policies / total_lines AS portfolio_share",
+        "running_accounts - accounts + 1 AS size_rank",
+    )
+
+
 def _finite_values(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     columns = {n: finite(n) if n in raw.columns else F.lit(None) for n in _SCREENED_COLUMNS}
     return numeric_values(raw.withColumns(columns), _SCREENED_COLUMNS, keep)

@@ -27,6 +27,9 @@ from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.keyed_table import KeyedTable
 from fleetodds.sources.tables import FEED_TABLE, OUTCOME_TABLE, read_table
 
+BATCH_PERIODS = ("year", "quarter", "month", "week")
+
+# Retraining learns from the policies before this day, and is compared on those from it on.
 RETRAINING_CUTOFF = "2024-01-01"
 
 _SCORING_RECORD = ("insured_id", "snapshot_date", *CATEGORY_COLUMNS, *NUMERIC_COLUMNS)
@@ -154,6 +157,9 @@ def retrain_with_outcomes(
 
 def _arrival_batches(feed: DataFrame, period: str) -> Iterator[DataFrame]:
     """The messages per calendar period of arrival, as range filters that reach the scan."""
+    if period not in BATCH_PERIODS:
+        raise ValueError(f"the batch period must be one of {', '.join(BATCH_PERIODS)}")
+    # The calendar bounds the number of periods, however many messages there are.
     first_days = feed.select(F.trunc(F.col("received_at").cast("date"), period)).distinct()
     starts = [f"TIMESTAMP_NTZ '{day}'" for (day,) in sorted(first_days.collect())]
     for start, following in pairwise([*starts, None]):
