@@ -1,6 +1,6 @@
 """Measuring models on later periods than they were fitted on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -72,20 +72,20 @@ def measure_each(
 
 def compare_strengths(
     training: DataFrame, tuning: Cohort, settings: Settings = DEFAULTS
-) -> list[Candidate]:
+) -> dict[Candidate, RiskModel]:
     """Fit every C of the grid on the tuning cohort and measure it on the validation period."""
     require_both_classes(tuning, "the tuning policies")
     models = fit_models(training, [Fit(tuning, c) for c in settings.c_grid], settings)
     results = measure_each(training, [(model, in_period(VALIDATION)) for model in models])
     if results[0].roc_auc is None:
         raise FitError("the validation policies need both classes")
-    return [
-        Candidate(c, result.roc_auc, result.average_precision, result.brier_score)
-        for c, result in zip(settings.c_grid, results, strict=True)
-    ]
+    return {
+        Candidate(model.c, result.roc_auc, result.average_precision, result.brier_score): model
+        for model, result in zip(models, results, strict=True)
+    }
 
 
-def best_strength(candidates: Sequence[Candidate]) -> float:
+def best_strength(candidates: Collection[Candidate]) -> float:
     """The C with the highest validation AUC; a tie goes to the most regularized."""
     highest = max(candidate.validation_roc_auc for candidate in candidates)
     return min(each.c for each in candidates if highest - each.validation_roc_auc <= AUC_TIE)

@@ -74,7 +74,7 @@ class _Search:
         self._free = np.array([n in used for n in fit.cohort.preparation.input_names] + [True])
         self._penalty = np.append(np.full(len(used), 1 / fit.c), 0.0)
         self.weights = np.zeros(len(self._free))
-        self.weights[-1] = math.log(fit.cohort.claims / (fit.cohort.rows - fit.cohort.claims))
+        self.weights[self._free] = _starting_weights(fit)
         self._objective = math.inf
         self._step = np.zeros(len(self._penalty))
 
@@ -103,6 +103,15 @@ class _Search:
         return self.fit.model(coefficients, intercept)
 
 
+def _starting_weights(fit: Fit) -> list[float]:
+    """Those of a similar model, or else those that predict the claim rate for every row."""
+    names = fit.preparation.input_names
+    if fit.similar:
+        return [*(fit.similar.weights.get(name, 0.0) for name in names), fit.similar.intercept]
+    odds = fit.cohort.claims / (fit.cohort.rows - fit.cohort.claims)
+    return [0.0] * len(names) + [math.log(odds)]
+
+
 def _sum_derivatives(
     blocks: DataFrame, tasks: int, searches: Mapping[int, _Search]
 ) -> dict[int, np.ndarray]:

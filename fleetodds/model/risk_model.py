@@ -1,7 +1,7 @@
 """A fitted claim model, and the description of one to be fitted."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from fleetodds.model.preparation import Cohort, Preparation
@@ -36,11 +36,13 @@ class Fit:
     """Asks for the model that minimizes ``c * sum(log loss) + sum(coefficient ** 2) / 2``.
 
     The intercept isn't penalized. Features named in ``without`` are left out with their flags.
+    Naming a ``similar`` model saves passes, since the search can start from its weights.
     """
 
     cohort: Cohort
     c: float
     without: tuple[str, ...] = ()
+    similar: RiskModel | None = field(default=None, compare=False)
 
     @cached_property
     def preparation(self) -> Preparation:

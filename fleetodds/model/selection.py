@@ -44,7 +44,7 @@ def select_and_refit(training: DataFrame, settings: Settings = DEFAULTS) -> Sele
     spark = training.sparkSession
     percents = [percent for percent in settings.history_percents if percent < 100]
 
-    def tune() -> tuple[Cohort, list[Candidate]]:
+    def tune() -> tuple[Cohort, dict[Candidate, RiskModel]]:
         (cohort,) = learn_cohorts(training, [in_period(TUNING)])
         return cohort, evaluation.compare_strengths(training, cohort, settings)
 
@@ -56,14 +56,15 @@ def select_and_refit(training: DataFrame, settings: Settings = DEFAULTS) -> Sele
     by_percent = {100: tuning, **dict(zip(percents, shares, strict=True))}
     history = {percent: by_percent[percent] for percent in settings.history_percents}
     c = evaluation.best_strength(candidates)
-    fits = [Fit(cohort, c) for cohort in (everything, before_test, *history.values())]
+    winner = next(model for model in candidates.values() if model.c == c)
+    fits = [Fit(each, c, similar=winner) for each in (everything, before_test, *history.values())]
     final, held_out, *curve_models = fit_models(training, fits, settings)
     curve, (overall, by_coverage) = concurrently(
         spark,
         lambda: evaluation.trace_curve(training, history, curve_models),
         lambda: _test(training, held_out),
     )
-    return Selection(final, candidates, curve, overall, by_coverage)
+    return Selection(final, list(candidates), curve, overall, by_coverage)
 
 
 def _test(training: DataFrame, model: RiskModel) -> tuple[Row, list[Row]]:

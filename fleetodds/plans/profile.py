@@ -31,6 +31,7 @@ from fleetodds.sources.tables import Input, read_input
 # The claim rate of a business type with fewer policies says too little to be ranked.
 MIN_BUSINESS_POLICIES = 50
 
+# The number of equally wide bins in the histogram of the external score.
 HISTOGRAM_BINS = 25
 
 

@@ -30,9 +30,11 @@ from fleetodds.sources.tables import Input, read_input
 
 log = logging.getLogger(__name__)
 
+# The share of rows that the random split sets aside, and the seed that makes it repeatable.
 TEST_PERCENT = 20
 DEFAULT_SEED = 42
 
+# The untuned inverse regularization strength, and the 20 unscaled inputs.
 _C = 1.0
 _CODE_COLUMNS = {
     "coverage_type": "coverage_code",

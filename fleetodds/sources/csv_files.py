@@ -1,10 +1,14 @@
 """Reading one input that is stored as headed CSV files of a single layout."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetodds.errors import InputError
 from fleetodds.operators.ranking import row_numbers
 from fleetodds.schema import REQUIRED_COLUMNS, SOURCE_TYPES, TRAIN
+from fleetodds.sources.folders import output_folder
+from fleetodds.sources.sinks import replace_table
 
 
 def read_policy_csv(
@@ -12,20 +16,24 @@ def read_policy_csv(
 ) -> DataFrame:
     """Read policy lines and type the known columns by name; an empty field is null.
 
-    Text in a required numeric column fails the job that reads it, and so do files whose headers
-    differ. ``numbered`` adds ``row_no`` in file order, at the cost of a shuffle. ``multi_line``
-    allows line breaks inside quotes, but then a file can't be split among tasks.
+    The text is parsed once, into Parquet in the scratch space, because jobs read a few columns many
+    times. A line that doesn't fit the header or text in a required number is an ``InputError``.
+    ``numbered`` adds ``row_no`` in file order, at the cost of a shuffle. ``multi_line`` allows line
+    breaks inside quotes, but each file is then read by a single task.
     """
-    text = spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line
-    )
-    if "row_no" in text.columns:
-        text = text.withColumn("row_no", _typed("row_no", "bigint"))
-    elif numbered:
-        placed = text.withColumn("_file_place", file_place())
-        text = row_numbers(placed, ["_file_place"], "row_no").drop("_file_place")
-    known = [name for name in text.columns if SOURCE_TYPES.get(name, "string") != "string"]
-    return text.withColumns({name: _typed(name, SOURCE_TYPES[name]) for name in known})
+    try:
+        text = _read_fields(spark, path, multi_line)
+        if numbered and "row_no" not in text.columns:
+            placed = text.withColumn("_file_place", file_place())
+            text = row_numbers(placed, ["_file_place"], "row_no").drop("_file_place")
+        kinds = {"row_no": "bigint", **SOURCE_TYPES}
+        known = [name for name in text.columns if kinds.get(name, "string") != "string"]
+        typed = text.withColumns({name: _typed(name, kinds[name]) for name in known})
+        return replace_table(typed, output_folder(spark, None))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InputError(f"{path}: {error.getMessageParameters()['errorMessage']}") from error
 
 
 def file_place() -> Column:
@@ -35,6 +43,15 @@ def file_place() -> Column:
     )
 
 
+def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    # Without an enforced schema, Spark refuses files whose headers differ.
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    fields = spark.read.csv(path, **options).schema.add("_misfit", "string")
+    lines = spark.read.csv(path, fields, columnNameOfCorruptRecord="_misfit", **options)
+    failure = F.raise_error(F.concat(F.lit("this line doesn't fit the header: "), "_misfit"))
+    return lines.filter(F.when(F.isnull("_misfit"), True).otherwise(failure)).drop("_misfit")
+
+
 def _typed(name: str, kind: str) -> Column:
     # Exporters write the counts of a column that has gaps as 3.0.
     text = rf"regexp_replace({name}, r'\.0*\z', '')" if kind.endswith("int") else name

@@ -6,6 +6,7 @@ from fleetodds.definitions import sql_definitions
 from fleetodds.errors import InputError
 from fleetodds.plans import deliveries
 from fleetodds.schema import REQUIRED_COLUMNS
+from fleetodds.sources.csv_files import read_policy_csv
 from fleetodds.sources.tables import read_input
 from tests import brute_force
 from tests.builders import awkward_deliveries, csv_lines, csv_rows, policy, write_files
@@ -74,6 +75,14 @@ def test_an_input_csv_is_typed_by_name_and_numbered_in_file_order(spark, small_s
     assert sorted(result) == [(n + 1, f'"{n}", ', n, 3.0, None) for n in range(100)]
 
 
+def test_line_breaks_in_quotes_are_read_on_request_and_refused_otherwise(spark, tmp_path):
+    lines = csv_lines([policy(business_type="two\nlines")], REQUIRED_COLUMNS["score"])
+    folder = write_files(tmp_path, {"a.csv": lines})
+    assert read_policy_csv(spark, folder, multi_line=True).first().business_type == "two\nlines"
+    with pytest.raises(InputError, match="doesn't fit the header"):
+        read_input(spark, folder)
+
+
 def test_text_in_a_required_number_is_an_error(spark, tmp_path):
     # The faulty value is made up for the test.
     lines = csv_lines([policy(deductible="500 USD")], REQUIRED_COLUMNS["score"])

@@ -84,6 +84,13 @@ def test_sums_merged_on_the_executors_give_the_same_model(policies, cohort, mode
     assert merged.coefficients == pytest.approx(model.coefficients, abs=1e-10)
 
 
+def test_a_similar_model_changes_only_the_way_to_the_optimum(policies, cohort, model):
+    (loose,) = fit_models(policies, [Fit(cohort, 1.0, without=("state",))])
+    (restarted,) = fit_models(policies, [Fit(cohort, 0.01, similar=loose)])
+    assert restarted.coefficients == pytest.approx(model.coefficients, abs=1e-7)
+    assert fit_models(policies, [Fit(cohort, 0.01, similar=model)], Settings(max_iterations=1))
+
+
 def test_mllib_finds_the_same_optimum(policies, cohort, model):
     (by_mllib,) = fit_models(policies, [Fit(cohort, 0.01)], Settings(max_newton_inputs=0))
     assert by_mllib.coefficients == pytest.approx(model.coefficients, abs=1e-5)
