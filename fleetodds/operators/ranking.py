@@ -75,8 +75,8 @@ def running_totals(
         totals[f"running_{name}"] = F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far)
         totals[f"total_{name}"] = F.coalesce(f"total_{name}", F.sum(name).over(whole))
     # Hashing the piece numbers would give some tasks several pieces and others none.
-    # The spare partition is for an empty frame, which may have none.
-    one_per_task = pieces.repartitionById(pieces.rdd.getNumPartitions() + 1, "_piece")
+    last_piece = max((row["_piece"] for row in pieces.select("_piece").tail(1)), default=0)
+    one_per_task = pieces.repartitionById(last_piece + 1, "_piece")
     joined = join_groups(one_per_task, F.broadcast(carried), ["_piece", *by], "left")
     return joined.withColumns(totals).drop("_piece", "_pieces")
 

@@ -20,30 +20,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder, the name of a file, or nothing if the path doesn't exist."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     entries = file_system.listStatus(path) if file_system.exists(path) else []
     return [status.getPath().getName() for status in entries]
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has finished."""
-    file_system, marker = _locate(spark, child(folder, "_SUCCESS"))
+    file_system, marker = locate(spark, child(folder, "_SUCCESS"))
     return file_system.exists(marker)
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below a folder."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
 
 
-def _locate(spark: SparkSession, location: str):
-    # PySpark has no public file system API, so this goes to Hadoop's.
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location; PySpark has no file system API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -26,7 +26,7 @@ def replace_table(frame: DataFrame, path: str, divided_by: Sequence[str] = ()) -
     """Write a Parquet table in place of any earlier one, and return what was written."""
     writer = _replacing(frame, path).option("partitionOverwriteMode", "static")
     writer.partitionBy(*divided_by).parquet(path)
-    return _read_like(frame, path)
+    return read_like(frame, path)
 
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -38,7 +38,7 @@ def replace_partitions(frame: DataFrame, path: str, divided_by: Sequence[str]) -
     """Replace only the partitions that the rows fall into, and return the whole table."""
     writer = _replacing(frame, path).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*divided_by).parquet(path)
-    return _read_like(frame, path)
+    return read_like(frame, path)
 
 
 def append_new_rows(
@@ -47,9 +47,9 @@ def append_new_rows(
     """Add the rows whose key the table doesn't hold yet, and return the whole table."""
     new_rows = frame
     if entry_names(frame.sparkSession, path):
-        new_rows = frame.join(_read_like(frame, path), list(key), "anti")
+        new_rows = frame.join(read_like(frame, path), list(key), "anti")
     new_rows.write.mode("append").partitionBy(*divided_by).parquet(path)
-    return _read_like(frame, path)
+    return read_like(frame, path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -62,14 +62,15 @@ def write_json(frame: DataFrame, path: str) -> None:
     _replacing(frame, path).json(path, ignoreNullFields=False)
 
 
+def read_like(frame: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at the path, with the columns of the frame even if it has no files."""
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table.selectExpr(*map(quoted, frame.columns))
+
+
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer in overwrite mode, unless the path holds something that Spark didn't write."""
     names = entry_names(frame.sparkSession, path)
     if foreign := [name for name in names if not _SPARK_OUTPUT.match(name)]:
         raise FileExistsError(f"{path} is no earlier result to replace: it holds {foreign[0]}")
     return frame.write.mode("overwrite").option(_MARK_SUCCESS, "true")
-
-
-def _read_like(frame: DataFrame, path: str) -> DataFrame:
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return table.selectExpr(*map(quoted, frame.columns))
