@@ -53,6 +53,8 @@ def cut_segments(texts: pa.Array, special_tokens: Iterable[str]) -> tuple[pa.Arr
     opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_blank(data[:-1]) & opens_word[data[1:]]
+    # White space that ends a text doesn't lead the first word of the next.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
