@@ -1,8 +1,9 @@
 """Turning texts into token ids with the ``tokenizers`` library."""
 
 import os
-from array import array
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from fleetodds.llm.segments import SegmentCache, cut_segments
 ID_TYPE = np.dtype("<u4")
 
 # Letters, digits and punctuation around each kind of white space.
-_PROBE = "One two.\nThree,\n\n4 5  six\t'll\r\n (seven) \n- é \x0bx\x0cy"
+_PROBE = "One two.\nThree,\n\n4 5  six\t'll\r\n (it's) \n- é \x0bx\x0cy" + "z".join(string.punctuation)
 
-_SEGMENTS_PER_CALL = 2048
+_SEGMENTS_PER_CALL = 256
 
 
 class Encoder:
@@ -32,7 +33,12 @@ class Encoder:
         self._special = [token.content for token in added]
         takes_space = any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
         self._by_segment = not takes_space and self._keeps_segments_apart()
-        self._cache = SegmentCache(self._encode_each, pa.large_binary())
+        self._cache = SegmentCache(self._encode_new, pa.large_binary())
+        self._ends_word = None
+        if self._by_segment and (end := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            ids = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+            self._ends_word[[n for token, n in ids.items() if token.endswith(end)]] = True
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -43,11 +49,26 @@ class Encoder:
         data, offsets = utf8_bytes(self._cache.values(segments))
         return np.split(data.view(np.uint32), offsets[bounds[1:-1]] // ID_TYPE.itemsize)
 
-    def _encode_each(self, segments: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _encode_new(self, segments: list[str]) -> Iterator[bytes]:
+        for some in batched(segments, _SEGMENTS_PER_CALL):
+            words = self._encode_words([one for one in some if one.lstrip(" \n").isalpha()])
+            for one in some:
+                yield words.get(one) or self._ids(one).tobytes()
+
+    def _encode_words(self, words: Sequence[str]) -> dict[str, bytes]:
+        """Where the ids mark the ends of words, encode many as one text, which halves the time."""
+        if self._ends_word is None:
+            return {}
+        ids = self._ids(" ".join(words))
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+        if len(ends) != len(words):
+            return {}
+        data = ids.tobytes()
+        return {word: data[a:b] for word, (a, b) in zip(words, pairwise([0, *ends.tolist()]))}
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
     def _keeps_segments_apart(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from fleetodds.llm.batches import small_batches
 from fleetodds.llm.corpus import whole_text
 from fleetodds.llm.encoding import ID_TYPE, Encoder
-from fleetodds.llm.segments import per_worker
+from fleetodds.llm.segments import SEGMENT_BATCH_BYTES, per_worker
 
 _SEQUENCE_SCHEMA = """
     sequence_id long, n_tokens long, loss_tokens long, input_ids binary,
@@ -180,7 +180,7 @@ def _within_limits(examples: Iterable[Piece], limits: Limits) -> Iterator[Piece]
 
 def _examples(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], np.uint32)
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, SEGMENT_BATCH_BYTES):
         prompts, texts = encoder.encode(batch["prompt"]), encoder.encode(batch["text"])
         for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts, strict=True):
             ids = np.concatenate([prompt, text, end])

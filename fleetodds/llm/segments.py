@@ -1,16 +1,19 @@
 """Tokenizing each distinct stretch of text once.
 
-The usual pre-tokenizers never join a word to what stands before the white space that leads it. So a
-text can be cut there into segments, nearly all of which a task has met before.
+The usual pre-tokenizers never join a word to the punctuation after it, or to what stands before the
+white space that leads it. So a text can be cut there into segments, nearly all of which a task has
+met before.
 """
 
 import os
+import string
 from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from fleetodds.llm.batches import cut_bytes, is_blank, python_bytes, utf8_bytes
@@ -18,8 +21,11 @@ from fleetodds.llm.batches import cut_bytes, is_blank, python_bytes, utf8_bytes
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-# Two generations of this many segments take about 100 MB.
-_GENERATION = 400_000
+# A segment is looked up once per batch, so large batches save most lookups.
+SEGMENT_BATCH_BYTES = 8 * 2**20
+
+# So many segments take about 50 MB.
+_REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 40
 
 
@@ -45,42 +51,50 @@ def per_worker[T](spark: SparkSession, path: str, build: Callable[[str], T]) ->
 def cut_segments(texts: pa.Array, special_tokens: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, and the offsets of each text's segments among them.
 
-    A cut lies before the last white space ahead of a word. It is left out where a special token or
-    more white space may follow, since that changes how the white space before it is split.
+    A cut lies after a letter that punctuation follows, and before the last white space ahead of a
+    word. It is left out where it might touch a special token or further white space, since those
+    change how the text around them is split.
     """
     data, offsets = utf8_bytes(texts)
-    opens_word = np.arange(256) > 0x20
-    opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
+    special = [token.encode() for token in special_tokens]
+    openers = set(range(0x21, 0x100)) - {*_WIDE_SPACE_LEADS, *(token[0] for token in special)}
+    marks = set(string.punctuation.encode()).difference(*special)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = is_blank(data[:-1]) & opens_word[data[1:]]
+    is_cut[:-2] = is_blank(data[:-1]) & _is_among(data[1:], openers)
     # White space that ends a text doesn't lead the first word of the next.
     is_cut[offsets - 1] = False
+    is_cut[1:-1] |= _is_among(data[:-1], string.ascii_letters.encode()) & _is_among(data[1:], marks)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _is_among(data: np.ndarray, wanted: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[data]
+
+
 class SegmentCache:
     """Remembers a function's values for the short segments that were met most recently."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], kind: pa.DataType):
         self._compute, self._kind = compute, kind
-        self._young, self._old = {}, {}
+        fields = {"segment": pa.large_binary(), "value": kind}
+        self._known = pa.RecordBatch.from_pylist([], pa.schema(fields))
 
     def values(self, segments: pa.Array) -> pa.Array:
         """The value of each segment."""
-        encoded = segments.dictionary_encode()
-        keys = python_bytes(encoded.dictionary)
-        values = list(map(self._young.get, keys))
-        missed = [place for place, value in enumerate(values) if value is None]
-        for place in missed:
-            values[place] = self._old.pop(keys[place], None)
-        new = [place for place in missed if values[place] is None]
-        for place, value in zip(new, self._compute([keys[p].decode() for p in new]), strict=True):
-            values[place] = value
-        self._young.update(
-            (keys[p], values[p]) for p in missed if len(keys[p]) <= _LONGEST_REMEMBERED
-        )
-        if len(self._young) > _GENERATION:
-            self._young, self._old = {}, self._young
-        return pa.array(values, self._kind).take(encoded.indices)
+        if not len(segments):
+            return pa.array([], self._kind)
+        encoded = segments.cast(pa.large_binary()).dictionary_encode()
+        wanted_as = pc.index_in(self._known["segment"], encoded.dictionary)
+        hits = wanted_as.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(encoded.dictionary)), hits)
+        new = encoded.dictionary.take(misses)
+        computed = self._compute([segment.decode() for segment in python_bytes(new)])
+        learned = pa.record_batch([new, pa.array(computed, self._kind)], schema=self._known.schema)
+        current = pa.concat_batches([self._known.filter(wanted_as.is_valid()), learned])
+        is_short = pc.less_equal(pc.binary_length(current["segment"]), _LONGEST_REMEMBERED)
+        newest_first = [current.filter(is_short), self._known.filter(wanted_as.is_null())]
+        self._known = pa.concat_batches(newest_first).slice(0, _REMEMBERED)
+        in_order = current["value"].take(np.argsort(np.append(hits, misses)))
+        return in_order.take(encoded.indices)

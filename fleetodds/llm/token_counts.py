@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetodds.llm.batches import offsets_of, small_batches
 from fleetodds.llm.corpus import whole_text
-from fleetodds.llm.segments import SegmentCache, cut_segments, per_worker
+from fleetodds.llm.segments import SEGMENT_BATCH_BYTES, SegmentCache, cut_segments, per_worker
 
 _REMEMBERED_WORDS = 2**17
 _LONGEST_REMEMBERED_WORD = 40
@@ -42,7 +42,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, into: str = "n_token
 
     @F.arrow_udf("long")
     def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in small_batches(pa.record_batch({"text": texts}) for texts in columns):
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        for batch in small_batches(batches, SEGMENT_BATCH_BYTES):
             yield pa.array(counter().count(batch["text"]))
 
     return docs.withColumn(into, count_tokens(whole_text()))
