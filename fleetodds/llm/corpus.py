@@ -41,13 +41,22 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Have a join hash these narrow rows per partition, and stream the texts past them.
+
+    Left to itself, Spark would sort the texts, or broadcast findings that grow with the corpus on
+    the strength of their compressed size.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add or replace columns, given the struct of each row's findings, which may be null."""
     name = unused_name(docs, "found")
     found = findings.select(F.struct("*").alias(name))
-    joined = docs.join(found, _is_row(F.col(name)), "left")
+    joined = docs.join(beside_texts(found), _is_row(F.col(name)), "left")
     return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 
 
@@ -66,13 +75,14 @@ def with_rewritten_text(docs: DataFrame, rewrite: Callable[[DataFrame], DataFram
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of the corpus whose key isn't listed."""
     name = unused_name(docs, "unwanted")
-    return docs.join(unwanted.select(F.struct(*ROW_KEY).alias(name)), _is_row(F.col(name)), "anti")
+    keys = unwanted.select(F.struct(*ROW_KEY).alias(name))
+    return docs.join(beside_texts(keys), _is_row(F.col(name)), "anti")
 
 
 def only_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of the corpus for each listed key; of rows equal in id and text, any one."""
     keyed = docs.select(*row_key(), F.struct("*").alias("row"))
-    chosen = keyed.join(wanted, list(ROW_KEY), "semi")
+    chosen = keyed.join(beside_texts(wanted), list(ROW_KEY), "semi")
     return chosen.dropDuplicates(list(ROW_KEY)).select("row.*")
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetodds.llm.corpus import row_key, whole_text
+from fleetodds.llm.corpus import beside_texts, row_key, whole_text
 from fleetodds.operators.joins import lookup_join
 from fleetodds.operators.ranking import row_numbers, running_totals
 from fleetodds.sources.scratch import stage_table
@@ -112,7 +112,7 @@ def mixed_documents(
     middles = pieces.filter("start <= (size - 1) div 2 AND (size - 1) div 2 < start + words")
     places = stage_table(middles.select(*_CONTENT_KEY, "slot", "offset"))
     keyed = docs.select(*_content_key(), F.struct("*").alias("document"))
-    placed = keyed.dropDuplicates(list(_CONTENT_KEY)).join(places, list(_CONTENT_KEY))
+    placed = keyed.dropDuplicates(list(_CONTENT_KEY)).join(beside_texts(places), list(_CONTENT_KEY))
     return placed.orderBy("slot", "offset").select("document.*")
 
 

@@ -24,6 +24,7 @@ from fleetodds.llm.components import connected_components, group_layout, links_i
 from fleetodds.llm.corpus import (
     ROW_KEY,
     ROW_KEY_FIELDS,
+    beside_texts,
     join_counted,
     keyed_texts,
     only_rows,
@@ -164,7 +165,7 @@ def _similar_texts(
     laid_out = _with_layout(members.withColumnRenamed("root", "group"), weight, settings, stage)
     payloads = texts.select(*ROW_KEY, F.col("text").alias("payload"))
     test = partial(ExactTest, settings.shingle_words, settings.threshold)
-    fetched = laid_out.join(payloads, list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
+    fetched = payloads.join(beside_texts(laid_out), list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
     links = links_in_groups(stage(fetched), test, stage)
     return connected_components(links, stage, settings.links_per_task)
 

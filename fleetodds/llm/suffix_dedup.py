@@ -28,7 +28,14 @@ from fleetodds.llm.batches import (
     window_hashes,
     window_minima,
 )
-from fleetodds.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, bind, join_counted, keyed_texts
+from fleetodds.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_FIELDS,
+    beside_texts,
+    bind,
+    join_counted,
+    keyed_texts,
+)
 from fleetodds.llm.spans import merged_spans, remove_spans
 from fleetodds.sources.scratch import Stage, stage_table, working_tables
 
@@ -107,7 +114,7 @@ def _with_excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     def excerpts(data: Column) -> Column:
         return F.transform("wanted", lambda place: excerpt(data, place))
 
-    joined = texts.join(suffixes.groupBy(*ROW_KEY).agg(wanted), list(ROW_KEY))
+    joined = texts.join(beside_texts(suffixes.groupBy(*ROW_KEY).agg(wanted)), list(ROW_KEY))
     cut = joined.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), excerpts)))
     return cut.withColumnRenamed("length", "weight")
 
