@@ -1,7 +1,6 @@
 """Measuring models on later periods than they were fitted on."""
 
 from collections.abc import Collection, Mapping, Sequence
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from fleetodds.errors import FitError
 from fleetodds.model.preparation import Cohort
 from fleetodds.model.risk_model import Fit, RiskModel
 from fleetodds.model.scoring import score_with_each, with_risk_score
-from fleetodds.model.training import MODELS_PER_BATCH, fit_models, require_both_classes
+from fleetodds.model.training import fit_models, require_both_classes
 from fleetodds.operators.metrics import classification_metrics, with_overall_group
 from fleetodds.operators.splits import TEST, TUNING, VALIDATION, in_period, with_time_prefix
 from fleetodds.settings import DEFAULTS, Settings
@@ -60,13 +59,13 @@ CURVE_SCHEMA = """history_percent int, training_rows bigint, training_roc_auc do
 def measure_each(
     labelled: DataFrame, uses: Sequence[tuple[RiskModel | None, Column]]
 ) -> list[Measures]:
-    """Measure each model on the rows that meet its condition, many models in one pass."""
+    """Measure each model on the rows that meet its condition, all in one pass."""
     results = [Measures()] * len(uses)
     fitted = [number for number, (model, _) in enumerate(uses) if model]
-    for numbers in batched(fitted, 2 * MODELS_PER_BATCH):
-        scored = score_with_each(labelled, [uses[number] for number in numbers])
+    if fitted:
+        scored = score_with_each(labelled, [uses[number] for number in fitted])
         for use_no, *measures in classification_metrics(scored, ["use_no"]).collect():
-            results[numbers[use_no]] = Measures(*measures)
+            results[fitted[use_no]] = Measures(*measures)
     return results
 
 

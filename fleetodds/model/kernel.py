@@ -1,8 +1,11 @@
 """The arithmetic that each task does on its own rows during a fit.
 
-This module is shipped to the executors by value, so it imports nothing from the package.
+Categories are held as index arrays and derivatives as sparse sums, so a row costs the same however
+many categories the model has. This module is shipped to the executors by value, so it imports
+nothing from the package.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -11,19 +14,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_SCHEMA = "block binary"
-SUMS_SCHEMA = "fit bigint, sums binary"
+SUMS_SCHEMA = "fit int, sums binary"
+
+# A sum is placed by two slots, packed as ``row << 32 | column``. Between the slots of two weights it
+# adds to the Hessian and to its mirror image. With ``NO_SLOT`` for a column it belongs to the
+# gradient, and with that for both to the loss.
+SUM = np.dtype([("place", np.int64), ("value", np.float64)])
+NO_SLOT = 2**31 - 1
 
 
 class Design(NamedTuple):
-    """How to build one cohort's input matrix.
+    """How to build one cohort's inputs.
 
     Attributes:
-        member: The boolean column that marks the cohort's rows.
         scaled: ``(feature, fill, mean, scale)`` per input; without a fill it is a missing flag.
         vocabularies: ``(feature, categories, fill)`` per one-hot block.
     """
 
-    member: str
     scaled: tuple
     vocabularies: tuple
 
@@ -39,65 +46,121 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def loss_derivatives(
-    designs: Iterable[Design],
-    points: Mapping[str, Mapping[int, np.ndarray]],
+    designs: Mapping[int, Design],
+    points: Mapping[int, Mapping[int, np.ndarray]],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Sum the log loss, its gradient and its Hessian over packed rows; one output row per fit.
 
-    ``points`` gives, per cohort marker and fit, the weights at which to take them.
+    Each row lists the numbers of its ``cohorts``. ``points`` gives, per cohort and fit, the weights
+    at which to take the derivatives.
     """
-    totals = {}
-    for batch in batches:
-        for block in batch["block"]:
-            rows = pa.ipc.open_stream(block.as_py()).read_next_batch()
-            for design in designs:
-                members = rows.filter(rows[design.member])
-                if not members.num_rows:
-                    continue
-                inputs, labels = input_matrix(members, design), members["target"].to_numpy()
-                for fit, weights in points[design.member].items():
-                    totals[fit] = totals.get(fit, 0) + _derivatives(inputs, labels, weights)
-    yield _as_batch(totals)
+    return _totals(
+        (fit, inputs.derivatives(weights))
+        for batch in batches
+        for block in batch["block"]
+        for cohort, inputs in _inputs_by_cohort(block.as_py(), designs)
+        for fit, weights in points[cohort].items()
+    )
 
 
 def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge rows of ``loss_derivatives`` into one per fit."""
-    totals = {}
-    for batch in batches:
-        for fit, sums in zip(batch["fit"].to_pylist(), batch["sums"].to_pylist(), strict=True):
-            totals[fit] = totals.get(fit, 0) + np.frombuffer(sums)
-    yield _as_batch(totals)
-
-
-def input_matrix(rows: pa.RecordBatch, design: Design) -> np.ndarray:
-    """One line per input, ending in the intercept's constant 1, and one column per row."""
-    width = len(design.scaled) + sum(len(categories) for _, categories, _ in design.vocabularies)
-    matrix = np.zeros((width + 1, rows.num_rows))
-    for slot, (feature, fill, mean, scale) in enumerate(design.scaled):
-        values = rows[feature].cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
-        missing = np.isnan(values)
-        unscaled = missing if fill is None else np.where(missing, fill, values)
-        matrix[slot] = (unscaled - mean) / scale
-    first = len(design.scaled)
-    for feature, categories, fill in design.vocabularies:
-        numbers = pc.index_in(rows[feature].fill_null(fill), pa.array(categories)).to_numpy()
-        matrix[first + numbers, np.arange(rows.num_rows)] = 1.0
-        first += len(categories)
-    matrix[-1] = 1.0
-    return matrix
-
-
-def _derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    log_odds = weights @ inputs
-    softplus = np.logaddexp(0.0, log_odds)
-    risk = np.exp(log_odds - softplus)
-    # The factor is the square root of risk * (1 - risk), in a form that can't overflow.
-    weighted = inputs * np.exp(log_odds / 2 - softplus)
-    loss = (softplus - labels * log_odds).sum()
-    return np.concatenate([[loss], inputs @ (risk - labels), (weighted @ weighted.T).ravel()])
-
-
-def _as_batch(totals: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    sums = pa.array([total.tobytes() for total in totals.values()], pa.binary())
-    return pa.record_batch({"fit": pa.array(list(totals), pa.int64()), "sums": sums})
+    return _totals(
+        (fit, np.frombuffer(sums, SUM))
+        for batch in batches
+        for fit, sums in zip(batch["fit"].to_pylist(), batch["sums"].to_pylist(), strict=True)
+    )
+
+
+def merged(parts: list[np.ndarray]) -> np.ndarray:
+    """The sums of all parts, with each place once."""
+    places, numbers = _numbered(np.concatenate([part["place"] for part in parts]))
+    return _as_sums(places, np.bincount(numbers, np.concatenate([part["value"] for part in parts])))
+
+
+class _Inputs:
+    """Some rows of a cohort: a dense line per number and for the intercept, and their categories."""
+
+    def __init__(self, rows: pa.RecordBatch, design: Design):
+        self._labels = rows["target"].to_numpy()
+        self._dense = np.ones((len(design.scaled) + 1, rows.num_rows))
+        for slot, (feature, fill, mean, scale) in enumerate(design.scaled):
+            values = rows[feature].cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+            missing = np.isnan(values)
+            unscaled = missing if fill is None else np.where(missing, fill, values)
+            self._dense[slot] = (unscaled - mean) / scale
+        self._slots = np.empty((len(design.vocabularies), rows.num_rows), np.int64)
+        first = len(design.scaled)
+        for line, (feature, categories, fill) in zip(self._slots, design.vocabularies, strict=True):
+            line[:] = first + pc.index_in(rows[feature].fill_null(fill), categories).to_numpy()
+            first += len(categories)
+        self._dense_slots = dense = np.append(np.arange(len(design.scaled)), first)
+        one, other = np.triu_indices(len(self._slots), 1)
+        present, self._category_numbers = _numbered(self._slots)
+        pairs, self._pair_numbers = _numbered(self._slots[one] << 32 | self._slots[other])
+        places = (
+            [NO_SLOT << 32 | NO_SLOT],
+            np.append(dense, present) << 32 | NO_SLOT,
+            (dense[:, None] << 32 | dense).ravel(),
+            (dense[:, None] << 32 | present).ravel(),
+            present << 32 | present,
+            pairs,
+        )
+        self._places = np.concatenate(places)
+
+    def derivatives(self, weights: np.ndarray) -> np.ndarray:
+        log_odds = weights[self._dense_slots] @ self._dense + weights[self._slots].sum(axis=0)
+        softplus = np.logaddexp(0.0, log_odds)
+        error = np.exp(log_odds - softplus) - self._labels
+        # This is risk * (1 - risk), in a form that can't overflow.
+        curvature = np.exp(log_odds - 2 * softplus)
+        weighted = self._dense * curvature
+        values = (
+            [(softplus - self._labels * log_odds).sum()],
+            np.append(self._dense @ error, _sum_by(self._category_numbers, error)),
+            (weighted @ self._dense.T).ravel() / 2,
+            *(_sum_by(self._category_numbers, line) for line in weighted),
+            _sum_by(self._category_numbers, curvature) / 2,
+            _sum_by(self._pair_numbers, curvature),
+        )
+        return _as_sums(self._places, np.concatenate(values))
+
+
+def _inputs_by_cohort(block: bytes, designs: Mapping[int, Design]) -> Iterator[tuple[int, _Inputs]]:
+    rows = pa.ipc.open_stream(block).read_next_batch()
+    numbers = rows["cohorts"].flatten().to_numpy()
+    members = pc.list_parent_indices(rows["cohorts"]).to_numpy()
+    for cohort in np.unique(numbers).tolist():
+        if cohort in designs:
+            yield cohort, _Inputs(rows.take(members[numbers == cohort]), designs[cohort])
+
+
+def _totals(sums: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    pending = defaultdict(list)
+    for fit, part in sums:
+        parts = pending[fit]
+        parts.append(part)
+        # Waiting until the new parts outweigh the total keeps merging linear in the rows.
+        if sum(map(len, parts)) > 3 * len(parts[0]):
+            pending[fit] = [merged(parts)]
+    for fit, parts in pending.items():
+        total = pa.array([merged(parts).tobytes()], pa.binary())
+        yield pa.record_batch({"fit": pa.array([fit], pa.int32()), "sums": total})
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and for each value its number among them; by hashing, not sorting."""
+    encoded = pa.array(values.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
+def _sum_by(numbers: np.ndarray, per_row: np.ndarray) -> np.ndarray:
+    """Add each row's value to each of its numbers, which lie in successive lines."""
+    return np.bincount(numbers, np.tile(per_row, len(numbers) // len(per_row)))
+
+
+def _as_sums(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    sums = np.empty(len(places), SUM)
+    sums["place"], sums["value"] = places, values
+    return sums

@@ -1,60 +1,63 @@
 """Fitting many logistic regressions at once by Newton's method.
 
-In each pass every task sums the loss, gradient and Hessian of all unfinished fits over its rows,
-and Spark adds those sums up; their size depends on the number of inputs, never on the rows. About
-six passes reach the optimum to many digits, where L-BFGS needs a hundred for every single model.
+In each pass every task sums the loss, gradient and sparse Hessian of all unfinished fits over its
+rows, and Spark adds those sums up. They hold some dozens of numbers per input, and one for each two
+categories that occur together. About six passes reach the optimum to many digits, at any width,
+where L-BFGS needs a hundred for every single model.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetodds.errors import FitError
 from fleetodds.model import kernel
+from fleetodds.model.linear_system import NOISE, solve
+from fleetodds.model.preparation import Cohort, Preparation
 from fleetodds.model.risk_model import Fit, RiskModel
 
 cloudpickle.register_pickle_by_value(kernel)
 
-# Task sums are merged on the executors until no more than this is left to collect.
+# Task sums beyond this size are merged on the executors, and then fetched a few fits at a time.
 MAX_COLLECTED_BYTES = 64 * 2**20
 _MERGE_FAN_IN = 64
+_BYTES_PER_INPUT = 1024
 
 # A fit ends with the first step that promises to lower the summed log loss by less than this.
 _TOLERANCE = 1e-7
 
-# The relative error to expect from rounding in long sums.
-_NOISE = 1e-14
 
+def fit_by_newton(
+    members: DataFrame, cohorts: Sequence[Cohort], fits: Sequence[Fit], max_passes: int
+) -> list[RiskModel]:
+    """The optimal model of each fit; all their cohorts must hold both classes.
 
-def fit_by_newton(labelled: DataFrame, fits: Sequence[Fit], max_passes: int) -> list[RiskModel]:
-    """The optimal model of each fit; all their cohorts must hold both classes."""
-    cohorts = dict.fromkeys(fit.cohort for fit in fits)
-    designs = {
-        cohort: kernel.Design(f"in_cohort_{number}", *astuple(cohort.preparation))
-        for number, cohort in enumerate(cohorts)
-    }
+    The column ``cohorts`` lists the positions in ``cohorts`` of those that a row belongs to.
+    """
+    if not fits:
+        return []
+    numbers = {cohort: number for number, cohort in enumerate(cohorts)}
+    designs = [_design(cohort.preparation) for cohort in cohorts]
     features = dict.fromkeys(name for cohort in cohorts for name in cohort.preparation.features)
-    members = {design.member: cohort.condition for cohort, design in designs.items()}
     blocks = (
-        labelled.withColumns(members)
-        .filter(" OR ".join(members))
-        .selectExpr("target", *features, *members)
+        members.selectExpr("target", "cohorts", *features)
         .mapInArrow(kernel.pack, kernel.BLOCK_SCHEMA)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    searches = [_Search(fit, designs[fit.cohort]) for fit in fits]
+    searches = [_Search(fit, numbers[fit.cohort]) for fit in fits]
     try:
         tasks = blocks.rdd.getNumPartitions()
         for _ in range(max_passes):
             unfinished = {n: search for n, search in enumerate(searches) if not search.finished}
-            for number, sums in _sum_derivatives(blocks, tasks, unfinished).items():
+            for number, sums in _sum_derivatives(blocks, tasks, designs, unfinished):
                 searches[number].advance(sums)
             if all(search.finished for search in searches):
                 return [search.model() for search in searches]
@@ -66,43 +69,49 @@ def fit_by_newton(labelled: DataFrame, fits: Sequence[Fit], max_passes: int) ->
 class _Search:
     """The progress of one fit. Its weights cover all inputs of its cohort, then the intercept."""
 
-    def __init__(self, fit: Fit, design: kernel.Design):
+    def __init__(self, fit: Fit, cohort_no: int):
         self.fit = fit
-        self.design = design
+        self.cohort_no = cohort_no
         self.finished = False
         used = set(fit.preparation.input_names)
         self._free = np.array([n in used for n in fit.cohort.preparation.input_names] + [True])
-        self._penalty = np.append(np.full(len(used), 1 / fit.c), 0.0)
+        self._penalty = np.append(np.full(len(self._free) - 1, 1 / fit.c), 0.0)
         self.weights = np.zeros(len(self._free))
         self.weights[self._free] = _starting_weights(fit)
         self._objective = math.inf
-        self._step = np.zeros(len(self._penalty))
+        self._step = np.zeros(len(self._free))
 
     def advance(self, sums: np.ndarray) -> None:
         """Step on from the current weights, or go half the way back if they are no improvement."""
-        if not np.isfinite(sums).all():
+        (rows, columns), values = np.divmod(sums["place"], 2**32), sums["value"]
+        if not np.isfinite(values).all():
             raise FitError("the inputs hold values too large to be fitted")
-        size, free = len(self.weights), self._free
-        objective = sums[0] + self._penalty @ self.weights[free] ** 2 / 2
-        if objective > self._objective * (1 + 100 * _NOISE):
+        in_loss, in_hessian = rows == kernel.NO_SLOT, columns != kernel.NO_SLOT
+        objective = values[in_loss].sum() + self._penalty @ self.weights**2 / 2
+        if objective > self._objective * (1 + 100 * NOISE):
             self._step /= 2
-            self.weights[free] += self._step
+            self.weights += self._step
             return
-        gradient = sums[1 : size + 1][free] + self._penalty * self.weights[free]
-        hessian = sums[size + 1 :].reshape(size, size)[np.ix_(free, free)] + np.diag(self._penalty)
-        # A unit diagonal keeps the system well conditioned when inputs differ widely in scale.
-        unit = 1 / np.sqrt(hessian.diagonal())
-        balanced = hessian * np.outer(unit, unit) + _NOISE * np.eye(len(unit))
-        self._step = unit * np.linalg.solve(balanced, unit * gradient)
+        in_gradient = ~(in_loss | in_hessian)
+        gradient = np.bincount(rows[in_gradient], values[in_gradient], len(self.weights))
+        gradient = gradient * self._free + self._penalty * self.weights
+        rows, columns = rows[in_hessian], columns[in_hessian]
+        curvatures = values[in_hessian] * (self._free[rows] & self._free[columns])
+        self._step = self._free * solve(rows, columns, curvatures, self._penalty, gradient)
         self._objective = objective
-        self.weights[free] -= self._step
-        self.finished = gradient @ self._step / 2 < max(_TOLERANCE, _NOISE * objective)
+        self.weights -= self._step
+        self.finished = gradient @ self._step / 2 < max(_TOLERANCE, NOISE * objective)
 
     def model(self) -> RiskModel:
         *coefficients, intercept = self.weights[self._free].tolist()
         return self.fit.model(coefficients, intercept)
 
 
+def _design(preparation: Preparation) -> kernel.Design:
+    blocks = ((v.feature, pa.array(v.categories), v.fill) for v in preparation.vocabularies)
+    return kernel.Design(tuple(map(astuple, preparation.scaled)), tuple(blocks))
+
+
 def _starting_weights(fit: Fit) -> list[float]:
     """Those of a similar model, or else those that predict the claim rate for every row."""
     names = fit.preparation.input_names
@@ -113,21 +122,24 @@ def _starting_weights(fit: Fit) -> list[float]:
 
 
 def _sum_derivatives(
-    blocks: DataFrame, tasks: int, searches: Mapping[int, _Search]
-) -> dict[int, np.ndarray]:
+    blocks: DataFrame, tasks: int, designs: Sequence[kernel.Design], searches: Mapping[int, _Search]
+) -> Iterator[tuple[int, np.ndarray]]:
     """One pass over the data: loss, gradient and Hessian at each search's weights."""
-    designs = {search.design.member: search.design for search in searches.values()}
     points = defaultdict(dict)
     for number, search in searches.items():
-        points[search.design.member][number] = search.weights
-    task = partial(kernel.loss_derivatives, list(designs.values()), dict(points))
+        points[search.cohort_no][number] = search.weights
+    task = partial(kernel.loss_derivatives, {n: designs[n] for n in points}, dict(points))
     sums = blocks.mapInArrow(task, kernel.SUMS_SCHEMA)
-    bytes_per_task = sum(8 * len(search.weights) ** 2 for search in searches.values())
-    while tasks > 1 and tasks * bytes_per_task > MAX_COLLECTED_BYTES:
+    size = _BYTES_PER_INPUT * sum(len(search.weights) for search in searches.values())
+    if tasks * size <= MAX_COLLECTED_BYTES:
+        parts = defaultdict(list)
+        for number, data in sums.collect():
+            parts[number].append(np.frombuffer(data, kernel.SUM))
+        return ((number, kernel.merged(own)) for number, own in parts.items())
+    shares = min(len(searches), 1 + size // (1 + MAX_COLLECTED_BYTES))
+    while tasks > 1:
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
-        grouped = sums.repartition(tasks * len(searches), "fit", F.spark_partition_id() % tasks)
-        sums = grouped.mapInArrow(kernel.add_up, kernel.SUMS_SCHEMA)
-    totals = defaultdict(float)
-    for number, data in sums.collect():
-        totals[number] += np.frombuffer(data)
-    return totals
+        merger = F.col("fit") % shares * tasks + F.spark_partition_id() % tasks
+        dealt = sums.withColumn("merger", merger).repartitionById(tasks * shares, "merger")
+        sums = dealt.mapInArrow(kernel.add_up, kernel.SUMS_SCHEMA)
+    return ((number, np.frombuffer(data, kernel.SUM)) for number, data in sums.toLocalIterator())

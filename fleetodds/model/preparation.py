@@ -10,17 +10,15 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from fleetodds.errors import FitError
 from fleetodds.operators.categories import category_counts
 from fleetodds.operators.quantiles import exact_quantiles
 from fleetodds.operators.reshape import name_features, numeric_values, per_condition
-from fleetodds.operators.staging import collect_if_few, concurrently
+from fleetodds.operators.staging import concurrently, materialize
 from fleetodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-# Every task holds a model's coefficients, one per category, so their number must be bounded.
-MAX_CATEGORIES = 2_000_000
-
 
 @dataclass(frozen=True)
 class ScaledInput:
@@ -116,9 +114,24 @@ def learn_cohorts(
 
     ``labelled`` is read several times, so it should be stored or materialized.
     """
-    members = per_condition(labelled, conditions, "cohort")
+    return _learn(per_condition(labelled, conditions, "cohort"), conditions, numeric, categorical)
+
+
+def learn_groups(labelled: DataFrame, column: str, count: int) -> list[Cohort]:
+    """Learn one cohort for each of the groups that a column numbers from 0, by grouping on it."""
+    conditions = [F.expr(f"{column} = {number}") for number in range(count)]
+    members = labelled.withColumn("cohort", F.col(column))
+    return _learn(members, conditions, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+
+
+def _learn(
+    members: DataFrame,
+    conditions: Sequence[Column],
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+) -> list[Cohort]:
     summaries, vocabularies = concurrently(
-        labelled.sparkSession,
+        members.sparkSession,
         lambda: _summaries(members, ["target", *numeric]),
         lambda: _vocabularies(members, categorical),
     )
@@ -145,18 +158,22 @@ def _summaries(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, s
 
 
 def _vocabularies(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Vocabulary]:
+    """Spark counts and sorts; only the names of the inputs arrive here, once for all cohorts."""
     if not features:
         return {}
     counts = category_counts(members, features, ["cohort"]).filter("category IS NOT NULL")
-    rows = collect_if_few(counts, MAX_CATEGORIES)
-    if rows is None:
-        raise FitError(f"over {MAX_CATEGORIES} categories are too many to give each a coefficient")
-    policies = defaultdict(dict)
-    for cohort, feature, category, count in sorted(rows):
-        policies[cohort, feature][category] = count
+    counts = materialize(counts)
+    modes = counts.groupBy("cohort", "feature").agg(
+        F.expr("min(struct(-policies, category)).category")
+    )
+    names = counts.groupBy("feature", "category").agg(F.collect_list("cohort"))
+    categories = defaultdict(list)
+    for feature, category, cohorts in names.orderBy("category").toLocalIterator():
+        for cohort in cohorts:
+            categories[cohort, feature].append(category)
     return {
-        (cohort, feature): Vocabulary(feature, tuple(counts), fill=max(counts, key=counts.get))
-        for (cohort, feature), counts in policies.items()
+        (cohort, feature): Vocabulary(feature, tuple(categories[cohort, feature]), fill)
+        for cohort, feature, fill in modes.collect()
     }
 
 

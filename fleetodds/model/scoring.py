@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from fleetodds.functions.constants import constant
 from fleetodds.functions.text import quoted
 from fleetodds.model.risk_model import RiskModel
-from fleetodds.operators.joins import map_categories
+from fleetodds.operators.joins import lookup_join, map_categories
 from fleetodds.operators.reshape import per_condition
+from fleetodds.operators.staging import local_frame
 
 # A number x adds (x - centre) * slope + level to the log odds, and a null adds missing.
 _LINE = ("centre", "slope", "level", "missing")
 
+# The parameters of more models than this would swell the plan, and are joined instead.
+MAX_INLINE_MODELS = 64
+
 
 def with_risk_score(policies: DataFrame, model: RiskModel, into: str = "risk_score") -> DataFrame:
     """Add the predicted probability of at least one claim."""
@@ -31,10 +35,18 @@ def score_with_each(policies: DataFrame, uses: Sequence[tuple[RiskModel, Column]
     A row comes once per condition that it meets, with ``use_no``, from 0, and ``risk_score``.
     """
     models, conditions = zip(*uses, strict=True)
-    rows, terms = _terms(per_condition(policies, conditions, "use_no"), models, "use_no")
+    distinct = list(dict.fromkeys(models))
+    which = f"array({', '.join(str(distinct.index(model)) for model in models)})[use_no]"
+    rows, terms = _terms(per_condition(policies, conditions, "use_no"), distinct, which)
     return _extend(policies, rows, "use_no", f"{_probability(terms)} AS risk_score")
 
 
+def score_per_group(policies: DataFrame, models: Sequence[RiskModel], column: str) -> DataFrame:
+    """Add the ``risk_score`` by the model that a column numbers, from 0."""
+    rows, terms = _terms(policies, models, column)
+    return _extend(policies, rows, f"{_probability(terms)} AS risk_score")
+
+
 def with_contributions(policies: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk_score`` and ``contributions``: what each of the model's features adds to it.
 
@@ -94,14 +106,21 @@ def _terms(
     categorical = list({part.feature: None for each in preparations for part in each.vocabularies})
     weights = [[_category_weights(model, name) for name in categorical] for model in models]
     rows = map_categories(rows, categorical, weights, "_weight_", "double", which, default="0")
-    parameters = [_numeric_parameters(model, numeric) for model in models]
-    fields = ", ".join(f"{name} double" for name in parameters[0])
-    own = constant(parameters, f"array<struct<{fields}>>")[F.expr(which)]
+    rows = _with_parameters(rows, [_numeric_parameters(model, numeric) for model in models], which)
     terms = {}
     for name in numeric:
         centre, slope, level, missing = (f"_model.{part}_{name}" for part in _LINE)
         terms[name] = f"coalesce(({name} - {centre}) * {slope} + {level}, {missing})"
-    return rows.withColumn("_model", own), terms | {name: f"_weight_{name}" for name in categorical}
+    return rows, terms | {name: f"_weight_{name}" for name in categorical}
+
+
+def _with_parameters(rows: DataFrame, parameters: list[dict], which: str) -> DataFrame:
+    """Add the numeric parameters of each row's model as the struct ``_model``."""
+    kind = f"struct<{', '.join(f'{name} double' for name in parameters[0])}>"
+    if len(parameters) <= MAX_INLINE_MODELS:
+        return rows.withColumn("_model", constant(parameters, f"array<{kind}>")[F.expr(which)])
+    table = local_frame(rows.sparkSession, enumerate(parameters), f"_which int, _model {kind}")
+    return lookup_join(rows.withColumn("_which", F.expr(f"int({which})")), table, ["_which"])
 
 
 def _numeric_parameters(model: RiskModel, features: Sequence[str]) -> dict[str, float]:

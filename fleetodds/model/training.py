@@ -1,43 +1,30 @@
 """Fitting claim models."""
 
 from collections.abc import Sequence
-from itertools import batched
+from functools import reduce
+from operator import or_
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetodds.errors import FitError
-from fleetodds.model import newton
-from fleetodds.model.inputs import with_input_vector
-from fleetodds.model.preparation import Cohort, learn_cohorts
+from fleetodds.model.newton import fit_by_newton
+from fleetodds.model.preparation import Cohort, learn_cohorts, learn_groups
 from fleetodds.model.risk_model import Fit, RiskModel
 from fleetodds.settings import DEFAULTS, Settings
 
-# How many models share one series of passes; it bounds the sums that a task keeps.
-MODELS_PER_BATCH = 32
-
-_LBFGS_TOLERANCE = 1e-12
-
 
 def fit_models(
     labelled: DataFrame, fits: Sequence[Fit], settings: Settings = DEFAULTS
 ) -> list[RiskModel | None]:
-    """The model of each fit, or ``None`` where its cohort lacks a class.
-
-    Models of usual width are fitted together by Newton's method. One with very many categories
-    is fitted alone by MLlib, on sparse vectors.
-    """
+    """The model of each fit, or ``None`` where its cohort lacks a class. All share their passes."""
     possible = [fit for fit in dict.fromkeys(fits) if fit.cohort.has_both_classes]
-    limit = settings.max_newton_inputs
-    narrow = [fit for fit in possible if len(fit.cohort.preparation.input_names) <= limit]
-    models = {}
-    for batch in batched(narrow, MODELS_PER_BATCH):
-        fitted = newton.fit_by_newton(labelled, batch, settings.max_iterations)
-        models.update(zip(batch, fitted, strict=True))
-    for fit in possible:
-        if fit not in models:
-            models[fit] = _fit_by_lbfgs(labelled, fit, settings.max_iterations)
+    cohorts = list(dict.fromkeys(fit.cohort for fit in possible))
+    conditions = [cohort.condition for cohort in cohorts]
+    numbers = F.array_compact(F.array(*(F.when(met, n) for n, met in enumerate(conditions))))
+    members = labelled.filter(reduce(or_, conditions, F.lit(False))).withColumn("cohorts", numbers)
+    fitted = fit_by_newton(members, cohorts, possible, settings.max_iterations)
+    models = dict(zip(possible, fitted, strict=True))
     return [models.get(fit) for fit in fits]
 
 
@@ -54,11 +41,24 @@ def train_each(
     labelled: DataFrame, conditions: Sequence[Column], settings: Settings = DEFAULTS
 ) -> list[RiskModel | None]:
     """As ``train_model`` for each condition, in shared passes; ``None`` where a class is absent."""
-    models = []
-    for batch in batched(conditions, MODELS_PER_BATCH):
-        fits = [Fit(cohort, settings.standard_c) for cohort in learn_cohorts(labelled, batch)]
-        models += fit_models(labelled, fits, settings)
-    return models
+    cohorts = learn_cohorts(labelled, conditions) if conditions else []
+    return fit_models(labelled, [Fit(each, settings.standard_c) for each in cohorts], settings)
+
+
+def train_per_group(
+    labelled: DataFrame, column: str, count: int, settings: Settings = DEFAULTS
+) -> list[RiskModel]:
+    """As ``train_model`` for each of the groups that a column numbers from 0.
+
+    A row is handled once per pass, and the passes don't grow in number with the groups. Tasks work
+    best if the rows of a group lie together.
+    """
+    cohorts = learn_groups(labelled, column, count)
+    for number, cohort in enumerate(cohorts):
+        require_both_classes(cohort, f"the rows of group {number}")
+    fits = [Fit(cohort, settings.standard_c) for cohort in cohorts]
+    members = labelled.withColumn("cohorts", F.array(column))
+    return fit_by_newton(members, cohorts, fits, settings.max_iterations)
 
 
 def require_both_classes(cohort: Cohort, description: str) -> None:
@@ -66,17 +66,3 @@ def require_both_classes(cohort: Cohort, description: str) -> None:
     if not cohort.has_both_classes:
         found = f"{cohort.claims} of {cohort.rows} have a claim"
         raise FitError(f"{description} need both classes, but {found}")
-
-
-def _fit_by_lbfgs(labelled: DataFrame, fit: Fit, max_iterations: int) -> RiskModel:
-    inputs = with_input_vector(labelled.filter(fit.cohort.condition), fit.preparation, "features")
-    # MLlib averages the loss, and by default would penalize the inputs on a scale of its own.
-    regression = LogisticRegression(
-        labelCol="target",
-        regParam=1 / (fit.c * fit.cohort.rows),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=_LBFGS_TOLERANCE,
-    )
-    fitted = regression.fit(inputs.select("target", "features"))
-    return fit.model(fitted.coefficients.toArray().tolist(), fitted.intercept)

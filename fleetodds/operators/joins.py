@@ -19,6 +19,9 @@ HOT_KEY_SHARE = 0.001
 # A dictionary inside an expression is searched from its start, so longer ones are joined.
 MAX_INLINE_ENTRIES = 256
 
+# What an entry of a joined dictionary takes beside its text.
+_BYTES_PER_ENTRY = 64
+
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join that keeps the key columns of the left side."""
@@ -65,10 +68,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     """A shuffle join that spreads each hot key over all tasks and copies its lookup rows to them.
 
     The salt is a row's input partition: it also separates identical rows, and a retried task
-    repeats it.
+    repeats it. A stream can't be searched for hot keys beforehand, and is joined without salt.
     """
     fingerprint = f"xxhash64({', '.join(on)})"
-    hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    keys = rows.selectExpr(f"{fingerprint} AS key")
+    hot = [] if rows.isStreaming else keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     if not hot:
         return join_groups(rows, lookup.hint("merge"), on, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -87,13 +91,14 @@ def map_categories(
     which: str = "0",
     default: str = "NULL",
 ) -> DataFrame:
-    """Translate text columns by dictionaries that are held in memory, and so are known to fit.
+    """Translate text columns by dictionaries: inline if they are short and few, else by a join.
 
     Each choice has a dictionary per column, in which ``None`` is a key too. The expression
     ``which`` numbers the choice for a row, and ``default`` stands for text that it lacks. The
     results have the SQL type ``kind`` and are named ``<prefix><column>``.
     """
-    if all(len(mapping) <= MAX_INLINE_ENTRIES for choice in choices for mapping in choice):
+    lengths = (len(mapping) for choice in choices for mapping in choice)
+    if max([len(choices), *lengths]) <= MAX_INLINE_ENTRIES:
         tables = [[_inline_table(mapping) for mapping in choice] for choice in choices]
         entry = f"struct<texts array<string>, values array<{kind}>, if_null {kind}>"
         values = {}
@@ -107,9 +112,10 @@ def map_categories(
     for place, column in enumerate(columns):
         entries = [(n, *entry) for n, each in enumerate(choices) for entry in each[place].items()]
         table = local_frame(rows.sparkSession, entries, f"_which int, _text string, _value {kind}")
-        matches = F.expr(f"{which} = _which AND {column} <=> _text")
+        size = sum(_BYTES_PER_ENTRY + len((text or "").encode()) for _, text, _ in entries)
+        keyed = rows.withColumns({"_which": F.expr(f"int({which})"), "_text": F.col(column)})
         rows = (
-            rows.join(F.broadcast(table), matches, "left")
+            lookup_join(keyed, table, ["_which", "_text"], "left", size)
             .withColumn(prefix + column, F.expr(f"coalesce(_value, {default})"))
             .drop(*table.columns)
         )

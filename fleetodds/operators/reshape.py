@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ def name_features(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def per_condition(frame: DataFrame, conditions: Sequence[Column], into: str) -> DataFrame:
     """Repeat each row for every condition that it meets, numbering the conditions from 0."""
-    tested = frame.select("*", F.posexplode(F.array(*conditions)).alias(into, "_met"))
+    # Unlike the filter behind the generator, this one reaches the scan.
+    wanted = frame.filter(reduce(or_, conditions))
+    tested = wanted.select("*", F.posexplode(F.array(*conditions)).alias(into, "_met"))
     return tested.filter("_met").drop("_met")
 
 

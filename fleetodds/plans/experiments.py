@@ -2,29 +2,36 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetodds.errors import FitError
 from fleetodds.functions.dates import half_year_start
 from fleetodds.functions.numbers import finite
 from fleetodds.functions.text import or_missing
 from fleetodds.model.challenger import Challenger
-from fleetodds.model.evaluation import MEASURES_SCHEMA, measure_each
-from fleetodds.model.preparation import MAX_CATEGORIES, learn_cohorts
+from fleetodds.model.evaluation import MEASURES_SCHEMA, measure_each, score_test_period
+from fleetodds.model.preparation import learn_cohorts
 from fleetodds.model.risk_model import Fit
-from fleetodds.model.scoring import with_risk_score
-from fleetodds.model.training import fit_models, require_both_classes, train_each, train_model
-from fleetodds.operators.joins import map_categories
+from fleetodds.model.scoring import score_per_group, with_risk_score
+from fleetodds.model.training import (
+    fit_models,
+    require_both_classes,
+    train_each,
+    train_model,
+    train_per_group,
+)
+from fleetodds.operators.joins import lookup_join
 from fleetodds.operators.metrics import classification_metrics
 from fleetodds.operators.policies import training_policies
+from fleetodds.operators.ranking import row_numbers
 from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.splits import TEST, TUNING, VALIDATION, in_period
-from fleetodds.operators.staging import collect_if_few, local_frame, materialize
+from fleetodds.operators.staging import concurrently, local_frame, materialize
 from fleetodds.plans.inputs import raw_training, staged_training
 from fleetodds.schema import FEATURES, LEAKING_COLUMNS, NUMERIC_FEATURES, with_logs
 from fleetodds.settings import DEFAULTS
 from fleetodds.sources.folders import child, output_folder
+from fleetodds.sources.scratch import stage_table
 from fleetodds.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +48,10 @@ FEATURE_GROUPS = {
     "external": ("risk_score_external",),
 }
 
+# The keys of a segment, which spell out null, and the features that they come from.
+_SEGMENT = {"segment_coverage": "coverage_type", "segment_business": "business_type"}
+_COMPARED = ["segment", "pooled"]
+
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test on several futures: each half-year after tuning, by a model of all earlier policies."""
@@ -69,25 +80,30 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def models_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model per coverage and business type beats the pooled one on held-out policies.
 
-    Every task works on all segments at once, so one segment may hold any share of the policies.
+    All segments share the same passes, and each is spread over as many tasks as its size calls for.
     """
-    training, segments = _number_segments(staged_training(spark, data_dir))
-    cohorts = [F.expr(f"fitted_in = {number}") for number in range(len(segments))]
-    pooled, *own = train_each(training, [~in_period(TEST), *cohorts])
-    uses = [
-        (model, F.expr(f"tested_in = {number}"))
-        for number, own_model in enumerate(own)
-        for model in (own_model, pooled)
-    ]
-    results = measure_each(training, uses)
-    rows = [
-        (*segment, alone.roc_auc, alone.brier_score, together.roc_auc, together.brier_score)
-        for segment, alone, together in zip(segments, results[::2], results[1::2], strict=True)
-    ]
-    schema = """coverage_type string, business_type string, training_rows bigint, test_rows bigint,
-        segment_roc_auc double, segment_brier_score double,
-        pooled_roc_auc double, pooled_brier_score double"""
-    return local_frame(spark, rows, schema)
+    training, held_out = staged_training(spark, data_dir), in_period(TEST)
+    named = training.withColumns({key: or_missing(name) for key, name in _SEGMENT.items()})
+    keys = list(_SEGMENT)
+    segments = materialize(
+        named.groupBy(*keys).agg(
+            F.count_if(~held_out).alias("training_rows"),
+            F.count_if(held_out).alias("test_rows"),
+            F.count_if(~held_out & (F.col("target") == 1)).alias("claims"),
+        )
+    ).filter("test_rows > 0")
+    fittable = segments.filter("0 < claims AND claims < training_rows").select(*keys)
+    scores = concurrently(
+        spark,
+        lambda: _score_by_own_segment(named, fittable),
+        lambda: _score_by_pooled_model(named),
+    )
+    measures = classification_metrics(
+        labelled_union("model", dict(zip(_COMPARED, scores, strict=True))), [*keys, "model"]
+    )
+    side_by_side = measures.groupBy(*keys).pivot("model", _COMPARED)
+    compared = side_by_side.agg(*(F.first(name).alias(name) for name in ("roc_auc", "brier_score")))
+    return segments.drop("claims").join(compared, keys, "left").withColumnsRenamed(_SEGMENT)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +125,8 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prototype's leaking inputs flatter a test, and what is left once they are unknown."""
     policies = training_policies(raw_training(spark, data_dir), carry=LEAKING_COLUMNS)
-    training = materialize(policies.withColumns({name: finite(name) for name in LEAKING_COLUMNS}))
+    repaired = policies.withColumns({name: finite(name) for name in LEAKING_COLUMNS})
+    training = stage_table(repaired, ["period"])
     (cohort,) = learn_cohorts(training, [~in_period(TEST)], (*NUMERIC_FEATURES, *LEAKING_COLUMNS))
     require_both_classes(cohort, "the tuning and validation policies")
     c = DEFAULTS.standard_c
@@ -151,22 +168,23 @@ def nonlinear_challenger(
     return scores
 
 
-def _number_segments(training: DataFrame) -> tuple[DataFrame, list[Row]]:
-    """Number the segments that have test rows, as each policy's ``fitted_in`` or ``tested_in``."""
-    held_out = in_period(TEST)
-    coverage, business = or_missing("coverage_type"), or_missing("business_type")
-    sizes = training.groupBy(coverage.alias("coverage"), business.alias("business")).agg(
-        F.count_if(~held_out).alias("training_rows"), F.count_if(held_out).alias("test_rows")
-    )
-    segments = collect_if_few(sizes.filter("test_rows > 0"), MAX_CATEGORIES)
-    if segments is None:
-        raise FitError(f"over {MAX_CATEGORIES} segments are too many to give each a model")
-    # No cleaned business type holds a colon, so these names are unique.
-    numbers = {f"{each.business}:{each.coverage}": n for n, each in enumerate(segments)}
-    named = training.withColumn("segment", F.concat_ws(":", business, coverage))
-    number = F.col("number_of_segment")
-    numbered = map_categories(named, ["segment"], [[numbers]], "number_of_", "int").withColumns(
-        {"fitted_in": F.when(~held_out, number), "tested_in": F.when(held_out, number)}
-    )
-    needed = numbered.selectExpr("period", "fitted_in", "tested_in", "target", *FEATURES)
-    return materialize(needed), segments
+def _score_by_own_segment(policies: DataFrame, segments: DataFrame) -> DataFrame:
+    """The held-out policies of the given segments, each scored by its segment's own model."""
+    numbers = row_numbers(segments, segments.columns, "place")
+    numbers = numbers.selectExpr(*segments.columns, "int(place - 1) AS segment_no")
+    if not (count := numbers.count()):
+        return _unscored(policies)
+    numbered = lookup_join(policies, numbers, segments.columns, "inner")
+    ranges = numbered.filter(~in_period(TEST)).repartitionByRange("segment_no", "policy_id")
+    together = stage_table(ranges.sortWithinPartitions("segment_no"))
+    models = train_per_group(together, "segment_no", count)
+    return score_per_group(numbered.filter(in_period(TEST)), models, "segment_no")
+
+
+def _score_by_pooled_model(policies: DataFrame) -> DataFrame:
+    (model,) = train_each(policies, [~in_period(TEST)])
+    return score_test_period(policies, model) if model else _unscored(policies)
+
+
+def _unscored(policies: DataFrame) -> DataFrame:
+    return policies.filter("false").withColumn("risk_score", F.lit(None).cast("double"))

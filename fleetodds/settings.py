@@ -14,8 +14,6 @@ class Settings:
         c_grid: Inverse regularization strengths that a search compares.
         standard_c: The strength used by jobs that don't search.
         max_iterations: Most passes over the data that one fit may take.
-        max_newton_inputs: The widest model fitted by Newton's method, whose work grows with the
-            square of the inputs. MLlib fits wider ones, and all of them if this is 0.
         history_percents: Shares of the tuning period that the learning curve fits on.
         drift_bins: Number of equally filled training bins behind the stability index.
         drift_alert_level: Stability index from which a feature raises an alert.
@@ -26,7 +24,6 @@ class Settings:
     c_grid: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
     standard_c: float = 0.01
     max_iterations: int = 1000
-    max_newton_inputs: int = 512
     history_percents: tuple[int, ...] = (20, 40, 60, 80, 100)
     drift_bins: int = 10
     drift_alert_level: float = 0.25

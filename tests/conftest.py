@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetodds.definitions import sql_definitions
+from fleetodds.model import newton
 from fleetodds.session import build_session
 from tests import builders
 from tests.comparison import run_sql
@@ -35,15 +36,29 @@ def scattered(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Grows by one entry with each pass that the solver makes over its rows."""
+    made, one_pass = [], newton._sum_derivatives
+    monkeypatch.setattr(newton, "_sum_derivatives", lambda *args: made.append(1) or one_pass(*args))
+    return made
+
+
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

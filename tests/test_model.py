@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetodds.errors import DataError, FitError
-from fleetodds.model import newton, preparation, training
+from fleetodds.model import newton
 from fleetodds.model.evaluation import Candidate, best_strength
 from fleetodds.model.inputs import with_input_vector
 from fleetodds.model.preparation import learn_cohorts
 from fleetodds.model.risk_model import Fit
-from fleetodds.model.scoring import with_risk_score
+from fleetodds.model.scoring import score_with_each, with_risk_score
 from fleetodds.model.store import load_model, save_model
 from fleetodds.model.training import fit_models, train_each, train_model
+from fleetodds.operators import joins
 from fleetodds.operators.staging import local_frame
 from fleetodds.plans.features import feature_matrix
 from fleetodds.plans.inputs import staged_training
@@ -38,6 +39,12 @@ def model(policies, cohort):
     return fit_models(policies, [Fit(cohort, 0.01)])[0]
 
 
+@pytest.fixture(scope="module")
+def wide(policies):
+    """Nearly every policy has a state of its own."""
+    return policies.withColumn("state", F.expr("IF(row_no % 30 = 1, NULL, policy_id)"))
+
+
 def test_preparation_by_hand(spark):
     rows = zip([1, 2, 3, 10, None], ["b", "a", None, None, None], [0, 1, 0, 0, 0])
     frame = local_frame(spark, rows, "x double, kind string, target int")
@@ -91,28 +98,50 @@ def test_a_similar_model_changes_only_the_way_to_the_optimum(policies, cohort, m
     assert fit_models(policies, [Fit(cohort, 0.01, similar=model)], Settings(max_iterations=1))
 
 
-def test_mllib_finds_the_same_optimum(policies, cohort, model):
-    (by_mllib,) = fit_models(policies, [Fit(cohort, 0.01)], Settings(max_newton_inputs=0))
-    assert by_mllib.coefficients == pytest.approx(model.coefficients, abs=1e-5)
+@pytest.mark.parametrize("c", [0.01, 100.0])
+def test_a_wide_model_reaches_the_optimum_in_the_passes_of_a_narrow_one(policies, wide, passes, c):
+    train_model(policies, settings=Settings(standard_c=c))
+    narrow_passes = len(passes)
+    passes.clear()
+    fitted = train_model(wide, settings=Settings(standard_c=c))
+    assert len(fitted.coefficients) >= 624
+    # With hardly any penalty, a state per policy all but separates the classes, which takes longer.
+    assert len(passes) <= narrow_passes * (1 if c < 1 else 2)
+    rows = wide.drop("snapshot_date").toPandas()
+    optimum = brute_force.Model(rows, c)
+    assert fitted.weights == pytest.approx(dict(optimum.coefficients), abs=1e-5)
+    expected = optimum.score(rows)[["policy_id", "risk_score"]]
+    assert_same_rows(with_risk_score(wide, fitted).select(*expected).toArrow(), expected, 1e-6)
 
 
-def test_a_model_with_very_many_categories(policies):
-    wide = policies.withColumn("state", F.expr("IF(row_no % 9 = 1, NULL, policy_id)"))
-    fitted = train_model(wide)
-    assert len(fitted.coefficients) > Settings().max_newton_inputs
-    rows = wide.drop("snapshot_date").toPandas()
-    expected = brute_force.Model(rows).score(rows)[["policy_id", "risk_score"]]
-    assert_same_rows(with_risk_score(wide, fitted).select(*expected).toArrow(), expected, 1e-5)
+def test_many_wide_cohorts_share_their_passes_and_fit_as_they_would_alone(wide, passes):
+    conditions = [F.col("row_no") > 10 * number for number in range(40)]
+    together = train_each(wide, conditions)
+    shared_passes = len(passes)
+    passes.clear()
+    alone = train_model(wide, conditions[-1])
+    assert shared_passes <= len(passes) + 2
+    assert together[-1].preparation.vocabularies == alone.preparation.vocabularies
+    assert together[-1].coefficients == pytest.approx(alone.coefficients, abs=1e-8)
+
+
+def test_category_weights_are_stored_once_and_broadcast_only_if_small(wide, monkeypatch):
+    fitted, joined = train_model(wide), []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    salted_join = joins.salted_join
 
+    def counting_join(rows, lookup, *arguments):
+        joined.append(lookup.count())
+        return salted_join(rows, lookup, *arguments)
 
-def test_too_many_categories_are_refused(policies, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_CATEGORIES", 10)
-    with pytest.raises(FitError, match="too many"):
-        train_model(policies)
+    monkeypatch.setattr(joins, "salted_join", counting_join)
+    scored = score_with_each(wide, [(fitted, F.lit(True))] * 3)
+    risk, rate = scored.agg(F.avg("risk_score"), F.avg("target")).first()
+    assert risk == pytest.approx(rate)
+    assert joined == [wide.select("state").distinct().count()]
 
 
-def test_cohorts_without_both_classes_are_skipped(policies, model, monkeypatch):
-    monkeypatch.setattr(training, "MODELS_PER_BATCH", 2)
+def test_cohorts_without_both_classes_are_skipped(policies, model):
     *skipped, fitted = train_each(policies, [F.lit(False), F.expr("target = 1"), F.lit(True)])
     assert skipped == [None, None]
     assert fitted.coefficients == pytest.approx(model.coefficients, abs=1e-10)
@@ -123,9 +152,10 @@ def test_a_single_model_needs_both_classes(policies):
         train_model(policies, F.expr("target = 0"))
 
 
-def test_an_unfinished_fit_is_an_error(policies, cohort):
+@pytest.mark.parametrize("table", ["policies", "wide"])
+def test_an_unfinished_fit_is_an_error(request, table):
     with pytest.raises(FitError, match="converge"):
-        fit_models(policies, [Fit(cohort, 1.0)], Settings(max_iterations=1))
+        train_model(request.getfixturevalue(table), settings=Settings(max_iterations=1))
 
 
 def test_near_ties_go_to_the_strongest_regularization():

@@ -1,7 +1,5 @@
 """The solver's arithmetic, apart from Spark, on inputs that make plain Newton steps overshoot."""
 
-from dataclasses import astuple
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -33,14 +31,14 @@ def test_the_search_ends_at_a_minimum(c):
     for seed in range(60):
         columns, target = difficult_rows(seed)
         preparation = Preparation.unscaled(list(columns))
-        design = kernel.Design("member", *astuple(preparation))
-        rows = pa.table({**columns, "target": target, "member": np.ones(len(target), bool)})
+        designs = {0: newton._design(preparation)}
+        rows = pa.table({**columns, "target": target, "cohorts": [[0]] * len(target)})
         blocks = list(kernel.pack(rows.to_batches(1000)))
         cohort = Cohort(None, len(target), target.sum(), preparation)
-        search = newton._Search(Fit(cohort, c), design)
+        search = newton._Search(Fit(cohort, c), 0)
         for _ in range(200):
-            (sums,) = kernel.loss_derivatives([design], {"member": {0: search.weights}}, blocks)
-            search.advance(np.frombuffer(sums["sums"][0].as_py()))
+            (sums,) = kernel.loss_derivatives(designs, {0: {0: search.weights}}, blocks)
+            search.advance(np.frombuffer(sums["sums"][0].as_py(), kernel.SUM))
             if search.finished:
                 break
         assert search.finished, seed
