@@ -46,9 +46,13 @@ def with_time_prefix(policies: DataFrame, percents: Sequence[int]) -> DataFrame:
 def with_random_subset(frame: DataFrame, key: str, test_percent: int, seed: int) -> DataFrame:
     """Add ``subset``: 'test' for exactly the given share of rows, rounded up, else 'fit'.
 
-    Rows are drawn by a seeded hash of their unique key, so how they are stored doesn't matter.
+    Rows are drawn by a seeded hash of their unique key, so how they are stored doesn't matter. Only
+    the keys are ranked, to find the last one that is drawn; the rows themselves aren't shuffled.
     """
-    drawn = frame.withColumn("_draw", F.xxhash64(F.lit(seed), key))
-    ranked = row_numbers(drawn, ["_draw", key], "_rank", size_into="_all")
-    subset = F.expr(f"IF((_rank - 1) * 100 < _all * {test_percent}, 'test', 'fit')")
-    return ranked.withColumn("subset", subset).drop("_draw", "_rank", "_all")
+    draw = F.xxhash64(F.lit(seed), key)
+    lots = frame.select(draw.alias("draw"), F.col(key).alias("key"))
+    ranked = row_numbers(lots, ["draw", "key"], "rank", size_into="size")
+    drawn = ranked.filter(f"(rank - 1) * 100 < size * {test_percent}")
+    last_draw, last_key = drawn.selectExpr("max_by(draw, rank)", "max_by(key, rank)").first()
+    is_drawn = (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key))
+    return frame.withColumn("subset", F.when(is_drawn, "test").otherwise("fit"))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetodds.errors import InputError
 from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.store import load_model, save_model
 from fleetodds.operators.cleaning import clean_records
 from fleetodds.operators.joins import lookup_join, total_bytes
-from fleetodds.operators.staging import materialize
+from fleetodds.operators.staging import concurrently, materialize
 from fleetodds.operators.validation import check_predictions
 from fleetodds.plans.inputs import current_model
 from fleetodds.schema import SCORE
 from fleetodds.sources import deliveries
-from fleetodds.sources.folders import child, output_folder
-from fleetodds.sources.sinks import append_new_rows, write_csv
+from fleetodds.sources.folders import child, entry_names, output_folder
+from fleetodds.sources.sinks import append_new_rows, read_like, write_csv
 from fleetodds.sources.tables import DELIVERY_TABLE, read_table
 
 # A folder of CSV files, or their lines as a DataFrame.
@@ -21,6 +22,9 @@ Deliveries = DataFrame | str
 
 _LINE_KEY = ("file_name", "line_id")
 
+# How many refused files an error message names.
+_NAMED_FILES = 100
+
 
 def delivered_lines(spark: SparkSession, source: Deliveries) -> DataFrame:
     """The lines of the deliveries, for callers that read a folder once for several steps."""
@@ -28,14 +32,18 @@ def delivered_lines(spark: SparkSession, source: Deliveries) -> DataFrame:
 
 
 def load_deliveries(spark: SparkSession, source: Deliveries, output_dir: str) -> DataFrame:
-    """Add the readable lines, typed, to ``delivered_policies``, unless it already has them."""
-    rows = deliveries.loadable_rows(_parse(delivered_lines(spark, source)))
+    """Add the readable lines, typed, to ``delivered_policies``, unless it already has them.
+
+    A file that comes again with other content is refused by name, before anything is written.
+    """
+    rows = deliveries.loadable_rows(_parse_unchanged(delivered_lines(spark, source), output_dir))
     return append_new_rows(rows, child(output_dir, "delivered_policies"), _LINE_KEY, ["dataset"])
 
 
 def quarantine_lines(spark: SparkSession, source: Deliveries, output_dir: str) -> DataFrame:
-    """Add the unreadable lines to ``rejected_lines``, unless it already has them."""
-    rejected = deliveries.rejected_lines(_parse(delivered_lines(spark, source)))
+    """Add the unreadable lines to ``rejected_lines``, by the rules of ``load_deliveries``."""
+    parsed = _parse_unchanged(delivered_lines(spark, source), output_dir)
+    rejected = deliveries.rejected_lines(parsed)
     return append_new_rows(rejected, child(output_dir, "rejected_lines"), _LINE_KEY)
 
 
@@ -99,5 +107,25 @@ def saved_model_scoring(
     return score_deliveries(spark, model_path, read_table(spark, data_dir, DELIVERY_TABLE), folder)
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    return deliveries.parse_lines(lines, deliveries.file_layouts(lines))
+def _parse_unchanged(lines: DataFrame, output_dir: str) -> DataFrame:
+    parsed, _ = concurrently(
+        lines.sparkSession,
+        lambda: deliveries.parse_lines(lines, deliveries.file_layouts(lines)),
+        lambda: _register_files(lines, child(output_dir, "delivered_files")),
+    )
+    return parsed
+
+
+def _register_files(lines: DataFrame, path: str) -> None:
+    """Tie each file name to its content, so that a name and a line number always mean one line."""
+    spark, files = lines.sparkSession, deliveries.file_fingerprints(lines)
+    if entry_names(spark, path):
+        files = materialize(files)
+        known = read_like(files, path).selectExpr("file_name", "fingerprint AS known")
+        changed = files.join(known, "file_name").filter("fingerprint != known")
+        if names := [row.file_name for row in changed.orderBy("file_name").take(_NAMED_FILES)]:
+            raise InputError(
+                f"{changed.count()} of the files were loaded before with other content, among them "
+                f"{', '.join(names)}; deliver them under new names, or load into a new folder"
+            )
+    append_new_rows(files, path, ["file_name"])

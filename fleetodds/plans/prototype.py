@@ -22,6 +22,7 @@ from fleetodds.operators.ranking import row_numbers
 from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.splits import with_random_subset
 from fleetodds.operators.staging import concurrently
+from fleetodds.operators.validation import require_columns
 from fleetodds.plans.inputs import raw_scoring, raw_training
 from fleetodds.schema import LEAKING_COLUMNS, NUMERIC_COLUMNS, SCORE, TRAIN
 from fleetodds.sources.folders import child, output_folder
@@ -58,11 +59,14 @@ class PrototypeRun:
 def run_prototype(
     spark: SparkSession, train: Input, score: Input, output_dir: str, seed: int = DEFAULT_SEED
 ) -> PrototypeRun:
-    """Fit on a random four fifths, and write a 0/1 label per scoring row to ``predictions``."""
+    """Fit on a random four fifths, and write a 0/1 label per scoring row to ``predictions``.
+
+    Labels are indexed by ``row_no``, or by the order of the rows if the input has no such column.
+    """
     (labelled, model), unlabelled = concurrently(
         spark,
-        lambda: _fit(read_input(spark, train, numbered=True), seed),
-        lambda: _inputs(read_input(spark, score, numbered=True)),
+        lambda: _fit(_read(spark, train, TRAIN, "claim_count"), seed),
+        lambda: _inputs(_read(spark, score, SCORE)),
     )
     figures = labelled.selectExpr("avg(target)", f"{_ACCURACY} FILTER (WHERE subset = 'fit')")
     (positive_rate, accuracy), labels = concurrently(
@@ -120,14 +124,21 @@ def category_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_mismatches(train_codes, score_codes)
 
 
+def _read(spark: SparkSession, source: Input, dataset: str, *more: str) -> DataFrame:
+    used = ("policy_id", *_CODE_COLUMNS, *_NUMBERS, *more)
+    raw = read_input(spark, source, used, numbered=True)
+    require_columns(raw, dataset, used)
+    return raw
+
+
 def _inputs(raw: DataFrame, *keep: str) -> DataFrame:
     coded = with_ordinal_codes(raw, _CODE_COLUMNS)
     filled = coded.withColumns({name: finite_or_zero(name) for name in _NUMBERS})
     return filled.selectExpr("row_no", "policy_id", *keep, *_INPUTS)
 
 
-def _training_inputs(train: DataFrame) -> DataFrame:
-    return _inputs(with_target(train).fillna(0, "target"), "target")
+def _training_inputs(train: DataFrame, *keep: str) -> DataFrame:
+    return _inputs(with_target(train).fillna(0, "target"), "target", *keep)
 
 
 def _split(rows: DataFrame, seed: int) -> DataFrame:
@@ -136,7 +147,7 @@ def _split(rows: DataFrame, seed: int) -> DataFrame:
 
 def _fit(train: DataFrame, seed: int) -> tuple[DataFrame, RiskModel]:
     """The training rows with their ``subset`` and predicted ``label``, and the model behind it."""
-    rows = _split(_training_inputs(train), seed)
+    rows = _training_inputs(_split(train, seed), "subset")
     fitted = F.col("subset") == "fit"
     size, claims = rows.filter(fitted).selectExpr("count(*)", "count_if(target = 1)").first()
     cohort = Cohort(fitted, size, claims, Preparation.unscaled(_INPUTS))

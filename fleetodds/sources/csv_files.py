@@ -1,41 +1,54 @@
 """Reading one input that is stored as headed CSV files of a single layout."""
 
+import re
+from collections.abc import Collection
+
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetodds.errors import InputError
 from fleetodds.operators.ranking import row_numbers
-from fleetodds.schema import REQUIRED_COLUMNS, SOURCE_TYPES, TRAIN
-from fleetodds.sources.folders import output_folder
-from fleetodds.sources.sinks import replace_table
+from fleetodds.schema import SOURCE_TYPES
+from fleetodds.sources.scratch import stage_table
 
 
 def read_policy_csv(
-    spark: SparkSession, path: str, numbered: bool = False, multi_line: bool = False
+    spark: SparkSession, path: str, used: Collection[str] = SOURCE_TYPES, numbered: bool = False
 ) -> DataFrame:
-    """Read policy lines and type the known columns by name; an empty field is null.
+    """Read policy lines, and type by name the source columns that are ``used``.
+
+    Only an empty field becomes null. A record that doesn't fit the header, or a used value that
+    isn't of its column's type, is an ``InputError``; other columns stay text. ``numbered`` adds
+    ``row_no`` in file order, from 1, at the cost of a shuffle.
 
     The text is parsed once, into Parquet in the scratch space, because jobs read a few columns many
-    times. A line that doesn't fit the header or text in a required number is an ``InputError``.
-    ``numbered`` adds ``row_no`` in file order, at the cost of a shuffle. ``multi_line`` allows line
-    breaks inside quotes, but each file is then read by a single task.
+    times. If quoted fields hold line breaks, each file has to be read by a single task.
     """
     try:
-        text = _read_fields(spark, path, multi_line)
+        text = _read_fields(spark, path)
         if numbered and "row_no" not in text.columns:
-            placed = text.withColumn("_file_place", file_place())
-            text = row_numbers(placed, ["_file_place"], "row_no").drop("_file_place")
-        kinds = {"row_no": "bigint", **SOURCE_TYPES}
+            text = in_file_order(text)
+        kinds = {"row_no": "bigint", **{name: SOURCE_TYPES[name] for name in used}}
         known = [name for name in text.columns if kinds.get(name, "string") != "string"]
-        typed = text.withColumns({name: _typed(name, kinds[name]) for name in known})
-        return replace_table(typed, output_folder(spark, None))
+        return stage_table(text.withColumns({name: _typed(name, kinds[name]) for name in known}))
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise InputError(f"{path}: {error.getMessageParameters()['errorMessage']}") from error
 
 
+def is_csv_name(name: str) -> bool:
+    """Whether a name ends in ``.csv``, in any case, perhaps before the suffix of a compression."""
+    return re.search(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$", name, re.IGNORECASE) is not None
+
+
+def in_file_order(scan: DataFrame) -> DataFrame:
+    """Add ``row_no`` to the rows of a file scan, taking the files by name."""
+    placed = scan.withColumn("_file_place", file_place())
+    return row_numbers(placed, ["_file_place"], "row_no").drop("_file_place")
+
+
 def file_place() -> Column:
     """A value that orders the rows of a file scan as they stand in the files."""
     return F.struct(
@@ -43,7 +56,10 @@ def file_place() -> Column:
     )
 
 
-def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    # Quotes come in pairs, so a line with an odd number of them ends inside a field.
+    left_open = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    multi_line = not spark.read.text(path).filter(left_open).isEmpty()
     # Without an enforced schema, Spark refuses files whose headers differ.
     options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
     fields = spark.read.csv(path, **options).schema.add("_misfit", "string")
@@ -55,8 +71,5 @@ def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
 def _typed(name: str, kind: str) -> Column:
     # Exporters write the counts of a column that has gaps as 3.0.
     text = rf"regexp_replace({name}, r'\.0*\z', '')" if kind.endswith("int") else name
-    value = f"try_cast({text} AS {kind})"
-    if name in REQUIRED_COLUMNS[TRAIN]:
-        failure = f"raise_error('{name} holds a value that is no {kind}: ' || {name})"
-        value = f"IF({name} IS NULL, NULL, coalesce({value}, {failure}))"
-    return F.expr(value)
+    failure = f"raise_error('{name} holds a value that is no {kind}: ' || {name})"
+    return F.expr(f"IF({name} IS NULL, NULL, coalesce(try_cast({text} AS {kind}), {failure}))")

@@ -7,19 +7,23 @@ is turned into a layout and joined to its lines, so no file has to be read by a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetodds.errors import InputError
 from fleetodds.functions.csv_fields import (
     split_fields,
     strict_number,
     without_byte_order_mark,
     without_carriage_return,
 )
+from fleetodds.functions.fingerprints import fingerprint
 from fleetodds.operators.cleaning import repair_values, with_target
 from fleetodds.operators.joins import lookup_join
 from fleetodds.operators.ranking import row_numbers
-from fleetodds.operators.staging import materialize
+from fleetodds.operators.staging import local_frame, materialize
 from fleetodds.operators.validation import RECORD_COLUMNS, row_checks
 from fleetodds.schema import REQUIRED_COLUMNS, SCORE, SOURCE_TYPES, TRAIN
-from fleetodds.sources.csv_files import file_place
+from fleetodds.sources.csv_files import file_place, is_csv_name
+from fleetodds.sources.folders import file_names
+from fleetodds.sources.scratch import stage_table
 
 DATASET_OF_FILE = f"IF(startswith(file_name, '{TRAIN}'), '{TRAIN}', '{SCORE}')"
 
@@ -28,17 +32,34 @@ _NUMBER_COLUMNS = sorted(name for name in _COLUMNS if SOURCE_TYPES[name] != "str
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the ``*.csv`` files in a folder.
+    """The lines of every file in a folder, whatever its suffix; compressed files are unpacked.
 
-    ``line_id`` is the line's number in its file, so it stays the same as other files arrive.
+    ``line_id`` is the line's number in its file, so it stays the same as other files arrive. An
+    empty file has one empty line, so that it is judged too. Spark doesn't read names that begin with
+    a dot or an underscore: markers are skipped, but a CSV file of such a name is an ``InputError``.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
+    names = file_names(spark, folder)
+    hidden = {name for name in names if name.startswith((".", "_"))}
+    if unread := sorted(filter(is_csv_name, hidden)):
+        raise InputError(f"{folder}: rename the hidden deliveries {', '.join(unread)}")
+    text = spark.read.text(folder, lineSep="\n").select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("value").alias("line_text"),
         file_place().alias("place"),
     )
-    numbered = row_numbers(text, ["place"], "line_id", by=["file_name"])
-    return numbered.select("line_id", "file_name", "line_text")
+    lines = row_numbers(text, ["place"], "line_id", by=["file_name"])
+    listed = local_frame(spark, zip(set(names) - hidden), "file_name string")
+    empty = listed.join(lines.filter("line_id = 1"), "file_name", "anti")
+    blank_lines = empty.selectExpr("1L AS line_id", "file_name", "'' AS line_text")
+    return stage_table(lines.select(blank_lines.columns).union(blank_lines))
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """A ``fingerprint`` of the content of each file that has more than a header."""
+    per_file = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), fingerprint("line_id", "line_text").alias("fingerprint")
+    )
+    return per_file.filter("lines > 1")
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:

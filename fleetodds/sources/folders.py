@@ -31,6 +31,13 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in entries]
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files that lie directly in a folder."""
+    file_system, path = locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in entries if status.isFile()]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has finished."""
     file_system, marker = locate(spark, child(folder, "_SUCCESS"))

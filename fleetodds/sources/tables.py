@@ -1,10 +1,14 @@
 """Reading the policy tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetodds.schema import FEED_SCHEMA, OUTCOME_SCHEMA
-from fleetodds.sources.csv_files import read_policy_csv
+from fleetodds.schema import FEED_SCHEMA, OUTCOME_SCHEMA, SOURCE_TYPES
+from fleetodds.sources.csv_files import in_file_order, is_csv_name, read_policy_csv
 from fleetodds.sources.folders import child, find
+from fleetodds.sources.scratch import stage_table
 
 TRAIN_TABLE = "policy_train"
 SCORE_TABLE = "policy_score"
@@ -33,19 +37,29 @@ def stream_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_table(spark, data_dir, OUTCOME_TABLE, OUTCOME_SCHEMA)
 
 
-def read_input(spark: SparkSession, source: Input, numbered: bool = False) -> DataFrame:
+def read_input(
+    spark: SparkSession, source: Input, used: Collection[str] = SOURCE_TYPES, numbered: bool = False
+) -> DataFrame:
     """Policy lines from a DataFrame, ``table:<catalog name>``, headed CSV or Parquet.
 
-    A path is read as CSV if it, or a file in it, is named ``*.csv``. With ``numbered``, CSV rows
-    get the ``row_no`` that stored tables already have.
+    A path is read as CSV if it, or a file in it, is named so; the ``used`` columns are then typed.
+    With ``numbered``, an input without ``row_no`` gets one, in the order of its files or else in
+    the order in which Spark hands out its rows.
     """
-    if isinstance(source, DataFrame):
-        return source
-    if source.startswith(_CATALOG_PREFIX):
-        return spark.table(source.removeprefix(_CATALOG_PREFIX))
-    if source.endswith((".csv", ".csv.gz")) or find(spark, child(source, "*.csv*")):
-        return read_policy_csv(spark, source, numbered)
-    return spark.read.parquet(source)
+    is_path = isinstance(source, str) and not source.startswith(_CATALOG_PREFIX)
+    if is_path and any(map(is_csv_name, [source, *find(spark, child(source, "*.[cC][sS][vV]*"))])):
+        return read_policy_csv(spark, source, used, numbered)
+    if is_path:
+        table = spark.read.parquet(source)
+    elif isinstance(source, str):
+        table = spark.table(source.removeprefix(_CATALOG_PREFIX))
+    else:
+        table = source
+    if not numbered or "row_no" in table.columns:
+        return table
+    if is_path:
+        return in_file_order(table)
+    return stage_table(table.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

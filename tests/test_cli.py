@@ -63,6 +63,14 @@ def test_prototype_keeps_the_order_of_the_file(inbox, tmp_path):
     assert written == [(str(n), f"T{n % 300}") for n in range(305)]
 
 
+@pytest.mark.parametrize("command", ["check", "profile", "prototype"])
+def test_commands_read_line_breaks_in_quotes(command, tmp_path):
+    rng = random.Random(2)
+    rows = [random_policy(rng, f"T{n}", 2020, 3) | {"business_type": "a\nb"} for n in range(60)]
+    inbox = write_files(tmp_path / "inbox", {"both.csv": csv_lines(rows, list(SOURCE_TYPES))})
+    assert run(command, inbox, inbox, *[tmp_path / "output"] * (command != "check")) == 0
+
+
 def test_load_deliveries(inbox, tmp_path, capsys):
     assert run("load-deliveries", inbox, tmp_path) == 0
     assert "345 policy rows and 0 rejected lines" in capsys.readouterr().out

@@ -1,12 +1,16 @@
 """CSV deliveries, as stored lines and as folders of files."""
 
+import gzip
+
 import pytest
 
 from fleetodds.definitions import sql_definitions
 from fleetodds.errors import InputError
 from fleetodds.plans import deliveries
-from fleetodds.schema import REQUIRED_COLUMNS
-from fleetodds.sources.csv_files import read_policy_csv
+from fleetodds.plans.profile import run_profiler
+from fleetodds.plans.prototype import run_prototype
+from fleetodds.plans.quality import enforce_input_gate
+from fleetodds.schema import REQUIRED_COLUMNS, SOURCE_TYPES
 from fleetodds.sources.tables import read_input
 from tests import brute_force
 from tests.builders import awkward_deliveries, csv_lines, csv_rows, policy, write_files
@@ -75,12 +79,61 @@ def test_an_input_csv_is_typed_by_name_and_numbered_in_file_order(spark, small_s
     assert sorted(result) == [(n + 1, f'"{n}", ', n, 3.0, None) for n in range(100)]
 
 
-def test_line_breaks_in_quotes_are_read_on_request_and_refused_otherwise(spark, tmp_path):
-    lines = csv_lines([policy(business_type="two\nlines")], REQUIRED_COLUMNS["score"])
-    folder = write_files(tmp_path, {"a.csv": lines})
-    assert read_policy_csv(spark, folder, multi_line=True).first().business_type == "two\nlines"
-    with pytest.raises(InputError, match="doesn't fit the header"):
-        read_input(spark, folder)
+def test_line_breaks_in_quotes_survive(spark, small_splits, tmp_path):
+    notes = ["plain"] * 60 + ["two\nlines", ' a "quoted",\r\n\nnote\n']
+    lines = csv_lines([policy(business_type=note) for note in notes], REQUIRED_COLUMNS["score"])
+    read = read_input(spark, write_files(tmp_path, {"a.CSV": lines}), numbered=True)
+    assert sorted(read.select("row_no", "business_type").collect()) == list(enumerate(notes, 1))
+
+
+def test_every_file_of_a_folder_gets_a_verdict_or_an_error(spark, tmp_path):
+    lines = FILES["score_plain.csv"]
+    files = {"score_1.csv": lines, "score_3.CSV": lines, "score_4.csv": [], "note.txt": ["hello"]}
+    folder = write_files(tmp_path, {**files, "_SUCCESS": []})
+    (tmp_path / "score_2.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    assert sorted(deliveries.check_deliveries(spark, folder).drop("dataset").collect()) == [
+        ("note.txt", 0, "missing_columns"),
+        ("score_1.csv", 12, "passed"),
+        ("score_2.csv.gz", 12, "passed"),
+        ("score_3.CSV", 12, "passed"),
+        ("score_4.csv", 0, "missing_columns"),
+    ]
+    with pytest.raises(InputError, match="_score_5.csv"):
+        deliveries.check_deliveries(spark, write_files(tmp_path, {"_score_5.csv": lines}))
+
+
+def test_a_changed_file_is_refused_by_name_and_nothing_is_added(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    header, a, b, c = csv_lines([policy(policy_id=n) for n in "ABC"], REQUIRED_COLUMNS["score"])
+
+    def load(files):
+        loaded = deliveries.load_deliveries(spark, write_files(inbox, files), output)
+        return sorted(row.policy_id for row in loaded.collect())
+
+    faulty = {"score_1.csv": [header, "junk", a, b]}
+    assert load({**faulty, "score_2.csv": []}) == ["A", "B"]
+    with pytest.raises(InputError, match="1 of the files .* score_1.csv;"):
+        load({"score_1.csv": [header, a, b, c], "score_2.csv": [header, c]})
+    assert spark.read.parquet(f"{output}/delivered_policies").count() == 2
+    assert load(faulty) == ["A", "B", "C"]
+
+
+@pytest.mark.parametrize(
+    "column, text, job",
+    [
+        ("claim_paid_amount_current_period", "1200 USD", run_profiler),
+        ("claim_paid_amount_current_period", "1200 USD", run_prototype),
+        ("first_claim_reported_date", "03/15/2021", run_profiler),
+        ("has_safety_program", "True", run_profiler),
+    ],
+)
+def test_an_unreadable_value_stops_only_the_jobs_that_read_it(spark, tmp_path, column, text, job):
+    # The faulty values are made up for the test.
+    lines = csv_lines([policy(**{column: text})], list(SOURCE_TYPES))
+    folder = write_files(tmp_path / "inbox", {"a.csv": lines})
+    with pytest.raises(InputError, match=f"{column} holds a value that is no .*: {text}"):
+        job(spark, folder, folder, str(tmp_path / "output"))
+    enforce_input_gate(spark, folder, folder)
 
 
 def test_text_in_a_required_number_is_an_error(spark, tmp_path):
