@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetodds.functions.dates import strict_date
-from fleetodds.operators.cleaning import clean_records, derive_features, repair_values, with_target
-from fleetodds.operators.splits import with_period
+from fleetodds.functions.fingerprints import row_hash
+from fleetodds.functions.text import canonical
+from fleetodds.operators.cleaning import (
+    clean_records,
+    derive_features,
+    has_unknown_business,
+    repair_values,
+    with_target,
+)
+from fleetodds.operators.splits import in_period, with_period
 from fleetodds.operators.staging import materialize
 from fleetodds.operators.validation import RECORD_COLUMNS, require_columns, with_rejection_reason
 from fleetodds.schema import FEATURES, REQUIRED_COLUMNS, SCORE, TRAIN
 from fleetodds.settings import DEFAULTS, Settings
+from fleetodds.sources.scratch import stage_table
 
 # Columns that aren't required, but travel with a policy where the input has them.
 _TRACE_COLUMNS = ("row_no", "insured_id")
@@ -24,6 +33,9 @@ _TRACE_COLUMNS = ("row_no", "insured_id")
 # Date and label are part of the record, so agreeing copies are accepted or rejected together.
 _SOUND_TRAINING_POLICY = "NOT conflicting AND snapshot_date IS NOT NULL AND target IS NOT NULL"
 
+# Stands in for the period of a stored policy that isn't sound.
+_REJECTED = "rejected"
+
 
 def training_policies(
     train: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
@@ -33,28 +45,18 @@ def training_policies(
     ``carry`` names further raw columns to take from that row.
     """
     carried = [*_trace_columns(train), *carry]
-    return _accept_training(_collapse_copies(train, carried), carried, settings)
+    accepted = _collapse_copies(train, carried).filter(_SOUND_TRAINING_POLICY)
+    return _as_training_policies(with_period(accepted, settings), carried)
 
 
 def accepted_scoring_rows(score: DataFrame) -> DataFrame:
     """The raw scoring rows with a valid date and an id that no other row has."""
-    require_columns(score, SCORE, REQUIRED_COLUMNS[SCORE])
-    fields = [*_trace_columns(score), *(n for n in REQUIRED_COLUMNS[SCORE] if n != "policy_id")]
-    return (
-        score.filter("policy_id IS NOT NULL")
-        .groupBy("policy_id")
-        .agg(F.expr("count(*) AS copies"), F.expr(f"first(struct({', '.join(fields)})) AS row"))
-        .filter("copies = 1")
-        .select("policy_id", "row.*")
-        .filter(strict_date("snapshot_date").isNotNull())
-    )
+    return _accept_scoring(_count_copies(score))
 
 
 def scoring_policies(score: DataFrame) -> DataFrame:
     """The scoring policies that break no rule, cleaned like the training data."""
-    cleaned = clean_records(accepted_scoring_rows(score))
-    dated = "date(snapshot_date) AS snapshot_date"
-    return cleaned.selectExpr("policy_id", *_trace_columns(score), dated, *FEATURES)
+    return _as_scoring_policies(clean_records(accepted_scoring_rows(score)))
 
 
 def accepted_row_counts(raw: DataFrame, dataset: str) -> DataFrame:
@@ -72,10 +74,11 @@ class Screening:
 
     Attributes:
         rows: Every raw row with its ``reason`` for rejection, null if it is accepted.
-        policies: The cleaned record of each accepted policy, materialized.
+        policies: The cleaned record of each accepted policy, stored.
         rejections: The number of rejected rows by reason.
         accepted_count: The number of accepted rows, copies included.
         negative_premiums: How many of those have a premium below 0.
+        unknown_types: The business types that cleaning folds in those, with their ``row_count``.
     """
 
     rows: DataFrame
@@ -83,10 +86,7 @@ class Screening:
     rejections: dict[str, int]
     accepted_count: int
     negative_premiums: int
-
-    @property
-    def accepted_rows(self) -> DataFrame:
-        return self.rows.filter("reason IS NULL").drop("reason")
+    unknown_types: DataFrame
 
     @property
     def rejected_rows(self) -> DataFrame:
@@ -96,24 +96,58 @@ class Screening:
 
 def screen_training(train: DataFrame, settings: Settings = DEFAULTS) -> Screening:
     """Check and clean the training table, finding its conflicts only once for both."""
-    collapsed = materialize(_collapse_copies(train, carried=()))
-    conflicts = collapsed.filter("conflicting").select("policy_id")
-    rows = with_rejection_reason(train, TRAIN, conflicts)
-    return _screening(rows, _accept_training(collapsed, (), settings))
+    collapsed = with_period(_collapse_copies(train, carried=()), settings)
+    period = F.expr(f"IF({_SOUND_TRAINING_POLICY}, period, '{_REJECTED}')")
+    stored = stage_table(collapsed.withColumn("period", period), ["period"])
+    conflicts = stored.filter(in_period(_REJECTED)).filter("conflicting").select("policy_id")
+    policies = _as_training_policies(stored.filter(~in_period(_REJECTED)), carried=())
+    return _screening(with_rejection_reason(train, TRAIN, conflicts), policies)
 
 
 def screen_scoring(score: DataFrame) -> Screening:
-    """Check and clean the scoring table."""
-    policies = materialize(scoring_policies(score))
-    return _screening(with_rejection_reason(score, SCORE), policies)
+    """Check and clean the scoring table, finding its repeated ids only once for both."""
+    stored = stage_table(clean_records(_count_copies(score)))
+    rows = with_rejection_reason(score, SCORE, stored.filter("copies > 1").select("policy_id"))
+    return _screening(rows, _as_scoring_policies(_accept_scoring(stored)))
 
 
 def _screening(rows: DataFrame, policies: DataFrame) -> Screening:
-    per_reason = rows.groupBy("reason").agg(F.count("*"), F.expr("count_if(annual_premium < 0)"))
+    """Take all counts from one pass over a few columns of the raw rows."""
+    is_unknown = F.isnull("reason") & has_unknown_business()
+    unknown = F.when(is_unknown, canonical("business_type")).alias("business_type")
+    tallies = materialize(
+        rows.groupBy("reason", unknown).agg(
+            F.expr("count(*) AS row_count"), F.expr("count_if(annual_premium < 0) AS negative")
+        )
+    )
+    per_reason = tallies.groupBy("reason").sum("row_count", "negative")
     counts = {reason: numbers for reason, *numbers in per_reason.collect()}
     accepted_count, negative_premiums = counts.pop(None, (0, 0))
     rejections = {reason: count for reason, (count, _) in counts.items()}
-    return Screening(rows, policies, rejections, accepted_count, negative_premiums)
+    unknown_types = tallies.filter("business_type IS NOT NULL").select("business_type", "row_count")
+    return Screening(rows, policies, rejections, accepted_count, negative_premiums, unknown_types)
+
+
+def _count_copies(score: DataFrame) -> DataFrame:
+    """One raw row per policy id, with the number of its ``copies``."""
+    require_columns(score, SCORE, REQUIRED_COLUMNS[SCORE])
+    fields = [*_trace_columns(score), *(n for n in REQUIRED_COLUMNS[SCORE] if n != "policy_id")]
+    return (
+        score.filter("policy_id IS NOT NULL")
+        .groupBy("policy_id")
+        .agg(F.expr("count(*) AS copies"), F.expr(f"first(struct({', '.join(fields)})) AS row"))
+        .select("policy_id", "row.*", "copies")
+    )
+
+
+def _accept_scoring(counted: DataFrame) -> DataFrame:
+    dated = strict_date("snapshot_date").isNotNull()
+    return counted.filter((F.col("copies") == 1) & dated).drop("copies")
+
+
+def _as_scoring_policies(cleaned: DataFrame) -> DataFrame:
+    dated = "date(snapshot_date) AS snapshot_date"
+    return cleaned.selectExpr("policy_id", *_trace_columns(cleaned), dated, *FEATURES)
 
 
 def _trace_columns(raw: DataFrame) -> list[str]:
@@ -123,32 +157,31 @@ def _trace_columns(raw: DataFrame) -> list[str]:
 def _collapse_copies(train: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One cleaned row per policy id, marked as ``conflicting`` if its records disagree.
 
-    Rows are compared by record first, so a policy's least and greatest row have the same record
-    only if all its rows do. The least is then the one with the lowest row number.
+    Rows are compared by record first, so of rows that agree the least has the lowest row number.
+    Only that one is shuffled, and of the others the range of their 64-bit hashes.
     """
     require_columns(train, TRAIN, REQUIRED_COLUMNS[TRAIN])
     fields = [f"struct({', '.join(RECORD_COLUMNS)}) AS record", *carried]
     collapsed = (
         repair_values(with_target(train.filter("policy_id IS NOT NULL")))
-        .selectExpr("policy_id", f"struct({', '.join(fields)}) AS row")
+        .withColumn("hash", row_hash(*RECORD_COLUMNS))
+        .selectExpr("policy_id", "hash", f"struct({', '.join(fields)}) AS row")
         .groupBy("policy_id")
         .agg(
             F.expr("count(*) AS copies"),
             F.expr("min(row) AS least"),
-            F.expr("max(row) AS greatest"),
+            F.expr("min(hash) < max(hash) AS conflicting"),
         )
         .selectExpr(
             "policy_id",
             *(f"least.{name}" for name in carried),
             "least.record.*",
             "copies",
-            "least.record != greatest.record AS conflicting",
+            "conflicting",
         )
     )
     return derive_features(collapsed).withColumn("snapshot_date", strict_date("snapshot_date"))
 
 
-def _accept_training(collapsed: DataFrame, carried: Sequence[str], settings: Settings) -> DataFrame:
-    return with_period(collapsed.filter(_SOUND_TRAINING_POLICY), settings).selectExpr(
-        "policy_id", *carried, "snapshot_date", "period", "target", *FEATURES
-    )
+def _as_training_policies(accepted: DataFrame, carried: Sequence[str]) -> DataFrame:
+    return accepted.select("policy_id", *carried, "snapshot_date", "period", "target", *FEATURES)

@@ -1,5 +1,7 @@
 """Keeping intermediate results: in the shared scratch space, or in memory when they are small."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,13 +18,14 @@ _SCRATCH_SETTING = "spark.checkpoint.dir"
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
 
-    A cluster must name it. Only a local session falls back on a temporary folder.
+    A cluster must name it. Only a local session falls back on a temporary folder, which goes when
+    the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_SCRATCH_SETTING, None) or context.getCheckpointDir()
@@ -30,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {_SCRATCH_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetodds-"))
+    temporary = tempfile.mkdtemp(prefix="fleetodds-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -42,12 +47,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def collect_if_few(frame: DataFrame, max_rows: int) -> list[Row] | None:
-    """All rows of the frame, or ``None`` if there are more than ``max_rows``."""
-    rows = frame.take(max_rows + 1)
-    return rows if len(rows) <= max_rows else None
-
-
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

@@ -6,8 +6,9 @@ from fleetodds.model.risk_model import RiskModel
 from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.training import train_model
 from fleetodds.operators.policies import scoring_policies, training_policies
-from fleetodds.operators.staging import concurrently, materialize
+from fleetodds.operators.staging import concurrently
 from fleetodds.schema import SCORE, TRAIN
+from fleetodds.sources.scratch import stage_table
 from fleetodds.sources.tables import SCORE_TABLE, TRAIN_TABLE, read_table
 
 
@@ -27,17 +28,17 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def staged_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted training policies, materialized for jobs that read them more than once."""
-    return materialize(training_policies(raw_training(spark, data_dir)))
+    """The accepted training policies, stored by period for jobs that read them more than once."""
+    return stage_table(training_policies(raw_training(spark, data_dir)), ["period"])
 
 
 def staged_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted scoring policies, materialized."""
-    return materialize(scoring_policies(raw_scoring(spark, data_dir)))
+    """The accepted scoring policies, stored."""
+    return stage_table(scoring_policies(raw_scoring(spark, data_dir)))
 
 
 def staged_policies(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The accepted training and scoring policies, materialized side by side."""
+    """The accepted training and scoring policies, stored side by side."""
     return concurrently(
         spark, lambda: staged_training(spark, data_dir), lambda: staged_scoring(spark, data_dir)
     )

@@ -1,27 +1,24 @@
-"""The audit record of a scoring run: one nested JSON object, saved beside the model."""
+"""The audit record of a scoring run: one nested JSON object, saved beside the model.
 
-import json
-from collections import defaultdict
-from collections.abc import Mapping
+Its sections are small dictionaries. Free text can make the lists of unknown business types and new
+categories very long, so Spark builds those from their tables while it writes the record.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetodds.functions.constants import constant
 from fleetodds.model.evaluation import CURVE_SCHEMA, MEASURES_SCHEMA
 from fleetodds.model.risk_model import RiskModel
 from fleetodds.model.selection import Selection
 from fleetodds.operators.policies import Screening
+from fleetodds.operators.reshape import union_all
 from fleetodds.operators.splits import TEST, TUNING, VALIDATION
-from fleetodds.operators.staging import collect_if_few, local_frame
 from fleetodds.plans.drift import DriftReport
 from fleetodds.schema import CATEGORICAL_FEATURES, FEATURES, LOG_FEATURES, SCORE, TRAIN
 from fleetodds.settings import Settings
 from fleetodds.sources.sinks import write_json
 
-# Free text can make the unknown business types and new categories as many as the rows. Beyond this
-# number the record holds null for such a list; the table written beside it is always complete.
-MAX_LISTED_VALUES = 100_000
-
 _BUSINESS_COUNTS = "array<struct<business_type string, row_count bigint>>"
 RECORD_SCHEMA = f"""
     model_type string,
@@ -105,54 +102,54 @@ def period_section(training: DataFrame, settings: Settings) -> dict:
     }
 
 
-def cleaning_section(
-    training: Screening, scoring: Screening, model: RiskModel, unknown_types: DataFrame
-) -> dict:
+def cleaning_section(training: Screening, scoring: Screening, model: RiskModel) -> dict:
     """What cleaning did to the accepted rows; ``deduplicated_training_rows`` are those removed."""
-    unknown = _short_lists(unknown_types, "dataset", F.struct("business_type", "row_count"))
     return {
         "training_rows_before_deduplication": training.accepted_count,
         "deduplicated_training_rows": training.accepted_count - model.training_rows,
         "invalid_training_premiums": training.negative_premiums,
         "invalid_scoring_premiums": scoring.negative_premiums,
-        "unknown_training_business_types": unknown[TRAIN],
-        "unknown_scoring_business_types": unknown[SCORE],
     }
 
 
 def drift_section(report: DriftReport) -> dict:
     """The numeric and categorical drift, each in the order of the features."""
-    unseen = _short_lists(report.new_categories, "feature", F.col("category"))
     categorical = [
-        {
-            "feature": feature,
-            "total_variation_distance": report.distances[feature],
-            "new_scoring_categories": unseen[feature],
-        }
+        {"feature": feature, "total_variation_distance": report.distances[feature]}
         for feature in CATEGORICAL_FEATURES
     ]
     numeric = [row.asDict() for row in report.numeric]
     return {"scoring_feature_drift": {"numeric": numeric, "categorical": categorical}}
 
 
-def write_record(spark: SparkSession, record: dict, path: str) -> None:
-    """Write the record as a folder with one line of JSON, null fields included."""
-    text = local_frame(spark, [(json.dumps(record),)], "text string")
-    typed = text.select(F.from_json("text", RECORD_SCHEMA, {"mode": "FAILFAST"}).alias("record"))
-    write_json(typed.select("record.*"), path)
+def write_record(
+    sections: dict, unknown_types: DataFrame, new_categories: DataFrame, path: str
+) -> None:
+    """Write the sections and the complete lists as one line of JSON, null fields included."""
+
+    def listed(key: str, value: str, entry: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(key) == value, entry)))
+
+    counted = F.struct("business_type", "row_count")
+    unseen = (listed("feature", feature, F.col("category")) for feature in CATEGORICAL_FEATURES)
+    lists = union_all([unknown_types, new_categories]).agg(
+        *(listed("dataset", dataset, counted).alias(dataset) for dataset in (TRAIN, SCORE)),
+        F.array(*unseen).alias("unseen"),
+    )
+    categorical = F.transform(
+        "record.scoring_feature_drift.categorical",
+        lambda drift, place: drift.withField("new_scoring_categories", F.col("unseen")[place]),
+    )
+    record = (
+        F.col("record")
+        .withField("unknown_training_business_types", F.col(TRAIN))
+        .withField("unknown_scoring_business_types", F.col(SCORE))
+        .withField("scoring_feature_drift.categorical", categorical)
+    )
+    with_sections = lists.withColumn("record", constant(sections, RECORD_SCHEMA))
+    write_json(with_sections.select(F.inline(F.array(record))), path)
 
 
 def read_record(spark: SparkSession, path: str) -> DataFrame:
     """A saved record as a nested row; a glob pattern gives one row per run."""
     return spark.read.schema(RECORD_SCHEMA).json(path)
-
-
-def _short_lists(table: DataFrame, key: str, entry: Column) -> Mapping[str, list | None]:
-    """For any key, its sorted entries; or ``None`` if the table is too long to be listed."""
-    rows = collect_if_few(table.select(key, entry.alias("entry")), MAX_LISTED_VALUES)
-    if rows is None:
-        return defaultdict(lambda: None)
-    lists = defaultdict(list)
-    for row in sorted(rows):
-        lists[row[key]].append(row.asDict(recursive=True)["entry"])
-    return lists

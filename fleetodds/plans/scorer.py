@@ -23,7 +23,6 @@ from fleetodds.model.risk_model import RiskModel
 from fleetodds.model.scoring import with_risk_score
 from fleetodds.model.selection import select_and_refit
 from fleetodds.model.store import save_model
-from fleetodds.operators.cleaning import unknown_business_counts
 from fleetodds.operators.policies import Screening, screen_scoring, screen_training
 from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.staging import concurrently, materialize
@@ -32,7 +31,7 @@ from fleetodds.plans import run_record
 from fleetodds.plans.drift import drift_report
 from fleetodds.plans.inputs import raw_scoring, raw_training
 from fleetodds.plans.quality import write_quarantine
-from fleetodds.schema import SCORE, TRAIN
+from fleetodds.schema import REQUIRED_COLUMNS, SCORE, TRAIN
 from fleetodds.settings import DEFAULTS, Settings
 from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.sinks import replace_table, write_csv
@@ -41,7 +40,10 @@ from fleetodds.sources.tables import Input, read_input
 
 @dataclass(frozen=True)
 class ScorerRun:
-    """What a run has written: the scores, the model behind them and the audit record."""
+    """What a run has written: the scores, the model behind them and the audit record.
+
+    The record's lists of unknown and new values are only in its written form.
+    """
 
     predictions: DataFrame
     model: RiskModel
@@ -64,18 +66,17 @@ def run_scorer(
     """
     training, scoring = concurrently(
         spark,
-        lambda: screen_training(read_input(spark, train), settings),
-        lambda: screen_scoring(read_input(spark, score)),
+        lambda: screen_training(read_input(spark, train, REQUIRED_COLUMNS[TRAIN]), settings),
+        lambda: screen_scoring(read_input(spark, score, REQUIRED_COLUMNS[SCORE])),
     )
     inputs = {TRAIN: training, SCORE: scoring}
     if not quarantine:
         _refuse_rejections(inputs)
-    selection, drift, periods, unknown_types = concurrently(
+    selection, drift, periods = concurrently(
         spark,
         lambda: select_and_refit(training.policies, settings),
         lambda: drift_report(training.policies, scoring.policies, settings),
         lambda: run_record.period_section(training.policies, settings),
-        lambda: _unknown_business_types(inputs),
     )
     scores = with_risk_score(scoring.policies, selection.model).select("policy_id", "risk_score")
     predictions = materialize(scores)
@@ -83,9 +84,10 @@ def run_scorer(
     record = {
         **run_record.model_section(selection, settings),
         **periods,
-        **run_record.cleaning_section(training, scoring, selection.model, unknown_types),
+        **run_record.cleaning_section(training, scoring, selection.model),
         **run_record.drift_section(drift),
     }
+    unknown_types = labelled_union("dataset", {n: each.unknown_types for n, each in inputs.items()})
     path = partial(child, output_dir)
     concurrently(
         spark,
@@ -93,7 +95,9 @@ def run_scorer(
         lambda: replace_table(unknown_types, path("unknown_business_types")),
         lambda: replace_table(drift.new_categories, path("new_categories")),
         lambda: write_quarantine(_rejected_rows(inputs), output_dir),
-        lambda: run_record.write_record(spark, record, path("metadata")),
+        lambda: run_record.write_record(
+            record, unknown_types, drift.new_categories, path("metadata")
+        ),
     )
     write_csv(predictions, path("predictions"))
     return ScorerRun(predictions, selection.model, record)
@@ -144,8 +148,3 @@ def _refuse_rejections(inputs: Mapping[str, Screening]) -> None:
 
 def _rejected_rows(inputs: Mapping[str, Screening]) -> DataFrame:
     return labelled_union("dataset", {name: each.rejected_rows for name, each in inputs.items()})
-
-
-def _unknown_business_types(inputs: Mapping[str, Screening]) -> DataFrame:
-    counts = {name: unknown_business_counts(each.accepted_rows) for name, each in inputs.items()}
-    return materialize(labelled_union("dataset", counts))

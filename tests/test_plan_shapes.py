@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetodds.model.scoring import score_with_each, with_risk_score
+from fleetodds.operators import policies as policy_operators
 from fleetodds.operators.cleaning import clean_records
 from fleetodds.operators.policies import scoring_policies, training_policies
+from fleetodds.operators.reshape import per_condition
+from fleetodds.operators.splits import TUNING, in_period
 from fleetodds.plans import exploration, external_score, profile
-from fleetodds.plans.inputs import current_model, raw_training, staged_training
+from fleetodds.plans.inputs import current_model, raw_scoring, raw_training, staged_training
 
 # The JVM interprets any method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -41,6 +44,28 @@ def test_policies_take_one_shuffle_after_a_partial_aggregate(spark, sample_dir,
     assert "Window" not in plan and "claim_paid_amount" not in plan
 
 
+def test_staged_policies_are_read_by_period_and_column(spark, awkward_dir, explain):
+    screened = policy_operators.screen_training(raw_training(spark, awkward_dir)).policies
+    for staged in (screened, staged_training(spark, awkward_dir)):
+        members = per_condition(staged, [in_period(TUNING)], "cohort")
+        plan = explain(members.select("target"), "formatted")
+        assert re.search(r"PartitionFilters: \[.*period#\d+ = tuning", plan)
+        assert "ReadSchema: struct<target:int>" in plan
+
+
+def test_screening_groups_the_scoring_rows_by_id_once(spark, awkward_dir, monkeypatch):
+    score, groupings = raw_scoring(spark, awkward_dir), []
+    group_by = type(score).groupBy
+
+    def recording(frame, *keys):
+        groupings.append(list(map(str, keys)))
+        return group_by(frame, *keys)
+
+    monkeypatch.setattr(type(score), "groupBy", recording)
+    assert policy_operators.screen_scoring(score).rejections["repeated_key"] == 102
+    assert sum("policy_id" in keys for keys in groupings) == 1
+
+
 def test_ranking_metrics_use_no_window_over_a_whole_group(spark, sample_dir, explain):
     plan = explain(external_score.external_score_threshold_curve(spark, sample_dir))
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)

@@ -9,9 +9,9 @@ import pytest
 from fleetodds.errors import FitError, InputError
 from fleetodds.model.store import load_model
 from fleetodds.operators.splits import PERIODS
-from fleetodds.plans import prototype, scorer
+from fleetodds.plans import prototype, run_record, scorer
 from fleetodds.plans.inputs import raw_tables
-from fleetodds.schema import FEATURES, NUMERIC_FEATURES
+from fleetodds.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from fleetodds.settings import Settings
 from tests import brute_force
 from tests.builders import csv_rows
@@ -95,6 +95,35 @@ def test_the_record_describes_periods_and_drift(summary, record, defined, awkwar
     assert record["scoring_feature_drift"]["categorical"][2]["new_scoring_categories"] == ["AK"]
 
 
+def test_the_record_lists_all_values_however_many(spark, record, tmp_path):
+    size, value = 100_010, "format_string('v%06d', id)"
+    rows = spark.range(size - 1, -1, -1)
+    unknown_types = rows.selectExpr(
+        "explode(array('train', 'score')) AS dataset", f"{value} AS business_type", "id AS row_count"
+    )
+    new_categories = rows.selectExpr(
+        f"explode(array{CATEGORICAL_FEATURES}) AS feature", f"{value} AS category"
+    )
+    run_record.write_record(record, unknown_types, new_categories, str(tmp_path))
+    (file,) = tmp_path.glob("*.json")
+    written, values = json.loads(file.read_text()), [f"v{n:06d}" for n in range(size)]
+    counted = [{"business_type": text, "row_count": n} for n, text in enumerate(values)]
+    assert written["unknown_training_business_types"] == counted
+    assert written["unknown_scoring_business_types"] == counted
+    categorical = written["scoring_feature_drift"]["categorical"]
+    assert [each["new_scoring_categories"] for each in categorical] == [values] * 5
+
+
+def test_the_prototype_numbers_rows_itself_and_names_a_missing_column(spark, awkward_dir, tmp_path):
+    train, score = (table.drop("row_no") for table in raw_tables(spark, awkward_dir).values())
+    score.orderBy("policy_id").write.parquet(str(tmp_path / "score"))
+    labels = prototype.run_prototype(spark, train, str(tmp_path / "score"), str(tmp_path)).labels
+    ids = [row.policy_id for row in score.orderBy("policy_id").collect()]
+    assert sorted(row[:2] for row in labels.collect()) == list(enumerate(ids))
+    with pytest.raises(InputError, match="train fails missing_columns: late_payment_count"):
+        prototype.run_prototype(spark, train.drop("late_payment_count"), score, str(tmp_path))
+
+
 def test_faulty_rows_stop_a_strict_run_before_it_writes(spark, awkward_dir, tmp_path):
     train, score = raw_tables(spark, awkward_dir).values()
     with pytest.raises(InputError, match="score fails repeated_key.*train fails conflict"):
