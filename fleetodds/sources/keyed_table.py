@@ -16,11 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetodds.errors import InputError
+from fleetodds.functions.fingerprints import fingerprint
 from fleetodds.operators.joins import join_groups
 from fleetodds.operators.reshape import latest_per_key
 from fleetodds.operators.staging import local_frame
 from fleetodds.sources.folders import child, find, stored_bytes
-from fleetodds.sources.sinks import replace_table
+from fleetodds.sources.sinks import replace_table, write_once
 
 MAX_PENDING_BATCHES = 64
 
@@ -57,6 +59,19 @@ class KeyedTable:
         merge = partial(latest_per_key, key=key, order=order)
         return cls(like.sparkSession, path, like.schema, key, merge)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Make the rows the first version, or check that they are the ones it was made of.
+
+        Later versions build on the first, so other starting rows are an ``InputError``.
+        """
+        is_new, summary = not self._parts(), fingerprint(*self.schema.names).alias("fingerprint")
+        self.upsert(rows, version=0)
+        origin = write_once(
+            self.spark, child(self.path, "origin"), lambda: self.read(before=1).select(summary)
+        )
+        if not is_new and origin.first() != self.merge(rows).select(summary).first():
+            raise InputError(f"{self.path} was started from other rows; merge into a new folder")
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows into the table, as the given or else the next version.
 

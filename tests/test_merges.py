@@ -3,9 +3,11 @@
 import pytest
 
 from fleetodds.definitions import sql_definitions
+from fleetodds.errors import InputError
 from fleetodds.plans import upkeep
 from fleetodds.sources import keyed_table
 from fleetodds.sources.keyed_table import KeyedTable
+from tests.builders import policy, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -65,3 +67,18 @@ def test_outcomes_can_be_merged_again(spark, awkward_dir, tmp_path):
     once = upkeep.training_label_merge(spark, awkward_dir, str(tmp_path)).toArrow()
     assert set(once["merge_action"].to_pylist()) == {"kept", "relabelled", "inserted"}
     assert_same_rows(upkeep.training_label_merge(spark, awkward_dir, str(tmp_path)).toArrow(), once)
+
+
+@pytest.mark.parametrize("merge", [upkeep.scoring_table_merge, upkeep.training_label_merge])
+def test_a_changed_base_is_refused_and_leaves_the_table_alone(spark, tmp_path, merge):
+    def run(name, rows):
+        data_dir = write_tables(tmp_path / name, policy_train=rows, policy_score=rows)
+        return merge(spark, data_dir, str(tmp_path / "output")).count()
+
+    base = [policy(policy_id="A"), policy(policy_id="B", vehicle_count=None)]
+    assert run("first", base) == 2
+    moved_null = [base[0], policy(policy_id="B", driver_count=None)]
+    for name, rows in {"grown": [*base, policy(policy_id="C")], "edited": moved_null}.items():
+        with pytest.raises(InputError, match="started from other rows"):
+            run(name, rows)
+    assert run("reordered", base[::-1]) == 2
