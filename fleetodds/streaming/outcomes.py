@@ -2,10 +2,12 @@
 
 Every statement restates a policy's whole outcome and the newest wins, so redeliveries and late
 arrivals need no special care. An outcome may follow its policy by any length of time, so what is
-known of a policy is kept in a table rather than in join state that a watermark would expire.
+known of a policy is kept for good, not in join state that a watermark would expire.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetodds.functions.dates import year_label
@@ -22,6 +24,7 @@ from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.keyed_table import KeyedTable
 from fleetodds.sources.tables import stream_feed, stream_outcomes
 from fleetodds.streaming.job import StreamJob
+from fleetodds.streaming.policy_state import state_changes
 
 _OUTCOME = ("claim_count", "total_loss_amount", "claim_status_current_period", "target")
 
@@ -48,42 +51,38 @@ def latest_outcome_job(outcomes: DataFrame, folder: str) -> StreamJob:
 def claim_rate_job(feed: DataFrame, outcomes: DataFrame, folder: str) -> StreamJob:
     """Keep claim rates by year and coverage, each policy with its newest record and label.
 
-    A batch takes back what its policies counted for before, and adds what they count for now. Both
-    tables are read as they were before the batch, so replaying it gives the same result.
+    A batch takes back what its policies counted for before, and adds what they count for now. The
+    rates are read as they were before the batch, so replaying it gives the same result.
     """
     spark = feed.sparkSession
-    group = year_label("snapshot_date").alias(_GROUP[0]), or_missing(_GROUP[1]).alias(_GROUP[1])
-    record = F.struct(*MESSAGE_ORDER, *group).alias("record")
-    label = F.struct(*STATEMENT_ORDER, "target").alias("label")
-    news = union_all(
-        [
-            usable_messages(feed).select("policy_id", record),
-            usable_statements(outcomes).select("policy_id", label),
-        ]
+    # A valid date has a year of four digits, so the two parts of a record need no separator.
+    record = F.concat(year_label("snapshot_date"), or_missing("coverage_type"))
+    records = _as_news(usable_messages(feed), 0, MESSAGE_ORDER, record)
+    labels = _as_news(usable_statements(outcomes), 1, STATEMENT_ORDER, F.col("target"))
+    changes = state_changes(records.union(labels)).selectExpr(
+        "left(record, 4) AS snapshot_year",
+        "substring(record, 5) AS coverage_type",
+        "sign AS policies",
+        "IF(label IS NULL, 0, sign) AS labelled_policies",
+        "IF(label = '1', sign, 0) AS claiming_policies",
     )
-    policies = KeyedTable(spark, child(folder, "policies"), news.schema, ["policy_id"], _newest)
     no_rates = local_frame(spark, [], _RATES_SCHEMA)
     rates = KeyedTable.latest_wins(no_rates, child(folder, "table"), _GROUP, ["batch_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(_newest(batch))
-        before = policies.read_keys(changes, before=batch_id)
-        after = _newest(before.unionByName(changes))
+        moved = materialize(_totals(batch))
         totals = (
-            union_all([rates.read(before=batch_id), _counted(before, -1), _counted(after, 1)])
-            .groupBy(*_GROUP)
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            _totals(union_all([rates.read_keys(moved, before=batch_id), moved]))
             .withColumn("claim_rate", F.try_divide("claiming_policies", "labelled_policies"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         rates.upsert(totals, batch_id)
-        policies.upsert(changes, batch_id)
 
     def read() -> DataFrame:
         current = rates.read().filter("policies > 0")
         return current.select(*_GROUP, "policies", "labelled_policies", "claim_rate")
 
-    return StreamJob(spark, folder, news.writeStream.foreachBatch(apply), read)
+    return StreamJob(spark, folder, changes.writeStream.foreachBatch(apply), read)
 
 
 def stream_latest_outcomes(
@@ -103,16 +102,16 @@ def stream_outcome_claim_rates(
     return claim_rate_job(feed, outcomes, folder).catch_up()
 
 
-def _newest(news: DataFrame) -> DataFrame:
-    return news.groupBy("policy_id").agg(
-        F.max("record").alias("record"), F.max("label").alias("label")
+def _as_news(rows: DataFrame, side: int, order: Sequence[str], content: Column) -> DataFrame:
+    time, number = order
+    return rows.select(
+        "policy_id",
+        F.lit(side).alias("side"),
+        F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time}) AS at"),
+        F.col(number).alias("number"),
+        content.cast("string").alias("content"),
     )
 
 
-def _counted(policies: DataFrame, sign: int) -> DataFrame:
-    return policies.filter("record IS NOT NULL").selectExpr(
-        *(f"record.{name}" for name in _GROUP),
-        f"{sign}L AS policies",
-        f"IF(label IS NULL, 0L, {sign}L) AS labelled_policies",
-        f"IF(label.target = 1, {sign}L, 0L) AS claiming_policies",
-    )
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS))
