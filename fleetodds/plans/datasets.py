@@ -1,5 +1,7 @@
 """Building the cleaned tables that models are fitted on and applied to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,30 @@ from fleetodds.operators.joins import with_every
 from fleetodds.operators.policies import scoring_policies, training_policies
 from fleetodds.operators.reshape import labelled_union
 from fleetodds.operators.splits import PERIODS, TEST, TUNING, in_period, with_time_prefix
-from fleetodds.operators.staging import materialize
+from fleetodds.operators.staging import concurrently, materialize
 from fleetodds.operators.validation import require_columns
 from fleetodds.plans.inputs import raw_scoring, raw_tables, raw_training
-from fleetodds.schema import FEATURES, SCORE, TRAIN
+from fleetodds.schema import FEATURES, SCORE, SOURCE_TYPES, TRAIN
 from fleetodds.settings import DEFAULTS
 from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.sinks import replace_table
+from fleetodds.sources.tables import Input, read_input
+
+
+def ingest_inputs(spark: SparkSession, train: Input, score: Input) -> DataFrame:
+    """Every record of both inputs in one typed table, with nothing cleaned or dropped.
+
+    ``record_no`` keeps each input's delivered order; for CSV it counts records, not lines, from 1.
+    A source column that an input lacks is null.
+    """
+    read = partial(read_input, spark, numbered=True)
+    train, score = concurrently(spark, lambda: read(train), lambda: read(score))
+    records = labelled_union("dataset", {TRAIN: train, SCORE: score})
+    columns = (
+        name if name in records.columns else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in SOURCE_TYPES.items()
+    )
+    return records.selectExpr("dataset", "row_no AS record_no", *columns)
 
 
 def clean_policy_records(spark: SparkSession, data_dir: str) -> DataFrame:

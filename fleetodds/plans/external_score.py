@@ -7,9 +7,7 @@ from fleetodds.operators.calibration import isotonic_calibration
 from fleetodds.operators.cleaning import with_target
 from fleetodds.operators.metrics import MEASURES, classification_metrics, threshold_curve
 from fleetodds.plans.inputs import raw_training
-from fleetodds.schema import MISSING
-
-_TOP_RATING = 100
+from fleetodds.schema import MISSING, TOP_RATING
 
 
 def external_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +34,6 @@ def external_score_recalibration(spark: SparkSession, data_dir: str) -> DataFram
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     rating = F.col("risk_score_external")
     labelled = with_target(raw_training(spark, data_dir).filter("claim_count IS NOT NULL"))
-    return labelled.filter(rating.between(0, _TOP_RATING)).withColumn(
-        "risk_score", rating / _TOP_RATING
+    return labelled.filter(rating.between(0, TOP_RATING)).withColumn(
+        "risk_score", rating / TOP_RATING
     )

@@ -1,5 +1,6 @@
 """Checking the raw inputs and accounting for what cleaning does to them."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from fleetodds.functions.numbers import any_non_finite
 from fleetodds.operators import validation
 from fleetodds.operators.cleaning import has_unknown_business, unknown_business_counts
+from fleetodds.operators.dictionary import dictionary_faults
 from fleetodds.operators.policies import accepted_row_counts
 from fleetodds.operators.reshape import labelled_union, union_all
 from fleetodds.plans.inputs import raw_scoring, raw_tables, raw_training
-from fleetodds.schema import NUMERIC_COLUMNS, SCORE, TRAIN
+from fleetodds.schema import NUMERIC_COLUMNS, REQUIRED_COLUMNS, SCORE, TRAIN
 from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.sinks import replace_table
 from fleetodds.sources.tables import Input, read_input
 
+log = logging.getLogger(__name__)
+
 
 def input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check that would stop the scorer, per dataset, with its count of violations."""
@@ -24,7 +28,8 @@ def input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_input_gate(spark: SparkSession, train: Input, score: Input) -> None:
     """Raise an ``InputError`` that names the dataset and check of every failure."""
-    tables = {TRAIN: read_input(spark, train), SCORE: read_input(spark, score)}
+    sources = {TRAIN: train, SCORE: score}
+    tables = {name: read_input(spark, at, REQUIRED_COLUMNS[name]) for name, at in sources.items()}
     checks = _per_dataset(tables, validation.count_violations)
     validation.raise_for_violations(checks.drop("passed").collect())
 
@@ -68,6 +73,24 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_dataset(raw_tables(spark, data_dir), _audit)
 
 
+def data_dictionary_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List each raw value that is unlisted, out of range or inconsistent, for the source to repair.
+
+    Unlike the input gate, this never stops a run. ``dictionary_faults`` gets the findings with their
+    policy and value, and their counts are logged and written to ``dictionary_fault_counts``.
+    """
+    folder, raw = output_folder(spark, output_dir), raw_tables(spark, data_dir)
+    found = _per_dataset(raw, lambda rows, _: dictionary_faults(rows, "row_no", "policy_id"))
+    faults = replace_table(found, child(folder, "dictionary_faults"))
+    # There is a count per dataset and rule at most.
+    counts = faults.groupBy("dataset", "column_name", "fault").agg(F.count("*").alias("row_count"))
+    for row in sorted(replace_table(counts, child(folder, "dictionary_fault_counts")).collect()):
+        log.info("%s: %s is %s in %d rows", *row)
+    return faults.select("dataset", "row_no", "column_name", "fault")
+
+
 def _audit(raw: DataFrame, dataset: str) -> DataFrame:
     repairs = raw.agg(
         F.count("*").alias("raw_rows"),

@@ -12,6 +12,7 @@ from fleetodds.model.evaluation import MEASURES_SCHEMA, measure_each
 from fleetodds.model.risk_model import RiskModel
 from fleetodds.model.store import save_model
 from fleetodds.model.training import train_model
+from fleetodds.operators.development import development_triangle
 from fleetodds.operators.metrics import MEASURES, classification_metrics
 from fleetodds.operators.policies import accepted_scoring_rows, scoring_policies, training_policies
 from fleetodds.operators.staging import concurrently, local_frame, materialize
@@ -54,7 +55,7 @@ def scoring_table_merge(
 
 
 def open_scoring_table(score: DataFrame, path: str) -> KeyedTable:
-    """The table of raw current policies; a new one starts from the accepted scoring rows."""
+    """The table of raw current policies, which must have started from these scoring rows."""
     starting_rows = accepted_scoring_rows(score).selectExpr(
         "policy_id",
         "true AS original",
@@ -64,7 +65,7 @@ def open_scoring_table(score: DataFrame, path: str) -> KeyedTable:
     )
     spark = score.sparkSession
     table = KeyedTable(spark, path, starting_rows.schema, ["policy_id"], _newest_record)
-    table.upsert(starting_rows, version=0)
+    table.start_from(starting_rows)
     return table
 
 
@@ -90,10 +91,10 @@ def training_label_merge(
 
 
 def open_training_table(training: DataFrame, path: str) -> KeyedTable:
-    """The growing table of labelled policies; a new one starts from the cleaned training data."""
+    """The growing table of labelled policies, which must have started from this training data."""
     starting_rows = _as_history(training)
     table = KeyedTable.latest_wins(starting_rows, path, ["policy_id"], STATEMENT_ORDER)
-    table.upsert(starting_rows, version=0)
+    table.start_from(starting_rows)
     return table
 
 
@@ -125,6 +126,12 @@ def outcome_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(classification_metrics(followed, by).select(*by, *MEASURES), by, "left")
 
 
+def claim_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each quarter's policies gain labels, claims and losses, and so when they are ripe."""
+    policies = scoring_policies(raw_scoring(spark, data_dir)).select("policy_id", "snapshot_date")
+    return development_triangle(materialize(policies), read_table(spark, data_dir, OUTCOME_TABLE))
+
+
 def retrain_with_outcomes(
     spark: SparkSession,
     data_dir: str,

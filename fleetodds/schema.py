@@ -99,6 +99,18 @@ TRAINING_ONLY_COLUMNS = ("has_safety_program", *OUTCOME_COLUMNS)
 BUSINESS_TYPES = ("trucking", "retail", "construction", "service", "other")
 OTHER_BUSINESS = "other"
 
+# The values that the data dictionary allows in each column that has a fixed list.
+LISTED_VALUES = {
+    "coverage_type": ("AL", "APD"),
+    "payment_frequency": ("Monthly", "Quarterly", "Annual"),
+    "claim_status_current_period": ("Open", "Closed", "Under Review", "No Claim"),
+    "deductible": (250, 500, 1000, 2500, 5000),
+    "has_safety_program": (0, 1),
+}
+
+# The external risk score runs from 0 to this.
+TOP_RATING = 100
+
 # Bands of the external risk score: each label but the last lies below its limit.
 RISK_BAND_LIMITS = (20, 40, 60, 80)
 RISK_BAND_LABELS = ("0-19", "20-39", "40-59", "60-79", "80-100")

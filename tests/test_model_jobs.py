@@ -1,5 +1,7 @@
 """Every job that fits a model, against the same work done in memory."""
 
+import math
+import random
 from datetime import date
 
 import numpy as np
@@ -8,9 +10,10 @@ import pytest
 
 from fleetodds import schema
 from fleetodds.model.store import load_model
-from fleetodds.plans import drift, experiments, modelling, underwriting, upkeep
+from fleetodds.plans import drift, experiments, modelling, referrals, underwriting, upkeep
 from tests import brute_force
 from tests.brute_force import Model, measures, trial
+from tests.builders import random_policy, write_tables
 from tests.comparison import assert_same_rows
 
 TOLERANCE = 1e-6
@@ -169,6 +172,22 @@ def test_models_by_segment(spark, data_dir, training, held_out):
     check(experiments.models_by_segment(spark, data_dir), expected)
 
 
+def test_more_segments_take_no_more_passes(spark, tmp_path, passes):
+    rng, tracker, jobs, solver_passes = random.Random(3), spark.sparkContext.statusTracker(), {}, {}
+    rows = [random_policy(rng, f"T{n}", 2020, 3) for n in range(4000)]
+    for lines in (2, 40):
+        varied = [row | {"coverage_type": f"line {n % lines}"} for n, row in enumerate(rows)]
+        folder = write_tables(tmp_path / str(lines), policy_train=varied)
+        passes.clear()
+        first_job = max(tracker.getJobIdsForGroup(), default=-1)
+        report = experiments.models_by_segment(spark, folder).collect()
+        jobs[lines] = max(tracker.getJobIdsForGroup()) - first_job
+        assert sum(row.segment_brier_score is not None for row in report) == 3 * lines
+        solver_passes[lines] = len(passes)
+    assert solver_passes[40] <= solver_passes[2] + 1
+    assert jobs[40] <= 1.25 * jobs[2]
+
+
 def test_feature_group_ablation(spark, data_dir, periods):
     expected = []
     for group, columns in {"none": (), **experiments.FEATURE_GROUPS}.items():
@@ -280,6 +299,63 @@ def test_insured_risk_summary(spark, data_dir, scored):
     check(underwriting.insured_risk_summary(spark, data_dir), expected)
 
 
+def threshold_of(scores, percent):
+    return np.sort(scores.dropna())[-math.ceil(scores.count() * percent / 100)]
+
+
+def test_referral_value_backtest(spark, data_dir, defined, training, tmp_path):
+    losses = defined("raw_policies", data_dir).query("dataset == 'train'")
+    rows = training.merge(losses[["row_no", "total_loss_amount"]])
+    rows = Model(rows[rows.period != "test"]).score(rows)
+    history, test = rows[rows.period != "test"], rows[rows.period == "test"]
+
+    def loss_ratio(part):
+        totals = part[["total_loss_amount", "annual_premium"]].dropna().sum()
+        return totals.total_loss_amount / totals.annual_premium
+
+    expected = []
+    for scorer, column in {"model": "risk_score", "external": "risk_score_external"}.items():
+        for percent in (5, 10, 20):
+            threshold = threshold_of(history[column], percent)
+            referred = test[test[column] >= threshold]
+            expected.append(
+                {
+                    "scorer": scorer,
+                    "referral_percent": percent,
+                    "threshold": threshold,
+                    "referred_policies": len(referred),
+                    "claim_capture": referred.target.sum() / test.target.sum(),
+                    "loss_capture": referred.total_loss_amount.sum() / test.total_loss_amount.sum(),
+                    "referred_loss_ratio": loss_ratio(referred),
+                    "accepted_loss_ratio": loss_ratio(test.drop(referred.index)),
+                }
+            )
+    check(referrals.referral_value_backtest(spark, data_dir, str(tmp_path)), expected)
+    check(spark.read.parquet(str(tmp_path / "referral" / "thresholds")), expected)
+    assert load_model(spark, str(tmp_path / "referral" / "model")).training_rows == len(history)
+
+
+def test_referral_fairness_audit(spark, data_dir, training, held_out):
+    history = training[training.period != "test"]
+    threshold = threshold_of(Model(history).score(history).risk_score, 5)
+    ages = pd.cut(held_out.driver_avg_age, [-np.inf, 30, 55, np.inf], False, referrals.AGE_LABELS)
+    test = held_out.assign(referred=held_out.risk_score >= threshold, driver_age=ages.astype(object))
+    expected = [
+        {
+            "attribute": attribute,
+            "group_name": name,
+            **measures(rows),
+            "referral_rate": rows.referred.mean(),
+            "recall_rate": rows.referred[rows.target == 1].mean(),
+            "false_positive_rate": rows.referred[rows.target == 0].mean(),
+            "referral_ratio": rows.referred.mean() / test.referred.mean(),
+        }
+        for attribute in ("state", "business_type", "driver_age")
+        for name, rows in test.groupby(spelled(test[attribute]))
+    ]
+    check(referrals.referral_fairness_audit(spark, data_dir), expected)
+
+
 def test_outcome_monitoring(spark, data_dir, defined, scored):
     labels = defined("stream_latest_outcomes", data_dir)[["policy_id", "target"]]
     followed = scored.merge(labels, how="left")
