@@ -83,11 +83,20 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndar
     ranks = unfitness << _HASH_BITS | gear_hashes(data)
     least = window_minima(ranks, radius)
     middle = ranks[radius:-radius]
-    is_cut = (middle < least[: len(middle)]) & (middle <= least[radius + 1 :])
-    cuts = np.flatnonzero(is_cut) + radius
+    is_least = (middle <= least[: len(middle)]) & (middle <= least[radius + 1 :])
+    cuts = np.flatnonzero(is_least) + radius
     following = np.searchsorted(offsets, cuts, side="right")
     clear_of_start = cuts - radius - _HASH_BITS >= offsets[following - 1]
-    return np.union1d(cuts[clear_of_start & (cuts + radius < offsets[following])], offsets)
+    inner = cuts[clear_of_start & (cuts + radius < offsets[following])]
+    return np.union1d(_spaced_out(inner, radius), offsets)
+
+
+def _spaced_out(cuts: np.ndarray, radius: int) -> np.ndarray:
+    """Text that repeats a few bytes has equal minima close together; move each onto the last cut."""
+    for place in np.flatnonzero(np.diff(cuts) <= radius).tolist():
+        if cuts[place + 1] - cuts[place] <= radius:
+            cuts[place + 1] = cuts[place]
+    return cuts
 
 
 def _chunks(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

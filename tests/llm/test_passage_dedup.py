@@ -91,6 +91,11 @@ def test_an_insertion_changes_only_the_chunks_around_it():
         assert len(before - after) <= 3
 
 
+def test_text_that_repeats_one_word_falls_into_equal_chunks():
+    inner = Counter(chunk for chunk, *_ in chunks(b"ha " * 500)[1:-1])
+    assert list(inner) == [b"ha " * 7] and inner.total() > 60
+
+
 def test_chunks_of_odd_rows_match_a_direct_count(odd_docs, odd_rows):
     assert result(drop_repeated_chunks(odd_docs)) == Counter(brute_force(odd_rows, chunks, 100))
 
