@@ -28,6 +28,7 @@ RULES = {
     "capitals": ("try_divide(n_capital_words, n_words)", 0.2),
     "letterless_words": ("try_divide(n_letterless_words, n_words)", 0.2),
     "top_word": ("try_divide(n_top_word, n_words)", 0.2),
+    "echoed_words": ("try_divide(n_echo_words, n_words)", 0.2),
     "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.15),
     "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.3),
 }

@@ -17,6 +17,7 @@ SIGNALS = (
     "n_capital_words",
     "n_letterless_words",
     "n_top_word",
+    "n_echo_words",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
@@ -32,6 +33,7 @@ def measure_texts(texts: DataFrame) -> DataFrame:
     - ``word_chars``, ``n_symbols``: the code points in words, and those among ``#*$%&|<>``.
     - ``n_capital_words``: words of several characters whose letters are all capitals.
     - ``n_top_word``: how often the commonest word occurs.
+    - ``n_echo_words``: words equal to the one before them.
     - ``n_repeat_words``: words in a window of eight that the text has twice or more.
     - ``n_lines``, ``n_dup_lines``: lines with a word, and those of them equal to an earlier one.
     """
@@ -58,6 +60,7 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     lengths = pc.utf8_length(vocabulary)
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, *_occurrences(words.owners, words.ids))
+    is_echo = (np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)
     return {
         "n_words": np.diff(words.bounds),
         "word_chars": total(lengths),
@@ -65,6 +68,7 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_capital_words": total(pc.and_(pc.utf8_is_upper(vocabulary), pc.greater(lengths, 1))),
         "n_letterless_words": total(pc.invert(pc.match_substring_regex(vocabulary, r"\pL"))),
         "n_top_word": top_word,
+        "n_echo_words": np.bincount(words.owners[1:][is_echo], minlength=len(texts)),
         "n_repeat_words": _repeat_words(words, len(texts)),
     }
 

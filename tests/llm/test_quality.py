@@ -57,6 +57,16 @@ def test_signals_of_odd_texts_without_any_labels(spark):
     assert all(row.kept != row.base_failed for row in verdicts)
 
 
+def test_the_further_signals_and_the_worst_rule(spark):
+    docs = documents(spark, [(1, "so so so A ÉTÉ! 42 - so", "en", None), (2, "so", "en", None)])
+    verdicts = judge_quality(docs.coalesce(1), labels_of(spark, [])).verdicts
+    names = "doc_id n_capital_words n_letterless_words n_top_word n_echo_words worst_rule severity"
+    assert sorted(verdicts.select(names.split()).collect()) == [
+        (1, 1, 2, 4, 2, "top_word", 2.5),
+        (2, 0, 0, 1, 0, "top_word", 5.0),
+    ]
+
+
 def test_binomial_tail_and_bound():
     exact = sum(math.comb(60, k) * 0.05**k * 0.95 ** (60 - k) for k in range(3))
     assert at_most(2, 60, 0.05) == pytest.approx(exact)
