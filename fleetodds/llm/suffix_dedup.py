@@ -42,6 +42,9 @@ from fleetodds.sources.scratch import Stage, stage_table, working_tables
 # Text that repeats a few words over and over is cut into excerpts of so many windows.
 _WINDOWS_PER_EXCERPT = 1024
 
+# Such text also selects a suffix at every word, and sorting one costs as much as so much text.
+_BYTES_PER_SUFFIX = 32
+
 
 @dataclass(frozen=True)
 class _Shape:
@@ -72,7 +75,7 @@ def drop_repeated_passages(
         raise ValueError("a passage and its prefix need at least one word")
     shape = _Shape(min_words, min(prefix_words, min_words))
     texts = keyed_texts(docs)
-    sample_schema = f"{ROW_KEY_FIELDS}, start int, length int, bucket long"
+    sample_schema = f"{ROW_KEY_FIELDS}, start int, length int, weight int, bucket long"
     match_schema = f"{ROW_KEY_FIELDS}, start int, end int, bucket long, open_window long"
     with working_tables(docs.sparkSession) as stage:
         sampled = stage(texts.mapInArrow(partial(_sample_suffixes, shape), sample_schema))
@@ -90,7 +93,7 @@ def _in_shared_blocks(sampled: DataFrame, block_bytes: int, stage: Stage) -> Dat
     """The suffixes whose bucket several documents reach; a large bucket is dealt into blocks."""
     counted = sampled.groupBy("bucket").agg(
         (F.min("doc_key") < F.max("doc_key")).alias("is_shared"),
-        F.ceil(F.sum("length") / block_bytes).alias("n_blocks"),
+        F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"),
         F.count("*").alias("n_rows"),
     )
     shared = stage(counted.filter("is_shared").drop("is_shared"))
@@ -105,7 +108,8 @@ def _in_shared_blocks(sampled: DataFrame, block_bytes: int, stage: Stage) -> Dat
 
 def _with_excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each suffix, as ``text``, the words of the windows that selected it."""
-    wanted = F.collect_set(F.struct("start", "length", "block", "is_split")).alias("wanted")
+    places = F.collect_set(F.struct("start", "length", "weight", "block", "is_split"))
+    wanted = suffixes.groupBy(*ROW_KEY).agg(places.alias("wanted"))
 
     def excerpt(data: Column, place: Column) -> Column:
         text = data.substr(place["start"] + 1, place["length"]).cast("string")
@@ -114,9 +118,8 @@ def _with_excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     def excerpts(data: Column) -> Column:
         return F.transform("wanted", lambda place: excerpt(data, place))
 
-    joined = texts.join(beside_texts(suffixes.groupBy(*ROW_KEY).agg(wanted)), list(ROW_KEY))
-    cut = joined.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), excerpts)))
-    return cut.withColumnRenamed("length", "weight")
+    joined = texts.join(beside_texts(wanted), list(ROW_KEY))
+    return joined.select(*ROW_KEY, F.inline(bind(F.col("text").cast("binary"), excerpts)))
 
 
 def _copies_across_blocks(open_windows: DataFrame, stage: Stage) -> DataFrame:
@@ -154,11 +157,14 @@ def _sample_suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterat
         numbers = windows.firsts - windows.words.bounds[windows.owners]
         runs = run_bounds(windows.owners, windows.buckets, numbers // _WINDOWS_PER_EXCERPT)
         first, last = runs[:-1], runs[1:] - 1
+        lengths = windows.ends[last] - windows.starts[first]
+        most_suffixes = windows.minimisers[last] - windows.minimisers[first] + 1
         yield pa.record_batch(
             {
                 **{name: batch[name].take(windows.owners[first]) for name in ROW_KEY},
                 "start": windows.starts[first].astype(np.int32),
-                "length": (windows.ends[last] - windows.starts[first]).astype(np.int32),
+                "length": lengths.astype(np.int32),
+                "weight": (lengths + _BYTES_PER_SUFFIX * most_suffixes).astype(np.int32),
                 "bucket": windows.buckets[first],
             }
         )
