@@ -56,7 +56,7 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def python_bytes(values: pa.Array) -> list[bytes]:
-    """Texts or binary values as a list; going through NumPy is ten times as fast as ``to_pylist``."""
+    """Texts or binary values as a list; going through NumPy is much faster than ``to_pylist``."""
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 

@@ -27,8 +27,8 @@ _BITS_PER_BUILT_DIGEST = 64
 def suspected_repeats(rows: DataFrame, max_filter_bytes: int) -> DataFrame:
     """The rows of a stored table whose 32-byte ``digest`` may occur twice; none that does is lost.
 
-    The twice-seen filter is broadcast and never exceeds ``max_filter_bytes``. A filter too small for
-    the table only lets more rows through, and one that would stop nearly none isn't built.
+    The twice-seen filter is broadcast and never exceeds ``max_filter_bytes``. A filter too small
+    for the table only lets more rows through, and one that would stop nearly none isn't built.
     """
     count = rows.count()
     size = min(math.ceil(count * _BITS_PER_DIGEST / 8), max_filter_bytes)

@@ -47,8 +47,8 @@ class WindowBudget:
 def chat_windows(conversations: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
-    A window has its ``conv_id``, the position ``first_turn`` of its first new turn, its ``text`` and
-    ``n_tokens``, the number ``n_repeated`` of leading turns that an earlier window has, and
+    A window has its ``conv_id``, the position ``first_turn`` of its first new turn, its ``text``
+    and ``n_tokens``, the number ``n_repeated`` of leading turns that an earlier window has, and
     ``loss_spans``: the ``start`` and ``length``, in code points, of its new assistant texts.
 
     Nothing is cut or dropped: a turn that doesn't fit beside the system turn gets a window of its
@@ -74,7 +74,7 @@ def chat_windows(conversations: DataFrame, budget: WindowBudget = WindowBudget()
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Add what a window's text and mask hold: its ``new_turns`` and, unescaped, its ``loss_texts``."""
+    """Add what a window's text and mask hold: its ``new_turns`` and unescaped ``loss_texts``."""
     text = F.col("text")
     masked = F.transform("loss_spans", lambda span: text.substr(span["start"] + 1, span["length"]))
     return windows.withColumns(

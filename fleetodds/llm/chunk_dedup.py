@@ -92,7 +92,7 @@ def chunk_offsets(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndar
 
 
 def _spaced_out(cuts: np.ndarray, radius: int) -> np.ndarray:
-    """Text that repeats a few bytes has equal minima close together; move each onto the last cut."""
+    """Text that repeats a few bytes has equal minima close together; fold them into one cut."""
     for place in np.flatnonzero(np.diff(cuts) <= radius).tolist():
         if cuts[place + 1] - cuts[place] <= radius:
             cuts[place + 1] = cuts[place]

@@ -1,9 +1,9 @@
 """Turning texts into token ids with the ``tokenizers`` library."""
 
 import os
-import string
 from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from fleetodds.llm.segments import SegmentCache, cut_segments
 ID_TYPE = np.dtype("<u4")
 
 # Letters, digits and punctuation around each kind of white space.
-_PROBE = "One two.\nThree,\n\n4 5  six\t'll\r\n (it's) \n- é \x0bx\x0cy" + "z".join(string.punctuation)
+_PROBE = "One two.\nThree,\n\n4 5  six\t'll\r\n (it's) \n- é \x0bx\x0c" + "y".join(punctuation)
 
 _SEGMENTS_PER_CALL = 256
 

@@ -57,7 +57,7 @@ def sequence_packing(
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality signals, and whether the rules calibrated for its language keep it."""
+    """Each document's signals, and whether the quality rules for its language keep it."""
     report = judge_quality(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return report.verdicts.select("doc_id", *counts, "base_failed", "kept")

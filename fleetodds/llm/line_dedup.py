@@ -44,8 +44,8 @@ def drop_repeated_lines(
     case. One of at least ``min_chars`` code points that ``min_documents`` or more documents have is
     dropped everywhere but in the document with the first or last id, which keeps all its copies.
 
-    Every row is returned. A null or empty text is one empty line and comes back empty. Repeated rows
-    are one document and fare alike.
+    Every row is returned. A null or empty text is one empty line and comes back empty. Repeated
+    rows are one document and fare alike.
     """
     if min_documents < 2:
         raise ValueError("a line needs at least two documents to be shared")

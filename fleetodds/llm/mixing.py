@@ -85,9 +85,9 @@ def plan_mix(docs: DataFrame, weigh: Weigher, settings: MixSettings = MixSetting
     rounded to a word, so its last document and its last block may be partial.
 
     Null is a source of its own. Null and empty texts have size 0 and get no piece, and neither does
-    a source without a positive weight. Every row is a document, even with a null or repeated id, and
-    other columns are ignored. Up to the numbers of identical rows, the plan depends only on the rows
-    and the seed.
+    a source without a positive weight. Every row is a document, even with a null or repeated id,
+    and other columns are ignored. Up to the numbers of identical rows, the plan depends only on the
+    rows and the seed.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")
@@ -137,7 +137,7 @@ def _with_quotas(weighted: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _words_per_weight(sources: DataFrame, weight: Column, cap: Column, volume: float) -> float:
-    """Share what the capped sources leave among the others, until no further one reaches its cap."""
+    """Share what the capped sources leave among the others, until no more reach their cap."""
     level = 0.0
     while True:
         is_capped = cap <= weight * level

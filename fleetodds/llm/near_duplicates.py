@@ -77,9 +77,10 @@ def near_duplicate_classes(docs: DataFrame, settings: NearCopies = NearCopies())
     """For every row: ``doc_id``, ``class_id``, ``class_size`` and ``is_duplicate``.
 
     A class is all rows connected by near copies. Its id is its smallest ``doc_id``, and the other
-    rows are duplicates; if several texts have that id, their hash breaks the tie. Only texts decide,
-    so null and repeated ids link nothing. A text shorter than a shingle matches only the same words,
-    and all texts without words, null ones included, are one class. Other columns are ignored.
+    rows are duplicates; if several texts have that id, their hash breaks the tie. Only texts
+    decide, so null and repeated ids link nothing. A text shorter than a shingle matches only the
+    same words, and all texts without words, null ones included, are one class. Other columns are
+    ignored.
     """
     return _classes(docs, settings).drop(*ROW_KEY)
 
@@ -145,7 +146,8 @@ def _with_shared_buckets(nodes: DataFrame, stage: Stage) -> DataFrame:
     alike = counted.filter("n_rows > 1").groupBy("n_rows", "membership", "least")
     shared = stage(alike.agg(F.min("group").alias("group")).select("group", "n_rows"))
     by_node = join_counted(entries, shared, ["group"], ["node"]).groupBy("node")
-    kept = by_node.agg(F.collect_list("group").alias("buckets"), F.sum("n_rows").alias("centrality"))
+    centrality = F.sum("n_rows").alias("centrality")
+    kept = by_node.agg(F.collect_list("group").alias("buckets"), centrality)
     return kept.join(nodes.select("node", *ROW_KEY, "n_bytes", "sketch"), "node")
 
 
@@ -188,8 +190,8 @@ def _with_roots(components: DataFrame) -> DataFrame:
     return components.union(components.select(F.col("root").alias("node"), "root").distinct())
 
 
-def _label_rows(rows: DataFrame, nodes: DataFrame, components: DataFrame, stage: Stage) -> DataFrame:
-    rooted = nodes.drop("sketch", "buckets").join(components, "node", "left")
+def _label_rows(rows: DataFrame, nodes: DataFrame, roots: DataFrame, stage: Stage) -> DataFrame:
+    rooted = nodes.drop("sketch", "buckets").join(roots, "node", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("root", "node")))
     classes = rooted.groupBy("root").agg(
         F.min(F.struct(*ROW_KEY, "doc_id")).alias("kept"),

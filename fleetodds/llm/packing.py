@@ -130,7 +130,7 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def pack(examples: Iterable[Piece], limits: Limits, pool_size: int) -> Iterator[list[Piece]]:
-    """The pieces of each sequence, chosen from a pool that is topped up whenever it is half empty."""
+    """The pieces of each sequence, chosen from a pool that is topped up when half empty."""
     waiting = _within_limits(examples, limits)
     pool = []
     while pool := pool + list(islice(waiting, pool_size - len(pool))):

@@ -29,7 +29,7 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class ShingleBags:
-    """For each text, from ``bounds[t]`` to ``bounds[t + 1]``, its sorted shingles and their counts."""
+    """Each text's sorted shingles and their counts, from ``bounds[t]`` to ``bounds[t + 1]``."""
 
     shingles: np.ndarray
     weights: np.ndarray
@@ -121,7 +121,7 @@ class ExactTest:
         return possible[exact >= self._threshold]
 
     def _upper_bounds(self, probe: int) -> np.ndarray:
-        """For the texts from ``probe`` on, the similarity if all shared shingles were a single one."""
+        """For the texts from ``probe`` on, the similarity if all shared shingles were one."""
         bags, own = self._bags, self._bags.entries(probe)
         own_weights = np.zeros(len(self._ids), np.int32)
         own_weights[self._ids[own]] = bags.weights[own]

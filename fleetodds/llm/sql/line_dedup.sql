@@ -11,8 +11,10 @@ WITH split AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed
     WHERE length(line_key) >= 20 GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
-    SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN shared USING (line_key)
+    SELECT *, coalesce(doc_id <> keeper, false) AS dropped
+    FROM keyed LEFT JOIN shared USING (line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id

@@ -16,7 +16,7 @@ _COSINE_SLACK = 1e-12
 
 @dataclass(frozen=True)
 class _Node:
-    """The rows from ``start`` to ``stop``. Those of ``inner`` lie within ``radius`` of the vantage."""
+    """The rows from ``start`` to ``stop``; the inner ones lie within the radius of the vantage."""
 
     start: int
     stop: int

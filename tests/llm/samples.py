@@ -51,7 +51,7 @@ def corpus(spark, rows):
 
 def documents(spark, rows):
     """Whole document rows from id, text, language and source."""
-    return local_frame(spark, [(*row, row[1] and len(row[1]) or 0) for row in rows], DOCUMENT_SCHEMA)
+    return local_frame(spark, [(*row, len(row[1] or "")) for row in rows], DOCUMENT_SCHEMA)
 
 
 def rank(doc_id: int | None) -> int:

@@ -5,7 +5,6 @@ All chat turns here are made up for the tests.
 
 import random
 from collections import defaultdict
-from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -68,9 +67,10 @@ def test_windows_by_hand(spark):
 
 @pytest.mark.parametrize("section_turns", [1000, 7])
 def test_odd_conversations_make_the_round_trip(spark, odd_rows, expected, section_turns, plan_of):
-    budget = replace(WindowBudget(60, 2, 25), section_turns=section_turns)
+    budget = WindowBudget(60, 2, 25, section_turns=section_turns)
     extra = dict.fromkeys(["turns", "section", "number", "count"], F.lit("extra"))
-    windows = read_windows(chat_windows(local_frame(spark, odd_rows, SCHEMA).withColumns(extra), budget))
+    table = local_frame(spark, odd_rows, SCHEMA).withColumns(extra)
+    windows = read_windows(chat_windows(table, budget))
     assert not any(word in plan_of(windows) for word in ("Python", "Pandas", "InArrow"))
     turns, targets = defaultdict(list), defaultdict(list)
     for window in sorted(windows.collect(), key=lambda window: window.first_turn):

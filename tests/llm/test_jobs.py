@@ -25,7 +25,8 @@ def texts(larger_sample_dir):
 
 
 def encoded(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch(list(texts), add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch(list(texts), add_special_tokens=False)
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts.index, encodings)}
 
 
@@ -67,7 +68,8 @@ def test_neighbours_reach_their_recall(spark, larger_sample_dir):
     np.fill_diagonal(scores, -np.inf)
     best = ids[np.argsort(-scores, axis=1)[:, :20]]
     truth = {(query, n) for query, own in zip(ids, best) if query % 20 == 0 for n in own}
-    found = {(r.query_id, r.vec_id) for r in jobs.embedding_neighbours(spark, larger_sample_dir).collect()}
+    neighbours = jobs.embedding_neighbours(spark, larger_sample_dir).collect()
+    found = {(row.query_id, row.vec_id) for row in neighbours}
     assert len(found) == len(truth)
     assert len(found & truth) >= 0.95 * len(truth)
 

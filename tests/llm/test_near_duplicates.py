@@ -64,7 +64,8 @@ def test_exact_and_estimated_similarity_follow_the_definition(weighted_texts):
 
 
 def test_the_upper_bound_discards_no_similar_text(weighted_texts):
-    test, bags = ExactTest(1, 0.6, pa.array(weighted_texts)), [shingles(t, 1) for t in weighted_texts]
+    test = ExactTest(1, 0.6, pa.array(weighted_texts))
+    bags = [shingles(text, 1) for text in weighted_texts]
     for probe in range(len(bags) - 1):
         others = np.arange(probe + 1, len(bags))
         expected = [n for n in others if similarity(bags[probe], bags[n]) >= 0.6]
@@ -72,8 +73,9 @@ def test_the_upper_bound_discards_no_similar_text(weighted_texts):
 
 
 def test_stopping_early_loses_no_first_arrival():
-    left, right = (" ".join(f"{side}{n}" for n in range(size)) for side, size in zip("lr", (900, 30)))
-    one, other, both = signatures(ShingleBags.of(pa.array([left, right, f"{left} {right}"]), 1), 192)
+    left, right = " ".join(f"l{n}" for n in range(900)), " ".join(f"r{n}" for n in range(30))
+    bags = ShingleBags.of(pa.array([left, right, f"{left} {right}"]), 1)
+    one, other, both = signatures(bags, 192)
     assert ((both == one) | (both == other)).all()
     assert (signatures(ShingleBags.of(pa.array([right]), 1), 192)[0] == other).all()
 
@@ -117,9 +119,10 @@ def test_components_across_many_shards(spark):
     path = rng.sample(range(1000), 40)
     links = [*zip(path, path[1:]), *((5000, n) for n in range(2000, 2060)), (3001, 3000)]
     groups = components({node for link in links for node in link}, links)
+    expected = [(node, min(group)) for node, group in groups.items() if node > min(group)]
     with working_tables(spark) as stage:
         found = connected_components(local_frame(spark, links, "node long, root long"), stage, 25)
-        assert sorted(found.collect()) == sorted((n, min(g)) for n, g in groups.items() if n > min(g))
+        assert sorted(found.collect()) == sorted(expected)
 
 
 def test_an_empty_table(spark):

@@ -44,7 +44,8 @@ def test_relaxation_trades_recall_for_comparisons():
 
 def test_exact_search_over_shards_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(1)
-    vectors = {n - 20: (rng.integers(1, 9, 4) * rng.choice([-1, 1], 4) / 4).tolist() for n in range(300)}
+    quarters = rng.integers(1, 9, (300, 4)) * rng.choice([-1, 1], (300, 4)) / 4
+    vectors = dict(enumerate(quarters.tolist(), -20))
     vectors |= {n: [2.0, 2.0, 2.0, 2.0] for n in range(300, 450)}
     vectors |= {500: [1.0, 0.0], 501: [-1.0, 0.0], 502: [0.0, 1.0], 510: [1.0]}
     unusable = [None, [], [0.0] * 4, *([9.0, 9.0, 9.0, x] for x in (None, math.nan, -math.inf))]

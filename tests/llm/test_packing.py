@@ -23,7 +23,7 @@ def members(sequences):
 
 
 def test_the_example_that_lines_up_with_the_room_goes_next():
-    # After the first, 0.4 of the tokens and 0.9 of the loss are free: 0.25 for (4, 1), 0.39 for (3, 3).
+    # With 0.4 of the tokens and 0.9 of the loss free, (4, 1) scores 0.25 and (3, 3) scores 0.39.
     limits = Limits(tokens=10, segments=8, loss_tokens=10)
     assert members(pack(examples((6, 1), (4, 1), (3, 3)), limits, 10)) == [[0, 2], [1]]
 

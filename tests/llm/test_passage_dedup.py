@@ -60,7 +60,8 @@ def odd_rows():
         *(f"{prose(n, rng.randrange(70))} {PASSAGE}\n{prose(-n, n % 9)}" for n in range(1, 60)),
         *(edited(base, rng.sample(range(300), 5), f"e{n}") for n in range(20)),
         PASSAGE.replace(" ", " \n\t"),
-        *("ha " * 3000, "x " + "ha " * 70, "to be " * 90, "be to " * 40, f"{prose('own', 80)} " * 2),
+        *("ha " * 3000, "x " + "ha " * 70, "to be " * 90, "be to " * 40),
+        f"{prose('own', 80)} " * 2,
         *(unspaced, "a" + unspaced, long, f"before {long} after"),
     ]
     ids = rng.sample(range(-50, 500), len(texts))
