@@ -21,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts. Every row stays, and ``n_chars`` follows its text."""
+    """Take out boilerplate lines. Every row stays, and ``n_chars`` follows its text."""
     return with_rewritten_text(docs, jobs.without_shared_lines)
 
 
@@ -31,7 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources have their weights, and interleave them.
+    """Interleave the sources, leaving out or repeating whole documents to meet their weights.
 
     A repeated document keeps its id, and one without words is never taken.
     """
