@@ -30,14 +30,41 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
     """Gives a function like ``stage_table`` whose tables last only until the block ends.
 
     Once a table is written, the shuffles behind it are of no more use. Inside the block Spark frees
-    them at once, rather than at the next garbage collection.
+    them at once, rather than at the next garbage collection, unless the session says otherwise.
     """
-    folder, setting = _new_folder(spark), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
+    is_unset = _FREE_SHUFFLES not in spark.conf.getAll
+    if is_unset:
+        spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        yield partial(_write, folder)
+        with _passing_folder(spark) as folder:
+            yield partial(_write, folder)
+    finally:
+        if is_unset:
+            spark.conf.unset(_FREE_SHUFFLES)
+
+
+@contextmanager
+def bucketed_table(frame: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """Store the rows until the block ends, so that grouping them by the key needs no shuffle.
+
+    Each task should hold few keys, as it writes a file for each. Only a catalog can record buckets,
+    so the table has a name in the current database meanwhile.
+    """
+    spark, name = frame.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    with _passing_folder(spark) as folder:
+        frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=child(folder, name))
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def _passing_folder(spark: SparkSession) -> Iterator[str]:
+    folder = _new_folder(spark)
+    try:
+        yield folder
     finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
         file_system, path = locate(spark, folder)
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)

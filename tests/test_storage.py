@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from fleetodds.operators.staging import shared_folder
 from fleetodds.sources.folders import output_folder
+from fleetodds.sources.scratch import stage_table, working_tables
 from fleetodds.sources.sinks import replace_table, write_csv, write_once
 from tests.builders import csv_rows
 
@@ -41,3 +43,16 @@ def test_csv_output_keeps_text_exactly(spark, tmp_path):
     texts = [" padded ", 'a "quote", a comma', "back\\slash", "two\nlines", ""]
     write_csv(spark.createDataFrame(enumerate(texts), "n int, text string"), str(tmp_path))
     assert [row["text"] for row in csv_rows(tmp_path)] == texts
+
+
+def test_working_tables_go_with_their_block_and_staged_ones_stay(spark):
+    settings = spark.conf.getAll
+    with working_tables(spark) as stage:
+        working = stage(spark.range(6).selectExpr("id % 2 AS half", "id"), ["half"])
+        kept = stage_table(working.filter("half = 1"))
+        (file, *_) = (Path(urlparse(name).path) for name in working.inputFiles())
+        assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+    assert not file.exists()
+    assert sorted(kept.collect()) == [(1, 1), (1, 3), (1, 5)]
+    assert spark.conf.getAll == settings
