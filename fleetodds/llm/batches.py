@@ -87,6 +87,12 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    _, classes, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[classes] > 1
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit values, so that related inputs give unrelated outputs."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

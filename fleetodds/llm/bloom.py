@@ -1,61 +1,60 @@
-"""Telling digests that may repeat from those that surely don't, without shuffling them.
+"""Telling digests that may repeat from those that surely don't, without shuffling their rows.
 
 One Bloom filter holds the bits that were set at least once, another those set at least twice. A
 digest that occurs twice has all its bits in the second filter, wherever its copies lie.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetodds.llm.batches import python_bytes, utf8_bytes
+from fleetodds.llm.batches import GOLDEN_GAMMA, is_repeated, python_bytes, scramble, utf8_bytes
+from fleetodds.sources.scratch import Stage, bucketed_table
 
-# With four probes, about one unique digest in a hundred is then suspected.
+# With four bits set for each, about one unique digest in a hundred is then suspected.
 _BITS_PER_DIGEST = 10
-_PROBES = 4
+_BITS_SET = 4
 
-# The filters are merged in slices of this size, each in a task of its own.
+# Whole filters are built by so many tasks, and merged in slices of this size.
+_BUILDERS = 8
 _SLICE_BYTES = 2**16
 
-# A task that builds filters gets at least one digest for so many of their bits.
-_BITS_PER_BUILT_DIGEST = 64
+# Divided filters: the digests of a shard, and the rows that stay together as a block.
+_DIGESTS_PER_SHARD = 2**20
+_ROWS_PER_BLOCK = 2**19
+_MAX_BUCKETS = 100_000
 
 
-def suspected_repeats(rows: DataFrame, max_filter_bytes: int) -> DataFrame:
-    """The rows of a stored table whose 32-byte ``digest`` may occur twice; none that does is lost.
+def suspected_repeats(rows: DataFrame, max_filter_bytes: int, stage: Stage) -> DataFrame:
+    """Store the rows of a stored table whose 32-byte ``digest`` may repeat; none that does is lost.
 
-    The twice-seen filter is broadcast and never exceeds ``max_filter_bytes``. A filter too small
-    for the table only lets more rows through, and one that would stop nearly none isn't built.
+    The twice-seen filter is broadcast if it takes no more than ``max_filter_bytes``. Larger filters
+    are divided among tasks, and are just as selective.
     """
     count = rows.count()
-    size = min(math.ceil(count * _BITS_PER_DIGEST / 8), max_filter_bytes)
-    if count >= 8 * size:
-        return rows
-    builders = math.ceil(count * _BITS_PER_BUILT_DIGEST / (8 * size))
-    twice = rows.sparkSession.sparkContext.broadcast(_twice_seen(rows.coalesce(builders), size))
+    if _filter_bytes(count) > max_filter_bytes:
+        return _by_divided_filters(rows, count, stage)
+    twice = rows.sparkSession.sparkContext.broadcast(_twice_seen(rows, _filter_bytes(count)))
 
     def keep_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(_are_set(twice.value, _bits_of(batch["digest"], size)).all(axis=1))
+            yield batch.filter(_contains(twice.value, _seeds(batch["digest"])))
 
-    return rows.mapInArrow(keep_suspects, rows.schema)
+    return stage(rows.mapInArrow(keep_suspects, rows.schema))
 
 
 def _twice_seen(rows: DataFrame, size: int) -> np.ndarray:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros((2, size), np.uint8)
-        for batch in batches:
-            bits, counts = np.unique(_bits_of(batch["digest"], size), return_counts=True)
-            _set(twice, bits[(counts > 1) | _are_set(once, bits)])
-            _set(once, bits)
+        filters = _build_filters((_seeds(batch["digest"]) for batch in batches), size)
         for start in range(0, size, _SLICE_BYTES):
-            slices = ([bits[start : start + _SLICE_BYTES].tobytes()] for bits in (once, twice))
+            slices = ([bits[start : start + _SLICE_BYTES].tobytes()] for bits in filters)
             yield pa.record_batch([[start], *slices], names=["start", "once", "twice"])
 
-    parts = rows.select("digest").mapInArrow(build, "start long, once binary, twice binary")
+    digests = rows.select("digest").coalesce(_BUILDERS)
+    parts = digests.mapInArrow(build, "start long, once binary, twice binary")
     merged = parts.groupBy("start").applyInArrow(_merge, "start long, twice binary").toArrow()
     return np.frombuffer(b"".join(python_bytes(merged.sort_by("start")["twice"])), np.uint8)
 
@@ -69,9 +68,63 @@ def _merge(parts: pa.Table) -> pa.Table:
     return pa.table({"start": parts["start"][:1], "twice": [twice.tobytes()]})
 
 
-def _bits_of(digests: pa.Array, size: int) -> np.ndarray:
-    data, _ = utf8_bytes(digests)
-    return (data.view("<u8") % (8 * size)).astype(np.int64).reshape(-1, _PROBES)
+def _by_divided_filters(rows: DataFrame, count: int, stage: Stage) -> DataFrame:
+    """Each block of rows asks the filters' shards about its digests, and stays where it is.
+
+    A question is eight bytes of a digest, and a block asks it once however often it has the digest.
+    """
+    shards = count // _DIGESTS_PER_SHARD + 1
+
+    def ask(block: pa.Table) -> pa.Table:
+        seeds = np.unique(_seeds(block["digest"].combine_chunks()))
+        asker = np.full(len(seeds), block["block"][0].as_py())
+        return pa.table({"shard": seeds % shards, "block": asker, "seed": seeds})
+
+    def answer(questions: pa.Table) -> pa.Table:
+        seeds = questions["seed"].to_numpy()
+        batches = (chunk.to_numpy() for chunk in questions["seed"].chunks)
+        _, twice = _build_filters(batches, _filter_bytes(len(seeds)))
+        return questions.select(["block", "seed"]).filter(_contains(twice, seeds))
+
+    def keep_suspects(block: pa.Table, answers: pa.Table) -> pa.Table:
+        seeds = _seeds(block["digest"].combine_chunks())
+        is_suspect = is_repeated(seeds) | np.isin(seeds, answers["seed"].to_numpy())
+        return block.drop_columns("block").filter(is_suspect)
+
+    blocked = rows.selectExpr("*", f"monotonically_increasing_id() div {_ROWS_PER_BLOCK} AS block")
+    with bucketed_table(blocked, "block", min(count // _ROWS_PER_BLOCK + 1, _MAX_BUCKETS)) as table:
+        blocks = table.groupBy("block")
+        questions = blocks.applyInArrow(ask, "shard long, block long, seed long")
+        answers = stage(questions.groupBy("shard").applyInArrow(answer, "block long, seed long"))
+        answered = blocks.cogroup(answers.groupBy("block"))
+        return stage(answered.applyInArrow(keep_suspects, rows.schema))
+
+
+def _filter_bytes(digests: int) -> int:
+    return math.ceil(digests * _BITS_PER_DIGEST / 8)
+
+
+def _build_filters(batches: Iterable[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    once, twice = np.zeros((2, size), np.uint8)
+    for seeds in batches:
+        bits, counts = np.unique(_bits_of(seeds, size), return_counts=True)
+        _set(twice, bits[(counts > 1) | _are_set(once, bits)])
+        _set(once, bits)
+    return once, twice
+
+
+def _seeds(digests: pa.Array) -> np.ndarray:
+    """The first eight bytes of each digest, which choose its bits."""
+    return utf8_bytes(digests)[0].view("<i8")[::4]
+
+
+def _bits_of(seeds: np.ndarray, size: int) -> np.ndarray:
+    draws = seeds.astype(np.uint64)[:, None] + np.arange(_BITS_SET, dtype=np.uint64) * GOLDEN_GAMMA
+    return (scramble(draws) % (8 * size)).astype(np.int64)
+
+
+def _contains(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    return _are_set(bloom, _bits_of(seeds, len(bloom))).all(axis=1)
 
 
 def _are_set(bloom: np.ndarray, bits: np.ndarray) -> np.ndarray:

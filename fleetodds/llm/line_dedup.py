@@ -26,6 +26,7 @@ from fleetodds.llm.corpus import (
     whole_text,
     with_findings,
 )
+from fleetodds.operators.joins import MAX_BROADCAST_BYTES
 from fleetodds.sources.scratch import stage_table, working_tables
 
 _KEEPERS = {"first": F.min, "last": F.max}
@@ -36,7 +37,7 @@ def drop_repeated_lines(
     min_chars: int = 20,
     min_documents: int = 3,
     keep: Literal["first", "last"] = "first",
-    max_filter_bytes: int = 2**27,
+    max_filter_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Rewrite each ``text`` without its shared lines, and add ``n_lines`` and ``n_dropped``.
 
@@ -53,7 +54,7 @@ def drop_repeated_lines(
     line_schema = f"{ROW_KEY_FIELDS}, line int, digest binary"
     lines = keyed_texts(docs).mapInArrow(partial(_line_digests, min_chars), line_schema)
     with working_tables(docs.sparkSession) as stage:
-        suspects = stage(suspected_repeats(stage(lines), max_filter_bytes))
+        suspects = suspected_repeats(stage(lines), max_filter_bytes, stage)
         holders = suspects.groupBy("digest", "doc_key").count()
         counted = holders.groupBy("digest").agg(
             F.count("*").alias("n_documents"), F.sum("count").alias("n_rows"), keeper

@@ -8,7 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetodds.llm.batches import Words, run_bounds, scramble, small_batches, window_hashes
+from fleetodds.llm.batches import (
+    Words,
+    is_repeated,
+    run_bounds,
+    scramble,
+    small_batches,
+    window_hashes,
+)
 
 SIGNALS = (
     "n_words",
@@ -77,9 +84,9 @@ def _repeat_words(words: Words, n_texts: int) -> np.ndarray:
     """Hashes single out the windows that may repeat, and their words then decide."""
     starts = words.window_starts(_REPEAT_WINDOW)
     in_text = (words.owners << 32 | words.ids).astype(np.uint64)
-    starts = starts[_is_repeated(window_hashes(scramble(in_text), _REPEAT_WINDOW)[starts])]
+    starts = starts[is_repeated(window_hashes(scramble(in_text), _REPEAT_WINDOW)[starts])]
     windows = in_text[starts[:, None] + np.arange(_REPEAT_WINDOW)]
-    starts = starts[_is_repeated(windows.view(f"V{8 * _REPEAT_WINDOW}").ravel())]
+    starts = starts[is_repeated(windows.view(f"V{8 * _REPEAT_WINDOW}").ravel())]
     newly_covered = np.minimum(np.diff(starts, prepend=-_REPEAT_WINDOW), _REPEAT_WINDOW)
     return np.bincount(words.owners[starts], newly_covered, n_texts)
 
@@ -100,8 +107,3 @@ def _occurrences(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     pairs = np.sort(owners.astype(np.int64) << 32 | ids)
     bounds = run_bounds(pairs)
     return pairs[bounds[:-1]] >> 32, np.diff(bounds)
-
-
-def _is_repeated(values: np.ndarray) -> np.ndarray:
-    _, classes, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[classes] > 1

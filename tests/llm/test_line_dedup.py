@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetodds.llm import bloom
 from fleetodds.llm.line_dedup import drop_repeated_lines
+from fleetodds.sources.scratch import stage_table
 from tests.llm.samples import ODD_TEXTS, corpus, prose, rank
 
 FOOTER = "All rights reserved by nobody"
@@ -56,13 +57,23 @@ def test_odd_rows_match_a_direct_count(spark, keep, pick, filter_bytes):
     assert deduplicated.columns == [*docs.columns[:-1], "n_lines", "n_dropped"]
 
 
-def test_filters_keep_all_repeats_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "_SLICE_BYTES", 4096)
-    digest = "unhex(sha2(string(id % 19900), 256)) AS digest"
-    rows = spark.range(20_000, numPartitions=6).selectExpr("id", digest)
-    suspects = {row.id for row in bloom.suspected_repeats(rows, 2**20).collect()}
-    assert {*range(100), *range(19_900, 20_000)} <= suspects
+@pytest.mark.parametrize("max_filter_bytes", [2**20, 0])
+def test_filters_keep_all_repeats_and_few_others(spark, monkeypatch, plan_of, max_filter_bytes):
+    for name in ("_SLICE_BYTES", "_DIGESTS_PER_SHARD", "_ROWS_PER_BLOCK"):
+        monkeypatch.setattr(bloom, name, 2048)
+    digest = "unhex(sha2(string(IF(id = 501, 500, id % 19900)), 256)) AS digest"
+    rows, plans = spark.range(20_000, numPartitions=6).selectExpr("id", digest), []
+
+    def stage(frame):
+        plans.append(plan_of(frame))
+        return stage_table(frame)
+
+    suspects = {row.id for row in bloom.suspected_repeats(rows, max_filter_bytes, stage).collect()}
+    assert {*range(100), 500, 501, *range(19_900, 20_000)} <= suspects
     assert len(suspects) < 600
+    # Only divided filters shuffle at all: their questions, and then their answers.
+    assert [plan.count("Exchange") for plan in plans] == ([0] if max_filter_bytes else [1, 1])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_an_empty_table(spark):
