@@ -94,7 +94,7 @@ def plan_mix(docs: DataFrame, weigh: Weigher, settings: MixSettings = MixSetting
     source = F.col("source").cast("string")
     sizes = stage_table(docs.select(row, "doc_id", *_content_key(), source, size))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = stage_table(_with_quotas(weigh(totals), settings))
+    sources = stage_table(_with_quotas(weigh(stage_table(totals)), settings))
     documents = lookup_join(sizes, sources.drop("first_block", "n_blocks"), ["source"], "inner")
     blocks = _cut_into_blocks(documents, settings)
     pieces = blocks.join(_schedule(sources), ["source_no", "block"]).drop("source_no", "block")
