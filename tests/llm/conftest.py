@@ -1,16 +1,25 @@
+import os
+
 import pytest
 
 from fleetodds.llm.segments import tokenizer_path
 
 
 @pytest.fixture(scope="session")
-def byte_tokenizer():
-    return tokenizer_path("byte_bpe_50k.json")
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR doesn't name the vocabulary files")
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def byte_tokenizer(tokenizer_dir):
+    return tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
 
 
 @pytest.fixture(scope="session")
-def word_tokenizer():
-    return tokenizer_path("word_bpe_49k.json")
+def word_tokenizer(tokenizer_dir):
+    return tokenizer_path("word_bpe_49k.json", tokenizer_dir)
 
 
 @pytest.fixture

@@ -82,6 +82,7 @@ def test_line_dedup_matches_its_statement(spark, larger_sample_dir):
     assert_same_rows(jobs.line_dedup(spark, larger_sample_dir).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     footer, long = prose("footer", 9), prose("long", 20_000)
     rows = [(n, f"{prose(n, 100)}\n{footer}", "en", "ab"[n % 2]) for n in range(10)]
@@ -108,6 +109,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert Counter(row.doc_id for row in results["packing"] if row.start == 0) == ids("source_mix")
 
 
+@pytest.mark.usefixtures("tokenizer_dir")
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, [])))
     assert "sequence_id" in packed.columns and packed.isEmpty()
