@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 BLOCK_SCHEMA = "block binary"
 SUMS_SCHEMA = "fit int, sums binary"
 
-# A sum is placed by two slots, packed as ``row << 32 | column``. Between the slots of two weights it
-# adds to the Hessian and to its mirror image. With ``NO_SLOT`` for a column it belongs to the
+# A sum is placed by two slots, packed as ``row << 32 | column``. Between the slots of two weights
+# it adds to the Hessian and to its mirror image. With ``NO_SLOT`` for a column it belongs to the
 # gradient, and with that for both to the loss.
 SUM = np.dtype([("place", np.int64), ("value", np.float64)])
 NO_SLOT = 2**31 - 1
@@ -80,7 +80,7 @@ def merged(parts: list[np.ndarray]) -> np.ndarray:
 
 
 class _Inputs:
-    """Some rows of a cohort: a dense line per number and for the intercept, and their categories."""
+    """Some rows of a cohort: dense lines for numbers and intercept, and their categories."""
 
     def __init__(self, rows: pa.RecordBatch, design: Design):
         self._labels = rows["target"].to_numpy()

@@ -18,6 +18,7 @@ from fleetodds.sources.sinks import replace_table
 _SCHEMA = """slot int, input_name string, coefficient double, c double, training_rows bigint,
     feature string, fill_value double, mean_value double, scale double,
     category string, is_fill boolean"""
+_INPUTS_PER_FILE = 100_000
 
 
 def save_model(spark: SparkSession, model: RiskModel, path: str) -> DataFrame:
@@ -27,7 +28,8 @@ def save_model(spark: SparkSession, model: RiskModel, path: str) -> DataFrame:
         (slot, *weights[slot], model.c, model.training_rows, *details)
         for slot, details in enumerate(_input_details(model.preparation))
     ]
-    return replace_table(local_frame(spark, rows, _SCHEMA).coalesce(1), path)
+    files = 1 + len(rows) // _INPUTS_PER_FILE
+    return replace_table(local_frame(spark, rows, _SCHEMA).coalesce(files), path)
 
 
 def load_model(spark: SparkSession, path: str) -> RiskModel:

@@ -12,7 +12,7 @@ from fleetodds.schema import LISTED_VALUES, SOURCE_TYPES, TOP_RATING
 
 
 def dictionary_faults(raw: DataFrame, *keep: str) -> DataFrame:
-    """One row per faulty value: the kept columns, ``column_name``, its first ``fault`` and ``value``.
+    """One row per faulty ``value``, with the kept columns, ``column_name`` and its first ``fault``.
 
     Rows are judged one by one, without a shuffle. A rule that needs a null doesn't apply.
     """

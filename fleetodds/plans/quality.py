@@ -78,8 +78,8 @@ def data_dictionary_audit(
 ) -> DataFrame:
     """List each raw value that is unlisted, out of range or inconsistent, for the source to repair.
 
-    Unlike the input gate, this never stops a run. ``dictionary_faults`` gets the findings with their
-    policy and value, and their counts are logged and written to ``dictionary_fault_counts``.
+    Unlike the input gate, this never stops a run. ``dictionary_faults`` gets the findings with
+    their policy and value, and their counts are logged and written to ``dictionary_fault_counts``.
     """
     folder, raw = output_folder(spark, output_dir), raw_tables(spark, data_dir)
     found = _per_dataset(raw, lambda rows, _: dictionary_faults(rows, "row_no", "policy_id"))

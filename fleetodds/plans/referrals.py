@@ -34,11 +34,11 @@ AGE_LABELS = ("under 30", "30-54", "55+")
 def referral_value_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The held-out claims and losses that referrals by the model or the bought-in score would catch.
+    """The held-out claims and losses that referrals by the model or the bought-in score catch.
 
-    A policy is referred from its scorer's threshold up. The loss ratios compare losses with premiums
-    among referred and among accepted policies that have both. The folder ``referral`` gets the
-    ``model``, its ``thresholds`` and this report as ``backtest``.
+    A policy is referred from its scorer's threshold up. The loss ratios compare losses with
+    premiums among referred and among accepted policies that have both. The folder ``referral`` gets
+    the ``model``, its ``thresholds`` and this report as ``backtest``.
     """
     folder, scorers = child(output_folder(spark, output_dir), "referral"), ["model", "external"]
     policies = training_policies(raw_training(spark, data_dir), carry=["total_loss_amount"])
@@ -116,7 +116,8 @@ def referral_thresholds(
     """
     scores = history.unpivot([], list(scorers), "scorer", "score")
     counts = scores.groupBy("scorer", "score").agg(F.count("score").alias("policies"))
-    ranked = running_totals(counts.filter("policies > 0"), [F.desc("score")], ["policies"], ["scorer"])
+    counts = counts.filter("policies > 0")
+    ranked = running_totals(counts, [F.desc("score")], ["policies"], ["scorer"])
     pairs = [(scorer, percent) for scorer in scorers for percent in percents]
     wanted = local_frame(history.sparkSession, pairs, "scorer string, referral_percent int")
     reached = ranked.join(F.broadcast(wanted), "scorer").filter(

@@ -35,8 +35,8 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file in a folder, whatever its suffix; compressed files are unpacked.
 
     ``line_id`` is the line's number in its file, so it stays the same as other files arrive. An
-    empty file has one empty line, so that it is judged too. Spark doesn't read names that begin with
-    a dot or an underscore: markers are skipped, but a CSV file of such a name is an ``InputError``.
+    empty file has one empty line, so that it is judged too. Spark doesn't read names that begin
+    with a dot or an underscore: markers are skipped, but such a CSV file is an ``InputError``.
     """
     names = file_names(spark, folder)
     hidden = {name for name in names if name.startswith((".", "_"))}

@@ -40,7 +40,8 @@ SCORE = table(
 )
 # Message 3 ties with 2 and wins by its id; 4 is older, though it comes later.
 FEED = table(
-    "event_id sent_at received_at policy_id snapshot_date coverage_type business_type annual_premium",
+    "event_id sent_at received_at policy_id snapshot_date coverage_type business_type "
+    "annual_premium",
     (1, NOON, NOON + DAY, "S", "2023-02-01", "AL", "Retail", None),
     (2, NOON, NOON + DAY + timedelta(microseconds=1), "N", "2023-02-01", "AL", "Ferry", 150.0),
     (3, NOON, NOON, "N", "2024-02-01", None, "Retail", 900.0),
@@ -91,7 +92,7 @@ EXPECTED = {
         [("AL", 4, 0.5), ("APD", 1, 0.0), ("al", 1, 0.0), (None, 2, 1.0)],
     ),
     "claim_rate_by_segments": (
-        "coverage_type IS NULL AND business_type IS NULL AND coalesce(snapshot_year = '2022', true)",
+        "coalesce(coverage_type, business_type) IS NULL AND coalesce(snapshot_year = '2022', true)",
         [
             (None, None, None, None, 5, 2, 0.4),
             (None, None, None, "0-19", 1, 1, 1.0),

@@ -339,7 +339,7 @@ def test_referral_fairness_audit(spark, data_dir, training, held_out):
     history = training[training.period != "test"]
     threshold = threshold_of(Model(history).score(history).risk_score, 5)
     ages = pd.cut(held_out.driver_avg_age, [-np.inf, 30, 55, np.inf], False, referrals.AGE_LABELS)
-    test = held_out.assign(referred=held_out.risk_score >= threshold, driver_age=ages.astype(object))
+    test = held_out.assign(referred=held_out.risk_score >= threshold, driver_age=list(ages))
     expected = [
         {
             "attribute": attribute,

@@ -99,7 +99,9 @@ def test_the_record_lists_all_values_however_many(spark, record, tmp_path):
     size, value = 100_010, "format_string('v%06d', id)"
     rows = spark.range(size - 1, -1, -1)
     unknown_types = rows.selectExpr(
-        "explode(array('train', 'score')) AS dataset", f"{value} AS business_type", "id AS row_count"
+        "explode(array('train', 'score')) AS dataset",
+        f"{value} AS business_type",
+        "id AS row_count",
     )
     new_categories = rows.selectExpr(
         f"explode(array{CATEGORICAL_FEATURES}) AS feature", f"{value} AS category"
