@@ -1,6 +1,7 @@
 """Creating a Spark session for the jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,16 @@ def build_session(
     """
     builder = SparkSession.builder.appName("fleetodds").config(map={**_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Until the block ends, apply those of the settings that the session leaves open."""
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

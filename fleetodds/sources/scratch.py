@@ -12,12 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetodds.operators.staging import shared_folder
+from fleetodds.session import default_settings
 from fleetodds.sources.folders import child, locate
 from fleetodds.sources.sinks import read_like
 
 Stage = Callable[..., DataFrame]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_SETTINGS = {
+    # Once a table is written, the shuffles behind it needn't wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of long texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage_table(frame: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
@@ -27,20 +33,9 @@ def stage_table(frame: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Stage]:
-    """Gives a function like ``stage_table`` whose tables last only until the block ends.
-
-    Once a table is written, the shuffles behind it are of no more use. Inside the block Spark frees
-    them at once, rather than at the next garbage collection, unless the session says otherwise.
-    """
-    is_unset = _FREE_SHUFFLES not in spark.conf.getAll
-    if is_unset:
-        spark.conf.set(_FREE_SHUFFLES, True)
-    try:
-        with _passing_folder(spark) as folder:
-            yield partial(_write, folder)
-    finally:
-        if is_unset:
-            spark.conf.unset(_FREE_SHUFFLES)
+    """Gives a function like ``stage_table`` whose tables last only until the block ends."""
+    with default_settings(spark, _WORKING_SETTINGS), _passing_folder(spark) as folder:
+        yield partial(_write, folder)
 
 
 @contextmanager

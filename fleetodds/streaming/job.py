@@ -3,8 +3,7 @@
 A job keeps its checkpoint and its tables in one folder, and they belong together.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetodds.operators.staging import is_local
+from fleetodds.session import default_settings
 from fleetodds.sources.folders import child
 from fleetodds.sources.keyed_table import KeyedTable
 
@@ -41,7 +41,7 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _STARTING, _state_defaults(self.spark):
+        with _STARTING, default_settings(self.spark, _state_defaults(self.spark)):
             return writer.start(checkpointLocation=child(self.folder, "checkpoint"))
 
     def catch_up(self) -> DataFrame:
@@ -85,18 +85,10 @@ def first_deliveries(messages: DataFrame, key: str) -> DataFrame:
     return messages.mapInArrow(thin_out, messages.schema).dropDuplicates([key])
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a starting query copies them."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings, which a starting query copies from the session."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never merged, and Spark's default of 200 swamps a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return defaults
