@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # The working arrays of a batch are some tens of times its text, and should stay small.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
 _BYTES_PER_ROW = 512
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -25,6 +25,8 @@ def small_batches(
         sizes = pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW
         for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, stop - start)
+            # Arrow would keep freed memory, and the worker process outlives this task.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

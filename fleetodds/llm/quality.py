@@ -79,8 +79,9 @@ def judge_quality(
     null are ignored, and copies of a labelled text count once, as they are no new evidence.
     """
     texts = keyed_texts(docs, "doc_id", F.col(stratum).cast("string").alias("stratum"))
-    graded = _with_grades(stage_table(measure_texts(texts)))
-    cutoffs = _calibrate(graded, labels, guarantee)
+    with working_tables(docs.sparkSession) as stage:
+        graded = _with_grades(stage_table(measure_texts(texts)))
+        cutoffs = stage_table(_calibrate(stage(_count_labels(graded, labels)), guarantee))
     judged = lookup_join(graded, cutoffs.select("stratum", "max_level"), ["stratum"])
     within_cutoff = F.coalesce(F.col("level") <= F.col("max_level"), F.lit(True))
     verdicts = judged.withColumn("kept", ~F.col("base_failed") & within_cutoff)
@@ -140,21 +141,23 @@ def _with_grades(signals: DataFrame) -> DataFrame:
     )
 
 
-def _calibrate(graded: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:
+def _count_labels(graded: DataFrame, labels: DataFrame) -> DataFrame:
     """Count all labels per stratum and level, so that a stratum of any size is a few dozen rows."""
     known = labels.select("doc_id", (F.col("quality").cast("int") == 1).alias("is_good")).dropna()
     holdout = graded.filter(~F.col("base_failed")).join(known, "doc_id")
     distinct = holdout.select("stratum", "level", "text_hash", "is_good").distinct()
     tallies = F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")
+    return distinct.groupBy("stratum", "level").agg(*tallies)
+
+
+def _calibrate(counts: DataFrame, guarantee: Guarantee) -> DataFrame:
+    risk = (1 - guarantee.confidence) / max(counts.select("stratum").distinct().count(), 1)
     arrow_schema = to_arrow_schema(StructType.fromDDL(_CUTOFF_SCHEMA))
-    with working_tables(graded.sparkSession) as stage:
-        counts = stage(distinct.groupBy("stratum", "level").agg(*tallies))
-        risk = (1 - guarantee.confidence) / max(counts.select("stratum").distinct().count(), 1)
 
-        def cutoff_of(stratum: pa.Table) -> pa.Table:
-            columns = (stratum[name].to_numpy() for name in ("level", "good", "bad"))
-            row = choose_cutoff(*columns, guarantee.false_rejection, risk)
-            row["stratum"] = stratum["stratum"][0].as_py()
-            return pa.Table.from_pylist([row], arrow_schema)
+    def cutoff_of(stratum: pa.Table) -> pa.Table:
+        columns = (stratum[name].to_numpy() for name in ("level", "good", "bad"))
+        row = choose_cutoff(*columns, guarantee.false_rejection, risk)
+        row["stratum"] = stratum["stratum"][0].as_py()
+        return pa.Table.from_pylist([row], arrow_schema)
 
-        return stage_table(counts.groupBy("stratum").applyInArrow(cutoff_of, _CUTOFF_SCHEMA))
+    return counts.groupBy("stratum").applyInArrow(cutoff_of, _CUTOFF_SCHEMA)

@@ -22,7 +22,7 @@ from fleetodds.llm.batches import cut_bytes, is_blank, python_bytes, utf8_bytes
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 # A segment is looked up once per batch, so large batches save most lookups.
-SEGMENT_BATCH_BYTES = 8 * 2**20
+SEGMENT_BATCH_BYTES = 4 * 2**20
 
 # So many segments take about 50 MB.
 _REMEMBERED = 1_000_000
