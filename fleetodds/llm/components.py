@@ -54,47 +54,49 @@ def group_layout(weight: Column, block_weight: int) -> list[Column]:
     ]
 
 
-def links_in_groups(members: DataFrame, test: LinkTest, stage: Stage) -> DataFrame:
+def links_in_groups(members: DataFrame, test: LinkTest, side: int, stage: Stage) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly what the test connects inside each group.
 
     Members have a ``group``, a ``node``, a ``payload``, and their group's ``n_blocks`` and
     ``pivot``. Each block is connected on its own, together with the pivot. That settles a group of
     near copies, however large, in linear time. The members that it leaves apart from the pivot then
-    meet every block of their group, so no link is lost. A task gives one link per member at most.
+    meet all others of their group, ``side`` blocks against as many, so no link is lost. A task
+    gives one link per member at most.
     """
-    blocked = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    is_pivot = F.col("node") == F.col("pivot")
-    visited = F.when(is_pivot, _all_below("n_blocks")).otherwise(F.array("own"))
-    first = blocked.select("*", F.explode(visited).alias("part"), F.lit(True).alias("probes"))
+    n_blocks = F.col("n_blocks")
+    own = F.array(F.pmod(F.xxhash64("node"), n_blocks))
+    visited = F.when(F.col("node") == F.col("pivot"), _all_below(n_blocks)).otherwise(own)
+    first = members.select("*", F.explode(visited).alias("part"), F.lit(True).alias("probes"))
     first = stage(_connect_parts(first, test))
     links = first.filter("node != root").select("node", "root")
     strays = first.filter("is_stray").select("group", "node")
     if strays.isEmpty():
         return links
-    second = _connect_parts(_meet_strays(blocked, strays, stage), test)
+    second = _connect_parts(_meet_strays(members, strays, side, stage), test)
     return links.union(stage(second.filter("node != root").select("node", "root").distinct()))
 
 
-def _meet_strays(blocked: DataFrame, strays: DataFrame, stage: Stage) -> DataFrame:
-    """Parts in which one batch of a group's strays, no larger than a block, meets one block."""
+def _meet_strays(members: DataFrame, strays: DataFrame, side: int, stage: Stage) -> DataFrame:
+    """Parts in which one batch of a group's strays meets one batch of all its members."""
     counts = stage(strays.groupBy("group").agg(F.count("*").alias("n_strays")))
-    marked = lookup_join(blocked, counts, ["group"], "inner").join(
+    marked = lookup_join(members, counts, ["group"], "inner").join(
         strays.withColumn("is_stray", F.lit(True)), ["group", "node"], "left"
     )
-    n_batches = F.ceil(F.expr("n_strays * n_blocks / n_rows"))
-    own_batch = F.pmod(F.xxhash64("node", "group"), n_batches)
+    n_hosts = F.ceil(F.col("n_blocks") / side)
+    n_guests = F.ceil(F.expr("n_strays / n_rows * n_blocks") / side)
+    as_host, as_guest = (F.pmod(F.xxhash64("node"), count) for count in (n_hosts, n_guests))
 
-    def seat(batch: Column, block: Column, probes: bool) -> Column:
-        return F.struct(F.xxhash64(batch, block).alias("part"), F.lit(probes).alias("probes"))
+    def seat(guests: Column, hosts: Column, probes: bool) -> Column:
+        return F.struct(F.xxhash64(guests, hosts).alias("part"), F.lit(probes).alias("probes"))
 
-    hosting = F.transform(_all_below(n_batches), lambda batch: seat(batch, F.col("own"), False))
-    visiting = F.transform(_all_below("n_blocks"), lambda block: seat(own_batch, block, True))
+    hosting = F.transform(_all_below(n_guests), lambda guests: seat(guests, as_host, False))
+    visiting = F.transform(_all_below(n_hosts), lambda hosts: seat(as_guest, hosts, True))
     seats = F.when(F.col("is_stray"), F.concat(hosting, visiting)).otherwise(hosting)
     return marked.select("*", F.inline(seats))
 
 
-def _all_below(count: str | Column) -> Column:
-    return F.sequence(F.lit(0), (F.col(count) if isinstance(count, str) else count) - 1)
+def _all_below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _connect_parts(seated: DataFrame, test: LinkTest) -> DataFrame:

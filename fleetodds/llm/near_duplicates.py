@@ -9,7 +9,7 @@ So a text is shuffled to one cluster, not once for each candidate, and pairs are
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,6 +41,9 @@ _LENIENCY = 4.5
 # In a block, a text counts as at least so long, which bounds the number of its members too.
 _LEAST_BYTES = 2048
 
+# Where all members of a group must meet, a task takes so many blocks of sketches or texts a side.
+_SKETCH_BLOCKS, _TEXT_BLOCKS = 16, 2
+
 
 @dataclass(frozen=True)
 class NearCopies:
@@ -156,7 +159,7 @@ def _similar_signatures(candidates: DataFrame, settings: NearCopies, stage: Stag
         "node", "centrality", F.col("sketch").alias("payload"), F.explode("buckets").alias("group")
     )
     laid_out = _with_layout(members, F.lit(_LEAST_BYTES), settings, stage)
-    links = links_in_groups(laid_out, partial(_sketch_test, settings), stage)
+    links = links_in_groups(laid_out, partial(_sketch_test, settings), _SKETCH_BLOCKS, stage)
     return connected_components(links, stage, settings.links_per_task)
 
 
@@ -168,7 +171,7 @@ def _similar_texts(
     payloads = texts.select(*ROW_KEY, F.col("text").alias("payload"))
     test = partial(ExactTest, settings.shingle_words, settings.threshold)
     fetched = payloads.join(beside_texts(laid_out), list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
-    links = links_in_groups(stage(fetched), test, stage)
+    links = links_in_groups(stage(fetched), test, _TEXT_BLOCKS, stage)
     return connected_components(links, stage, settings.links_per_task)
 
 
@@ -179,10 +182,16 @@ def _with_layout(
     return join_counted(members, layout, ["group"], ["node"])
 
 
-def _sketch_test(settings: NearCopies, sketches: pa.Array):
-    rows = utf8_bytes(sketches)[0].reshape(-1, settings.registers)
-    least = settings.least_agreement
-    return lambda probe, others: others[(rows[others] == rows[probe]).sum(axis=1) >= least]
+def _sketch_test(settings: NearCopies, sketches: pa.Array) -> Callable:
+    by_register = utf8_bytes(sketches)[0].reshape(-1, settings.registers).T.copy()
+    counter = np.min_scalar_type(settings.registers)
+
+    def agreeing(probe: int, others: np.ndarray) -> np.ndarray:
+        equal = by_register[:, probe:] == by_register[:, probe, None]
+        agreement = equal.view(np.uint8).sum(axis=0, dtype=counter)
+        return others[agreement[others - probe] >= settings.least_agreement]
+
+    return agreeing
 
 
 def _with_roots(components: DataFrame) -> DataFrame:

@@ -111,11 +111,16 @@ class ExactTest:
     def __init__(self, width: int, threshold: float, texts: pa.Array):
         self._bags = bags = ShingleBags.of(texts, width)
         self._threshold = threshold - _TOLERANCE
-        self._ids = np.unique(bags.shingles, return_inverse=True)[1]
+        _, self._ids, holders = np.unique(bags.shingles, return_inverse=True, return_counts=True)
         self._totals = np.add.reduceat(bags.weights, bags.bounds[:-1])
+        # No similarity exceeds the share of a text's weight that any other text has too.
+        not_own = np.add.reduceat(bags.weights * (holders[self._ids] > 1), bags.bounds[:-1])
+        self._is_linkable = not_own / self._totals >= self._threshold
 
     def __call__(self, probe: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that pass. They lie behind ``probe``."""
+        if not self._is_linkable[probe]:
+            return others[:0]
         possible = others[self._upper_bounds(probe)[others - probe] >= self._threshold]
         exact = np.array([probability_jaccard(self._bags, probe, other) for other in possible])
         return possible[exact >= self._threshold]

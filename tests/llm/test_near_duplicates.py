@@ -80,7 +80,7 @@ def test_stopping_early_loses_no_first_arrival():
     assert (signatures(ShingleBags.of(pa.array([right]), 1), 192)[0] == other).all()
 
 
-@pytest.mark.parametrize("settings", [NearCopies(), NearCopies(block_bytes=20_000)])
+@pytest.mark.parametrize("settings", [NearCopies(), NearCopies(block_bytes=6000)])
 def test_classes_equal_those_of_all_pairs(spark, settings):
     rng = random.Random(2)
     hub, chain, long = prose("hub", 200), prose("chain", 200), prose("long", 30_000)
