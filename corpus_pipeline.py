@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return documents with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetodds.llm import jobs
@@ -11,6 +13,7 @@ from fleetodds.llm.corpus import with_rewritten_text
 from fleetodds.llm.mixing import cyclic_weights, mixed_documents
 from fleetodds.llm.near_duplicates import drop_near_duplicates
 from fleetodds.llm.quality import keep_quality_documents
+from fleetodds.session import build_session
 from fleetodds.sources.scratch import stage_table, working_tables
 from fleetodds.sources.tables import read_table
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in preparing:
             docs = stage(step(spark, docs, sf_dir))
         return stage_table(finish(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
