@@ -54,7 +54,7 @@ def chat_windows(conversations: DataFrame, budget: WindowBudget = WindowBudget()
     Nothing is cut or dropped: a turn that doesn't fit beside the system turn gets a window of its
     own, marked ``over_budget``. A null role or text is empty, and null is a ``conv_id`` like any
     other. Turns without a number come last, ties are ordered by role and text, and a repeated row
-    is a further turn. Other columns are ignored.
+    is a further turn. Other columns are ignored, and an empty table has no windows.
     """
     turns = conversations.select(
         "conv_id",
@@ -93,7 +93,9 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """Sections of long conversations, each led by the ``n_carried`` earlier turns it may repeat."""
-    numbered = row_numbers(turns, _TURN_ORDER, "number", by=["conv_id"], size_into="n_turns")
+    # The input partition breaks ties, so that even copies of one row are spread over tasks.
+    traced, order = turns.withColumn("origin", F.spark_partition_id()), [*_TURN_ORDER, "origin"]
+    numbered = row_numbers(traced, order, "number", by=["conv_id"], size_into="n_turns")
     size = budget.section_turns
     own, last = F.expr(f"(number - 1) div {size}"), F.expr(f"(n_turns - 1) div {size}")
     as_history = F.least(F.expr(f"(number - 1 + {budget.history_turns}) div {size}"), last)

@@ -42,7 +42,8 @@ def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100
 
     Every row is returned, with ``removed_spans`` in bytes of its original text and
     ``removed_bytes``. Repetition inside one document, or among rows with one id, is left alone, and
-    a null text comes back empty.
+    a null text comes back empty. Texts of any length are searched whole. Other columns pass through
+    unless they have those two names, and an empty table stays empty.
     """
     if radius < 2:
         raise ValueError("the radius must be at least 2, to leave characters whole")

@@ -21,7 +21,7 @@ LinkTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 def connected_components(links: DataFrame, stage: Stage, links_per_task: int) -> DataFrame:
     """From stored links (``node``, ``root``), the least ``root`` that each other node can reach.
 
-    Each round contracts shards of about ``links_per_task`` links, which unites the roots of a node,
+    Each step collapses shards of about ``links_per_task`` links, which unites the roots of a node,
     and then moves every node up to its root's root. A shard holds a node's links to smaller nodes
     only, so the many links that end at one root are spread over all shards.
     """
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, stage: Stage, links_per_task: int) ->
         shards = math.ceil(links.count() / links_per_task)
         shard = F.pmod(F.xxhash64(F.greatest("node", "root")), F.lit(max(shards, 1)))
         sharded = links.withColumn("shard", shard).groupBy("shard")
-        forest = stage(sharded.applyInArrow(_contract, "node long, root long"))
+        forest = stage(sharded.applyInArrow(_collapse, "node long, root long"))
         if shards <= 1:
             return forest
         above = F.min("root").alias("above"), (F.min("root") < F.max("root")).alias("is_forked")
@@ -135,7 +135,7 @@ def _unite(roots: np.ndarray, n_probes: int, linked: Callable) -> None:
             roots[np.isin(roots, united, kind="sort")] = united.min()
 
 
-def _contract(links: pa.Table) -> pa.Table:
+def _collapse(links: pa.Table) -> pa.Table:
     ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
     roots = np.arange(len(nodes))

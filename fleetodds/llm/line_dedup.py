@@ -46,7 +46,8 @@ def drop_repeated_lines(
     dropped everywhere but in the document with the first or last id, which keeps all its copies.
 
     Every row is returned. A null or empty text is one empty line and comes back empty. Repeated
-    rows are one document and fare alike.
+    rows are one document and fare alike, and rows without an id are the last document. Other
+    columns pass through unless they are named like the counts, and an empty table stays empty.
     """
     if min_documents < 2:
         raise ValueError("a line needs at least two documents to be shared")

@@ -87,7 +87,7 @@ def plan_mix(docs: DataFrame, weigh: Weigher, settings: MixSettings = MixSetting
     Null is a source of its own. Null and empty texts have size 0 and get no piece, and neither does
     a source without a positive weight. Every row is a document, even with a null or repeated id,
     and other columns are ignored. Up to the numbers of identical rows, the plan depends only on the
-    rows and the seed.
+    rows and the seed. An empty table gives an empty plan.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
     row = F.monotonically_increasing_id().alias("row")

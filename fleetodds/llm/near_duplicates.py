@@ -82,8 +82,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearCopies = NearCopies())
     A class is all rows connected by near copies. Its id is its smallest ``doc_id``, and the other
     rows are duplicates; if several texts have that id, their hash breaks the tie. Only texts
     decide, so null and repeated ids link nothing. A text shorter than a shingle matches only the
-    same words, and all texts without words, null ones included, are one class. Other columns are
-    ignored.
+    same words, and all texts without words, null ones included, are one class. Long texts are
+    compared whole, other columns are ignored, and an empty table has no classes.
     """
     return _classes(docs, settings).drop(*ROW_KEY)
 

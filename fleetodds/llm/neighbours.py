@@ -47,7 +47,7 @@ def nearest_neighbours(
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or non-finite value. Of rows with one id the least vector counts. Vectors meet only those of
-    their own length.
+    their own length. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

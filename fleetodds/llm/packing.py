@@ -92,8 +92,9 @@ def pack_sequences(
     """Tokenize every row and pack all ids into sequences; gives one row per sequence.
 
     An example is its prompt, if any, its text and ``end_id``; all but the prompt bears loss. A null
-    or empty text leaves just ``end_id``. Every row is packed, so a repeated one twice, and null ids
-    stay null. Other columns are ignored. Of examples that fit equally well the earliest is taken.
+    or empty text leaves just ``end_id``, and a long one is cut into as many pieces as it needs.
+    Every row is packed, so a repeated one twice, and null ids stay null. Other columns are ignored,
+    and an empty table gives no sequence. Of examples that fit equally well the earliest is taken.
 
     ``input_ids`` holds little-endian unsigned 32-bit ids, padded to the token limit unless
     ``n_tokens`` is a power of two. Each of ``pieces`` says which ids of which example lie at which

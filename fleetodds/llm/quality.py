@@ -76,7 +76,8 @@ def judge_quality(
     with its ``severity``, the multiple of its limit that it reaches. Null and empty texts fail the
     base rule; a document exactly at a cutoff is kept. Null is a stratum of its own. A stratum with
     too few good labels to certify any cutoff loses only what the base rule rejects. Labels with a
-    null are ignored, and copies of a labelled text count once, as they are no new evidence.
+    null are ignored, and copies of a labelled text count once, as they are no new evidence. Texts
+    are measured whole, other columns are ignored, and an empty table gives no verdicts.
     """
     texts = keyed_texts(docs, "doc_id", F.col(stratum).cast("string").alias("stratum"))
     with working_tables(docs.sparkSession) as stage:

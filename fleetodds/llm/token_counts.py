@@ -35,7 +35,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, into: str = "n_token
 
     Nothing is added around a text, and the string of a special token inside it is one token. A null
     or empty text has none. Every row is counted on its own, without a shuffle, whatever its id; a
-    column named like ``into`` is replaced. Raises ``ValueError`` for other kinds of tokenizer.
+    column named like ``into`` is replaced, and an empty table stays empty. Raises ``ValueError``
+    for other kinds of tokenizer.
     """
     _require_byte_level(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
     counter = per_worker(docs.sparkSession, tokenizer_file, TokenCounter)

@@ -37,7 +37,7 @@ def pieces(docs):
 
 def test_targets_by_hand_with_odd_rows(spark):
     # In code point order the sources weigh 3, 1, 2, 3 and 1, and share 300 words. "Z" and the empty
-    # source stop at once, the bus stops in the second round, and "a" and null split the other 160.
+    # source stop at once, the bus with them, and "a" and null split the other 160.
     sizes = {"Z": 10, "a": 70, "～": 0, "\U0001f68c": 60, None: 60}
     rows = [(None, "w\n" * 10, None, name) for name in sizes for _ in range(sizes[name] // 10)]
     rows += [(1, None, None, "～"), (2, " \t", None, "a")]
