@@ -25,6 +25,7 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _CONTENT_KEY = ("doc_key", "content_hash")
+_LEAST_WORDS_PER_TASK = 2**20
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,13 @@ def mixed_documents(
     places = stage_table(middles.select(*_CONTENT_KEY, "slot", "offset"))
     keyed = docs.select(*_content_key(), F.struct("*").alias("document"))
     placed = keyed.dropDuplicates(list(_CONTENT_KEY)).join(beside_texts(places), list(_CONTENT_KEY))
-    return placed.orderBy("slot", "offset").select("document.*")
+    # Slots are evenly filled, so ranges of them need none of the sampling that a sort would do.
+    n_slots = places.select(F.zeroifnull(F.max("slot"))).first()[0] + 1
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(tasks, n_slots * settings.block_words // _LEAST_WORDS_PER_TASK + 1)
+    ranged = placed.withColumn("range", F.expr(f"int(slot * {tasks} div {n_slots})"))
+    ordered = ranged.repartitionById(tasks, "range").sortWithinPartitions("slot", "offset")
+    return ordered.select("document.*")
 
 
 def _content_key() -> list[Column]:

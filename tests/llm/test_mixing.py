@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetodds.llm import mixing
 from fleetodds.llm.mixing import (
     MixSettings,
     cyclic_weights,
@@ -83,7 +84,8 @@ def test_every_stretch_of_the_schedule_keeps_the_mix(pieces):
         assert np.ptp(drift) < 5
 
 
-def test_whole_documents_follow_the_plan_however_they_are_partitioned(docs, pieces):
+def test_whole_documents_follow_the_plan_however_they_are_partitioned(docs, pieces, monkeypatch):
+    monkeypatch.setattr(mixing, "_LEAST_WORDS_PER_TASK", 3000)
     middle = (pieces["size"] - 1) // 2
     expected = pieces.doc_id[(pieces.start <= middle) & (middle < pieces.start + pieces.words)]
     scattered = docs.repartition(5).withColumn("slot", F.lit("extra"))
