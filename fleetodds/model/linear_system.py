@@ -20,7 +20,7 @@ def solve(
     # A unit diagonal keeps the system well conditioned when inputs differ widely in scale.
     unit = 1 / np.sqrt(np.bincount(rows, 2 * values * (rows == columns), size) + ridge)
     values, ridge = values * unit[rows] * unit[columns], ridge * unit**2 + NOISE
-    core, axes, strengths = _core_block(rows, columns, values, ridge)
+    core, block = _core_block(rows, columns, values, ridge)
 
     def times(vector: np.ndarray) -> np.ndarray:
         mirrored = np.bincount(columns, values * vector[rows], size)
@@ -30,7 +30,7 @@ def solve(
     first_error = last_error = None
     for _ in range(10 * size):
         guess = residual.copy()
-        guess[core] = axes @ (residual[core] @ axes / strengths)
+        guess[core] = np.linalg.solve(block, residual[core])
         error = residual @ guess
         first_error = first_error or error
         if error <= NOISE * first_error:
@@ -46,8 +46,8 @@ def solve(
 
 def _core_block(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ridge: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unknowns that are tied to the most others, with their block's eigenvectors and values."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The unknowns that are tied to the most others, and their block of the matrix."""
     ties = np.bincount(np.append(rows, columns), minlength=len(ridge))
     core = np.argsort(-ties, kind="stable")[:_CORE_SIZE]
     place = np.full(len(ridge), -1)
@@ -55,5 +55,4 @@ def _core_block(
     inside = (place[rows] >= 0) & (place[columns] >= 0)
     half = np.zeros((len(core), len(core)))
     half[place[rows[inside]], place[columns[inside]]] = values[inside]
-    strengths, axes = np.linalg.eigh(half + half.T + np.diag(ridge[core]))
-    return core, axes, np.maximum(strengths, NOISE)
+    return core, half + half.T + np.diag(ridge[core])

@@ -5,7 +5,7 @@ Categorical ones are filled with their commonest value and one-hot encoded.
 """
 
 import math
-from collections import defaultdict
+import sys
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +16,7 @@ from fleetodds.errors import FitError
 from fleetodds.operators.categories import category_counts
 from fleetodds.operators.quantiles import exact_quantiles
 from fleetodds.operators.reshape import name_features, numeric_values, per_condition
-from fleetodds.operators.staging import concurrently, materialize
+from fleetodds.operators.staging import concurrently
 from fleetodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
@@ -158,22 +158,17 @@ def _summaries(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, s
 
 
 def _vocabularies(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Vocabulary]:
-    """Spark counts and sorts; only the names of the inputs arrive here, once for all cohorts."""
+    """Spark counts, sorts and picks the fills. A vocabulary is part of a model, and fits memory."""
     if not features:
         return {}
     counts = category_counts(members, features, ["cohort"]).filter("category IS NOT NULL")
-    counts = materialize(counts)
-    modes = counts.groupBy("cohort", "feature").agg(
-        F.expr("min(struct(-policies, category)).category")
+    vocabularies = counts.groupBy("cohort", "feature").agg(
+        F.expr("sort_array(collect_list(category))"),
+        F.expr("min(struct(-policies, category)).category"),
     )
-    names = counts.groupBy("feature", "category").agg(F.collect_list("cohort"))
-    categories = defaultdict(list)
-    for feature, category, cohorts in names.orderBy("category").toLocalIterator():
-        for cohort in cohorts:
-            categories[cohort, feature].append(category)
     return {
-        (cohort, feature): Vocabulary(feature, tuple(categories[cohort, feature]), fill)
-        for cohort, feature, fill in modes.collect()
+        (cohort, feature): Vocabulary(feature, tuple(map(sys.intern, categories)), fill)
+        for cohort, feature, categories, fill in vocabularies.toLocalIterator()
     }
 
 

@@ -21,8 +21,9 @@ def fit_models(
     possible = [fit for fit in dict.fromkeys(fits) if fit.cohort.has_both_classes]
     cohorts = list(dict.fromkeys(fit.cohort for fit in possible))
     conditions = [cohort.condition for cohort in cohorts]
-    numbers = F.array_compact(F.array(*(F.when(met, n) for n, met in enumerate(conditions))))
-    members = labelled.filter(reduce(or_, conditions, F.lit(False))).withColumn("cohorts", numbers)
+    numbers = F.array(*(F.when(met, n).otherwise(-1) for n, met in enumerate(conditions)))
+    members = labelled.filter(reduce(or_, conditions, F.lit(False)))
+    members = members.withColumn("cohorts", F.array_remove(numbers, -1))
     fitted = fit_by_newton(members, cohorts, possible, settings.max_iterations)
     models = dict(zip(possible, fitted, strict=True))
     return [models.get(fit) for fit in fits]
