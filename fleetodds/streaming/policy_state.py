@@ -5,6 +5,7 @@ that order it, and its ``content``. The task code here travels by value, so it i
 the package.
 """
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -13,26 +14,28 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE = """record_at bigint, record_number bigint, record string,
-    label_at bigint, label_number bigint, label string"""
+# A state entry costs a millisecond to visit, so ids that differ only in their last two characters
+# share one. With serial numbers that is a hundred policies, however many there are in all.
+_ENTRY = "left(policy_id, length(policy_id) - 2)"
 _CHANGE = "record string, label string, sign bigint"
 
 # Older than any news.
-_UNKNOWN = (-(2**63), -(2**63), None)
+_UNKNOWN = [-(2**63), -(2**63), None]
 
 
 def state_changes(news: DataFrame) -> DataFrame:
-    """For each policy that a batch changes, its ``record`` and ``label`` before and after.
+    """For each change to a policy, its ``record`` and ``label`` before and after.
 
-    The two rows have the ``sign`` -1 and 1. A batch reads and writes only its own policies' state.
+    The two rows have the ``sign`` -1 and 1. A batch visits only the entries of its own policies.
     """
-    thinned = news.mapInArrow(_newest_in_batch, news.schema).groupBy("policy_id")
-    return thinned.applyInPandasWithState(
-        _update, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout
+    thinned = news.mapInArrow(_newest_in_batch, news.schema).withColumn("entry", F.expr(_ENTRY))
+    return thinned.groupBy("entry").applyInPandasWithState(
+        _update, _CHANGE, "policies string", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -46,14 +49,20 @@ def _newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = [state.get[:3], state.get[3:]] if state.exists else [_UNKNOWN, _UNKNOWN]
-    after = list(before)
+    known = json.loads(state.get[0]) if state.exists else {}
+    changes = []
     for frame in frames:
-        for _, side, *news in frame.to_numpy().tolist():
-            after[side] = max(after[side], tuple(news))
-    if after == before:
-        return
-    state.update((*after[0], *after[1]))
-    versions = ((*before, -1), (*after, 1))
-    if changes := [(r[2], label[2], sign) for r, label, sign in versions if r != _UNKNOWN]:
-        yield pd.DataFrame(np.array(changes, object), columns=["record", "label", "sign"])
+        for policy_id, side, *news, _ in frame.to_numpy().tolist():
+            policy = known.setdefault(policy_id, [_UNKNOWN, _UNKNOWN])
+            if news > policy[side]:
+                changes += _counted(policy, -1)
+                policy[side] = news
+                changes += _counted(policy, 1)
+    state.update((json.dumps(known),))
+    if changes:
+        yield pd.DataFrame(changes, columns=["record", "label", "sign"])
+
+
+def _counted(policy: list, sign: int) -> list[tuple]:
+    (*_, record), (*_, label) = policy
+    return [] if record is None else [(record, label, sign)]
