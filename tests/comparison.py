@@ -7,16 +7,13 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 
-TABLES = ("policy_train", "policy_score", "policy_csv_lines", "policy_feed", "claim_outcomes")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
