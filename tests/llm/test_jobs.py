@@ -4,7 +4,6 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,7 +14,7 @@ import corpus_pipeline
 from fleetodds.llm import jobs
 from fleetodds.operators.staging import local_frame
 from fleetodds.sources.scratch import stage_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -75,9 +74,7 @@ def test_neighbours_reach_their_recall(spark, larger_sample_dir):
 
 
 def test_line_dedup_matches_its_statement(spark, larger_sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{larger_sample_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(jobs.sql_statement("line_dedup")).to_arrow_table()
+    expected = run_sql(jobs.sql_statement("line_dedup"), larger_sample_dir)
     assert sum(expected["n_dropped"].to_pylist()) > 0
     assert_same_rows(jobs.line_dedup(spark, larger_sample_dir).toArrow(), expected)
 
