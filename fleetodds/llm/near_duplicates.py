@@ -5,7 +5,9 @@
 3. Inside the buckets, texts whose signatures agree nearly enough are joined into clusters.
 4. Inside the clusters, the exact similarity of the texts decides.
 
-So a text is shuffled to one cluster, not once for each candidate, and pairs are never listed.
+So a text is shuffled to one cluster, not once for each candidate, and pairs are never listed. A
+sparse cluster, such as a long chain of revisions, is verified in overlapping groups of buckets, so
+that its cost follows its candidates and not the square of its size.
 """
 
 import math
@@ -30,6 +32,7 @@ from fleetodds.llm.corpus import (
     only_rows,
 )
 from fleetodds.llm.probminhash import ExactTest, ShingleBags, signatures
+from fleetodds.operators.joins import lookup_join
 from fleetodds.sources.scratch import Stage, stage_table, working_tables
 
 # Two independent 64-bit hashes identify a text.
@@ -44,6 +47,9 @@ _LEAST_BYTES = 2048
 # Where all members of a group must meet, a task takes so many blocks of sketches or texts a side.
 _SKETCH_BLOCKS, _TEXT_BLOCKS = 16, 2
 
+# A cluster is sparse if it has so many times more pairs than its buckets propose.
+_SPARSENESS = 4
+
 
 @dataclass(frozen=True)
 class NearCopies:
@@ -104,8 +110,8 @@ def _classes(docs: DataFrame, settings: NearCopies) -> DataFrame:
         nodes = stage(_distinct_texts(rows))
         candidates = stage(_with_shared_buckets(nodes, stage))
         clusters = _similar_signatures(candidates, settings, stage)
-        members = _with_roots(clusters).join(candidates.drop("sketch", "buckets"), "node")
-        components = _similar_texts(stage(members), texts, settings, stage)
+        members = stage(_with_roots(clusters).join(candidates.drop("sketch", "buckets"), "node"))
+        components = _similar_texts(_in_groups(members, stage), texts, settings, stage)
         return stage_table(_label_rows(rows, nodes, components, stage))
 
 
@@ -141,16 +147,23 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 def _with_shared_buckets(nodes: DataFrame, stage: Stage) -> DataFrame:
     """The texts that share buckets, with just those, and their total size as ``centrality``.
 
-    Near copies meet in many bands; of buckets with the same members only one is kept.
+    Near copies meet in many bands; of buckets with the same members only one is kept. A bucket is
+    led by the least hash among its texts, and a text also gets the ``leaders`` of its buckets.
     """
-    entries = nodes.select("node", F.explode("buckets").alias("group"))
-    membership = F.bit_xor(F.xxhash64("node")).alias("membership"), F.min("node").alias("least")
-    counted = entries.groupBy("group").agg(F.count("*").alias("n_rows"), *membership)
-    alike = counted.filter("n_rows > 1").groupBy("n_rows", "membership", "least")
-    shared = stage(alike.agg(F.min("group").alias("group")).select("group", "n_rows"))
+    entries = nodes.select("node", "second_hash", F.explode("buckets").alias("group"))
+    counted = entries.groupBy("group").agg(
+        F.count("*").alias("n_rows"),
+        F.bit_xor(F.xxhash64("node")).alias("membership"),
+        F.min("second_hash").alias("leader"),
+    )
+    alike = counted.filter("n_rows > 1").groupBy("n_rows", "membership", "leader")
+    shared = stage(alike.agg(F.min("group").alias("group")).drop("membership"))
     by_node = join_counted(entries, shared, ["group"], ["node"]).groupBy("node")
-    centrality = F.sum("n_rows").alias("centrality")
-    kept = by_node.agg(F.collect_list("group").alias("buckets"), centrality)
+    kept = by_node.agg(
+        F.collect_list("group").alias("buckets"),
+        F.collect_set("leader").alias("leaders"),
+        F.sum("n_rows").alias("centrality"),
+    )
     return kept.join(nodes.select("node", *ROW_KEY, "n_bytes", "sketch"), "node")
 
 
@@ -163,15 +176,30 @@ def _similar_signatures(candidates: DataFrame, settings: NearCopies, stage: Stag
     return connected_components(links, stage, settings.links_per_task)
 
 
+def _in_groups(members: DataFrame, stage: Stage) -> DataFrame:
+    """A row for each ``group`` that a text is compared in.
+
+    A dense cluster is one group. In a sparse one, the buckets with the same leader form a group, so
+    all texts that share a bucket still meet, and each is sent to a few groups only.
+    """
+    is_sparse = F.avg("centrality") * _SPARSENESS < F.count("*")
+    shapes = members.groupBy("root").agg(is_sparse.alias("is_sparse"))
+    marked = lookup_join(members, stage(shapes.filter("is_sparse")), ["root"])
+    by_leader = F.transform("leaders", lambda leader: F.xxhash64("root", leader))
+    group = F.explode(F.when(F.col("is_sparse"), by_leader).otherwise(F.array("root")))
+    return marked.select("node", *ROW_KEY, "n_bytes", "centrality", group.alias("group"))
+
+
 def _similar_texts(
     members: DataFrame, texts: DataFrame, settings: NearCopies, stage: Stage
 ) -> DataFrame:
     weight = F.greatest("n_bytes", F.lit(_LEAST_BYTES))
-    laid_out = _with_layout(members.withColumnRenamed("root", "group"), weight, settings, stage)
+    laid_out = _with_layout(members, weight, settings, stage).filter("n_rows > 1")
     payloads = texts.select(*ROW_KEY, F.col("text").alias("payload"))
     test = partial(ExactTest, settings.shingle_words, settings.threshold)
-    fetched = payloads.join(beside_texts(laid_out), list(ROW_KEY)).dropDuplicates(list(ROW_KEY))
-    links = links_in_groups(stage(fetched), test, _TEXT_BLOCKS, stage)
+    fetched = payloads.join(beside_texts(laid_out), list(ROW_KEY))
+    fetched = stage(fetched.dropDuplicates([*ROW_KEY, "group"]))
+    links = links_in_groups(fetched, test, _TEXT_BLOCKS, stage)
     return connected_components(links, stage, settings.links_per_task)
 
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetodds.llm.components import connected_components
+from fleetodds.llm import near_duplicates
+from fleetodds.llm.components import connected_components, links_in_groups
 from fleetodds.llm.near_duplicates import NearCopies, drop_near_duplicates, near_duplicate_classes
 from fleetodds.llm.probminhash import ExactTest, ShingleBags, probability_jaccard, signatures
 from fleetodds.operators.staging import local_frame
@@ -103,6 +104,25 @@ def test_classes_equal_those_of_all_pairs(spark, settings):
     assert all(row.is_duplicate == (row.doc_id != row.class_id) for row in classes)
 
 
+def test_a_long_chain_of_revisions_is_compared_only_nearby(spark, monkeypatch):
+    # Moving on by 4 of 100 words gives a similarity of 0.92. The one move by 12 gives 0.78, which
+    # is close enough for the signatures and must be told apart by the texts.
+    starts = [*range(0, 6000, 4), *range(6008, 12008, 4)]
+    rows = [(start, " ".join(f"w{start + n}" for n in range(100))) for start in starts]
+    largest_groups = []
+
+    def watched(members, *rest):
+        largest_groups.append(members.select(F.max("n_rows")).first()[0])
+        return links_in_groups(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "links_in_groups", watched)
+    classes = near_duplicate_classes(corpus(spark, rows)).collect()
+    expected = [(start, 0 if start < 6000 else 6008, 1500) for start in starts]
+    assert sorted(row[:3] for row in classes) == expected
+    # A text shares shingles with 23 others on each side.
+    assert max(largest_groups) <= 47
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (4, None), (5, "")]
