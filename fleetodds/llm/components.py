@@ -49,6 +49,7 @@ def group_layout(weight: Column, block_weight: int) -> list[Column]:
     """
     return [
         F.count("*").alias("n_rows"),
+        F.count_if("is_anchor").alias("n_anchors"),
         F.least(F.ceil(F.sum(weight) / block_weight), F.count("*")).alias("n_blocks"),
         F.max_by("node", "centrality").alias("pivot"),
     ]
@@ -57,11 +58,13 @@ def group_layout(weight: Column, block_weight: int) -> list[Column]:
 def links_in_groups(members: DataFrame, test: LinkTest, side: int, stage: Stage) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly what the test connects inside each group.
 
-    Members have a ``group``, a ``node``, a ``payload``, and their group's ``n_blocks`` and
-    ``pivot``. Each block is connected on its own, together with the pivot. That settles a group of
-    near copies, however large, in linear time. The members that it leaves apart from the pivot then
-    meet all others of their group, ``side`` blocks against as many, so no link is lost. A task
-    gives one link per member at most.
+    Members have a ``group``, a ``node``, a ``payload``, their group's layout, and ``is_anchor``,
+    which must hold for at least one end of every link that matters.
+
+    Each block is connected on its own, together with the pivot. That settles a group of near
+    copies, however large, in linear time. The strays that it leaves apart from the pivot, or the
+    anchors if those are fewer, then meet all others of their group, ``side`` blocks against as
+    many, so no link is lost. A task gives one link per member at most.
     """
     n_blocks = F.col("n_blocks")
     own = F.array(F.pmod(F.xxhash64("node"), n_blocks))
@@ -77,13 +80,14 @@ def links_in_groups(members: DataFrame, test: LinkTest, side: int, stage: Stage)
 
 
 def _meet_strays(members: DataFrame, strays: DataFrame, side: int, stage: Stage) -> DataFrame:
-    """Parts in which one batch of a group's strays meets one batch of all its members."""
+    """Parts in which a batch of a group's strays or anchors meets a batch of all its members."""
     counts = stage(strays.groupBy("group").agg(F.count("*").alias("n_strays")))
-    marked = lookup_join(members, counts, ["group"], "inner").join(
+    marked = lookup_join(members.filter("n_anchors > 0"), counts, ["group"], "inner").join(
         strays.withColumn("is_stray", F.lit(True)), ["group", "node"], "left"
     )
     n_hosts = F.ceil(F.col("n_blocks") / side)
-    n_guests = F.ceil(F.expr("n_strays / n_rows * n_blocks") / side)
+    n_guests = F.ceil(F.expr("least(n_strays, n_anchors) / n_rows * n_blocks") / side)
+    is_guest = F.expr("IF(n_anchors < n_strays, is_anchor, is_stray)")
     as_host, as_guest = (F.pmod(F.xxhash64("node"), count) for count in (n_hosts, n_guests))
 
     def seat(guests: Column, hosts: Column, probes: bool) -> Column:
@@ -91,7 +95,7 @@ def _meet_strays(members: DataFrame, strays: DataFrame, side: int, stage: Stage)
 
     hosting = F.transform(_all_below(n_guests), lambda guests: seat(guests, as_host, False))
     visiting = F.transform(_all_below(n_hosts), lambda hosts: seat(as_guest, hosts, True))
-    seats = F.when(F.col("is_stray"), F.concat(hosting, visiting)).otherwise(hosting)
+    seats = F.when(is_guest, F.concat(hosting, visiting)).otherwise(hosting)
     return marked.select("*", F.inline(seats))
 
 

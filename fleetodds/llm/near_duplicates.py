@@ -31,6 +31,7 @@ from fleetodds.llm.corpus import (
     keyed_texts,
     only_rows,
 )
+from fleetodds.llm.distinctive import distinctive_texts
 from fleetodds.llm.probminhash import ExactTest, ShingleBags, signatures
 from fleetodds.operators.joins import lookup_join
 from fleetodds.sources.scratch import Stage, stage_table, working_tables
@@ -56,8 +57,8 @@ class NearCopies:
     """What makes two texts near copies, and how they are searched for.
 
     With the defaults, a pair exactly at the threshold is missed about once in 10,000 times, and one
-    at 0.9 once in ten billion. No pair below the threshold is ever linked. The last two settings
-    bound the work of a task and don't affect the result.
+    at 0.9 once in ten billion. No pair below the threshold is ever linked. The last three settings
+    bound the work, and cost no link between texts that share a bucket.
     """
 
     threshold: float = 0.8
@@ -66,6 +67,7 @@ class NearCopies:
     band_size: int = 6
     block_bytes: int = 2**20
     links_per_task: int = 500_000
+    crowded_bucket: int = 2048
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_size) < 1:
@@ -108,7 +110,8 @@ def _classes(docs: DataFrame, settings: NearCopies) -> DataFrame:
     with working_tables(docs.sparkSession) as stage:
         rows = stage(texts.mapInArrow(partial(_sign, settings), signature_schema))
         nodes = stage(_distinct_texts(rows))
-        candidates = stage(_with_shared_buckets(nodes, stage))
+        bucketed = stage(_with_shared_buckets(nodes, stage))
+        candidates = _with_anchors(bucketed, texts, settings, stage)
         clusters = _similar_signatures(candidates, settings, stage)
         members = stage(_with_roots(clusters).join(candidates.drop("sketch", "buckets"), "node"))
         components = _similar_texts(_in_groups(members, stage), texts, settings, stage)
@@ -163,14 +166,28 @@ def _with_shared_buckets(nodes: DataFrame, stage: Stage) -> DataFrame:
         F.collect_list("group").alias("buckets"),
         F.collect_set("leader").alias("leaders"),
         F.sum("n_rows").alias("centrality"),
+        F.max("n_rows").alias("largest_bucket"),
     )
     return kept.join(nodes.select("node", *ROW_KEY, "n_bytes", "sketch"), "node")
 
 
+def _with_anchors(
+    candidates: DataFrame, texts: DataFrame, settings: NearCopies, stage: Stage
+) -> DataFrame:
+    """Add ``is_anchor``, false for texts of crowded buckets that needn't meet each other."""
+    is_crowded = F.col("largest_bucket") > settings.crowded_bucket
+    crowd = candidates.filter(is_crowded).select("node", *ROW_KEY)
+    if crowd.isEmpty():
+        return candidates.withColumn("is_anchor", F.lit(True))
+    crowded_texts = lookup_join(texts, crowd, ROW_KEY, "inner")
+    apart = distinctive_texts(crowded_texts, settings.shingle_words, settings.threshold)
+    marked = candidates.join(apart.withColumn("is_anchor", F.lit(False)), "node", "left")
+    return stage(marked.fillna(True, "is_anchor"))
+
+
 def _similar_signatures(candidates: DataFrame, settings: NearCopies, stage: Stage) -> DataFrame:
-    members = candidates.select(
-        "node", "centrality", F.col("sketch").alias("payload"), F.explode("buckets").alias("group")
-    )
+    payload, group = F.col("sketch").alias("payload"), F.explode("buckets").alias("group")
+    members = candidates.select("node", "centrality", "is_anchor", payload, group)
     laid_out = _with_layout(members, F.lit(_LEAST_BYTES), settings, stage)
     links = links_in_groups(laid_out, partial(_sketch_test, settings), _SKETCH_BLOCKS, stage)
     return connected_components(links, stage, settings.links_per_task)
@@ -187,7 +204,8 @@ def _in_groups(members: DataFrame, stage: Stage) -> DataFrame:
     marked = lookup_join(members, stage(shapes.filter("is_sparse")), ["root"])
     by_leader = F.transform("leaders", lambda leader: F.xxhash64("root", leader))
     group = F.explode(F.when(F.col("is_sparse"), by_leader).otherwise(F.array("root")))
-    return marked.select("node", *ROW_KEY, "n_bytes", "centrality", group.alias("group"))
+    kept = "node", *ROW_KEY, "n_bytes", "centrality", "is_anchor"
+    return marked.select(*kept, group.alias("group"))
 
 
 def _similar_texts(

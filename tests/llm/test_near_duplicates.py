@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetodds.llm import near_duplicates
 from fleetodds.llm.components import connected_components, links_in_groups
+from fleetodds.llm.distinctive import distinctive_texts
 from fleetodds.llm.near_duplicates import NearCopies, drop_near_duplicates, near_duplicate_classes
 from fleetodds.llm.probminhash import ExactTest, ShingleBags, probability_jaccard, signatures
 from fleetodds.operators.staging import local_frame
@@ -123,6 +124,32 @@ def test_a_long_chain_of_revisions_is_compared_only_nearby(spark, monkeypatch):
     assert max(largest_groups) <= 47
 
 
+def test_a_crowd_on_one_template_keeps_its_links(spark):
+    def page(name, own_words):
+        return " ".join([prose("template", 100), *(f"{name}-{n}" for n in range(own_words))])
+
+    # Pages with 14 words of their own are linked only through the one with 8, those with 20 not at
+    # all. The revisions are the most central texts, so the links must be found among the strays.
+    texts = [
+        page("short", 8),
+        *(page(n, 14 if n % 2 else 20) for n in range(80)),
+        *(f"{page('revised', 18)} revision-{n}" for n in range(40)),
+    ]
+    rows = list(enumerate(texts))
+    settings = NearCopies(block_bytes=6000, crowded_bucket=10)
+    classes = near_duplicate_classes(corpus(spark, rows), settings).collect()
+    assert Counter(row[:3] for row in classes) == Counter(brute_force(rows))
+    assert {row.class_size for row in classes} == {1, 40, 41}
+
+
+def test_texts_at_the_threshold_are_not_distinctive(spark):
+    # With one new word beside eight shared ones, two texts have a similarity of exactly 0.8.
+    endings = {1: "p", 2: "q", 3: "r s", 4: "t t", 5: "u v", 6: "u v w"}
+    rows = [(node, f"a b c d e f g h {ending}") for node, ending in endings.items()]
+    texts = local_frame(spark, [*rows, rows[0], rows[2], (7, "")], "node long, text string")
+    assert sorted(distinctive_texts(texts, 1, 0.8).collect()) == [(3,), (4,), (7,)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (4, None), (5, "")]
