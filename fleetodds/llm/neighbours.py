@@ -23,10 +23,12 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 class TreeSettings:
     """A ``relaxation`` of 1 searches exactly; a larger one prunes more and may miss neighbours.
 
-    The distance of each neighbour found is then at most that many times the true one's.
+    A larger one only bounds distances on the tree's sphere, not inner products or recall. One long
+    vector makes those distances nearly equal in its shard, and most neighbours are then missed, so
+    it suits only vectors of about the same norm.
     """
 
-    relaxation: float = 1.5
+    relaxation: float = 1.0
     leaf_size: int = 128
     shard_rows: int = 16_384
     block_queries: int = 2_048
@@ -43,7 +45,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query skips the row
     with its own id, and gets all other rows if there are fewer than ``k``. Scores are computed in
-    double precision on the original vectors, and ties go to the smaller id.
+    double precision on the original vectors, and ties go to the smaller id. With the default
+    settings the search is exact, whatever the norms of the vectors.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or non-finite value. Of rows with one id the least vector counts. Vectors meet only those of

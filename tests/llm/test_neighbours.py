@@ -57,6 +57,18 @@ def test_exact_search_over_shards_with_ties_and_odd_rows(spark):
     assert sorted(found) == sorted(brute_force(vectors, [n for n in vectors if n % 10 == 0], 5))
 
 
+@pytest.mark.parametrize("stretch", [3, 10])
+def test_one_long_vector_hides_no_neighbours_by_default(spark, stretch):
+    points = np.random.default_rng(2).normal(size=(2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[1] *= stretch
+    # On a binary grid, scores are exact however their terms are added up.
+    vectors = dict(enumerate((np.round(points * 4096) / 4096).tolist()))
+    table = local_frame(spark, list(vectors.items()), SCHEMA)
+    found = nearest_neighbours(table, table.filter("vec_id % 100 = 0"), 20).collect()
+    assert sorted(found) == sorted(brute_force(vectors, range(0, 2000, 100), 20))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_tables_without_neighbours(spark, rows):
     table = local_frame(spark, rows, SCHEMA)
