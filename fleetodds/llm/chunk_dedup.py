@@ -3,42 +3,55 @@
 A gear rolling hash picks the places where a text is cut. A cut depends only on the few dozen bytes
 around it, so a passage falls into the same chunks wherever it stands and whatever is inserted
 before it. Chunks are then matched by digest.
+
+A window is a stretch of ``min_bytes`` bytes, and a chunk's digest spans all windows that begin in
+it. Matching chunks thus settles the bulk of a long passage, but not its edges, nor a passage too
+short to hold a chunk. Each window that is left picks an anchor inside itself by the same hash.
+Equal windows pick equal anchors, so only those that share a short anchor, and then a long one too,
+are matched one by one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from fleetodds.llm.batches import (
+    BATCH_BYTES,
     GOLDEN_GAMMA,
-    cut_bytes,
-    hash_each,
     is_blank,
+    offsets_of,
+    run_bounds,
     scramble,
     small_batches,
     utf8_bytes,
     window_minima,
 )
-from fleetodds.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, join_counted, keyed_texts
+from fleetodds.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, beside_texts, join_counted, keyed_texts
 from fleetodds.llm.spans import merged_spans, remove_spans
-from fleetodds.sources.scratch import stage_table, working_tables
+from fleetodds.sources.scratch import Stage, stage_table, working_tables
 
 # A random value for each byte. The hash shifts left once per byte, so it spans as many bytes as it
 # has bits.
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint16)
 _HASH_BITS = 16
 
+# A row stands for the windows that begin from ``start`` up to ``end``. Of the bytes in them, the
+# first ``lead`` and the last ``tail`` belong to words or characters that reach beyond.
+_ANCHOR_SCHEMA = f"{ROW_KEY_FIELDS}, start int, end int, digest long"
+_CONTENT_SCHEMA = f"{_ANCHOR_SCHEMA}, digest_rest long, lead int, tail int"
+
 
 def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
-    """Cut out of each ``text`` the runs of chunks that a document with a smaller id has too.
+    """Cut out of each ``text`` every run of ``min_bytes`` or more that a smaller id has too.
 
-    Chunks are longer than ``radius`` bytes, and about twice that on average. Only runs of at least
-    ``min_bytes`` go, which spares common phrases and the lone chunk whose 64-bit digest matches by
-    chance. Up to about a chunk remains at each end of a removed passage.
+    No character is split, and each end of a run moves in by up to a quarter of ``min_bytes`` if
+    that keeps a word whole. Chunks are longer than ``radius`` bytes, and about twice that on
+    average; their size only affects the cost.
 
     Every row is returned, with ``removed_spans`` in bytes of its original text and
     ``removed_bytes``. Repetition inside one document, or among rows with one id, is left alone, and
@@ -47,19 +60,57 @@ def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100
     """
     if radius < 2:
         raise ValueError("the radius must be at least 2, to leave characters whole")
-    chunk_schema = f"{ROW_KEY_FIELDS}, start int, length int, digest long"
+    if min_bytes < _HASH_BITS:
+        raise ValueError(f"min_bytes must be at least the {_HASH_BITS} that the hash spans")
+    texts = keyed_texts(docs)
     with working_tables(docs.sparkSession) as stage:
-        chunks = stage(keyed_texts(docs).mapInArrow(partial(_chunks, radius), chunk_schema))
-        counted = chunks.groupBy("digest").agg(
+        chunks = texts.mapInArrow(partial(_chunks, radius, min_bytes), _CONTENT_SCHEMA)
+        settled = _copies(chunks, stage)
+        suspects = _suspects(texts, settled, min_bytes, stage)
+        windows = suspects.mapInArrow(partial(_single_windows, min_bytes), _CONTENT_SCHEMA)
+        copies = settled.unionByName(_copies(windows, stage))
+        in_bytes = {"start": F.expr("start + lead"), "end": F.expr("end - tail") + min_bytes - 1}
+        removed = stage_table(merged_spans(copies.withColumns(in_bytes)))
+    return remove_spans(docs, removed)
+
+
+def _suspects(texts: DataFrame, settled: DataFrame, width: int, keep: Stage) -> DataFrame:
+    """The texts with unsettled windows that another document may have, and those as ``spans``.
+
+    Short anchors are few, as many windows pick the same one; long ones rule out more windows.
+    """
+
+    def narrowed(marked: DataFrame, choose: Callable, size: int) -> DataFrame:
+        pick = partial(_anchors, width, max(size, _HASH_BITS), choose)
+        anchors = marked.mapInArrow(pick, _ANCHOR_SCHEMA)
+        return _with_spans(texts, _shared(anchors, ["digest"], "doc_key >= keeper", keep), "inner")
+
+    rough = narrowed(_with_spans(texts, settled, "left"), _Windows.unlisted, width // 2)
+    return narrowed(rough, _Windows.listed, width * 9 // 10)
+
+
+def _copies(contents: DataFrame, keep: Stage) -> DataFrame:
+    """The rows whose content a document with a smaller id has too."""
+    return _shared(contents, ["digest", "digest_rest"], "doc_key > keeper", keep)
+
+
+def _shared(rows: DataFrame, key: list[str], wanted: str, keep: Stage) -> DataFrame:
+    """The wanted rows among those whose key several documents have; ``keeper`` is the first one."""
+    with working_tables(rows.sparkSession) as stage:
+        rows = stage(rows)
+        counted = rows.groupBy(*key).agg(
             F.min("doc_key").alias("keeper"),
             F.max("doc_key").alias("last_holder"),
             F.count("*").alias("n_rows"),
         )
         shared = stage(counted.filter("keeper < last_holder").drop("last_holder"))
-        copies = join_counted(chunks, shared, ["digest"], ["doc_key", "start"])
-        surplus = copies.filter("doc_key > keeper").withColumn("end", F.expr("start + length"))
-        removed = stage_table(merged_spans(surplus, min_bytes))
-    return remove_spans(docs, removed)
+        holders = join_counted(rows, shared, key, ["doc_key", "start"])
+        return keep(holders.filter(wanted).drop(*key, "keeper", "n_rows"))
+
+
+def _with_spans(texts: DataFrame, windows: DataFrame, how: str) -> DataFrame:
+    """Give each text, as ``spans``, the ranges in which the listed windows begin."""
+    return texts.join(beside_texts(merged_spans(windows)), list(ROW_KEY), how)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -100,16 +151,120 @@ def _spaced_out(cuts: np.ndarray, radius: int) -> np.ndarray:
     return cuts
 
 
-def _chunks(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        data, offsets = utf8_bytes(batch["text"])
-        cuts = chunk_offsets(data, offsets, radius)
-        owners = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-        yield pa.record_batch(
+class _Windows:
+    """The windows of a batch of texts, each known by the place in ``data`` where it begins."""
+
+    def __init__(self, batch: pa.RecordBatch, width: int):
+        self.batch, self.width = batch, width
+        self.data, self.offsets = utf8_bytes(batch["text"])
+        # No window of a text begins at its limit or later.
+        self.limits = np.maximum(self.offsets[1:] - width + 1, self.offsets[:-1])
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, places, side="right") - 1
+
+    def listed(self) -> np.ndarray:
+        """The windows that begin in the batch's ``spans``."""
+        return _places(*self._spans())
+
+    def unlisted(self) -> np.ndarray:
+        """All other windows."""
+        starts, ends = self._spans()
+        return _places(np.sort(np.r_[self.offsets[:-1], ends]), np.sort(np.r_[starts, self.limits]))
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The two halves of a 128-bit digest of each stretch of bytes."""
+        data = self.data.tobytes()
+        stretches = (data[start:end] for start, end in zip(starts.data, ends.data, strict=True))
+        digests = np.fromiter(map(xxh3_128_digest, stretches), "S16", len(starts))
+        return digests.view(np.int64).reshape(-1, 2).T
+
+    def rows(self, starts: np.ndarray, ends: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+        """A row for each range of windows, in the offsets of its own text."""
+        owners = self.owners(starts)
+        return pa.record_batch(
             {
-                **{name: batch[name].take(owners) for name in ROW_KEY},
-                "start": (cuts[:-1] - offsets[owners]).astype(np.int32),
-                "length": np.diff(cuts).astype(np.int32),
-                "digest": hash_each(cut_bytes(data, cuts)).view(np.int64),
+                **{name: self.batch[name].take(owners) for name in ROW_KEY},
+                "start": (starts - self.offsets[owners]).astype(np.int32),
+                "end": (ends - self.offsets[owners]).astype(np.int32),
+                **more,
             }
         )
+
+    def contents(self, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        """Such rows with a digest of all bytes in their windows, and their margins."""
+        stops = ends + self.width - 1
+        digest, rest = self.digests(starts, stops)
+        blank = is_blank(self.data)
+        after_blank, before_blank = np.r_[True, blank], np.r_[blank, True]
+        lead = self._margins(starts, 1, after_blank & ~before_blank)
+        tail = self._margins(stops, -1, after_blank | before_blank)
+        return self.rows(starts, ends, digest=digest, digest_rest=rest, lead=lead, tail=tail)
+
+    def _margins(self, places: np.ndarray, direction: int, is_fit: np.ndarray) -> np.ndarray:
+        """How far each place is from a fit one; if none is near, from the edge of a character."""
+        is_fit[self.offsets] = True
+        to_fit = _steps_to(is_fit, places, direction)
+        to_character = _steps_to(np.r_[(self.data & 0xC0) != 0x80, True], places, direction)
+        # Only in malformed UTF-8 is that edge more than three bytes away.
+        return np.where(to_fit <= self.width // 4, to_fit, to_character.clip(0, 3)).astype(np.int32)
+
+    def _spans(self) -> tuple[np.ndarray, np.ndarray]:
+        lists = self.batch["spans"]
+        bases = np.repeat(self.offsets[:-1], lists.value_lengths().fill_null(0).to_numpy())
+        starts, ends = lists.flatten().flatten()
+        return bases + starts.to_numpy(), bases + ends.to_numpy()
+
+
+def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers in some ranges."""
+    before = offsets_of(ends - starts)
+    return np.arange(before[-1]) + np.repeat(starts - before[:-1], ends - starts)
+
+
+def _steps_to(is_goal: np.ndarray, places: np.ndarray, direction: int) -> np.ndarray:
+    goals = np.flatnonzero(is_goal)
+    if direction > 0:
+        return goals[np.searchsorted(goals, places)] - places
+    return places - goals[np.searchsorted(goals, places, side="right") - 1]
+
+
+def _chunks(radius: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk in which a window begins."""
+    for batch in small_batches(batches):
+        windows = _Windows(batch, width)
+        cuts = chunk_offsets(windows.data, windows.offsets, radius)
+        starts = cuts[:-1]
+        ends = np.minimum(cuts[1:], windows.limits[windows.owners(starts)])
+        yield windows.contents(starts[starts < ends], ends[starts < ends])
+
+
+def _anchors(
+    width: int, size: int, choose: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each run of chosen windows that pick equal anchors.
+
+    Of a window's stretches of ``size`` bytes, its anchor is the first to end on the least hash.
+    """
+    for batch in small_batches(batches):
+        windows = _Windows(batch, width)
+        if not len(starts := choose(windows)):
+            continue
+        hashes = gear_hashes(windows.data)[size - 1 :].astype(np.int64)
+        least = window_minima(hashes << 32 | np.arange(len(hashes)), width - size + 1)[starts]
+        skipped = starts - np.arange(len(starts))
+        picks = run_bounds(least, skipped)
+        anchors = least[picks[:-1]] & 0xFFFFFFFF
+        digests, _ = windows.digests(anchors, anchors + size)
+        runs = run_bounds(digests, skipped[picks[:-1]])
+        first, last = picks[runs[:-1]], picks[runs[1:]] - 1
+        yield windows.rows(starts[first], starts[last] + 1, digest=digests[runs[:-1]])
+
+
+def _single_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each window in ``spans``."""
+    # Nearly every byte of a batch may become a row.
+    for batch in small_batches(batches, BATCH_BYTES // 4):
+        windows = _Windows(batch, width)
+        starts = windows.listed()
+        yield windows.contents(starts, starts + 1)

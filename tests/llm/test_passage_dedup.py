@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -32,7 +33,24 @@ def windows(data: bytes, width):
     ]
 
 
-def brute_force(rows, parts_of, min_bytes=0):
+def byte_windows(data: bytes, width=100):
+    """The bytes of each window, and its start and end without split words or characters."""
+    edges = {0, len(data)}
+    characters = edges | {n for n, byte in enumerate(data) if byte & 0xC0 != 0x80}
+    word_starts = edges | {word.start() for word in re.finditer(rb"\S+", data)}
+    word_ends = edges | {n for blank in re.finditer(rb"\s", data) for n in blank.span()}
+
+    def inwards(place, step, fit):
+        near = range(place, place + step * (width // 4 + 1), step)
+        return next(n for allowed in (fit, characters) for n in near if n in allowed)
+
+    return [
+        (data[n : n + width], inwards(n, 1, word_starts), inwards(n + width, -1, word_ends))
+        for n in range(len(data) - width + 1)
+    ]
+
+
+def brute_force(rows, parts_of):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     keepers = {}
     for doc_id, data in sorted(encoded, key=lambda row: rank(row[0])):
@@ -40,7 +58,7 @@ def brute_force(rows, parts_of, min_bytes=0):
         for content, start, end in parts_of(data):
             if keepers.setdefault(content, rank(doc_id)) < rank(doc_id):
                 spans.append((spans.pop()[0] if spans and spans[-1][1] >= start else start, end))
-        spans = tuple(span for span in spans if span[1] - span[0] >= min_bytes)
+        spans = tuple(spans)
         for start, end in reversed(spans):
             data = data[:start] + data[end:]
         yield doc_id, data.decode(), spans, sum(end - start for start, end in spans)
@@ -98,7 +116,39 @@ def test_text_that_repeats_one_word_falls_into_equal_chunks():
 
 
 def test_chunks_of_odd_rows_match_a_direct_count(odd_docs, odd_rows):
-    assert result(drop_repeated_chunks(odd_docs)) == Counter(brute_force(odd_rows, chunks, 100))
+    assert result(drop_repeated_chunks(odd_docs)) == Counter(brute_force(odd_rows, byte_windows))
+
+
+@pytest.mark.parametrize("letters", [2, 3])
+def test_passages_of_51_short_words_go_whole(spark, letters):
+    def passage(seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(ascii_lowercase, k=letters)) for _ in range(51))
+
+    def text(n, middle):
+        own = "AZ"[n // 200]
+        return f"{prose(f'a{n}', n % 40)}{own} {middle}{own}{prose(f'z{n}', n % 7)}"
+
+    rows = [(n, text(n, f"{passage(n % 200)} ")) for n in range(400)]
+    shortened = drop_repeated_chunks(corpus(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(shortened) == rows[:200] + [(n, text(n, "")) for n in range(200, 400)]
+
+
+def test_a_hundred_bytes_go_and_ninety_nine_stay(spark):
+    run = "".join(random.Random(3).choices(ascii_lowercase, k=100))
+    # The first holder of the run's middle doesn't have the whole of it.
+    rows = [(1, f"A{run[5:95]}A"), (2, f"B{run}B"), (3, f"C{run}C"), (4, f"D{run[1:]}D")]
+    expected = [(*row, (), 0) for row in rows if row[0] != 3] + [(3, "CC", ((1, 101),), 100)]
+    assert result(drop_repeated_chunks(corpus(spark, rows))) == Counter(expected)
+
+
+@pytest.mark.parametrize("radius, min_bytes", [(2, 16), (4, 45), (200, 45)])
+def test_the_size_of_chunks_hides_no_run(spark, radius, min_bytes):
+    rng = random.Random(9)
+    parts = [*(prose(n, 3) for n in range(6)), "中文没有空格", "\U0001f69a", " \n", "aaaaaaaa"]
+    rows = [(n, "".join(rng.choices(parts, k=rng.randrange(25)))) for n in range(150)]
+    expected = Counter(brute_force(rows, lambda data: byte_windows(data, min_bytes)))
+    assert result(drop_repeated_chunks(corpus(spark, rows), radius, min_bytes)) == expected
 
 
 @pytest.mark.parametrize("operator", [drop_repeated_chunks, drop_repeated_passages])
