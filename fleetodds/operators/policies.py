@@ -1,7 +1,8 @@
 """From raw tables to one cleaned record per accepted policy.
 
-Each table is shuffled once, by an aggregate, so even a placeholder id that a third of the rows
-share leaves every task as a single row.
+Of a large table, only the hashes of the ids and the rows whose id may repeat are shuffled. Both go
+through an aggregate, so even a placeholder id that a third of the rows share leaves every task as
+a single row.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from fleetodds.operators.cleaning import (
     repair_values,
     with_target,
 )
+from fleetodds.operators.sieve import sift_repeats
 from fleetodds.operators.splits import in_period, with_period
 from fleetodds.operators.staging import materialize
 from fleetodds.operators.validation import RECORD_COLUMNS, require_columns, with_rejection_reason
@@ -132,11 +134,12 @@ def _count_copies(score: DataFrame) -> DataFrame:
     """One raw row per policy id, with the number of its ``copies``."""
     require_columns(score, SCORE, REQUIRED_COLUMNS[SCORE])
     fields = [*_trace_columns(score), *(n for n in REQUIRED_COLUMNS[SCORE] if n != "policy_id")]
+    repeats, singles = sift_repeats(score.filter("policy_id IS NOT NULL"), ["policy_id"])
     return (
-        score.filter("policy_id IS NOT NULL")
-        .groupBy("policy_id")
+        repeats.groupBy("policy_id")
         .agg(F.expr("count(*) AS copies"), F.expr(f"first(struct({', '.join(fields)})) AS row"))
         .select("policy_id", "row.*", "copies")
+        .unionByName(singles.selectExpr("policy_id", *fields, "1L AS copies"))
     )
 
 
@@ -162,8 +165,12 @@ def _collapse_copies(train: DataFrame, carried: Sequence[str]) -> DataFrame:
     """
     require_columns(train, TRAIN, REQUIRED_COLUMNS[TRAIN])
     fields = [f"struct({', '.join(RECORD_COLUMNS)}) AS record", *carried]
+    repeats, singles = sift_repeats(train.filter("policy_id IS NOT NULL"), ["policy_id"])
+    alone = repair_values(with_target(singles)).selectExpr(
+        "policy_id", *carried, *RECORD_COLUMNS, "1L AS copies", "false AS conflicting"
+    )
     collapsed = (
-        repair_values(with_target(train.filter("policy_id IS NOT NULL")))
+        repair_values(with_target(repeats))
         .withColumn("hash", row_hash(*RECORD_COLUMNS))
         .selectExpr("policy_id", "hash", f"struct({', '.join(fields)}) AS row")
         .groupBy("policy_id")
@@ -179,6 +186,7 @@ def _collapse_copies(train: DataFrame, carried: Sequence[str]) -> DataFrame:
             "copies",
             "conflicting",
         )
+        .unionByName(alone)
     )
     return derive_features(collapsed).withColumn("snapshot_date", strict_date("snapshot_date"))
 

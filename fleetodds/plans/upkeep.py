@@ -15,6 +15,7 @@ from fleetodds.model.training import train_model
 from fleetodds.operators.development import development_triangle
 from fleetodds.operators.metrics import MEASURES, classification_metrics
 from fleetodds.operators.policies import accepted_scoring_rows, scoring_policies, training_policies
+from fleetodds.operators.sieve import sift
 from fleetodds.operators.staging import concurrently, local_frame, materialize
 from fleetodds.operators.updates import (
     MESSAGE_ORDER,
@@ -26,6 +27,7 @@ from fleetodds.plans.inputs import raw_scoring, raw_training, scored_policies, s
 from fleetodds.schema import CATEGORY_COLUMNS, FEATURES, NUMERIC_COLUMNS
 from fleetodds.sources.folders import child, output_folder
 from fleetodds.sources.keyed_table import KeyedTable
+from fleetodds.sources.scratch import stage_table
 from fleetodds.sources.tables import FEED_TABLE, OUTCOME_TABLE, read_table
 
 BATCH_PERIODS = ("year", "quarter", "month", "week")
@@ -65,7 +67,7 @@ def open_scoring_table(score: DataFrame, path: str) -> KeyedTable:
     )
     spark = score.sparkSession
     table = KeyedTable(spark, path, starting_rows.schema, ["policy_id"], _newest_record)
-    table.start_from(starting_rows)
+    table.start_from(starting_rows, merged=True)
     return table
 
 
@@ -91,10 +93,13 @@ def training_label_merge(
 
 
 def open_training_table(training: DataFrame, path: str) -> KeyedTable:
-    """The growing table of labelled policies, which must have started from this training data."""
+    """The growing table of labelled policies, which must have started from this training data.
+
+    ``training`` has one row per policy, as ``training_policies`` gives them.
+    """
     starting_rows = _as_history(training)
     table = KeyedTable.latest_wins(starting_rows, path, ["policy_id"], STATEMENT_ORDER)
-    table.start_from(starting_rows)
+    table.start_from(starting_rows, merged=True)
     return table
 
 
@@ -193,8 +198,14 @@ def _as_history(training: DataFrame) -> DataFrame:
 
 
 def _label_changes(history: DataFrame, scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The new row of each known policy that has an outcome; history supplies the features first."""
-    known = history.drop("target", *STATEMENT_ORDER)
-    new = scoring.select("policy_id", "snapshot_date", *FEATURES).join(known, "policy_id", "anti")
-    policies = known.unionByName(new, allowMissingColumns=True)
-    return policies.join(latest_labels(outcomes), "policy_id").selectExpr(*history.columns)
+    """The new row of each known policy that has an outcome; history supplies the features first.
+
+    The labels meet the bare ids first, so the history that they don't restate needn't be shuffled.
+    """
+    ids = history.selectExpr("policy_id", "true AS known")
+    labels = stage_table(latest_labels(outcomes).join(ids, "policy_id", "left"))
+    restated, first_labels = labels.filter("known"), labels.filter("known IS NULL")
+    touched, _ = sift(history, restated, ["policy_id"])
+    known = touched.drop("target", *STATEMENT_ORDER).join(restated, "policy_id")
+    new = scoring.select("policy_id", "snapshot_date", *FEATURES).join(first_labels, "policy_id")
+    return known.unionByName(new, allowMissingColumns=True).selectExpr(*history.columns)

@@ -20,6 +20,7 @@ from fleetodds.errors import InputError
 from fleetodds.functions.fingerprints import fingerprint
 from fleetodds.operators.joins import join_groups
 from fleetodds.operators.reshape import latest_per_key
+from fleetodds.operators.sieve import sift
 from fleetodds.operators.staging import local_frame
 from fleetodds.sources.folders import child, find, stored_bytes
 from fleetodds.sources.sinks import replace_table, write_once
@@ -59,30 +60,34 @@ class KeyedTable:
         merge = partial(latest_per_key, key=key, order=order)
         return cls(like.sparkSession, path, like.schema, key, merge)
 
-    def start_from(self, rows: DataFrame) -> None:
+    def start_from(self, rows: DataFrame, merged: bool = False) -> None:
         """Make the rows the first version, or check that they are the ones it was made of.
 
         Later versions build on the first, so other starting rows are an ``InputError``.
+        ``merged`` is as in ``upsert``.
         """
         is_new, summary = not self._parts(), fingerprint(*self.schema.names).alias("fingerprint")
-        self.upsert(rows, version=0)
+        rows = rows if merged else self.merge(rows)
+        self.upsert(rows, version=0, merged=True)
         origin = write_once(
             self.spark, child(self.path, "origin"), lambda: self.read(before=1).select(summary)
         )
-        if not is_new and origin.first() != self.merge(rows).select(summary).first():
+        if not is_new and origin.first() != rows.select(summary).first():
             raise InputError(f"{self.path} was started from other rows; merge into a new folder")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, merged: bool = False) -> None:
         """Merge rows into the table, as the given or else the next version.
 
         A version that the table already has is skipped, so a stream can pass its batch id.
+        ``merged`` says that the rows are already one per key, which saves shuffling them.
         """
         parts = self._parts()
         following = parts[-1].version + 1 if parts else 0
         version = following if version is None else version
         if version < following:
             return
-        parts.append(self._write(self.merge(rows), version, _CHANGES if parts else _SNAPSHOT))
+        rows = rows if merged else self.merge(rows)
+        parts.append(self._write(rows, version, _CHANGES if parts else _SNAPSHOT))
         snapshot, *pending = (stored_bytes(self.spark, part.path) for part in parts)
         if sum(pending) > snapshot or len(pending) >= MAX_PENDING_BATCHES:
             self.compact()
@@ -100,8 +105,8 @@ class KeyedTable:
         snapshot, changes = self._scan(parts[:1]), self._scan(parts[1:])
         if len(parts) <= 1:
             return snapshot
-        untouched = join_groups(snapshot, changes.select(*self.key), self.key, "anti")
-        touched = join_groups(snapshot, changes.select(*self.key), self.key, "semi")
+        keys = join_groups(snapshot.select(*self.key), changes.select(*self.key), self.key, "semi")
+        touched, untouched = sift(snapshot, keys, self.key)
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
