@@ -15,6 +15,7 @@ from fleetodds.model.training import train_model
 from fleetodds.operators.development import development_triangle
 from fleetodds.operators.metrics import MEASURES, classification_metrics
 from fleetodds.operators.policies import accepted_scoring_rows, scoring_policies, training_policies
+from fleetodds.operators.reshape import union_all
 from fleetodds.operators.sieve import sift
 from fleetodds.operators.staging import concurrently, local_frame, materialize
 from fleetodds.operators.updates import (
@@ -151,9 +152,8 @@ def retrain_with_outcomes(
     newest = F.col("snapshot_date") >= cutoff
 
     def retrain() -> tuple[DataFrame, RiskModel]:
-        history = _as_history(training)
-        changes = _label_changes(history, scoring, read_table(spark, data_dir, OUTCOME_TABLE))
-        merged = materialize(history.join(changes, "policy_id", "anti").unionByName(changes))
+        outcomes = read_table(spark, data_dir, OUTCOME_TABLE)
+        merged = stage_table(_extended_history(_as_history(training), scoring, outcomes))
         return merged, train_model(merged, ~newest)
 
     (merged, retrained), current = concurrently(spark, retrain, lambda: train_model(training))
@@ -197,6 +197,14 @@ def _as_history(training: DataFrame) -> DataFrame:
     )
 
 
+def _extended_history(history: DataFrame, scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The history with its new labels and the newly labelled policies."""
+    changes = stage_table(_label_changes(history, scoring, outcomes))
+    restated = changes.filter("original_target IS NOT NULL").select("policy_id")
+    touched, untouched = sift(history, restated, ["policy_id"])
+    return union_all([untouched, touched.join(restated, "policy_id", "anti"), changes])
+
+
 def _label_changes(history: DataFrame, scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The new row of each known policy that has an outcome; history supplies the features first.
 
