@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from fleetodds.errors import FitError
 from fleetodds.operators.categories import category_counts
 from fleetodds.operators.quantiles import exact_quantiles
-from fleetodds.operators.reshape import name_features, numeric_values, per_condition
+from fleetodds.operators.reshape import (
+    MAX_CONDITION_BITS,
+    name_features,
+    numeric_values,
+    per_bit,
+    per_condition,
+    with_condition_bits,
+)
 from fleetodds.operators.staging import concurrently
 from fleetodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -114,6 +121,9 @@ def learn_cohorts(
 
     ``labelled`` is read several times, so it should be stored or materialized.
     """
+    if 1 < len(conditions) <= MAX_CONDITION_BITS:
+        members = with_condition_bits(labelled, conditions, "cohort")
+        return _learn(members, conditions, numeric, categorical, bits="cohort")
     return _learn(per_condition(labelled, conditions, "cohort"), conditions, numeric, categorical)
 
 
@@ -129,11 +139,12 @@ def _learn(
     conditions: Sequence[Column],
     numeric: Sequence[str],
     categorical: Sequence[str],
+    bits: str | None = None,
 ) -> list[Cohort]:
     summaries, vocabularies = concurrently(
         members.sparkSession,
-        lambda: _summaries(members, ["target", *numeric]),
-        lambda: _vocabularies(members, categorical),
+        lambda: _summaries(members, ["target", *numeric], bits),
+        lambda: _vocabularies(members, categorical, bits),
     )
     cohorts = []
     for number, condition in enumerate(conditions):
@@ -151,17 +162,26 @@ def _learn(
     return cohorts
 
 
-def _summaries(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Row]:
+def _summaries(
+    members: DataFrame, features: Sequence[str], bits: str | None
+) -> dict[tuple[int, str], Row]:
     values = numeric_values(members, features, ["cohort"])
-    halves = exact_quantiles(values, ["cohort", "feature_no"], 2)
+    halves = exact_quantiles(values, ["cohort", "feature_no"], 2, bits)
     return {(row.cohort, row.feature): row for row in name_features(halves, features).collect()}
 
 
-def _vocabularies(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Vocabulary]:
+def _vocabularies(
+    members: DataFrame, features: Sequence[str], bits: str | None
+) -> dict[tuple[int, str], Vocabulary]:
     """Spark counts, sorts and picks the fills. A vocabulary is part of a model, and fits memory."""
     if not features:
         return {}
     counts = category_counts(members, features, ["cohort"]).filter("category IS NOT NULL")
+    if bits:
+        shares = per_bit(counts, bits).repartition("cohort", "feature")
+        counts = shares.groupBy("cohort", "feature", "category").agg(
+            F.expr("sum(policies) AS policies")
+        )
     vocabularies = counts.groupBy("cohort", "feature").agg(
         F.expr("sort_array(collect_list(category))"),
         F.expr("min(struct(-policies, category)).category"),

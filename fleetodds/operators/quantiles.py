@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetodds.functions.numbers import magnitude_cell
-from fleetodds.operators.joins import lookup_join, total_bytes
+from fleetodds.operators.joins import MAX_BROADCAST_BYTES, lookup_join, total_bytes
+from fleetodds.operators.reshape import per_bit
 from fleetodds.operators.staging import materialize
 
 # The most values of one span that a single task is asked to put in order.
@@ -33,14 +34,19 @@ _SPLITS_PER_SPAN = 4096
 _EXTENT = ("count(value) AS size", "min(value) AS low", "max(value) AS high")
 
 
-def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+def exact_quantiles(
+    values: DataFrame, by: Sequence[str], parts: int, bits: str | None = None
+) -> DataFrame:
     """Cut each group's values into equally filled parts.
 
     ``quantiles`` runs from minimum to maximum, and is empty without values. Each element has the
     linearly interpolated ``value`` and the number of values ``below`` it. The first pass also
     yields ``row_count``, the non-null ``value_count``, ``mean`` and the population ``variance``.
+
+    Groups may overlap: ``bits`` names a column of ``by`` in which a value has bit ``n`` set for
+    each group ``n`` that it belongs to. In the result, that column holds the group's number.
     """
-    spans = _narrow_down(values, by, parts, _COARSE_GRID, rank_error=0.0)
+    spans = _narrow_down(values, by, parts, _COARSE_GRID, rank_error=0.0, bits=bits)
     value = f"q.lower.low + (q.upper.low - q.lower.low) * q.remainder / {parts}"
     below = f"IF({value} > q.lower.low, q.upper.below, q.lower.below)"
     return _read_off(spans, by, parts, value, below)
@@ -75,30 +81,37 @@ def exact_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _narrow_down(
-    values: DataFrame, by: Sequence[str], parts: int, grid: int, rank_error: float
+    values: DataFrame,
+    by: Sequence[str],
+    parts: int,
+    grid: int,
+    rank_error: float,
+    bits: str | None = None,
 ) -> DataFrame:
     """The spans that hold a wanted rank, each of one value or smaller than the allowed error."""
     values = values.select(*by, "value", magnitude_cell("value", grid).alias("cell"))
     too_wide = f"(low < high AND size > {rank_error!r}D * totals.value_count)"
-    spans = _holding_wanted_ranks(_first_spans(values, by), parts)
+    spans = _holding_wanted_ranks(_first_spans(values, by, bits), parts)
     crowded = True
     while crowded:
-        spans = materialize(spans)
+        spans = materialize(spans.withColumn("span_no", F.monotonically_increasing_id()))
         unresolved = spans.filter(too_wide)
         largest, size = unresolved.select(F.max("size"), total_bytes()).first()
         if largest is None:
             break
         crowded = largest > MAX_SORTED_VALUES
-        inside = lookup_join(values, unresolved, [*by, "cell"], "inner", size)
-        narrower = _split_spans(inside.filter("value >= low AND value <= high"), by)
-        spans = spans.filter(f"NOT {too_wide}").unionByName(_holding_wanted_ranks(narrower, parts))
+        narrower = _split_spans(values, unresolved, size, by, bits)
+        resolved = spans.filter(f"NOT {too_wide}").drop("span_no")
+        spans = resolved.unionByName(_holding_wanted_ranks(narrower, parts))
     return spans
 
 
-def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _first_spans(values: DataFrame, by: Sequence[str], bits: str | None) -> DataFrame:
     """One span per grid cell."""
     moments = ("count(*) AS rows", "sum(value) AS total", "var_pop(value) AS spread")
     cells = values.groupBy(*by, "cell").agg(*map(F.expr, _EXTENT + moments))
+    if bits:
+        cells = _pooled_cells(per_bit(cells, bits), by)
     # The grid bounds how many rows a group brings into these windows.
     so_far = f"PARTITION BY {', '.join(by)} ORDER BY cell"
     group = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -120,13 +133,43 @@ def _first_spans(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_spans(inside: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Divide each span, which its group and its count of values below identify."""
+def _pooled_cells(shares: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join the shares that a group has of one cell."""
+    cell = f"OVER (PARTITION BY {', '.join(by)}, cell)"
+    gap = F.expr(f"try_divide(total, size) - try_divide(sum(total) {cell}, sum(size) {cell})")
+    return (
+        shares.repartition(*by)
+        .withColumn("gap", gap)
+        .groupBy(*by, "cell")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("size", "rows", "total")),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+            F.expr("try_divide(sum(size * (spread + gap * gap)), sum(size)) AS spread"),
+        )
+    )
+
+
+def _split_spans(
+    values: DataFrame, spans: DataFrame, span_bytes: int, by: Sequence[str], bits: str | None
+) -> DataFrame:
+    """Divide each span. Its values are counted by ``span_no``, and only the counts get the rest."""
+    keys = [name for name in (*by, "cell") if name != bits]
+    bounds = spans.selectExpr(*keys, "span_no", "size", "low", "high", f"{bits or 0} AS bit")
+    near = lookup_join(values, bounds, keys, "inner", span_bytes)
+    member = f"getbit({bits}, bit) = 1" if bits else "true"
+    inside = near.filter(f"{member} AND value >= low AND value <= high")
     part = f"""IF(size <= {MAX_SORTED_VALUES}, value,
                   floor((value - low) / (high - low) * {_SPLITS_PER_SPAN})) AS part"""
-    parts = inside.groupBy(*by, "cell", "totals", "below", F.expr(part)).agg(*map(F.expr, _EXTENT))
-    through = f"sum(size) OVER (PARTITION BY {', '.join(by)}, below ORDER BY part)"
-    return parts.withColumn("below", F.expr(f"below + {through} - size")).drop("part")
+    parts = (
+        inside.groupBy("span_no", F.expr(part))
+        .agg(*map(F.expr, _EXTENT))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY span_no ORDER BY part) - size AS before")
+    )
+    places = spans.select("span_no", *by, "cell", "totals", "below")
+    small = span_bytes <= MAX_BROADCAST_BYTES
+    placed = parts.join(F.broadcast(places) if small else places, "span_no")
+    return placed.withColumn("below", F.expr("below + before")).drop("span_no", "part", "before")
 
 
 def _holding_wanted_ranks(spans: DataFrame, parts: int) -> DataFrame:

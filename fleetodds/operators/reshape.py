@@ -7,6 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bits of a bigint, less its sign.
+MAX_CONDITION_BITS = 63
+
 
 def numeric_values(
     frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
@@ -42,6 +45,21 @@ def per_condition(frame: DataFrame, conditions: Sequence[Column], into: str) ->
     return tested.filter("_met").drop("_met")
 
 
+def with_condition_bits(frame: DataFrame, conditions: Sequence[Column], into: str) -> DataFrame:
+    """Each row that meets a condition, once, with bit ``n`` set if it meets condition ``n``.
+
+    Aggregating by the bits and then applying ``per_bit`` repeats the totals instead of the rows.
+    """
+    bits = (F.when(met, 1 << n).otherwise(0) for n, met in enumerate(conditions))
+    return frame.filter(reduce(or_, conditions)).withColumn(into, sum(bits).cast("bigint"))
+
+
+def per_bit(frame: DataFrame, column: str) -> DataFrame:
+    """Repeat each row for every bit that is set in the column, which then numbers that bit."""
+    numbers = f"filter(sequence(0, length(bin({column})) - 1), n -> getbit({column}, n) = 1)"
+    return frame.withColumn(column, F.explode(F.expr(numbers)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetodds.errors import DataError, FitError
-from fleetodds.model import newton
+from fleetodds.model import newton, preparation
 from fleetodds.model.evaluation import Candidate, best_strength
 from fleetodds.model.inputs import with_input_vector
 from fleetodds.model.preparation import learn_cohorts
@@ -161,3 +161,29 @@ def test_an_unfinished_fit_is_an_error(request, table):
 def test_near_ties_go_to_the_strongest_regularization():
     aucs = {0.001: 0.69, 0.01: 0.7, 0.1: 0.7000009, 1.0: 0.7}
     assert best_strength([Candidate(c, auc, 0, 0) for c, auc in aucs.items()]) == 0.01
+
+
+def test_overlapping_cohorts_count_a_value_once_and_learn_as_they_would_alone(spark, monkeypatch):
+    rows = spark.range(400).selectExpr(
+        "id",
+        "IF(id % 9 = 0, NULL, 1000 + sqrt(id)) AS x",
+        "IF(id < 150, 'b', IF(id % 7 = 0, NULL, 'a')) AS kind",
+        "int(id % 5 = 0) AS target",
+    )
+    conditions = [F.lit(True), F.expr("id < 200"), F.expr("x > 1010")]
+    alone = [learn_cohorts(rows, [condition], ["x"], ["kind"])[0] for condition in conditions]
+    counted, quantiles = [], preparation.exact_quantiles
+
+    def counting(values, *arguments):
+        counted.append(values.count())
+        return quantiles(values, *arguments)
+
+    monkeypatch.setattr(preparation, "exact_quantiles", counting)
+    together = learn_cohorts(rows, conditions, ["x"], ["kind"])
+    assert counted == [2 * 400]
+    for shared, own in zip(together, alone, strict=True):
+        assert (shared.rows, shared.claims) == (own.rows, own.claims)
+        assert shared.preparation.vocabularies == own.preparation.vocabularies
+        for one, other in zip(shared.preparation.scaled, own.preparation.scaled, strict=True):
+            assert one.name == other.name
+            assert astuple(one)[1:] == pytest.approx(astuple(other)[1:], abs=1e-9)
