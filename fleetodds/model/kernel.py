@@ -1,8 +1,8 @@
 """The arithmetic that each task does on its own rows during a fit.
 
-Categories are held as index arrays and derivatives as sparse sums, so a row costs the same however
-many categories the model has. This module is shipped to the executors by value, so it imports
-nothing from the package.
+Categories are held as index arrays and derivatives as sparse sums, so a row's cost is bounded
+however many categories the model has. This module is shipped to the executors by value, so it
+imports nothing from the package.
 """
 
 from collections import defaultdict
@@ -22,6 +22,12 @@ SUMS_SCHEMA = "fit int, sums binary"
 SUM = np.dtype([("place", np.int64), ("value", np.float64)])
 NO_SLOT = 2**31 - 1
 
+# Up to this many categories in a block, one matrix product sums by category faster than indexing.
+MAX_ONE_HOT = 128
+
+# That product takes so many rows at a time, which keeps its one-hot side in the processor's cache.
+_ONE_HOT_ROWS = 512
+
 
 class Design(NamedTuple):
     """How to build one cohort's inputs.
@@ -98,6 +104,7 @@ class _Inputs:
         self._dense_slots = dense = np.append(np.arange(len(design.scaled)), first)
         one, other = np.triu_indices(len(self._slots), 1)
         present, self._category_numbers = _numbered(self._slots)
+        self._category_count = len(present)
         pairs, self._pair_numbers = _numbered(self._slots[one] << 32 | self._slots[other])
         places = (
             [NO_SLOT << 32 | NO_SLOT],
@@ -120,12 +127,24 @@ class _Inputs:
             [(softplus - self._labels * log_odds).sum()],
             np.append(self._dense @ error, _sum_by(self._category_numbers, error)),
             (weighted @ self._dense.T).ravel() / 2,
-            *(_sum_by(self._category_numbers, line) for line in weighted),
+            *self._sums_by_category(weighted),
             _sum_by(self._category_numbers, curvature) / 2,
             _sum_by(self._pair_numbers, curvature),
         )
         return _as_sums(self._places, np.concatenate(values))
 
+    def _sums_by_category(self, lines: np.ndarray) -> Iterable[np.ndarray]:
+        if self._category_count > MAX_ONE_HOT:
+            return (_sum_by(self._category_numbers, line) for line in lines)
+        numbers = self._category_numbers.reshape(self._slots.shape)
+        sums = np.zeros((len(lines), self._category_count))
+        for start in range(0, lines.shape[1], _ONE_HOT_ROWS):
+            some = slice(start, start + _ONE_HOT_ROWS)
+            one_hot = np.zeros((lines[:, some].shape[1], self._category_count))
+            one_hot.ravel()[numbers[:, some] + np.arange(len(one_hot)) * self._category_count] = 1
+            sums += lines[:, some] @ one_hot
+        return sums
+
 
 def _inputs_by_cohort(block: bytes, designs: Mapping[int, Design]) -> Iterator[tuple[int, _Inputs]]:
     rows = pa.ipc.open_stream(block).read_next_batch()

@@ -1,7 +1,9 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from fleetodds.operators.reshape import per_condition
 from fleetodds.operators.splits import TUNING, in_period
 from fleetodds.plans import exploration, external_score, profile
 from fleetodds.plans.inputs import current_model, raw_scoring, raw_training, staged_training
+from fleetodds.sources.scratch import stage_table
 
 # The JVM interprets any method with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -85,3 +88,11 @@ def test_wide_expressions_stay_in_compiled_jvm_code(spark, sample_dir, explain):
         assert "Python" not in explain(frame)
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(frame, "codegen"))
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_what_one_task_staged_can_be_read_by_many(spark):
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("id", "int(id < 10) AS part")
+    files = stage_table(rows, ["part"]).inputFiles()
+    footers = [pq.read_metadata(urlparse(name).path) for name in files]
+    sizes = [each.row_group(n).num_rows for each in footers for n in range(each.num_row_groups)]
+    assert sum(sizes) == 400_000 and max(sizes) <= 100_000

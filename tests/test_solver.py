@@ -46,3 +46,27 @@ def test_the_search_ends_at_a_minimum(c):
         residuals = probability(search.weights @ inputs) - target
         gradient = inputs @ residuals + np.append(search.weights[:-1], 0) / c
         assert np.all(np.abs(gradient) <= 1e-6 * (1 + np.abs(inputs).max(axis=1))), seed
+
+
+def test_few_categories_are_summed_in_one_product_with_the_same_result(monkeypatch):
+    rng, size = np.random.default_rng(1), 1300
+    numbers = {f"x{number}": rng.normal(size=size) for number in range(12)}
+    kinds = {"kind": ["a", "b"], "state": ["CA", "NY", "TX", "unused"]}
+    texts = {name: rng.choice(values[:3], size) for name, values in kinds.items()}
+    rows = pa.table({**numbers, **texts, "target": rng.integers(2, size=size)})
+    blocks = list(kernel.pack(rows.append_column("cohorts", [[[0]] * size]).to_batches()))
+    design = kernel.Design(
+        tuple((name, 0.0, 0.0, 1.0) for name in numbers),
+        tuple((name, pa.array(values), values[0]) for name, values in kinds.items()),
+    )
+    weights, indexed, sum_by = rng.normal(size=12 + 6 + 1), [], kernel._sum_by
+    monkeypatch.setattr(kernel, "_sum_by", lambda *args: indexed.append(1) or sum_by(*args))
+
+    def derivatives():
+        (sums,) = kernel.loss_derivatives({0: design}, {0: {0: weights}}, blocks)
+        return dict(np.frombuffer(sums["sums"][0].as_py(), kernel.SUM).tolist())
+
+    by_product = derivatives()
+    assert len(indexed) < len(numbers)
+    monkeypatch.setattr(kernel, "MAX_ONE_HOT", 0)
+    assert by_product == pytest.approx(derivatives(), abs=1e-10)
