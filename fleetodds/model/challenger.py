@@ -1,5 +1,6 @@
 """A random forest that looks for the curves and interactions a logistic model can't express."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +14,9 @@ from fleetodds.model.scoring import with_contributions
 # Claims are rare and noisy, so a leaf needs many policies for its rate to mean anything.
 _FOREST_SETTINGS = {"numTrees": 24, "maxDepth": 6, "minInstancesPerNode": 50, "seed": 7}
 
+# The forest caches some 300 bytes a row, several times what the row takes in a Parquet split.
+MAX_TASK_ROWS = 150_000
+
 
 @dataclass(frozen=True)
 class Challenger:
@@ -31,7 +35,8 @@ class Challenger:
     def fit(cls, labelled: DataFrame, base: RiskModel) -> "Challenger":
         """Grow the forest; ``base`` must not have seen rows that it will be tested on."""
         learner = RandomForestRegressor(labelCol="target", **_FOREST_SETTINGS)
-        return cls(base, learner.fit(_with_features(labelled, base).select("target", "features")))
+        rows = _with_features(labelled, base).select("target", "features")
+        return cls(base, learner.fit(_in_small_tasks(rows)))
 
     def with_score(self, policies: DataFrame, into: str) -> DataFrame:
         """Add the forest's claim probability."""
@@ -39,6 +44,16 @@ class Challenger:
         return scored.selectExpr(*policies.columns, f"prediction AS {into}")
 
 
+def _in_small_tasks(rows: DataFrame) -> DataFrame:
+    """All rows, dealt out evenly if any task would hold too many."""
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    largest, total = sizes.select(F.max("count"), F.sum("count")).first()
+    if not total or largest <= MAX_TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(total / MAX_TASK_ROWS / cores) * cores)
+
+
 def _with_features(policies: DataFrame, base: RiskModel) -> DataFrame:
     values = F.expr("contributions || array(risk_score)")
     return with_contributions(policies, base).withColumn("features", array_to_vector(values))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetodds.errors import DataError, FitError
-from fleetodds.model import newton, preparation
+from fleetodds.model import challenger, newton, preparation
 from fleetodds.model.evaluation import Candidate, best_strength
 from fleetodds.model.inputs import with_input_vector
 from fleetodds.model.preparation import learn_cohorts
@@ -187,3 +187,15 @@ def test_overlapping_cohorts_count_a_value_once_and_learn_as_they_would_alone(sp
         for one, other in zip(shared.preparation.scaled, own.preparation.scaled, strict=True):
             assert one.name == other.name
             assert astuple(one)[1:] == pytest.approx(astuple(other)[1:], abs=1e-9)
+
+
+def test_the_forest_gets_all_rows_in_tasks_of_bounded_size(policies, model, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(challenger, "MAX_TASK_ROWS", 40)
+    monkeypatch.setattr(
+        challenger.RandomForestRegressor,
+        "fit",
+        lambda _, rows: sizes.extend(rows.rdd.glom().map(len).collect()),
+    )
+    challenger.Challenger.fit(policies.coalesce(1), model)
+    assert sum(sizes) == policies.count() and max(sizes) <= 40
