@@ -23,6 +23,7 @@ from fleetodds.model import kernel
 from fleetodds.model.linear_system import NOISE, solve
 from fleetodds.model.preparation import Cohort, Preparation
 from fleetodds.model.risk_model import Fit, RiskModel
+from fleetodds.session import default_settings
 
 cloudpickle.register_pickle_by_value(kernel)
 
@@ -31,6 +32,9 @@ MAX_COLLECTED_BYTES = 64 * 2**20
 _MERGE_FAN_IN = 64
 _BYTES_PER_INPUT = 1024
 
+# One row is a whole block, so Spark's limit on rows doesn't bound a batch on its way to Python.
+_PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # A fit ends with the first step that promises to lower the summed log loss by less than this.
 _TOLERANCE = 1e-7
 
@@ -54,13 +58,14 @@ def fit_by_newton(
     )
     searches = [_Search(fit, numbers[fit.cohort]) for fit in fits]
     try:
-        tasks = blocks.rdd.getNumPartitions()
-        for _ in range(max_passes):
-            unfinished = {n: search for n, search in enumerate(searches) if not search.finished}
-            for number, sums in _sum_derivatives(blocks, tasks, designs, unfinished):
-                searches[number].advance(sums)
-            if all(search.finished for search in searches):
-                return [search.model() for search in searches]
+        with default_settings(members.sparkSession, _PASS_SETTINGS):
+            tasks = blocks.rdd.getNumPartitions()
+            for _ in range(max_passes):
+                unfinished = {n: search for n, search in enumerate(searches) if not search.finished}
+                for number, sums in _sum_derivatives(blocks, tasks, designs, unfinished):
+                    searches[number].advance(sums)
+                if all(search.finished for search in searches):
+                    return [search.model() for search in searches]
     finally:
         blocks.unpersist()
     raise FitError(f"the fit didn't converge within {max_passes} passes")

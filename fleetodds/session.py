@@ -1,7 +1,9 @@
 """Creating a Spark session for the jobs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ _CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks rely on each default, by session and name.
+_HOLDERS = Counter()
+_HOLDING = Lock()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -32,12 +38,22 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Until the block ends, apply those of the settings that the session leaves open."""
-    unset = defaults.keys() - spark.conf.getAll.keys()
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    """Until the block ends, apply those of the settings that the session leaves open.
+
+    Where blocks overlap, as in threads, a setting stays until the last of them ends.
+    """
+    with _HOLDING:
+        unset = defaults.keys() - spark.conf.getAll.keys()
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        held = [name for name in defaults if name in unset or _HOLDERS[spark, name]]
+        _HOLDERS.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _HOLDING:
+            for name in held:
+                _HOLDERS[spark, name] -= 1
+                if not _HOLDERS[spark, name]:
+                    del _HOLDERS[spark, name]
+                    spark.conf.unset(name)

@@ -1,5 +1,6 @@
 """Preparing, fitting, saving and applying a model."""
 
+from contextlib import ExitStack
 from dataclasses import astuple
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetodds.errors import DataError, FitError
-from fleetodds.model import challenger, newton, preparation
+from fleetodds.model import challenger, kernel, newton, preparation
 from fleetodds.model.evaluation import Candidate, best_strength
 from fleetodds.model.inputs import with_input_vector
 from fleetodds.model.preparation import learn_cohorts
@@ -19,6 +20,7 @@ from fleetodds.operators import joins
 from fleetodds.operators.staging import local_frame
 from fleetodds.plans.features import feature_matrix
 from fleetodds.plans.inputs import staged_training
+from fleetodds.session import default_settings
 from fleetodds.settings import Settings
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -199,3 +201,45 @@ def test_the_forest_gets_all_rows_in_tasks_of_bounded_size(policies, model, monk
     )
     challenger.Challenger.fit(policies.coalesce(1), model)
     assert sum(sizes) == policies.count() and max(sizes) <= 40
+
+
+@pytest.fixture
+def small_batches_only(monkeypatch):
+    """Makes a fit fail if a task is handed more than 6 MB of blocks at once."""
+    loss_derivatives = kernel.loss_derivatives
+
+    def checked(batch):
+        if batch.nbytes > 6 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(
+        kernel,
+        "loss_derivatives",
+        lambda designs, points, batches: loss_derivatives(designs, points, map(checked, batches)),
+    )
+
+
+@pytest.fixture
+def one_large_task(spark):
+    """Some 16 MB of random inputs in a single partition, and their cohort."""
+    names = [f"x{number}" for number in range(10)]
+    inputs = (f"randn({seed}) AS {name}" for seed, name in enumerate(names))
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("int(id % 4 = 0) AS target", *inputs)
+    unscaled = preparation.Preparation.unscaled(names)
+    return rows, preparation.Cohort(F.lit(True), 200_000, 50_000, unscaled)
+
+
+def test_a_large_task_is_fitted_in_small_batches(one_large_task, small_batches_only):
+    rows, everything = one_large_task
+    (fitted,) = fit_models(rows, [Fit(everything, 0.01)])
+    assert with_risk_score(rows, fitted).agg(F.avg("risk_score")).first()[0] == pytest.approx(0.25)
+
+
+def test_a_default_setting_outlasts_the_first_of_two_fits(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with ExitStack() as second:
+        with default_settings(spark, {name: "4m"}):
+            second.enter_context(default_settings(spark, {name: "4m"}))
+        assert name in spark.conf.getAll
+    assert name not in spark.conf.getAll
