@@ -25,20 +25,14 @@ _WORKING_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-# A task writes to a few partitions side by side, instead of sorting and spilling its rows first.
-_DIVIDING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 # A row group goes to one reader, so groups of millions of short rows would leave cores idle.
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
 
 
 def stage_table(frame: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a table that lasts until the application ends."""
-    folder = _new_folder(frame.sparkSession)
-    if not divided_by:
-        return _write(folder, frame)
-    with default_settings(frame.sparkSession, _DIVIDING_SETTINGS):
-        return _write(folder, frame, divided_by, **_SMALL_ROW_GROUPS)
+    options = _SMALL_ROW_GROUPS if divided_by else {}
+    return _write(_new_folder(frame.sparkSession), frame, divided_by, **options)
 
 
 @contextmanager
