@@ -243,3 +243,11 @@ def test_a_default_setting_outlasts_the_first_of_two_fits(spark):
             second.enter_context(default_settings(spark, {name: "4m"}))
         assert name in spark.conf.getAll
     assert name not in spark.conf.getAll
+
+
+def test_fits_with_and_without_a_leak_share_small_batches(one_large_task, small_batches_only):
+    rows, everything = one_large_task
+    fits = [Fit(everything, 0.01, without=("x0",)), Fit(everything, 0.01)]
+    honest, leaky = fit_models(rows.withColumn("x0", F.expr("x0 + target")), fits)
+    assert "x0" not in honest.weights
+    assert leaky.weights["x0"] == pytest.approx(1, abs=0.03)
