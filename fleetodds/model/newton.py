@@ -23,7 +23,7 @@ from fleetodds.model import kernel
 from fleetodds.model.linear_system import NOISE, solve
 from fleetodds.model.preparation import Cohort, Preparation
 from fleetodds.model.risk_model import Fit, RiskModel
-from fleetodds.session import default_settings
+from fleetodds.session import limited_batches
 
 cloudpickle.register_pickle_by_value(kernel)
 
@@ -33,7 +33,7 @@ _MERGE_FAN_IN = 64
 _BYTES_PER_INPUT = 1024
 
 # One row is a whole block, so Spark's limit on rows doesn't bound a batch on its way to Python.
-_PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_MAX_BATCH_BYTES = 4 * 2**20
 
 # A fit ends with the first step that promises to lower the summed log loss by less than this.
 _TOLERANCE = 1e-7
@@ -58,7 +58,7 @@ def fit_by_newton(
     )
     searches = [_Search(fit, numbers[fit.cohort]) for fit in fits]
     try:
-        with default_settings(members.sparkSession, _PASS_SETTINGS):
+        with limited_batches(members.sparkSession, _MAX_BATCH_BYTES):
             tasks = blocks.rdd.getNumPartitions()
             for _ in range(max_passes):
                 unfinished = {n: search for n, search in enumerate(searches) if not search.finished}

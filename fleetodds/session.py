@@ -1,8 +1,8 @@
 """Creating a Spark session for the jobs."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -20,8 +20,12 @@ _CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# How many open blocks rely on each default, by session and name.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTE_UNITS = {"k": 2**10, "m": 2**20, "g": 2**30}
+
+# By session and name: how many open blocks rely on a setting, and what it was before them.
 _HOLDERS = Counter()
+_REPLACED = {}
 _HOLDING = Lock()
 
 
@@ -36,17 +40,35 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
     """Until the block ends, apply those of the settings that the session leaves open.
 
     Where blocks overlap, as in threads, a setting stays until the last of them ends.
     """
+    return _held_settings(spark, defaults, keeps=lambda own: True)
+
+
+def limited_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager:
+    """Until the block ends, cut batches on their way to Python once they reach so many bytes.
+
+    A lower limit of the session stays. A higher one comes back when the last such block ends.
+    """
+    limit = {_BATCH_BYTES: str(max_bytes)}
+    return _held_settings(spark, limit, keeps=lambda own: _as_bytes(own) <= max_bytes)
+
+
+@contextmanager
+def _held_settings(
+    spark: SparkSession, settings: Mapping[str, str], keeps: Callable[[str], bool]
+) -> Iterator[None]:
+    """Apply each setting meanwhile, unless ``keeps`` accepts the session's own value."""
     with _HOLDING:
-        unset = defaults.keys() - spark.conf.getAll.keys()
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        held = [name for name in defaults if name in unset or _HOLDERS[spark, name]]
+        own = spark.conf.getAll
+        for name, value in settings.items():
+            if name not in own or not keeps(own[name]):
+                spark.conf.set(name, value)
+                _REPLACED.setdefault((spark, name), own.get(name))
+        held = [name for name in settings if (spark, name) in _REPLACED]
         _HOLDERS.update((spark, name) for name in held)
     try:
         yield
@@ -56,4 +78,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                 _HOLDERS[spark, name] -= 1
                 if not _HOLDERS[spark, name]:
                     del _HOLDERS[spark, name]
-                    spark.conf.unset(name)
+                    if (earlier := _REPLACED.pop((spark, name))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, earlier)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as '65536', '64k' or '64MB'."""
+    size = size.strip().lower().removesuffix("b")
+    return int(size[:-1]) * _BYTE_UNITS[size[-1]] if size[-1] in _BYTE_UNITS else int(size)

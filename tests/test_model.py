@@ -20,11 +20,14 @@ from fleetodds.operators import joins
 from fleetodds.operators.staging import local_frame
 from fleetodds.plans.features import feature_matrix
 from fleetodds.plans.inputs import staged_training
-from fleetodds.session import default_settings
+from fleetodds.session import default_settings, limited_batches
 from fleetodds.settings import Settings
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @pytest.fixture(scope="module")
 def policies(spark, awkward_dir):
@@ -251,3 +254,64 @@ def test_fits_with_and_without_a_leak_share_small_batches(one_large_task, small_
     honest, leaky = fit_models(rows.withColumn("x0", F.expr("x0 + target")), fits)
     assert "x0" not in honest.weights
     assert leaky.weights["x0"] == pytest.approx(1, abs=0.03)
+
+
+@pytest.fixture
+def batch_settings(spark):
+    """The session's settings, from which any limits on batches go again after the test."""
+    yield spark.conf
+    spark.conf.unset(BATCH_BYTES)
+    spark.conf.unset(BATCH_ROWS)
+
+
+def test_batches_stay_small_where_the_session_allows_large_ones(
+    one_large_task, small_batches_only, batch_settings
+):
+    rows, everything = one_large_task
+    fits = [Fit(everything, 0.01, without=("x0",)), Fit(everything, 0.01)]
+    expected = fit_models(rows, fits)
+    batch_settings.set(BATCH_BYTES, "64m")
+    assert fit_models(rows, fits) == expected
+    assert batch_settings.getAll[BATCH_BYTES] == "64m"
+
+
+def test_blocks_stay_small_where_the_session_allows_any_number_of_rows(
+    one_large_task, batch_settings, monkeypatch
+):
+    rows, everything = one_large_task
+    largest, one_pass = [], newton._sum_derivatives
+
+    def measuring(blocks, *arguments):
+        sums = one_pass(blocks, *arguments)
+        largest.append(blocks.agg(F.max(F.length("block"))).first()[0])
+        return sums
+
+    monkeypatch.setattr(newton, "_sum_derivatives", measuring)
+    batch_settings.set(BATCH_BYTES, "64m")
+    batch_settings.set(BATCH_ROWS, "0")
+    fit_models(rows, [Fit(everything, 0.01)])
+    assert max(largest) < 5 * 2**20
+
+
+@pytest.mark.parametrize(
+    ("own", "meanwhile"),
+    [("1g", "4096"), ("64MB", "4096"), ("4097b", "4096"), ("4k", "4k"), ("1000", "1000")],
+)
+def test_a_batch_limit_is_only_lowered_and_comes_back_after_the_last_fit(
+    spark, batch_settings, own, meanwhile
+):
+    batch_settings.set(BATCH_BYTES, own)
+    with pytest.raises(FitError), ExitStack() as second:
+        with limited_batches(spark, 4096):
+            second.enter_context(limited_batches(spark, 4096))
+        assert batch_settings.getAll[BATCH_BYTES] == meanwhile
+        raise FitError("the second fit fails")
+    assert batch_settings.getAll[BATCH_BYTES] == own
+
+
+def test_a_batch_limit_that_outlasts_a_default_leaves_no_setting_behind(spark, batch_settings):
+    with ExitStack() as fit:
+        with default_settings(spark, {BATCH_BYTES: "8m"}):
+            fit.enter_context(limited_batches(spark, 4096))
+        assert batch_settings.getAll[BATCH_BYTES] == "4096"
+    assert BATCH_BYTES not in batch_settings.getAll
