@@ -12,6 +12,7 @@ are matched one by one.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
@@ -33,7 +34,7 @@ from fleetodds.llm.batches import (
 )
 from fleetodds.llm.corpus import ROW_KEY, ROW_KEY_FIELDS, beside_texts, join_counted, keyed_texts
 from fleetodds.llm.spans import merged_spans, remove_spans
-from fleetodds.sources.scratch import Stage, stage_table, working_tables
+from fleetodds.sources.scratch import Stage, bucketed_table, stage_table, working_tables
 
 # A random value for each byte. The hash shifts left once per byte, so it spans as many bytes as it
 # has bits.
@@ -45,6 +46,8 @@ _HASH_BITS = 16
 _ANCHOR_SCHEMA = f"{ROW_KEY_FIELDS}, start int, end int, digest long"
 _CONTENT_SCHEMA = f"{_ANCHOR_SCHEMA}, digest_rest long, lead int, tail int"
 
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+
 
 def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100) -> DataFrame:
     """Cut out of each ``text`` every run of ``min_bytes`` or more that a smaller id has too.
@@ -62,8 +65,7 @@ def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100
         raise ValueError("the radius must be at least 2, to leave characters whole")
     if min_bytes < _HASH_BITS:
         raise ValueError(f"min_bytes must be at least the {_HASH_BITS} that the hash spans")
-    texts = keyed_texts(docs)
-    with working_tables(docs.sparkSession) as stage:
+    with working_tables(docs.sparkSession) as stage, _stored_texts(docs, min_bytes) as texts:
         chunks = texts.mapInArrow(partial(_chunks, radius, min_bytes), _CONTENT_SCHEMA)
         settled = _copies(chunks, stage)
         suspects = _suspects(texts, settled, min_bytes, stage)
@@ -74,6 +76,13 @@ def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100
     return remove_spans(docs, removed)
 
 
+def _stored_texts(docs: DataFrame, width: int) -> AbstractContextManager[DataFrame]:
+    """The texts that hold a window, bucketed so that findings come to them in every later join."""
+    buckets = min(int(docs.sparkSession.conf.get(name)) for name in _BUCKET_LIMITS)
+    texts = keyed_texts(docs).filter(F.octet_length("text") >= width)
+    return bucketed_table(texts.repartition(buckets, *ROW_KEY), ROW_KEY, buckets)
+
+
 def _suspects(texts: DataFrame, settled: DataFrame, width: int, keep: Stage) -> DataFrame:
     """The texts with unsettled windows that another document may have, and those as ``spans``.
 

@@ -43,7 +43,7 @@ def working_tables(spark: SparkSession) -> Iterator[Stage]:
 
 
 @contextmanager
-def bucketed_table(frame: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+def bucketed_table(frame: DataFrame, key: str | Sequence[str], buckets: int) -> Iterator[DataFrame]:
     """Store the rows until the block ends, so that grouping them by the key needs no shuffle.
 
     Each task should hold few keys, as it writes a file for each. Only a catalog can record buckets,

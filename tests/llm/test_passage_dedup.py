@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetodds.llm.chunk_dedup import GEAR, chunk_offsets, drop_repeated_chunks, gear_hashes
 from fleetodds.llm.suffix_dedup import drop_repeated_passages
+from fleetodds.sources import scratch
 from tests.llm.samples import ODD_TEXTS, corpus, edited, prose, rank, words
 
 PASSAGE = prose("passage", 60)
@@ -92,6 +93,21 @@ def odd_docs(spark, odd_rows):
     return corpus(spark, odd_rows).withColumns(extra)
 
 
+@pytest.fixture
+def shuffles(monkeypatch, capsys):
+    """Grows by the column names of each shuffle that is planned on the way to a scratch table."""
+    found, write = [], scratch._write
+
+    def recording(folder, frame, *args, **options):
+        frame.explain("formatted")
+        for columns in re.findall(r"\d\) Exchange\nInput (.*)", capsys.readouterr().out):
+            found.append(set(re.findall(r"(\w+)#", columns)))
+        return write(folder, frame, *args, **options)
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    return found
+
+
 def test_the_gear_hash_is_the_rolling_one():
     data, state, expected = np.frombuffer(PASSAGE.encode(), np.uint8), 0, []
     for byte in data:
@@ -119,6 +135,22 @@ def test_chunks_of_odd_rows_match_a_direct_count(odd_docs, odd_rows):
     assert result(drop_repeated_chunks(odd_docs)) == Counter(brute_force(odd_rows, byte_windows))
 
 
+def test_stored_texts_are_searched_without_another_shuffle(spark, shuffles):
+    rows = [(n, f"{prose(n, 30)} {PASSAGE}") for n in range(3)]
+    tables = spark.catalog.listTables()
+    shortened = drop_repeated_chunks(corpus(spark, rows))
+    assert result(shortened) == Counter(brute_force(rows, byte_windows))
+    assert shuffles and not any("text" in columns for columns in shuffles)
+    assert spark.catalog.listTables() == tables
+
+
+def test_rows_without_an_id_or_a_window_and_repeated_rows_all_come_back(spark):
+    run = "".join(random.Random(3).choices(ascii_lowercase, k=100))
+    rows = [(n, text) for n in (None, 1, 1, 2) for text in (None, "", run[1:], run, PASSAGE)]
+    shortened = drop_repeated_chunks(corpus(spark, rows))
+    assert result(shortened) == Counter(brute_force(rows, byte_windows))
+
+
 @pytest.mark.parametrize("letters", [2, 3])
 def test_passages_of_51_short_words_go_whole(spark, letters):
     def passage(seed):
