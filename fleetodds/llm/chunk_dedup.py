chunk_dedup: match digests in one shuffle instead of two

Symptom: Chunk dedup still shuffled 11 times its input, and took too much CPU and disk.
Evidence: All 75 million chunk, anchor and window digests of 0.51 GB were stored, shuffled to be counted, and shuffled again to be joined to the counts, 4,142 MB in all.
Fix: Find each digest's first holder with a window over one shuffle. The surplus rows of a common digest are salted by batch, and only those that find no match there take the counted join. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1112 -> 1316 s, shuffle 9.16 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 4.97 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 9140 -> 6778 s, shuffle 93.73 -> 55.10 GB, spill 0.24 -> 0.00 GB, read 68.52 -> 54.45 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 0.6 GB of input CPU 620 -> 753 s, shuffle 1.97 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.60 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 176 -> 101 MB.

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,7 +25,9 @@ from fleetodds.llm.batches import (
     BATCH_BYTES,
     GOLDEN_GAMMA,
     is_blank,
+    is_repeated,
     offsets_of,
+    owners_of,
     run_bounds,
     scramble,
     small_batches,
@@ -43,9 +45,13 @@ _HASH_BITS = 16
 
 # A row stands for the windows that begin from ``start`` up to ``end``. Of the bytes in them, the
 # first ``lead`` and the last ``tail`` belong to words or characters that reach beyond.
-_ANCHOR_SCHEMA = f"{ROW_KEY_FIELDS}, start int, end int, digest long"
+_ANCHOR_SCHEMA = f"{ROW_KEY_FIELDS}, start int, end int, salt int, digest long"
 _CONTENT_SCHEMA = f"{_ANCHOR_SCHEMA}, digest_rest long, lead int, tail int"
 
+# Of the rows that have one key in a batch, so many stay unsalted. A key that just two rows of the
+# corpus share, as most shared keys do, is thereby known to have no others.
+_UNSALTED_ROWS = 3
+
 _BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
 
@@ -70,7 +76,8 @@ def drop_repeated_chunks(docs: DataFrame, radius: int = 20, min_bytes: int = 100
         settled = _copies(chunks, stage)
         suspects = _suspects(texts, settled, min_bytes, stage)
         windows = suspects.mapInArrow(partial(_single_windows, min_bytes), _CONTENT_SCHEMA)
-        copies = settled.unionByName(_copies(windows, stage))
+        singles = _copies(windows.drop("end"), stage).withColumn("end", F.col("start") + 1)
+        copies = settled.unionByName(singles)
         in_bytes = {"start": F.expr("start + lead"), "end": F.expr("end - tail") + min_bytes - 1}
         removed = stage_table(merged_spans(copies.withColumns(in_bytes)))
     return remove_spans(docs, removed)
@@ -104,17 +111,36 @@ def _copies(contents: DataFrame, keep: Stage) -> DataFrame:
 
 
 def _shared(rows: DataFrame, key: list[str], wanted: str, keep: Stage) -> DataFrame:
-    """The wanted rows among those whose key several documents have; ``keeper`` is the first one."""
-    with working_tables(rows.sparkSession) as stage:
-        rows = stage(rows)
-        counted = rows.groupBy(*key).agg(
-            F.min("doc_key").alias("keeper"),
-            F.max("doc_key").alias("last_holder"),
-            F.count("*").alias("n_rows"),
-        )
-        shared = stage(counted.filter("keeper < last_holder").drop("last_holder"))
-        holders = join_counted(rows, shared, key, ["doc_key", "start"])
-        return keep(holders.filter(wanted).drop(*key, "keeper", "n_rows"))
+    """The wanted rows among those whose key several documents have; ``keeper`` is the first one.
+
+    One shuffle by key and salt decides nearly all rows, as a key's first and last holder are
+    unsalted. Only a salted row that finds no match beside it has to look those two up.
+    """
+    beside = Window.partitionBy(*key, "salt")
+    is_salted = F.col("salt") > 0
+    marks = {
+        "is_found": (F.col("keeper") < F.max("doc_key").over(beside)) & F.expr(wanted),
+        "is_common": is_salted | (F.count("*").over(beside) >= _UNSALTED_ROWS),
+    }
+    marked = rows.withColumn("keeper", F.min("doc_key").over(beside)).withColumns(marks)
+    marked = keep(marked.filter(F.col("is_found") | is_salted).drop("salt"))
+    looked_up = keep(_looked_up(marked.filter("is_common"), key, keep).filter(wanted))
+    return marked.filter("is_found").unionByName(looked_up).drop(*key, "keeper", *marks)
+
+
+def _looked_up(common: DataFrame, key: list[str], keep: Stage) -> DataFrame:
+    """The rows not yet found whose key several documents have, with the first one as ``keeper``."""
+    is_open = ~F.col("is_found")
+    counted = common.groupBy(*key).agg(
+        F.min("keeper").alias("keeper"),
+        F.max("doc_key").alias("last_holder"),
+        F.count_if(is_open).alias("n_rows"),
+    )
+    shared = keep(counted.filter("keeper < last_holder AND n_rows > 0").drop("last_holder"))
+    open_rows = common.filter(is_open).drop("keeper")
+    # Few keys have many rows here, which needn't be sorted if the keys are hashed.
+    holders = join_counted(open_rows, shared.hint("shuffle_hash"), key, ["doc_key", "start"])
+    return holders.drop("n_rows")
 
 
 def _with_spans(texts: DataFrame, windows: DataFrame, how: str) -> DataFrame:
@@ -188,14 +214,24 @@ class _Windows:
         digests = np.fromiter(map(xxh3_128_digest, stretches), "S16", len(starts))
         return digests.view(np.int64).reshape(-1, 2).T
 
-    def rows(self, starts: np.ndarray, ends: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-        """A row for each range of windows, in the offsets of its own text."""
+    def rows(
+        self, starts: np.ndarray, ends: np.ndarray, key: dict[str, np.ndarray], **more: np.ndarray
+    ) -> pa.RecordBatch:
+        """A row for each range of windows, in the offsets of its own text.
+
+        The surplus rows of a common key get the batch's own ``salt``, and all others 0. A retried
+        task salts the same rows, since the stored texts come in the same batches.
+        """
         owners = self.owners(starts)
+        is_salted = _is_surplus(self.batch["doc_key"].to_numpy()[owners], *key.values())
+        salt = 1 + self.batch["text_hash"][0].as_py() % (2**31 - 1)
         return pa.record_batch(
             {
                 **{name: self.batch[name].take(owners) for name in ROW_KEY},
                 "start": (starts - self.offsets[owners]).astype(np.int32),
                 "end": (ends - self.offsets[owners]).astype(np.int32),
+                "salt": np.where(is_salted, salt, 0).astype(np.int32),
+                **key,
                 **more,
             }
         )
@@ -204,11 +240,12 @@ class _Windows:
         """Such rows with a digest of all bytes in their windows, and their margins."""
         stops = ends + self.width - 1
         digest, rest = self.digests(starts, stops)
+        key = {"digest": digest, "digest_rest": rest}
         blank = is_blank(self.data)
         after_blank, before_blank = np.r_[True, blank], np.r_[blank, True]
         lead = self._margins(starts, 1, after_blank & ~before_blank)
         tail = self._margins(stops, -1, after_blank | before_blank)
-        return self.rows(starts, ends, digest=digest, digest_rest=rest, lead=lead, tail=tail)
+        return self.rows(starts, ends, key, lead=lead, tail=tail)
 
     def _margins(self, places: np.ndarray, direction: int, is_fit: np.ndarray) -> np.ndarray:
         """How far each place is from a fit one; if none is near, from the edge of a character."""
@@ -225,6 +262,18 @@ class _Windows:
         return bases + starts.to_numpy(), bases + ends.to_numpy()
 
 
+def _is_surplus(doc_keys: np.ndarray, *key: np.ndarray) -> np.ndarray:
+    """Which rows are left once each key keeps a few, which include its first and last holder."""
+    repeated = np.flatnonzero(is_repeated(key[0]))
+    order = repeated[np.lexsort([column[repeated] for column in (doc_keys, *key)])]
+    bounds = run_bounds(*(column[order] for column in key))
+    ranks = np.arange(len(order)) - bounds[owners_of(bounds)]
+    is_surplus = np.zeros(len(doc_keys), bool)
+    is_surplus[order] = ranks >= _UNSALTED_ROWS - 1
+    is_surplus[order[bounds[1:] - 1]] = False
+    return is_surplus
+
+
 def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers in some ranges."""
     before = offsets_of(ends - starts)
@@ -267,7 +316,7 @@ def _anchors(
         digests, _ = windows.digests(anchors, anchors + size)
         runs = run_bounds(digests, skipped[picks[:-1]])
         first, last = picks[runs[:-1]], picks[runs[1:]] - 1
-        yield windows.rows(starts[first], starts[last] + 1, digest=digests[runs[:-1]])
+        yield windows.rows(starts[first], starts[last] + 1, {"digest": digests[runs[:-1]]})
 
 
 def _single_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,11 @@ from itertools import pairwise
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetodds.llm import chunk_dedup
 from fleetodds.llm.chunk_dedup import GEAR, chunk_offsets, drop_repeated_chunks, gear_hashes
 from fleetodds.llm.suffix_dedup import drop_repeated_passages
 from fleetodds.sources import scratch
@@ -151,6 +153,37 @@ def test_rows_without_an_id_or_a_window_and_repeated_rows_all_come_back(spark):
     assert result(shortened) == Counter(brute_force(rows, byte_windows))
 
 
+def test_digests_without_a_match_are_never_stored_for_a_second_shuffle(spark, monkeypatch):
+    counts, write = [], scratch._write
+
+    def counting(*args, **options):
+        table = write(*args, **options)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_write", counting)
+    drop_repeated_chunks(corpus(spark, [(n, prose(n, 200)) for n in range(20)]))
+    assert counts and not any(counts)
+
+
+def test_a_common_chunk_is_salted_but_for_its_first_and_last_holders():
+    ids = random.Random(1).sample(range(50), 50)
+    batch = pa.record_batch({"doc_key": ids, "text_hash": [-7] * 50, "text": [PASSAGE] * 50})
+    (rows,) = chunk_dedup._chunks(20, 100, [batch])
+    unsalted = Counter(row["doc_key"] for row in rows.to_pylist() if row["salt"] <= 0)
+    assert unsalted == dict.fromkeys([0, 1, 49], len(rows) // 50)
+
+
+def test_salted_rows_find_a_first_holder_in_another_task(spark, scattered):
+    def text(n):
+        return " ".join(f"{prose(f'{n}-{turn}', 3)} {PASSAGE}" for turn in range(4))
+
+    rows = [(n, text(n)) for n in range(40)]
+    rows += [(0, text(40)), rows[7], (None, text(41)), (41, f"{prose('own', 40)} " * 6)]
+    shortened = drop_repeated_chunks(corpus(spark, rows))
+    assert result(shortened) == Counter(brute_force(rows, byte_windows))
+
+
 @pytest.mark.parametrize("letters", [2, 3])
 def test_passages_of_51_short_words_go_whole(spark, letters):
     def passage(seed):
