@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from fleetodds.operators.joins import join_groups
 from fleetodds.operators.staging import materialize
 
+# A run with no more rows than this is a fair load for one task, however small the others are.
+MAX_RUN_ROWS = 1_000_000
+
 
 def row_numbers(
     frame: DataFrame,
@@ -20,26 +23,41 @@ def row_numbers(
     into: str,
     by: Sequence[str] = (),
     size_into: str | None = None,
+    in_runs: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1, optionally adding the group's size.
 
     The order should end in a unique column: rows that tie share a piece and are numbered freely.
+
+    ``in_runs`` says instead that rows which tie follow each other in one partition, as those of a
+    file split do. They then keep their order, and each such run is a piece as it stands. The order
+    must be ascending, and the runs few beside the rows.
     """
-    ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    if in_runs:
+        arranged, run = frame.withColumn("_run", F.struct(*order)), ["_run"]
+    else:
+        arranged, run = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order), []
+    piece = [*run, "_piece"]
     places = ("spark_partition_id() AS _piece", "monotonically_increasing_id() AS _place")
-    pieces = materialize(ranged.selectExpr("*", *places))
-    shifts = _per_piece(pieces, by, "count(*) AS rows", "max(_place) AS last_place").selectExpr(
-        "_piece",
+    pieces = materialize(arranged.selectExpr("*", *places))
+    sizes = _per_piece(pieces, [*run, *by], "count(*) AS rows", "max(_place) AS last_place")
+    if in_runs:
+        sizes = materialize(sizes).coalesce(1)
+        if _has_overlong_run(sizes):
+            pieces = pieces.repartition("_place")
+    in_order = f"{_same_group(by)} ORDER BY {', '.join(piece)}"
+    shifts = sizes.selectExpr(
+        *piece,
         *by,
-        f"sum(rows) OVER ({_same_group(by)} ORDER BY _piece) - last_place AS _shift",
+        f"sum(rows) OVER ({in_order}) - last_place AS _shift",
         f"sum(rows) OVER ({_same_group(by)}) AS _size",
     )
-    # Without groups there is one shift per partition; with them the number is open.
-    shifted = join_groups(pieces, shifts if by else F.broadcast(shifts), ["_piece", *by], "inner")
+    # Without groups there is one shift per piece; with them the number is open.
+    shifted = join_groups(pieces, shifts if by else F.broadcast(shifts), [*piece, *by], "inner")
     numbered = shifted.withColumn(into, F.expr("_place + _shift"))
     if size_into:
         numbered = numbered.withColumn(size_into, F.col("_size"))
-    return numbered.drop("_piece", "_place", "_shift", "_size")
+    return numbered.drop(*piece, "_place", "_shift", "_size")
 
 
 def running_totals(
@@ -85,6 +103,13 @@ def _per_piece(pieces: DataFrame, by: Sequence[str], *aggregates: str) -> DataFr
     return pieces.groupBy("_piece", *by).agg(*map(F.expr, aggregates))
 
 
+def _has_overlong_run(sizes: DataFrame) -> bool:
+    """Whether one run, such as a large file that Spark can't split, would hold up later work."""
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    longest, total = sizes.select(F.max("rows"), F.sum("rows")).first()
+    return total is not None and longest > max(MAX_RUN_ROWS, 2 * total / tasks)
+
+
 def _same_group(by: Sequence[str]) -> str:
     """A window over a group's pieces, which are no more than the partitions."""
     return f"PARTITION BY {', '.join(by) or '_piece >= 0'}"

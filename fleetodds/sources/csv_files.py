@@ -20,7 +20,7 @@ def read_policy_csv(
 
     Only an empty field becomes null. A record that doesn't fit the header, or a used value that
     isn't of its column's type, is an ``InputError``; other columns stay text. ``numbered`` adds
-    ``row_no`` in file order, from 1, at the cost of a shuffle.
+    ``row_no`` in file order, from 1, at the cost of a checkpoint.
 
     The text is parsed once, into Parquet in the scratch space, because jobs read a few columns many
     times. If quoted fields hold line breaks, each file has to be read by a single task.
@@ -45,8 +45,9 @@ def is_csv_name(name: str) -> bool:
 
 def in_file_order(scan: DataFrame) -> DataFrame:
     """Add ``row_no`` to the rows of a file scan, taking the files by name."""
-    placed = scan.withColumn("_file_place", file_place())
-    return row_numbers(placed, ["_file_place"], "row_no").drop("_file_place")
+    place = file_place()
+    split = [place["file_path"], place["file_block_start"]]
+    return row_numbers(scan, split, "row_no", in_runs=True)
 
 
 def file_place() -> Column:

@@ -3,14 +3,18 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetodds.definitions import sql_definitions
 from fleetodds.errors import InputError
+from fleetodds.operators import ranking
 from fleetodds.plans import deliveries
 from fleetodds.plans.profile import run_profiler
 from fleetodds.plans.prototype import run_prototype
 from fleetodds.plans.quality import enforce_input_gate
 from fleetodds.schema import REQUIRED_COLUMNS, SOURCE_TYPES
+from fleetodds.session import default_settings
+from fleetodds.sources.csv_files import in_file_order
 from fleetodds.sources.tables import read_input
 from tests import brute_force
 from tests.builders import awkward_deliveries, csv_lines, csv_rows, policy, write_files
@@ -86,6 +90,44 @@ def test_line_breaks_in_quotes_survive(spark, small_splits, tmp_path):
     assert sorted(read.select("row_no", "business_type").collect()) == list(enumerate(notes, 1))
 
 
+def test_numbering_reads_each_record_once(spark, small_splits, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line)
+    lines = [f"line {n}" for n in range(900)]
+    scan = spark.read.text(write_files(tmp_path, {"a.csv": lines[:100], "b.csv": lines[100:]}))
+    numbered = in_file_order(scan.filter(counted("value").isNotNull()))
+    assert sorted(numbered.select("row_no", "value").collect()) == list(enumerate(lines, 1))
+    assert reads.value == len(lines)
+
+
+def test_files_that_share_a_task_are_numbered_by_name_with_their_odd_rows(spark, tmp_path):
+    header = "policy_id,state"
+    files = {
+        "a.csv": [header, "P,"],
+        "b.csv": [header],
+        "c.csv": [header, ",", "P,", "P,", ',"two\nlines"'],
+        "d.csv": [],
+        "e.csv": [header, ",", "A,TX"],
+    }
+    one_task = {"spark.sql.files.minPartitionNum": "1"}
+    with default_settings(spark, one_task):
+        read = read_input(spark, write_files(tmp_path / "odd", files), numbered=True)
+    policy_only, blank = ("P", None), (None, None)
+    rows = [policy_only, blank, policy_only, policy_only, (None, "two\nlines"), blank, ("A", "TX")]
+    assert read.orderBy("row_no").collect() == [(*row, n) for n, row in enumerate(rows, 1)]
+    empty = read_input(spark, write_files(tmp_path / "empty", {"a.csv": [header]}), numbered=True)
+    assert empty.dtypes == read.dtypes and empty.isEmpty()
+
+
+@pytest.mark.parametrize(("limit", "tasks"), [(500, 1), (499, 8)])
+def test_only_a_long_file_is_spread_out(spark, scattered, monkeypatch, tmp_path, limit, tasks):
+    monkeypatch.setattr(ranking, "MAX_RUN_ROWS", limit)
+    lines = [f"line {n}" for n in range(500)]
+    numbered = in_file_order(spark.read.text(write_files(tmp_path, {"a.csv": lines})))
+    assert numbered.rdd.getNumPartitions() == tasks
+    assert sorted(numbered.select("row_no", "value").collect()) == list(enumerate(lines, 1))
+
+
 def test_every_file_of_a_folder_gets_a_verdict_or_an_error(spark, tmp_path):
     lines = FILES["score_plain.csv"]
     files = {"score_1.csv": lines, "score_3.CSV": lines, "score_4.csv": [], "note.txt": ["hello"]}
