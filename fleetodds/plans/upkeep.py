training_label_merge: find and merge the relabelled rows once

Symptom: Merging outcomes read 21 million rows for 2.35 million rows of input.
Evidence: The stored training table was scanned eight times. It was counted, joined by id and sifted to build the changes, then all of that again to read the result, which also merged the changes a second time.
Fix: A keyed table can now update rows from one search and return the result, reusing the rows it found and the changes it stored. merge_outcomes does so and returns the table. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 981 -> 901 s, shuffle 1.44 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.95 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3081 -> 2853 s, shuffle 8.64 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 26.76 -> 17.74 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 672 -> 706 MB; with hot keys, at 1 GB of input CPU 1104 -> 927 s, shuffle 1.44 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.96 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -15,7 +15,7 @@ from fleetodds.model.training import train_model
 from fleetodds.operators.development import development_triangle
 from fleetodds.operators.metrics import MEASURES, classification_metrics
 from fleetodds.operators.policies import accepted_scoring_rows, scoring_policies, training_policies
-from fleetodds.operators.reshape import union_all
+from fleetodds.operators.reshape import latest_per_key, union_all
 from fleetodds.operators.sieve import sift
 from fleetodds.operators.staging import concurrently, local_frame, materialize
 from fleetodds.operators.updates import (
@@ -85,10 +85,10 @@ def training_label_merge(
     path = child(output_folder(spark, output_dir), "training_table")
     table = open_training_table(training_policies(raw_training(spark, data_dir)), path)
     scoring = scoring_policies(raw_scoring(spark, data_dir))
-    merge_outcomes(table, scoring, read_table(spark, data_dir, OUTCOME_TABLE))
+    merged = merge_outcomes(table, scoring, read_table(spark, data_dir, OUTCOME_TABLE))
     action = """CASE WHEN original_target IS NULL THEN 'inserted'
                      WHEN original_target = target THEN 'kept' ELSE 'relabelled' END"""
-    return table.read().selectExpr(
+    return merged.selectExpr(
         "policy_id", f"{action} AS merge_action", "snapshot_date", "target", *FEATURES
     )
 
@@ -104,9 +104,14 @@ def open_training_table(training: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def merge_outcomes(table: KeyedTable, scoring: DataFrame, outcomes: DataFrame) -> None:
-    """Relabel the restated policies, and add the scored ones that now have a label."""
-    table.upsert(_label_changes(table.read(), scoring, outcomes))
+def merge_outcomes(table: KeyedTable, scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Relabel restated policies, add scored ones that now have a label, and return the table."""
+    labels = stage_table(latest_labels(outcomes))
+
+    def newer_rows(history: DataFrame) -> DataFrame:
+        return _label_changes(history, scoring, labels).filter("is_newer").drop("is_newer")
+
+    return table.update(labels, newer_rows)
 
 
 def outcome_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,21 +204,24 @@ def _as_history(training: DataFrame) -> DataFrame:
 
 def _extended_history(history: DataFrame, scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The history with its new labels and the newly labelled policies."""
-    changes = stage_table(_label_changes(history, scoring, outcomes))
+    labels = stage_table(latest_labels(outcomes))
+    labelled = history.select("policy_id").join(labels, "policy_id", "semi")
+    touched, untouched = sift(history, labelled, ["policy_id"])
+    changes = stage_table(_label_changes(touched, scoring, labels).drop("is_newer"))
     restated = changes.filter("original_target IS NOT NULL").select("policy_id")
-    touched, untouched = sift(history, restated, ["policy_id"])
     return union_all([untouched, touched.join(restated, "policy_id", "anti"), changes])
 
 
-def _label_changes(history: DataFrame, scoring: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The new row of each known policy that has an outcome; history supplies the features first.
+def _label_changes(history: DataFrame, scoring: DataFrame, labels: DataFrame) -> DataFrame:
+    """The new row of each known policy that has a label; history supplies the features first.
 
-    The labels meet the bare ids first, so the history that they don't restate needn't be shuffled.
+    ``is_newer`` says whether the label comes after the policy's present one, if any. All of
+    ``history`` is shuffled, so the policies without a label should be sifted out before.
     """
-    ids = history.selectExpr("policy_id", "true AS known")
-    labels = stage_table(latest_labels(outcomes).join(ids, "policy_id", "left"))
-    restated, first_labels = labels.filter("known"), labels.filter("known IS NULL")
-    touched, _ = sift(history, restated, ["policy_id"])
-    known = touched.drop("target", *STATEMENT_ORDER).join(restated, "policy_id")
-    new = scoring.select("policy_id", "snapshot_date", *FEATURES).join(first_labels, "policy_id")
-    return known.unionByName(new, allowMissingColumns=True).selectExpr(*history.columns)
+    label = F.struct(*STATEMENT_ORDER, "target")
+    known = history.withColumn("present", label).drop("target", *STATEMENT_ORDER)
+    policies = union_all([known, scoring.select("policy_id", "snapshot_date", *FEATURES)])
+    # A scored policy has no present label, and so gives way to its row in the history.
+    changes = latest_per_key(policies.join(labels, "policy_id"), ["policy_id"], ["present"])
+    is_newer = F.isnull("present") | (label > F.col("present"))
+    return changes.select(*history.columns, is_newer.alias("is_newer"))

@@ -19,10 +19,11 @@ from pyspark.sql.types import StructType
 from fleetodds.errors import InputError
 from fleetodds.functions.fingerprints import fingerprint
 from fleetodds.operators.joins import join_groups
-from fleetodds.operators.reshape import latest_per_key
+from fleetodds.operators.reshape import latest_per_key, union_all
 from fleetodds.operators.sieve import sift
 from fleetodds.operators.staging import local_frame
 from fleetodds.sources.folders import child, find, stored_bytes
+from fleetodds.sources.scratch import stage_table
 from fleetodds.sources.sinks import replace_table, write_once
 
 MAX_PENDING_BATCHES = 64
@@ -92,6 +93,23 @@ class KeyedTable:
         if sum(pending) > snapshot or len(pending) >= MAX_PENDING_BATCHES:
             self.compact()
 
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Upsert rows that build on the present ones, and return the table as it then is.
+
+        ``change`` gets the table's rows with the given keys, perhaps among others. For any of those
+        keys it gives one row, which ``merge`` must prefer to the present one. Unlike a read before
+        and after an upsert, this searches the table once and merges nothing again.
+        """
+        touched, untouched = self._sift(self.read(), keys)
+        touched = stage_table(touched)
+        self.upsert(change(touched), merged=True)
+        newest = self._parts()[-1]
+        if newest.kind == _SNAPSHOT:
+            return self.read()
+        changes = self._scan([newest])
+        unchanged = join_groups(touched, changes.select(*self.key), self.key, "anti")
+        return union_all([untouched, unchanged, changes])
+
     def compact(self) -> str:
         """Fold in all changes, and return the plain Parquet folder that then holds the table."""
         newest = self._parts()[-1]
@@ -105,8 +123,7 @@ class KeyedTable:
         snapshot, changes = self._scan(parts[:1]), self._scan(parts[1:])
         if len(parts) <= 1:
             return snapshot
-        keys = join_groups(snapshot.select(*self.key), changes.select(*self.key), self.key, "semi")
-        touched, untouched = sift(snapshot, keys, self.key)
+        touched, untouched = self._sift(snapshot, changes)
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
@@ -114,6 +131,11 @@ class KeyedTable:
         stored = self._scan(self._parts(before))
         return self.merge(join_groups(stored, keys.select(*self.key), self.key, "semi"))
 
+    def _sift(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """As ``sift``, but keys that the rows lack don't fill the filter."""
+        held = join_groups(rows.select(*self.key), keys.select(*self.key), self.key, "semi")
+        return sift(rows, held, self.key)
+
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The newest finished snapshot, followed by the changes since."""
         parts = []

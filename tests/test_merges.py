@@ -4,7 +4,9 @@ import pytest
 
 from fleetodds.definitions import sql_definitions
 from fleetodds.errors import InputError
+from fleetodds.operators import sieve
 from fleetodds.plans import upkeep
+from fleetodds.plans.inputs import staged_policies
 from fleetodds.sources import keyed_table
 from fleetodds.sources.keyed_table import KeyedTable
 from tests.builders import policy, write_tables
@@ -69,6 +71,55 @@ def test_outcomes_can_be_merged_again(spark, awkward_dir, tmp_path):
     assert_same_rows(upkeep.training_label_merge(spark, awkward_dir, str(tmp_path)).toArrow(), once)
 
 
+@pytest.fixture
+def policies(spark, tmp_path):
+    """A training table of the policies 0 to 999 without claims, and the scored ones from 998 on."""
+    rows = [policy(policy_id=str(n), deductible=n / 7) for n in range(1003)]
+    scored = [row | {"state": "NY"} for row in rows[998:]]
+    data_dir = write_tables(tmp_path / "data", policy_train=rows[:1000], policy_score=scored)
+    training, scoring = staged_policies(spark, data_dir)
+    return upkeep.open_training_table(training, str(tmp_path / "table")), scoring
+
+
+def statements(spark, *rows):
+    given = spark.createDataFrame(rows, "outcome_id long, policy_id string, claim_count long")
+    return given.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01' AS valued_at")
+
+
+def test_a_merge_of_outcomes_searches_the_table_once(spark, awkward_dir, monkeypatch):
+    searched, divide = [], sieve._divide
+
+    def recording(rows, *more):
+        searched.append("original_target" in rows.columns)
+        return divide(rows, *more)
+
+    monkeypatch.setattr(sieve, "_divide", recording)
+    upkeep.training_label_merge(spark, awkward_dir)
+    assert sum(searched) == 1
+
+
+@pytest.mark.parametrize("least_sifted", [0, sieve.MIN_SIFTED_ROWS])
+def test_a_merge_of_odd_outcomes_returns_what_it_stored(spark, policies, monkeypatch, least_sifted):
+    monkeypatch.setattr(sieve, "MIN_SIFTED_ROWS", least_sifted)
+    table, scoring = policies
+    unusable = (1, None, 1), (2, "1", None), (3, "stranger", 1)
+    first = statements(spark, *unusable, (8, "0", 1), (8, "0", 1), (5, "999", 1), (6, "1000", 0))
+    upkeep.merge_outcomes(table, scoring.union(scoring), first)
+    merged = upkeep.merge_outcomes(table, scoring, statements(spark, (4, "0", 0), (9, "1000", 2)))
+    assert_same_rows(merged.toArrow(), table.read().toArrow(), 0)
+    claimed = merged.filter("target = 1").select("policy_id", "state", "original_target")
+    assert sorted(claimed.collect()) == [("0", "TX", 0), ("1000", "NY", None), ("999", "TX", 0)]
+    assert merged.count() == 1001
+
+
+@pytest.mark.parametrize(
+    ("end", "expected"), [(990, {1: 1000}), (1005, {1: 990, 2: 15}), (5000, {1: 990, 2: 4010})]
+)
+def test_an_update_of_any_size_returns_the_whole_table(spark, table, end, expected):
+    rows = edition(spark, 2, (990, end))
+    assert editions(table.update(rows, lambda present: rows)) == editions(table.read()) == expected
+
+
 @pytest.mark.parametrize("merge", [upkeep.scoring_table_merge, upkeep.training_label_merge])
 def test_a_changed_base_is_refused_and_leaves_the_table_alone(spark, tmp_path, merge):
     def run(name, rows):
