training_label_merge: fingerprint the table while writing it

Symptom: A new training table was read back in full right after it was stored.
Evidence: The fingerprint that guards later merges took its own scan of every column of 1,493,555 rows.
Fix: Observe the fingerprint during the first write. The table is read back only if an earlier run stopped before storing it. Fingerprints and results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 981 -> 901 s, shuffle 1.44 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.95 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3081 -> 2853 s, shuffle 8.64 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 26.76 -> 17.74 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 672 -> 706 MB; with hot keys, at 1 GB of input CPU 1104 -> 927 s, shuffle 1.44 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 2.96 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetodds.errors import InputError
@@ -69,10 +69,16 @@ class KeyedTable:
         """
         is_new, summary = not self._parts(), fingerprint(*self.schema.names).alias("fingerprint")
         rows = rows if merged else self.merge(rows)
-        self.upsert(rows, version=0, merged=True)
-        origin = write_once(
-            self.spark, child(self.path, "origin"), lambda: self.read(before=1).select(summary)
-        )
+        written = Observation()
+        self.upsert(rows.observe(written, summary) if is_new else rows, version=0, merged=True)
+
+        def first_version() -> DataFrame:
+            if is_new:
+                return local_frame(self.spark, [written.get.values()], rows.select(summary).schema)
+            # An earlier run stopped between storing the rows and their fingerprint.
+            return self.read(before=1).select(summary)
+
+        origin = write_once(self.spark, child(self.path, "origin"), first_version)
         if not is_new and origin.first() != rows.select(summary).first():
             raise InputError(f"{self.path} was started from other rows; merge into a new folder")
 

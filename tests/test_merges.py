@@ -58,6 +58,24 @@ def test_an_unfinished_write_is_invisible_and_a_known_version_is_skipped(spark,
     assert editions(table.read()) == {1: 995, 2: 5}
 
 
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_new_table_is_fingerprinted_without_reading_it_back(spark, tmp_path, monkeypatch, size):
+    rows = spark.range(size).selectExpr("nullif(id % 90, 7) AS id", "nullif(id, 3) AS edition")
+    created = KeyedTable.latest_wins(rows, str(tmp_path), ["id"], ["edition"])
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_scan", lambda *args: pytest.fail("the table was read back"))
+        created.start_from(rows)
+    created.start_from(rows)
+    with pytest.raises(InputError, match="started from other rows"):
+        created.start_from(spark.range(1).selectExpr("id", "id AS edition"))
+
+
+def test_rows_stored_without_their_fingerprint_are_still_compared(spark, table):
+    with pytest.raises(InputError, match="started from other rows"):
+        table.start_from(edition(spark, 1, (0, 999)))
+    table.start_from(edition(spark, 1, (0, 1000)))
+
+
 def test_the_feed_can_be_merged_again_in_other_batches(spark, awkward_dir, tmp_path):
     expected = run_sql(sql_definitions()["scoring_table_merge"], awkward_dir)
     for period in ("month", "year"):
